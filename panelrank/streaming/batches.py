@@ -1,0 +1,55 @@
+"""What all streaming jobs share: a home folder, and taking in a batch of versions."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from panelrank.operators.cleaning import drop_null_keys
+from panelrank.operators.versions import BAR_KEY, BAR_VERSION, current_bars, newer_than_stored
+from panelrank.session import checkpoint
+from panelrank.sources.stored_table import StoredTable
+
+
+@dataclass(frozen=True)
+class StreamHome:
+    """The folder that holds one streaming job's tables and its checkpoint."""
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}")
+
+
+def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, StreamHome], None]) -> DataStreamWriter:
+    """A writer that hands every batch to ``apply`` and keeps its progress in ``folder``."""
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(lambda batch, _: apply(batch, StreamHome(batch.sparkSession, folder)))
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Process everything that has landed so far, then stop."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def upsert_versions(table: StoredTable, arrived: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Store the arrived rows, one per key, unless the table already holds the same or a newer version."""
+    table.upsert(newer_than_stored(arrived, table.read(), keys, order) if table.exists() else arrived, keys)
+
+
+def upsert_bars(prices: StoredTable, bars: DataFrame) -> None:
+    """Take a batch of landed bars into the table of current prices."""
+    upsert_versions(prices, current_bars(bars, (*BAR_VERSION, "close", "volume")), BAR_KEY, BAR_VERSION)
+
+
+def touched_symbols(rows: DataFrame, day: str = "trade_date") -> DataFrame:
+    """``(symbol, since)``: the earliest date that a batch concerns for each of its symbols."""
+    return checkpoint(drop_null_keys(rows, ["symbol", day]).groupBy("symbol").agg(F.min(day).alias("since")))
+
+
+def history_of(table: StoredTable, touched: DataFrame) -> DataFrame:
+    """The stored rows of the touched symbols."""
+    return table.read().join(touched, "symbol", "left_semi")
