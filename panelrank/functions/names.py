@@ -13,7 +13,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column of exactly this name; ``F.col`` would read a dot as access to a field."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def feature_name(metric: str) -> str:

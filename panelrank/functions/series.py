@@ -7,6 +7,9 @@ All of these share one ordering, and so one shuffle and one sort.
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Moving averages are put together from sums over this many rows: a trading week.
+BLOCK_ROWS = 5
+
 
 def along_series(time: str = "trade_date") -> WindowSpec:
     """Each symbol's rows in time order."""
@@ -33,16 +36,37 @@ def later_date(rows: int) -> Column:
     return F.lead("trade_date", rows).over(along_series())
 
 
-def moving_average(value: Column, rows: int) -> Column:
-    """The mean of the last ``rows`` values, this one included; null unless all of them exist."""
-    return _over_full_frame(F.sum(value), value, rows) / rows
+def block_sum(value: str) -> Column:
+    """The sum of the named column over the last ``BLOCK_ROWS`` rows; null unless all of them have a value."""
+    return F.expr(" + ".join(_earlier(value, rows) for rows in range(BLOCK_ROWS)))
+
+
+def moving_average(value: str, block_sums: str, rows: int) -> Column:
+    """The mean of the last ``rows`` values, this one included; null unless all of them exist.
+
+    ``block_sums`` names a column of the values' ``block_sum``. Spark would add up a sliding frame anew for every row;
+    adding a few earlier blocks is several times faster, and unlike a running total it loses no precision.
+    """
+    in_blocks = rows - rows % BLOCK_ROWS
+    blocks = [_earlier(block_sums, offset) for offset in range(0, in_blocks, BLOCK_ROWS)]
+    rest = [_earlier(value, offset) for offset in range(in_blocks, rows)]
+    return F.expr(f"({' + '.join(blocks + rest)}) / {rows}")
+
+
+def recent_values(value: str, rows: int) -> Column:
+    """The named column's last ``rows`` values as an array, with nulls for rows before the start of the series."""
+    return F.expr(f"array({', '.join(_earlier(value, offset) for offset in range(rows))})")
+
 
+def sample_deviation(values: str, count: int) -> Column:
+    """The sample standard deviation of the named array of ``count`` values; null if any of them is.
 
-def moving_deviation(value: Column, rows: int) -> Column:
-    """The sample standard deviation of the last ``rows`` values; null unless all of them exist."""
-    return _over_full_frame(F.stddev_samp(value), value, rows)
+    Measuring from one of the values keeps the sums small, so a flat stretch gives exactly 0.
+    """
+    shifts = [f"({values}[{position}] - {values}[0])" for position in range(1, count)]
+    squares = " + ".join(f"{shift} * {shift}" for shift in shifts)
+    return F.expr(f"sqrt(({squares} - power({' + '.join(shifts)}, 2) / {count}) / {count - 1})")
 
 
-def _over_full_frame(aggregate: Column, value: Column, rows: int) -> Column:
-    frame = along_series().rowsBetween(1 - rows, 0)
-    return F.when(F.count(value).over(frame) == rows, aggregate.over(frame))
+def _earlier(value: str, rows: int) -> str:
+    return f"lag({value}, {rows}) OVER (PARTITION BY symbol ORDER BY trade_date)" if rows else value

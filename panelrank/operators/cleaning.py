@@ -18,9 +18,10 @@ def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
 
 
-def null_non_finite(rows: DataFrame) -> DataFrame:
-    """NaN and infinities as null, in every floating-point column."""
-    names = [name for name, kind in rows.dtypes if kind in ("double", "float")]
+def null_non_finite(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """NaN and infinities as null, in the named columns or else in every floating-point one."""
+    if names is None:
+        names = [name for name, kind in rows.dtypes if kind in ("double", "float")]
     return rows.withColumns({name: finite(column(name)) for name in names})
 
 

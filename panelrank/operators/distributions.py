@@ -50,14 +50,9 @@ def distribution_drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     sides = (TRAIN, TEST)
     compared = rows.where(F.col("split").isin(*sides))
-    summary = summarise_features(
-        compared,
-        features,
-        lambda value: [
-            *(F.count(F.when(in_split(side), value)).alias(f"{side}_count") for side in sides),
-            *(F.avg(F.when(in_split(side), value)).alias(f"{side}_mean") for side in sides),
-        ],
-    )
+    counts = {f"{side}_count": f"count({{0}}) FILTER (WHERE split = '{side}')" for side in sides}
+    means = {f"{side}_mean": f"avg({{0}}) FILTER (WHERE split = '{side}')" for side in sides}
+    summary = summarise_features(compared, features, **counts, **means)
     tallies = (
         feature_values(compared, features, "split")
         .groupBy("feature_no", _rounded("value").alias("value"))

@@ -38,9 +38,7 @@ def feature_columns(dataset: DataFrame) -> list[str]:
 
 def missing_ratios(rows: DataFrame, features: Sequence[str], max_ratio: float = MAX_MISSING_RATIO) -> DataFrame:
     """How often each feature is null. It is ``kept`` if that share is strictly below ``max_ratio``."""
-    counted = summarise_features(
-        rows, features, lambda value: [F.count("*").alias("row_count"), F.count(value).alias("value_count")]
-    )
+    counted = summarise_features(rows, features, row_count="count(*)", value_count="count({0})")
     missing = F.col("row_count") - F.col("value_count")
     ratio = F.try_divide(missing, "row_count")
     return counted.select(
@@ -71,7 +69,7 @@ def learn_medians(rows: DataFrame, features: Sequence[str], exact: bool = True)
 
 def filled(medians: Medians) -> dict[str, Column]:
     """Each feature with its nulls replaced by its median. Without a median it stays null."""
-    return {name: F.coalesce(column(name).cast("double"), F.lit(median)) for name, median in medians.items()}
+    return {name: F.coalesce(column(name), F.lit(median)) for name, median in medians.items()}
 
 
 def fill_within_groups(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -1,13 +1,16 @@
 """Price indicators: trailing returns, moving averages, price-to-average ratios and volatility."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.defaults import LOOKBACKS, VOLATILITY_ROWS
-from panelrank.functions.numbers import finite
-from panelrank.functions.series import forward_fill, later_date, moving_average, moving_deviation, trailing_return
+from panelrank.functions import series
+from panelrank.functions.names import quoted
+from panelrank.functions.series import later_date
+from panelrank.operators.cleaning import null_non_finite
 
 
 @dataclass(frozen=True)
@@ -41,31 +44,30 @@ class Indicators:
 
 def with_indicators(prices: DataFrame, indicators: Indicators = Indicators()) -> DataFrame:
     """Series rows with their indicators. A later row never changes an earlier one."""
-    return _from_return_basis(_with_return_basis(prices, indicators), indicators)
+    return _indicators_from(prices.withColumns(_groundwork(indicators)), prices.columns, indicators)
 
 
 def last_row_with_indicators(prices: DataFrame, indicators: Indicators = Indicators()) -> DataFrame:
-    """Each symbol's newest row of ``with_indicators``, sliding the frames only over the rows within its reach."""
-    based = _with_return_basis(prices, indicators).withColumns(
-        {"_in_reach": later_date(indicators.reach + 1).isNull(), "_is_last": later_date(1).isNull()}
-    )
-    return _from_return_basis(based.where("_in_reach"), indicators).where("_is_last").drop("_in_reach", "_is_last")
+    """Each symbol's newest row of ``with_indicators``, doing most of the work only for the rows within its reach."""
+    marks = {"_in_reach": later_date(indicators.reach + 1).isNull(), "_is_last": later_date(1).isNull()}
+    tail = prices.withColumns(_groundwork(indicators) | marks).where("_in_reach")
+    return _indicators_from(tail, [*prices.columns, "_is_last"], indicators).where("_is_last").drop("_is_last")
 
 
-def _with_return_basis(prices: DataFrame, indicators: Indicators) -> DataFrame:
+def _groundwork(indicators: Indicators) -> dict[str, Column]:
+    """The price that returns are measured on, and the sums that averages are made of."""
     close = F.col("close")
-    return prices.withColumn("_basis", forward_fill(close) if indicators.pad_missing else close)
+    return {"_basis": series.forward_fill(close) if indicators.pad_missing else close, "_sum": series.block_sum("close")}
 
 
-def _from_return_basis(prices: DataFrame, indicators: Indicators) -> DataFrame:
+def _indicators_from(rows: DataFrame, kept: Sequence[str], indicators: Indicators) -> DataFrame:
     close, basis = F.col("close"), F.col("_basis")
-    windows, ratios = {"_step": trailing_return(basis, 1)}, {}
-    for rows in indicators.lookbacks:
-        windows[f"return_{rows}d"] = trailing_return(basis, rows)
-        windows[f"ma_{rows}d"] = moving_average(close, rows)
-        ratios[f"price_ma_ratio_{rows}d"] = F.try_divide(close, finite(F.col(f"ma_{rows}d")))
-    volatility = moving_deviation(F.col("_step"), indicators.volatility_rows)
-
-    computed = prices.withColumns(windows).withColumn(indicators.names[-1], volatility).withColumns(ratios)
-    own = [prices[name] for name in prices.columns if name != "_basis"]
-    return computed.select(*own, *(finite(F.col(name)).alias(name) for name in indicators.names))
+    windows = {"_step": series.trailing_return(basis, 1)}
+    derived = {indicators.names[-1]: series.sample_deviation("_steps", indicators.volatility_rows)}
+    for length in indicators.lookbacks:
+        windows[f"return_{length}d"] = series.trailing_return(basis, length)
+        windows[f"ma_{length}d"] = series.moving_average("close", "_sum", length)
+        derived[f"price_ma_ratio_{length}d"] = F.try_divide(close, f"ma_{length}d")
+    steps = series.recent_values("_step", indicators.volatility_rows)
+    computed = rows.withColumns(windows).withColumn("_steps", steps).withColumns(derived)
+    return null_non_finite(computed.selectExpr(*map(quoted, kept), *indicators.names), indicators.names)

@@ -25,7 +25,7 @@ def with_outcomes(prices: DataFrame, benchmark: DataFrame, horizon: int = HORIZO
     carries on, so a benchmark date on which the stock did not trade is never used. An unknown outcome has label 0;
     ``outcome_is_known`` tells it from a loss.
     """
-    aligned = _with_benchmark_returns(prices, benchmark, [horizon])
+    aligned = with_benchmark_returns(prices, benchmark, [horizon])
     outcome = (value.alias(name) for name, value in _outcome(horizon).items())
     return aligned.select(*map(quoted, prices.columns), *outcome).withColumn("label", outperformed())
 
@@ -36,7 +36,7 @@ def outcomes_by_horizon(prices: DataFrame, benchmark: DataFrame, horizons: Seque
         F.struct(F.lit(horizon).alias("horizon"), *(value.alias(name) for name, value in _outcome(horizon).items()))
         for horizon in horizons
     ]
-    aligned = _with_benchmark_returns(prices, benchmark, horizons)
+    aligned = with_benchmark_returns(prices, benchmark, horizons)
     rows = aligned.withColumn("outcomes", F.array(*outcomes)).select("symbol", "trade_date", F.inline("outcomes"))
     return rows.where(outcome_is_known()).withColumn("label", outperformed())
 
@@ -56,7 +56,8 @@ def excess_return() -> Column:
     return F.col("future_return") - F.col("benchmark_return")
 
 
-def _with_benchmark_returns(prices: DataFrame, benchmark: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def with_benchmark_returns(prices: DataFrame, benchmark: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Series rows with ``benchmark_returns`` on exactly their date, or nulls."""
     # The benchmark is one series. The calendar bounds it at 366 rows a year, whatever the size of the market.
     return prices.join(F.broadcast(benchmark_returns(benchmark, horizons)), "trade_date", "left")
 

@@ -1,25 +1,31 @@
 """Medians and quantiles of many features at once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.functions.names import column
+from panelrank.functions.names import quoted
 from panelrank.operators.ordering import largest_group, with_running_totals
 from panelrank.session import checkpoint, task_rows
 
-# The sketch that brackets a median is off by at most 1/1000 of the ranks; the bracket allows three times that.
-BRACKET_ACCURACY = 1000
-BRACKET_SHARES = (0.5 - 3 / BRACKET_ACCURACY, 0.5 + 3 / BRACKET_ACCURACY)
+# The bracket around a median reaches this share of the ranks to either side.
+BRACKET_MARGIN = 0.003
 
 
-def summarise_features(
-    rows: DataFrame, features: Sequence[str], statistics: Callable[[Column], Sequence[Column]], by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per group and ``feature`` with its aliased aggregates, all computed in a single pass."""
-    summaries = [F.struct(F.lit(name).alias("feature"), *statistics(column(name))) for name in features]
-    return rows.groupBy(*by).agg(F.array(*summaries).alias("summaries")).select(*by, F.inline("summaries"))
+def summarise_features(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), **statistics: str) -> DataFrame:
+    """One row per group and ``feature`` with the named statistics, all computed in a single pass.
+
+    A statistic is an SQL aggregate in which ``{0}`` stands for the feature. One SQL text is far quicker to hand to
+    Spark than thousands of column objects.
+    """
+
+    def summary(feature: str) -> str:
+        return f"struct({', '.join(f'{sql.format(quoted(feature))} AS {name}' for name, sql in statistics.items())})"
+
+    summaries = rows.groupBy(*by).agg(F.expr(f"array({', '.join(map(summary, features))})").alias("summaries"))
+    per_feature = summaries.select(*by, F.posexplode("summaries").alias("feature_no", "summary"))
+    return per_feature.select(*by, feature_at(features), "summary.*")
 
 
 def feature_values(rows: DataFrame, features: Sequence[str], *kept: Column | str) -> DataFrame:
@@ -27,7 +33,7 @@ def feature_values(rows: DataFrame, features: Sequence[str], *kept: Column | str
 
     Features go by their position, which is cheaper to shuffle and sort than a name; ``feature_at`` restores the name.
     """
-    values = F.array(*(column(name).cast("double") for name in features))
+    values = F.expr(f"CAST(array({', '.join(map(quoted, features))}) AS array<double>)")
     return rows.select(*kept, F.posexplode(values).alias("feature_no", "value")).where(F.col("value").isNotNull())
 
 
@@ -44,29 +50,20 @@ def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str] =
     """
     if largest_group(rows, by) * len(features) > task_rows(rows.sparkSession):
         return _medians_by_bracket(rows, features, by)
-    return summarise_features(rows, features, lambda value: [_count(value), F.median(value).alias("median")], by)
+    return summarise_features(rows, features, by, value_count="count({0})", median="median({0})")
 
 
 def approx_medians(rows: DataFrame, features: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """``feature, value_count, median`` in one pass; the median's rank is off by at most ``rank_error`` of the count."""
-    return summarise_features(
-        rows,
-        features,
-        lambda value: [_count(value), F.percentile_approx(value, 0.5, _accuracy(rank_error)).alias("median")],
-    )
+    sketched = _sketched(rows, features, (), [0.5], rank_error)
+    return sketched.select("feature", "value_count", F.get("estimate", 0).alias("median"))
 
 
 def approx_percentiles(
     rows: DataFrame, features: Sequence[str], percentiles: Sequence[int], by: Sequence[str], rank_error: float = 0.005
 ) -> DataFrame:
     """``feature, percentile, value_count, estimate`` per group with values, from one sketch per feature and group."""
-    shares = [percentile / 100 for percentile in percentiles]
-    sketched = summarise_features(
-        rows,
-        features,
-        lambda value: [_count(value), F.percentile_approx(value, shares, _accuracy(rank_error)).alias("estimate")],
-        by,
-    )
+    sketched = _sketched(rows, features, by, [percentile / 100 for percentile in percentiles], rank_error)
     estimates = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "estimate")
     exploded = sketched.select("feature", *by, "value_count", F.inline(estimates))
     return exploded.select("feature", *by, "percentile", "value_count", "estimate")
@@ -79,18 +76,13 @@ def _medians_by_bracket(rows: DataFrame, features: Sequence[str], by: Sequence[s
     median, and it lets each task count all values outside the bracket as just two. The rest is put in order.
     """
     keys = [*by, "feature_no"]
-    sketched = summarise_features(
-        rows,
-        features,
-        lambda value: [_count(value), F.percentile_approx(value, BRACKET_SHARES, BRACKET_ACCURACY).alias("bracket")],
-        by,
-    )
+    sketched = _sketched(rows, features, by, [0.5 - BRACKET_MARGIN, 0.5 + BRACKET_MARGIN], BRACKET_MARGIN)
     brackets = sketched.select(
         *by,
         (F.array_position(F.lit(list(features)), F.col("feature")) - 1).cast("int").alias("feature_no"),
         "value_count",
-        F.get("bracket", 0).alias("low"),
-        F.get("bracket", 1).alias("high"),
+        F.get("estimate", 0).alias("low"),
+        F.get("estimate", 1).alias("high"),
     ).transform(checkpoint)
 
     clamped = F.least(F.greatest("value", "low"), "high").alias("value")
@@ -105,10 +97,10 @@ def _medians_by_bracket(rows: DataFrame, features: Sequence[str], by: Sequence[s
     return brackets.join(medians, keys, "left").select(*by, feature_at(features), "value_count", "median")
 
 
-def _count(value: Column) -> Column:
-    return F.count(value).alias("value_count")
-
-
-def _accuracy(rank_error: float) -> int:
-    """A sketch accuracy that uses half of the allowed error."""
-    return round(2 / rank_error)
+def _sketched(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str], shares: Sequence[float], rank_error: float
+) -> DataFrame:
+    """``value_count`` and an array with an ``estimate`` per share. The sketch uses only half of the allowed error."""
+    points = ", ".join(f"{share}D" for share in shares)
+    estimate = f"percentile_approx(CAST({{0}} AS double), array({points}), {round(2 / rank_error)})"
+    return summarise_features(rows, features, by, value_count="count({0})", estimate=estimate)

@@ -74,7 +74,8 @@ class Panel:
 
         ``metric_count`` says how many of them a report fills.
         """
-        columns = financial_folder.discover_metrics(spark, financials, settings.fixed_columns)
+        headers = financial_folder.read_headers(spark, financials)
+        columns = financial_folder.discover_metrics(headers, settings.fixed_columns)
         quarters = financial_folder.read_quarters(spark, financials)
         counted = quarters.withColumn("metric_count", F.array_size(F.array_compact(F.map_values("amounts"))))
         return cls(

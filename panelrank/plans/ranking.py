@@ -84,6 +84,10 @@ class Candidates:
         existing = {*panel.price_features, *(row.name for row in named.collect())}
         return cls(rows, model, learn_medians(rows, [name for name in model.features if name in existing]))
 
+    def values(self) -> list[Column]:
+        """The model's features in its own order, as it is given them."""
+        return aligned(filled(self.medians), self.model.features)
+
     def scored(self) -> DataFrame:
         """The rows with their ``probability``."""
         return self.rows.withColumn("probability", self.model.probability(filled(self.medians)))
@@ -101,7 +105,7 @@ class Candidates:
             return F.when(column(name).isNotNull(), "own").otherwise(stand_in)
 
         names = self.model.features
-        inputs = [F.struct(F.lit(name), value, origin(name)) for name, value in zip(names, self._values())]
+        inputs = [F.struct(F.lit(name), value, origin(name)) for name, value in zip(names, self.values())]
         typed = F.array(*(entry.cast(_INPUT) for entry in inputs)).cast(f"array<{_INPUT}>")
         return self.rows.select("symbol", F.inline(typed))
 
@@ -114,7 +118,7 @@ class Candidates:
         names = self.model.features
         typical = F.lit([self.medians.get(name, 0.0) for name in names]).cast("array<double>")
         picks = top_list(self.scored(), length).select(
-            "rank", "symbol", "probability", F.array(*self._values()).cast("array<double>").alias("values")
+            "rank", "symbol", "probability", F.array(*self.values()).cast("array<double>").alias("values")
         )
         variants = picks.select("*", F.posexplode(typical).alias("replaced", "typical_value"))
         values = {
@@ -130,9 +134,6 @@ class Candidates:
             (F.col("probability") - self.model.probability(values)).alias("effect"),
         )
 
-    def _values(self) -> list[Column]:
-        return aligned(filled(self.medians), self.model.features)
-
 
 def top_list(scored: DataFrame, length: int = LIST_LENGTH, by: Sequence[str] = ()) -> DataFrame:
     """The best ``length`` rows, of each group if ``by`` is given, with their ``rank``."""

@@ -24,13 +24,16 @@ def _csv_lines(name: str, archive: str) -> str:
 )"""
 
 
-def _field(name: str) -> str:
+def field(name: str) -> str:
+    """A line's field in the first column of that name."""
     return f"fields[list_position(header, '{name}')]"
 
 
+PRICE_NUMBERS = ", ".join(f"{number(field(name))} AS {name}" for name in ("open", "high", "low", "close", "volume"))
+
 PRICE_LINES = f"""{_csv_lines("price", "price_files")}, dated_lines AS (
-    SELECT symbol, line_no, {iso_date(_field("date"))} AS trade_date,
-        {", ".join(f"{number(_field(name))} AS {name}" for name in ("open", "high", "low", "close", "volume"))}
+    SELECT symbol, line_no, {iso_date(field("date"))} AS trade_date,
+        {PRICE_NUMBERS}
     FROM price_lines JOIN price_headers USING (symbol)
     WHERE line_no > 1 AND trade_date IS NOT NULL
 ), stored_prices AS (
@@ -43,7 +46,7 @@ STORED_CELLS = f"""{_csv_lines("financial", "financial_files")}, named_metrics A
     FROM (SELECT symbol, unnest(header) AS metric, generate_subscripts(header, 1) AS column_no FROM financial_headers)
     WHERE metric NOT IN ('symbol', 'report_date', 'sector', '') GROUP BY ALL
 ), quarters AS (
-    SELECT symbol, {iso_date(_field("report_date"))} AS report_date, fields, nullif({_field("sector")}, '') AS sector
+    SELECT symbol, {iso_date(field("report_date"))} AS report_date, fields, nullif({field("sector")}, '') AS sector
     FROM financial_lines JOIN financial_headers USING (symbol)
     WHERE line_no > 1 AND report_date IS NOT NULL
     QUALIFY line_no = max(line_no) OVER (PARTITION BY symbol, report_date)

@@ -53,7 +53,7 @@ def read_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One table of every metric in the folder, null where a company's file lacks one."""
-    return to_wide(read_quarters(spark, folder), discover_metrics(spark, folder))
+    return to_wide(read_quarters(spark, folder), discover_metrics(read_headers(spark, folder)))
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,11 +62,11 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("symbol", F.explode_outer("metrics").alias("metric")).dropna(subset="metric")
 
 
-def discover_metrics(spark: SparkSession, folder: str, other_columns: Iterable[str] = ()) -> dict[str, str]:
-    """The folder's metrics in name order, each with a column name that is safe to use beside ``other_columns``."""
-    found = read_headers(spark, folder).select("metric").distinct().orderBy("metric").take(MAX_WIDE_METRICS + 1)
+def discover_metrics(rows: DataFrame, other_columns: Iterable[str] = ()) -> dict[str, str]:
+    """The rows' distinct ``metric`` names in order, each with a column name that is safe beside ``other_columns``."""
+    found = rows.select("metric").distinct().orderBy("metric").take(MAX_WIDE_METRICS + 1)
     if len(found) > MAX_WIDE_METRICS:
-        raise ValueError(f"{folder} names more than {MAX_WIDE_METRICS} metrics; read it as cells instead")
+        raise ValueError(f"There are more than {MAX_WIDE_METRICS} metrics; work with cells instead")
     metrics = [row.metric for row in found]
     return dict(zip(metrics, distinct_column_names(metrics, (*NOT_METRICS, *other_columns))))
 
@@ -86,6 +86,13 @@ def to_wide(quarters: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def cells_to_wide(cells: DataFrame) -> DataFrame:
+    """Cells as one row per company and quarter, with a column for each of their metrics."""
+    others = [name for name in cells.columns if name not in (*CELL_KEY, "amount")]
+    amounts = F.map_from_entries(F.collect_list(F.struct("metric", "amount"))).alias("amounts")
+    return to_wide(cells.groupBy("symbol", "report_date", *others).agg(amounts), discover_metrics(cells))
+
+
 def write_financials(cells: DataFrame, folder: str) -> DataFrame:
     """Overwrite the file of every symbol in ``cells`` and leave the rest. Returns ``(symbol, rows_saved)``.
 

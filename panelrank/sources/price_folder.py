@@ -14,17 +14,24 @@ HEADER = "symbol,date,close,volume"
 NUMBER_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
-def read_price_lines(spark: SparkSession, folder: str, strict_dates: bool = False) -> DataFrame:
-    """Every dated line of the folder: ``symbol, line_no, trade_date, open, high, low, close, volume``.
+def read_price_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the folder as text: ``symbol, line_no, date, open, high, low, close, volume``.
 
-    The symbol is the file's name, and each file is read by its own header. Junk and absent numbers are null.
-    Lines without a real date are dropped; with ``strict_dates`` a malformed date fails the job instead.
+    The symbol is the file's name, and each file is read by its own header. A field that a file or line lacks is null.
     """
     files = symbol_files.read_files(spark, folder).withColumn("header", csv_text.header_names(F.col("body")))
     names = ("date", *NUMBER_COLUMNS)
     located = files.withColumns({name: csv_text.position_in(F.col("header"), name) for name in names})
-    texts = {name: csv_text.field_at(F.col("fields"), F.col(name)) for name in names}
-    parsed = symbol_files.data_lines(located).withColumns(texts).select(
+    texts = (csv_text.field_at(F.col("fields"), F.col(name)).alias(name) for name in names)
+    return symbol_files.data_lines(located).select("symbol", "line_no", *texts)
+
+
+def read_price_lines(spark: SparkSession, folder: str, strict_dates: bool = False) -> DataFrame:
+    """Every dated line of the folder, typed: ``symbol, line_no, trade_date, open, high, low, close, volume``.
+
+    Junk numbers are null. Lines without a real date are dropped; with ``strict_dates`` a malformed one fails the job.
+    """
+    parsed = read_price_texts(spark, folder).select(
         "symbol",
         "line_no",
         parse_date(F.col("date"), strict_dates).alias("trade_date"),
