@@ -13,6 +13,7 @@ from panelrank.plans.dataset import build_dataset
 from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.reporting import log
 from panelrank.session import checkpoint
+from panelrank.sources.landed import LandedTables
 from panelrank.sources.stored_table import StoredTable
 
 # The column that numbers each input's rows as they land.
@@ -27,6 +28,10 @@ class DatasetInputs:
     reports: DataFrame
     benchmark_bars: DataFrame
 
+    @classmethod
+    def read(cls, landed: LandedTables) -> "DatasetInputs":
+        return cls(*map(landed.read, ("daily_bars", "quarterly_reports", "benchmark_bars")))
+
     def fetched_before(self, moment: datetime) -> "DatasetInputs":
         """The inputs as they stood at a past moment, given in UTC."""
         earlier = F.col("fetched_at") < _timestamp(moment.isoformat())

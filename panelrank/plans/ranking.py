@@ -1,7 +1,7 @@
 """Ranking stocks with a saved model, today or as of a past date."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,13 +47,10 @@ class Candidates:
         return cls(stored, model, learn_medians(stored, [name for name in features if name in model.features]))
 
     @classmethod
-    def newest_of(cls, panel: Panel, model: TreeModel, training_medians: bool = False) -> "Candidates":
-        """The panel's snapshot. With ``training_medians`` gaps are filled as they were when the model was trained."""
+    def newest_of(cls, panel: Panel, model: TreeModel) -> "Candidates":
+        """The panel's snapshot."""
         panel = panel.with_metrics_among(model.features)
-        if not training_medians:
-            return cls.among(panel.snapshot(), panel.features, model)
-        medians = {name: median for name, median in model.training_medians().items() if name in panel.features}
-        return cls(checkpoint(panel.snapshot()), model, medians)
+        return cls.among(panel.snapshot(), panel.features, model)
 
     @classmethod
     def in_folders(
@@ -84,6 +81,11 @@ class Candidates:
         existing = {*panel.price_features, *(row.name for row in named.collect())}
         return cls(rows, model, learn_medians(rows, [name for name in model.features if name in existing]))
 
+    def with_training_medians(self) -> "Candidates":
+        """The same candidates with their gaps filled as they were when the model was trained."""
+        trained = self.model.training_medians()
+        return replace(self, medians={name: trained[name] for name in self.medians})
+
     def values(self) -> list[Column]:
         """The model's features in its own order, as it is given them."""
         return aligned(filled(self.medians), self.model.features)

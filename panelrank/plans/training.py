@@ -16,7 +16,7 @@ from panelrank.operators.metrics import classification_report, evaluate
 from panelrank.operators.splits import TEST, TRAIN, in_split, with_chronological_split, with_positional_split
 from panelrank.operators.trees import TreeModel, predicted_label
 from panelrank.plans.panel import Panel
-from panelrank.plans.ranking import Candidates, full_ranking, printable
+from panelrank.plans.ranking import full_ranking, printable
 from panelrank.reporting import log, report
 from panelrank.session import checkpoint, small_frame
 from panelrank.sources.model_store import load_model, save_model
@@ -139,7 +139,7 @@ def retrain_rank_as_of(
     save_model(spark, model, model_path)
 
     train_rows = F.lit(model.notes["train_rows"]).cast("long").alias("train_rows")
-    scored = Candidates.newest_of(past, model, training_medians=True).scored()
+    scored = past.with_metrics_among(model.features).snapshot().withColumn("probability", model.probability())
     ranking = full_ranking(scored.select("symbol", "trade_date", train_rows, "probability"), length)
     publish_picks(ranking, published, f"Top {length} as of {cutoff}")
     return ranking

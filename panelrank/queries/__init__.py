@@ -3,3 +3,34 @@
 ``data_dir`` is a folder of landed tables and is only read. Whatever a job writes goes to a new folder under
 ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain DuckDB SQL, for the tests.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+MODULES = (
+    "ingestion",
+    "folders",
+    "dataset",
+    "preparation",
+    "rankings",
+    "evaluation",
+    "streams",
+    "training",
+    "source_steps",
+    "series_steps",
+    "model_steps",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in MODULES)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -18,6 +18,17 @@ DEFAULT_TASK_ROWS = 200_000
 CONCURRENT_JOBS = 6
 
 
+def start_session(master: str | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """The session of the command line. Whatever is not given here comes from Spark's own configuration."""
+    builder = SparkSession.builder.appName("panelrank").config("spark.ui.enabled", "false")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    if master:
+        builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may put in order; larger groups are sliced."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

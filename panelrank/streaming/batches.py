@@ -30,9 +30,10 @@ def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, S
     return writer.foreachBatch(lambda batch, _: apply(batch, StreamHome(batch.sparkSession, folder)))
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has landed so far, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def drain(writer: DataStreamWriter, every: str | None = None) -> None:
+    """Process everything that has landed so far and stop, or go on with a batch ``every`` so often."""
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    triggered.start().awaitTermination()
 
 
 def upsert_versions(table: StoredTable, arrived: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
