@@ -27,7 +27,7 @@ from panelrank.sources.landed import METRICS, LandedTables, read_universe_csv
 from panelrank.sources.model_store import load_model
 from panelrank.sources.stored_table import StoredTable
 from panelrank.streaming import feed, financials, prices
-from panelrank.streaming.batches import drain
+from panelrank.streaming.job import StreamingJob
 
 Option = tuple[str, dict]
 
@@ -186,12 +186,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         ),
         "feed": lambda: feed.feed_counts(bars, args.home),
     }
-    drain(kinds[args.kind](), args.every)
+    _keep_current(kinds[args.kind](), args)
 
 
 def watch_financials(spark: SparkSession, args: Namespace) -> None:
     """Add financial CSVs to one table as they land in the financials folder."""
-    drain(financials.financial_cells(spark, args.financials, args.home), args.every)
+    _keep_current(financials.financial_cells(spark, args.financials, args.home), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -298,6 +298,13 @@ def _candidates(spark: SparkSession, args: Namespace, cutoff: date) -> Candidate
     return candidates.with_training_medians() if args.training_medians else candidates
 
 
+def _keep_current(job: StreamingJob, args: Namespace) -> None:
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        log.info("The tables in %s are current", job.catch_up().home)
+
+
 def _publish(result: DataFrame, args: Namespace) -> DataFrame:
     if not args.output:
         return result

@@ -75,7 +75,7 @@ class TreeModel:
             log_odds = _leaf_sum(layouts)(*aligned(values, used))
         else:
             log_odds = F.lit(float(sum(leaves[0] for _, leaves in layouts)))
-        return 1 / (1 + F.exp(-log_odds))
+        return (1 / (1 + F.exp(-log_odds))).alias("probability")
 
 
 def predicted_label(probability: Column) -> Column:

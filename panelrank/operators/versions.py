@@ -45,7 +45,9 @@ def current_benchmark(bars: DataFrame, symbol: str = BENCHMARK_SYMBOL) -> DataFr
 
 def current_reports(reports: DataFrame, values: Sequence[str]) -> DataFrame:
     """Per symbol and quarter the report fetched last, with NaN and infinities as null."""
-    return null_non_finite(newest(drop_null_keys(reports, REPORT_KEY), REPORT_KEY, REPORT_VERSION, values))
+    # Unlike ``newest``, an aggregate per column lets Spark leave unused metrics out of the scan.
+    latest = (F.expr(f"max_by({name}, struct({', '.join(REPORT_VERSION)})) AS {name}") for name in values)
+    return null_non_finite(drop_null_keys(reports, REPORT_KEY).groupBy(*REPORT_KEY).agg(*latest))
 
 
 def current_sectors(profiles: DataFrame) -> DataFrame:

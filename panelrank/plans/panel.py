@@ -63,8 +63,13 @@ class Panel:
     @classmethod
     def from_landed(cls, bars: DataFrame, reports: DataFrame, settings: DatasetSettings = DatasetSettings()) -> "Panel":
         """From landed bars and standardised reports, in all their versions."""
+        return cls.from_series(current_bars(bars), reports, settings)
+
+    @classmethod
+    def from_series(cls, prices: DataFrame, reports: DataFrame, settings: DatasetSettings) -> "Panel":
+        """From current series and landed reports."""
         current = current_reports(reports, (*METRICS, "sector"))
-        return cls(exclude_benchmark(current_bars(bars)), current, reports, METRICS, settings=settings)
+        return cls(exclude_benchmark(prices), current, reports, METRICS, settings=settings)
 
     @classmethod
     def from_folders(

@@ -166,7 +166,7 @@ def _evaluated(fit: Fit, rows: DataFrame, model_path: str) -> TrainingRun:
     if difference > RELOAD_TOLERANCE:
         raise RuntimeError(f"The model saved to {model_path} scores up to {difference} away from the fitted one")
 
-    scored = checkpoint(rows.select("symbol", "trade_date", "split", "label", model.probability().alias("probability")))
+    scored = checkpoint(rows.select("symbol", "trade_date", "split", "label", model.probability()))
     importances = ranked_importances(spark, fit)
     log.info("Model with %d features saved to %s", len(model.features), model_path)
     report("Rows", scored.groupBy("split").count().orderBy(F.desc("split")))

@@ -18,7 +18,7 @@ def _csv_lines(name: str, archive: str) -> str:
             SELECT file_name[:-5] AS symbol, string_split(body, chr(10)) AS lines
             FROM {archive} WHERE ends_with(file_name, '.csv')
         )
-    )
+    ) WHERE line <> ''
 ), {name}_headers AS (
     SELECT symbol, fields AS header FROM {name}_lines WHERE line_no = 1
 )"""

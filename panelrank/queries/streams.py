@@ -1,63 +1,57 @@
 """Each streaming job run until it has caught up with what has landed, and the table that it leaves."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from panelrank.queries import inputs
 from panelrank.session import scratch_folder
 from panelrank.sources.landed import LandedTables
 from panelrank.streaming import feed, financials, prices
-from panelrank.streaming.batches import StreamHome, drain
 
 
 def stream_price_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price table, kept from provisional, corrected, late and repeated bars."""
-    stored = _caught_up(spark, lambda home: prices.current_prices(_bars(spark, data_dir), home), "prices")
-    return stored.drop("fetched_at")
+    job = prices.current_prices(_bars(spark, data_dir), scratch_folder(spark))
+    return job.catch_up().table("prices").read().drop("fetched_at")
 
 
 def stream_technical_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price indicators, kept current as bars arrive."""
-    return _caught_up(spark, lambda home: prices.current_indicators(_bars(spark, data_dir), home), "indicators")
+    job = prices.current_indicators(_bars(spark, data_dir), scratch_folder(spark))
+    return job.catch_up().table("indicators").read()
 
 
 def stream_asof_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day with its latest report, kept current as both arrive."""
-    streams = _bars(spark, data_dir), LandedTables(spark, data_dir).stream("quarterly_reports")
-    return _caught_up(spark, lambda home: prices.days_with_reports(*streams, home, inputs.HEADLINE_METRICS), "days")
+    reports = LandedTables(spark, data_dir).stream("quarterly_reports")
+    job = prices.days_with_reports(_bars(spark, data_dir), reports, scratch_folder(spark), inputs.HEADLINE_METRICS)
+    return job.catch_up().table("days").read()
 
 
 def stream_matured_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels, each released as soon as its horizon is complete."""
-    bars, benchmark = _bars(spark, data_dir), inputs.benchmark(spark, data_dir)
-    return _caught_up(spark, lambda home: prices.matured_labels(bars, benchmark, home), "labels")
+    job = prices.matured_labels(_bars(spark, data_dir), inputs.benchmark(spark, data_dir), scratch_folder(spark))
+    return job.catch_up().table("labels").read()
 
 
 def stream_top_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published list, kept current as bars arrive."""
     reports, model = inputs.landed(spark, data_dir, "quarterly_reports"), inputs.saved_model(spark, data_dir)
-    return _caught_up(spark, lambda home: prices.top_ranking(_bars(spark, data_dir), reports, model, home), "picks")
+    job = prices.top_ranking(_bars(spark, data_dir), reports, model, scratch_folder(spark))
+    return job.catch_up().table("picks").read()
 
 
 def stream_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, repeats, late bars and unusable bars per download day."""
-    return _caught_up(spark, lambda home: feed.feed_counts(_bars(spark, data_dir), home), "counts")
+    return feed.feed_counts(_bars(spark, data_dir), scratch_folder(spark)).catch_up().table("counts").read()
 
 
 def stream_financial_files(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The filled cells of the financial files in a watched folder, picked up over several batches."""
     watched = inputs.unpacked(spark, data_dir, "financial_files")
     files_per_batch = inputs.landed(spark, data_dir, "financial_files").count() // batches + 1
-    return _caught_up(spark, lambda home: financials.financial_cells(spark, watched, home, files_per_batch), "cells")
+    job = financials.financial_cells(spark, watched, scratch_folder(spark), files_per_batch)
+    return job.catch_up().table("cells").read()
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return LandedTables(spark, data_dir).stream("daily_bars")
-
-
-def _caught_up(spark: SparkSession, job: Callable[[str], DataStreamWriter], table: str) -> DataFrame:
-    home = scratch_folder(spark)
-    drain(job(home))
-    return StreamHome(spark, home).table(table).read()

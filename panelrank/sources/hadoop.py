@@ -18,9 +18,6 @@ class HadoopFolder:
         """The absolute path, with the scheme of its file system."""
         return self._system.makeQualified(self._root).toString()
 
-    def create(self) -> None:
-        self._system.mkdirs(self._root)
-
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
@@ -28,6 +25,10 @@ class HadoopFolder:
         """How many entries a subfolder has; 0 if it does not exist."""
         return len(self._system.listStatus(self._child(subfolder))) if self.holds(subfolder) else 0
 
+    def size_of(self, subfolder: str) -> int:
+        """The bytes in a subfolder."""
+        return self._system.getContentSummary(self._child(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

@@ -14,10 +14,16 @@ from panelrank.operators.versions import newest
 from panelrank.sources.hadoop import HadoopFolder
 
 # Standard quoting, and text exactly as it is: Spark's defaults escape with backslashes and trim.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_WRITING = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# After this many upserts they are folded into a new base, so that reading stays cheap.
-UPSERTS_PER_COMPACTION = 16
+# An empty field is always null. With a null marker that never occurs, a quoted empty text stays text.
+CSV_READING = CSV_WRITING | {"nullValue": "\0"}
+
+# This many upserts are merged into one, so that reading stays cheap.
+UPSERTS_PER_MERGE = 16
+
+# The base itself is rewritten only once the upserts have grown to this share of its size.
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -62,17 +68,12 @@ class StoredTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of an earlier one, with the schema they were written with."""
         manifest = self._manifest(version)
-        schema = StructType.fromJson(manifest.schema)
-        base = self._load([manifest.base], schema, manifest.file_format)
+        base = self._load([manifest.base], StructType.fromJson(manifest.schema), manifest.file_format)
         if not manifest.upserts:
             return base
-
-        marked = StructType(list(schema)).add("_withdrawn", "boolean").add("_version", "long")
-        upserts = self._load(manifest.upserts, marked, "parquet")
-        untouched = base.join(upserts.select(*manifest.keys), manifest.keys, "left_anti")
-        if len(manifest.upserts) > 1:
-            upserts = newest(upserts, manifest.keys, ["_version"])
-        return upserts.where(~F.col("_withdrawn")).select(*schema.names).unionByName(untouched)
+        upserted = self._upserted(manifest)
+        untouched = base.join(upserted.select(*manifest.keys), manifest.keys, "left_anti")
+        return upserted.where(~F.col("_withdrawn")).select(*map(column, base.columns)).unionByName(untouched)
 
     def replace(
         self, rows: DataFrame, notes: dict | None = None, file_format: str = "parquet", unless_empty: bool = False
@@ -93,7 +94,7 @@ class StoredTable:
 
         Once the table exists, columns that it does not have are left out.
         """
-        withdraw = F.lit(False) if withdraw is None else withdraw
+        withdraw = F.lit(False) if withdraw is None else F.coalesce(withdraw, F.lit(False))
         version = self.version() + 1
         if version == 1:
             self.replace(rows.where(~withdraw), notes)
@@ -104,22 +105,36 @@ class StoredTable:
         marked = rows.select(*columns, withdraw.alias("_withdrawn"), F.lit(version).cast("long").alias("_version"))
         upserts = [*previous.upserts, self._write(marked, version, "parquet")]
         notes = previous.notes | (notes or {})
-        self._publish(version, replace(previous, keys=list(keys), upserts=upserts, notes=notes))
-        if len(upserts) >= UPSERTS_PER_COMPACTION:
-            self.compact()
+        manifest = replace(previous, keys=list(keys), upserts=upserts, notes=notes)
+        self._publish(version, manifest)
+        if len(upserts) >= UPSERTS_PER_MERGE:
+            self._merge_upserts(manifest, version + 1)
 
     def compact(self) -> None:
         """Fold all upserts into a new base."""
         manifest = self._manifest()
         self.replace(self.read(), manifest.notes, manifest.file_format)
 
+    def _merge_upserts(self, manifest: _Manifest, version: int) -> None:
+        if sum(map(self._files.size_of, manifest.upserts)) >= REWRITE_SHARE * self._files.size_of(manifest.base):
+            self.compact()
+        else:
+            merged = self._write(self._upserted(manifest), version, "parquet")
+            self._publish(version, replace(manifest, upserts=[merged]))
+
+    def _upserted(self, manifest: _Manifest) -> DataFrame:
+        """The last upsert of each key, withdrawals included."""
+        schema = StructType.fromJson(manifest.schema).add("_withdrawn", "boolean").add("_version", "long")
+        rows = self._load(manifest.upserts, schema, "parquet")
+        return newest(rows, manifest.keys, ["_version"]) if len(manifest.upserts) > 1 else rows
+
     def _load(self, names: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
         paths = [f"{self.folder}/{name}" for name in names]
-        return self.spark.read.load(paths, file_format, schema, **_options(file_format))
+        return self.spark.read.load(paths, file_format, schema, **(CSV_READING if file_format == "csv" else {}))
 
     def _write(self, rows: DataFrame, version: int, file_format: str) -> str:
         name = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**_options(file_format)).save(f"{self.folder}/{name}", file_format)
+        rows.write.save(f"{self.folder}/{name}", file_format, **(CSV_WRITING if file_format == "csv" else {}))
         return name
 
     def _publish(self, version: int, manifest: _Manifest) -> None:
@@ -130,7 +145,3 @@ class StoredTable:
         if version < 1:
             raise FileNotFoundError(f"No table has been published in {self.folder}")
         return _Manifest(**json.loads(self._files.read_text(f"_versions/{version:08d}.json")))
-
-
-def _options(file_format: str) -> dict:
-    return CSV_OPTIONS if file_format == "csv" else {}

@@ -38,11 +38,11 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
 
 
 def data_lines(files: DataFrame) -> DataFrame:
-    """Each file's columns with the ``line_no`` and the ``fields`` of every line after its header."""
+    """Each file's columns with the ``line_no`` and the ``fields`` of every line after its header that is not blank."""
     lines = files.select("*", F.posexplode(split_lines(F.col("body"))).alias("line_no", "line")).drop("body")
     # Passing the fields through a generator keeps Spark from splitting the line again for every use of one of them.
     fields = F.explode(F.array(split_fields(F.col("line"))))
-    return lines.where(F.col("line_no") > 0).withColumn("fields", fields)
+    return lines.where((F.col("line_no") > 0) & (F.col("line") != "")).withColumn("fields", fields)
 
 
 def list_symbols(spark: SparkSession, folder: str) -> DataFrame:

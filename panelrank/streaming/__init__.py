@@ -1,7 +1,5 @@
-"""Structured Streaming jobs that keep the stored tables current while data keeps landing.
+"""Structured Streaming jobs that keep stored tables current while data keeps landing.
 
 Corrections arrive months late and must still count, so there are no watermarks. Every batch is applied with upserts
-that give the same table when repeated, which is what makes a restart from the checkpoint exactly-once.
-
-Each function returns a ``DataStreamWriter``: give it a trigger and start it, or pass it to ``drain``.
+that give the same tables when repeated, which is why a restart from the checkpoint neither loses nor doubles a row.
 """

@@ -2,16 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from panelrank.functions.numbers import finite
 from panelrank.session import checkpoint
-from panelrank.streaming.batches import StreamHome, for_each_batch
+from panelrank.streaming.job import StreamingJob, Tables
 
 BLOCK_KEY = ("fetch_day", "block")
 
 
-def feed_counts(bars: DataFrame, folder: str) -> DataStreamWriter:
+def feed_counts(bars: DataFrame, home: str) -> StreamingJob:
     """Keep ``counts``: per download day the deliveries, the distinct bars, and how many are late or unusable.
 
     A repeat may arrive at any time, so every bar id has to be remembered. The state does that with one bit per bar:
@@ -26,18 +25,19 @@ def feed_counts(bars: DataFrame, folder: str) -> DataStreamWriter:
         F.max(F.datediff(fetch_day, "trade_date")).alias("max_delay_days"),
     )
 
-    def apply(changed: DataFrame, home: StreamHome) -> None:
-        changed, stored = checkpoint(changed), home.table("blocks")
+    def apply(changed: DataFrame, table: Tables) -> None:
+        changed, stored = checkpoint(changed), table("blocks")
         stored.upsert(changed, BLOCK_KEY)
-        days = stored.read().join(changed.select("fetch_day").distinct(), "fetch_day", "left_semi")
+        # One row per day: the calendar bounds it.
+        days = stored.read().join(F.broadcast(changed.select("fetch_day").distinct()), "fetch_day", "left_semi")
         counts = days.groupBy("fetch_day").agg(
             F.sum("deliveries").alias("deliveries"),
             *(F.sum(F.bit_count(name)).alias(name) for name in _kinds(fetch_day)),
             F.max("max_delay_days").alias("max_delay_days"),
         )
-        home.table("counts").upsert(counts, ["fetch_day"])
+        table("counts").upsert(counts, ["fetch_day"])
 
-    return for_each_batch(blocks, folder, apply).outputMode("update")
+    return StreamingJob(blocks, home, apply, "update")
 
 
 def _kinds(fetch_day: Column) -> dict[str, Column]:

@@ -1,26 +1,25 @@
 """Picking up financial CSVs as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from panelrank.operators.cleaning import drop_null_keys
 from panelrank.sources.financial_folder import CELL_KEY, parse_quarters, to_cells
 from panelrank.sources.symbol_files import watch_files
-from panelrank.streaming.batches import StreamHome, for_each_batch
+from panelrank.streaming.job import StreamingJob, Tables
 
 FILES_PER_BATCH = 10_000
 
 
 def financial_cells(
-    spark: SparkSession, watched: str, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataStreamWriter:
+    spark: SparkSession, watched: str, home: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingJob:
     """Add the filled cells of every file that lands in ``watched`` to ``cells``.
 
     Metric names are values in that table rather than columns, so a new one needs no restart. A damaged file loses
     only its unreadable lines and values.
     """
 
-    def apply(files: DataFrame, home: StreamHome) -> None:
-        home.table("cells").upsert(drop_null_keys(to_cells(parse_quarters(files)), ["amount"]), CELL_KEY)
+    def apply(files: DataFrame, table: Tables) -> None:
+        table("cells").upsert(drop_null_keys(to_cells(parse_quarters(files)), ["amount"]), CELL_KEY)
 
-    return for_each_batch(watch_files(spark, watched, files_per_batch), folder, apply)
+    return StreamingJob(watch_files(spark, watched, files_per_batch), home, apply)

@@ -1,120 +1,105 @@
 """Tables that follow the stream of landed bars.
 
-Each job keeps the current prices in its home. A batch recomputes only the symbols it touches, with the same operators
-as the batch jobs, and writes only the rows that can have changed.
+Each job keeps the current ``prices`` in its home. A batch recomputes only the stretch of each series that it touches,
+with the same operators as the batch jobs, and writes only the rows that can have changed.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from panelrank.defaults import HORIZON, LIST_LENGTH
 from panelrank.operators.asof import report_view, with_latest_report
-from panelrank.operators.cleaning import exclude_benchmark, stack_by_name
+from panelrank.operators.cleaning import drop_null_keys, exclude_benchmark, keep_symbols, stack_by_name
 from panelrank.operators.indicators import Indicators, last_row_with_indicators, with_indicators
-from panelrank.operators.labels import OUTCOME_COLUMNS, outcome_is_known, with_outcomes
+from panelrank.operators.labels import OUTCOME_COLUMNS, outcome_is_known, with_benchmark_returns, with_outcomes
 from panelrank.operators.trees import TreeModel
 from panelrank.operators.versions import BAR_KEY, REPORT_KEY, REPORT_VERSION, current_reports
 from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.plans.ranking import Candidates, listed
-from panelrank.streaming.batches import (
-    StreamHome,
-    for_each_batch,
-    history_of,
-    touched_symbols,
-    upsert_bars,
-    upsert_versions,
-)
+from panelrank.streaming.job import StreamingJob, Tables
+from panelrank.streaming.revisions import rows_since, touched_symbols, upsert_bars, upsert_versions, with_lookback
 
 
-def current_prices(bars: DataFrame, folder: str) -> DataStreamWriter:
+def current_prices(bars: DataFrame, home: str) -> StreamingJob:
     """Keep ``prices`` at the newest version of every bar. Bars without a symbol or date go to ``set_aside``."""
 
-    def apply(batch: DataFrame, home: StreamHome) -> None:
-        upsert_bars(home.table("prices"), batch)
+    def apply(batch: DataFrame, table: Tables) -> None:
+        upsert_bars(table("prices"), batch)
         keyless = batch.where(F.col("symbol").isNull() | F.col("trade_date").isNull())
-        home.table("set_aside").upsert(keyless.dropDuplicates(["bar_id"]), ["bar_id"])
+        table("set_aside").upsert(keyless.distinct(), ["bar_id"])
 
-    return for_each_batch(bars, folder, apply)
+    return StreamingJob(bars, home, apply)
 
 
-def current_indicators(bars: DataFrame, folder: str, indicators: Indicators = Indicators()) -> DataStreamWriter:
+def current_indicators(bars: DataFrame, home: str, indicators: Indicators = Indicators()) -> StreamingJob:
     """Keep ``indicators`` current. A late or corrected bar also revises the later rows that look back on it."""
 
-    def apply(batch: DataFrame, home: StreamHome) -> None:
-        touched, series = _take_in(batch, home)
-        rows = with_indicators(series.drop("volume"), indicators)
-        home.table("indicators").upsert(_since(rows, touched, "trade_date"), BAR_KEY)
+    def apply(batch: DataFrame, table: Tables) -> None:
+        series, touched = upsert_bars(table("prices"), batch), touched_symbols(batch)
+        rows = with_indicators(_within_reach(series.drop("volume"), touched, indicators), indicators)
+        table("indicators").upsert(rows_since(rows, touched), BAR_KEY)
 
-    return for_each_batch(bars, folder, apply)
+    return StreamingJob(bars, home, apply)
 
 
-def matured_labels(bars: DataFrame, benchmark: DataFrame, folder: str, horizon: int = HORIZON) -> DataStreamWriter:
+def matured_labels(bars: DataFrame, benchmark: DataFrame, home: str, horizon: int = HORIZON) -> StreamingJob:
     """Release a day into ``labels`` once its outcome is known, and withdraw it if a correction makes it unknown."""
 
-    def apply(batch: DataFrame, home: StreamHome) -> None:
-        touched, series = _take_in(exclude_benchmark(batch), home)
-        rows = with_outcomes(series, benchmark, horizon).select(*BAR_KEY, *OUTCOME_COLUMNS)
-        home.table("labels").upsert(_since(rows, touched, "outcome_date"), BAR_KEY, withdraw=~outcome_is_known())
+    def apply(batch: DataFrame, table: Tables) -> None:
+        series, touched = upsert_bars(table("prices"), batch), touched_symbols(batch)
+        anchors = drop_null_keys(with_benchmark_returns(series, benchmark, [horizon]), [f"benchmark_{horizon}"])
+        stretch = rows_since(series, with_lookback(touched, anchors, horizon))
+        rows = with_outcomes(stretch, benchmark, horizon).select(*BAR_KEY, *OUTCOME_COLUMNS)
+        table("labels").upsert(rows_since(rows, touched, "outcome_date"), BAR_KEY, withdraw=~outcome_is_known())
 
-    return for_each_batch(bars, folder, apply)
+    return StreamingJob(exclude_benchmark(bars), home, apply)
 
 
-def days_with_reports(bars: DataFrame, reports: DataFrame, folder: str, metrics: Sequence[str]) -> DataStreamWriter:
+def days_with_reports(bars: DataFrame, reports: DataFrame, home: str, metrics: Sequence[str]) -> StreamingJob:
     """Keep every trading day in ``days`` joined to its latest report, while both bars and reports are streams.
 
     The two are read as one stream, so a single checkpoint covers both and no batch races with another.
     """
-    values = (*metrics, "sector")
+    values, is_bar = (*metrics, "sector"), F.col("bar_id").isNotNull()
 
-    def apply(batch: DataFrame, home: StreamHome) -> None:
-        prices, quarters, is_bar = home.table("prices"), home.table("reports"), F.col("bar_id").isNotNull()
-        upsert_bars(prices, batch.where(is_bar))
+    def apply(batch: DataFrame, table: Tables) -> None:
+        series, quarters = upsert_bars(table("prices"), batch.where(is_bar)), table("reports")
         arrived = current_reports(batch.where(~is_bar), (*REPORT_VERSION, *values))
-        upsert_versions(quarters, arrived, REPORT_KEY, REPORT_VERSION)
+        upsert_versions(quarters, arrived, "report_date", REPORT_VERSION)
 
         touched = touched_symbols(batch.withColumn("day", F.coalesce("trade_date", "report_date")), "day")
-        rows = report_view(with_latest_report(history_of(prices, touched), history_of(quarters, touched)), values)
-        home.table("days").upsert(_since(rows, touched, "trade_date"), BAR_KEY)
+        rows = with_latest_report(rows_since(series, touched), keep_symbols(quarters.read(), touched))
+        table("days").upsert(report_view(rows, values), BAR_KEY)
 
-    both = stack_by_name(bars, reports.select(*REPORT_KEY, *REPORT_VERSION, *values))
-    return for_each_batch(both, folder, apply)
+    return StreamingJob(stack_by_name(bars, reports.select(*REPORT_KEY, *REPORT_VERSION, *values)), home, apply)
 
 
 def top_ranking(
     bars: DataFrame,
     reports: DataFrame,
     model: TreeModel,
-    folder: str,
+    home: str,
     length: int = LIST_LENGTH,
     settings: DatasetSettings = DatasetSettings(),
-) -> DataStreamWriter:
+) -> StreamingJob:
     """Replace the published ``picks`` after every batch.
 
     ``newest`` holds each symbol's latest row, so the list covers all stocks without rereading their histories.
     """
 
-    def apply(batch: DataFrame, home: StreamHome) -> None:
-        _, series = _take_in(exclude_benchmark(batch), home)
-        newest = home.table("newest")
-        newest.upsert(last_row_with_indicators(series, settings.indicators), ["symbol"])
+    def apply(batch: DataFrame, table: Tables) -> None:
+        series, newest = upsert_bars(table("prices"), batch), table("newest")
+        stretch = _within_reach(series, touched_symbols(batch), settings.indicators)
+        newest.upsert(last_row_with_indicators(stretch, settings.indicators), ["symbol"])
 
-        panel = Panel.from_landed(batch, reports, settings).with_metrics_among(model.features)
+        panel = Panel.from_series(series, reports, settings).with_metrics_among(model.features)
         candidates = Candidates.among(panel.snapshot_of(newest.read()), panel.features, model)
-        home.table("picks").replace(listed(candidates, length))
+        table("picks").replace(listed(candidates, length))
 
-    return for_each_batch(bars, folder, apply)
+    return StreamingJob(exclude_benchmark(bars), home, apply)
 
 
-def _take_in(bars: DataFrame, home: StreamHome) -> tuple[DataFrame, DataFrame]:
-    """Store a batch of bars, and return the symbols it touches and their whole current series."""
-    prices = home.table("prices")
-    upsert_bars(prices, bars)
-    touched = touched_symbols(bars)
-    return touched, history_of(prices, touched).select(*BAR_KEY, "close", "volume")
-
-
-def _since(rows: DataFrame, touched: DataFrame, day: str) -> DataFrame:
-    return rows.join(touched, "symbol").where(F.col(day) >= F.col("since")).drop("since")
+def _within_reach(series: DataFrame, touched: DataFrame, indicators: Indicators) -> DataFrame:
+    return rows_since(series, with_lookback(touched, drop_null_keys(series, ["close"]), indicators.reach))

@@ -1,5 +1,7 @@
 """Comparing tables, whatever their row order."""
 
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -7,6 +9,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from panelrank.queries import all_queries
+
+
+def sql_of(name: str) -> str | None:
+    """The statement of a query's result, from the module beside the query's own, if there is one."""
+    module = f"{all_queries()[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of landed tables."""
@@ -19,7 +29,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows. Doubles may differ by what the order of a sum explains."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.schema.names:
         if pa.types.is_floating(actual[name].type):

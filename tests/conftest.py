@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from panelrank.session import TASK_ROWS_SETTING
+from tests.market import awkward_market, write_market
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -30,6 +34,21 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def market():
+    return awkward_market()
+
+
+@pytest.fixture(scope="session")
+def market_dir(spark, market, tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("market"), market)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, market, tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("empty"), dict.fromkeys(market, []))
+
+
 @pytest.fixture
 def large_groups(spark):
     """Treat every group of more than two rows as too large for one task."""
