@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.operators.features import dense_features, feature_columns, filled, learn_medians
+from panelrank.operators.features import dense_features, feature_columns, filled, learn_medians, missing_ratios
+from panelrank.operators.quantiles import exact_medians
 from panelrank.operators.splits import with_positional_split
 from panelrank.operators.trees import predicted_label
 from panelrank.operators.versions import BAR_KEY
@@ -19,6 +20,18 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.select(*BAR_KEY, *feature_columns(dataset))
 
 
+def missing_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each metric is missing from the reports themselves, before they are spread over trading days."""
+    panel = inputs.panel(spark, data_dir)
+    return missing_ratios(panel.reports, panel.metrics).select("feature", "missing_ratio")
+
+
+def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's exact median over today's candidates."""
+    panel = inputs.panel(spark, data_dir)
+    return exact_medians(checkpoint(panel.snapshot()), panel.features)
+
+
 def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """``select_features`` without the features that are too often missing."""
     rows = checkpoint(select_features(spark, data_dir))

@@ -1,12 +1,36 @@
 """The results of ``model_steps`` in DuckDB SQL, where their columns do not depend on the data."""
 
-from panelrank.queries.inputs_sql import FEATURE_LIST, FEATURE_ROWS, LABELLED_ROWS, SCORED, statement
+from panelrank.queries.inputs_sql import (
+    FEATURE_LIST,
+    FEATURE_ROWS,
+    LABELLED_ROWS,
+    METRIC_LIST,
+    REPORTS,
+    SCORED,
+    statement,
+    unpivoted,
+)
 from panelrank.queries.rankings_sql import TODAYS_CANDIDATES
 
 _FILLED = ", ".join(f"coalesce({name}, median({name}) OVER ()) AS {name}" for name in FEATURE_LIST.split(", "))
 
 SELECT_FEATURES = statement(FEATURE_ROWS, select=f"SELECT symbol, trade_date, {FEATURE_LIST} FROM feature_rows")
 
+MISSING_RATIO = statement(
+    REPORTS,
+    select=f"""
+    SELECT feature, 1 - count(value) / nullif(count(symbol), 0) AS missing_ratio
+    FROM (SELECT unnest(string_split('{METRIC_LIST}', ', ')) AS feature)
+    LEFT JOIN {unpivoted("reports", METRIC_LIST)} USING (feature) GROUP BY feature""",
+)
+
+COLUMN_MEDIANS = statement(
+    TODAYS_CANDIDATES,
+    select="""
+    SELECT feature, count(value) AS value_count, median(value) AS median
+    FROM feature_names LEFT JOIN offered USING (feature) GROUP BY feature""",
+)
+
 IMPUTE_MEDIAN = statement(FEATURE_ROWS, select=f"SELECT symbol, trade_date, {_FILLED} FROM feature_rows")
 
 TRAIN_TEST_SPLIT = statement(LABELLED_ROWS, select="SELECT symbol, trade_date, split FROM labelled_rows")

@@ -11,6 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What the command line's session runs with. No result depends on any of it.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A shuffled price row is a few bytes, but becomes dozens of computed columns; do not merge small tasks too eagerly.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Wide plans are quicker to build without a recorded call site for every column, and need more generated classes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 TASK_ROWS_SETTING = "spark.panelrank.taskRows"
 DEFAULT_TASK_ROWS = 200_000
 
@@ -20,8 +31,7 @@ CONCURRENT_JOBS = 6
 
 def start_session(master: str | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """The session of the command line. Whatever is not given here comes from Spark's own configuration."""
-    builder = SparkSession.builder.appName("panelrank").config("spark.ui.enabled", "false")
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    builder = SparkSession.builder.appName("panelrank").config(map=SESSION_SETTINGS)
     if master:
         builder = builder.master(master)
     if checkpoint_dir:
