@@ -7,9 +7,6 @@ These expressions address a line's fields by name instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# LF or CRLF, or the CR left at the end of a file that was cut off.
-LINE_BREAK = r"\r?\n|\r\z"
-
 # A field and the comma after it. Commas inside quotes belong to the field.
 FIELD = r'((?:"(?:[^",]|""|,(?!\z))*+)?[^,]*+),'
 
@@ -18,12 +15,13 @@ QUOTED_TEXT = r'^"((?:[^"]|"")*+)"?'
 
 
 def split_lines(body: Column) -> Column:
-    """The lines of a file."""
-    return F.split(body, LINE_BREAK)
+    """The lines of a file. Where they end in CRLF, the CR is left for ``split_fields`` to remove."""
+    return F.split(body, "\n")
 
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, quotes still on. Most lines have no quotes and skip the regular expression."""
+    line = F.rtrim(line, F.lit("\r"))
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), 1)
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
@@ -36,7 +34,7 @@ def unquote(field: Column) -> Column:
 
 def header_names(body: Column) -> Column:
     """The column names in a file's first line."""
-    return F.transform(split_fields(F.split(body, LINE_BREAK, 2)[0]), unquote)
+    return F.transform(split_fields(F.substring_index(body, "\n", 1)), unquote)
 
 
 def position_in(header: Column, name: Column | str) -> Column:
@@ -51,9 +49,8 @@ def field_at(fields: Column, position: Column) -> Column:
 
 def quote(text: Column) -> Column:
     """Text as a field. Null is an empty field, and line breaks become spaces so that a record stays one line."""
-    flat = F.translate(F.coalesce(text, F.lit("")), "\r\n", "  ")
-    escaped = F.concat(F.lit('"'), F.replace(flat, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(flat.contains(",") | flat.contains('"'), escaped).otherwise(flat)
+    escaped = F.replace(F.translate(text, "\r\n", "  "), F.lit('"'), F.lit('""'))
+    return F.coalesce(F.when(text.rlike('[,"\r\n]'), F.concat(F.lit('"'), escaped, F.lit('"'))), text, F.lit(""))
 
 
 def number_field(value: Column) -> Column:

@@ -1,5 +1,6 @@
 """Column names. Vendors' metric names hold spaces, dots, commas and brackets."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -16,6 +17,11 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def text_array(names: Iterable[str]) -> Column:
+    """Names as a constant array, in one call to Spark rather than one for each."""
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+
+
 def feature_name(metric: str) -> str:
     """The name by which a model knows a vendor's metric: ``Net Income`` is ``net_income``."""
     return metric.lower().replace(" ", "_")

@@ -2,18 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelrank.functions.names import column
 from panelrank.functions.numbers import round_decimals
+from panelrank.operators.cleaning import stack_by_name
 from panelrank.operators.ordering import largest_group, with_average_rank, with_running_totals
 from panelrank.operators.quantiles import feature_at, feature_values, summarise_features
 from panelrank.operators.splits import TEST, TRAIN, in_split
-from panelrank.session import task_rows
+from panelrank.session import checkpoint, task_rows
 
 # Values are compared at this many decimals, so that floating-point noise does not break a tie.
 TIE_DECIMALS = 8
 
+# The coarse histogram of a feature has this many bins for each factor of e. No double needs more than 750,000.
+BINS_PER_FOLD = 512
+
+SIDES = (TRAIN, TEST)
+
 
 def daily_rank_correlations(rows: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
     """``feature, trade_date, pair_count, correlation``: Spearman's coefficient across the symbols of each date.
@@ -21,19 +30,9 @@ def daily_rank_correlations(rows: DataFrame, features: Sequence[str], outcome: s
     A date counts if at least three rows have both values and neither side is constant. ``rows`` are read more than
     once and should be stored or checkpointed.
     """
-    known = rows.where(F.col(outcome).isNotNull())
-    symbols_per_date = largest_group(known, ["trade_date"])
-    if symbols_per_date <= task_rows(rows.sparkSession):
-        # Shuffling before the features are unpivoted serves both rankings and the aggregate.
-        known = known.repartition("trade_date")
-
-    by = ["trade_date", "feature_no"]
-    pairs = feature_values(known.withColumn("outcome", _rounded(outcome)), features, "trade_date", "outcome")
-    ranked = with_average_rank(pairs.withColumn("value", _rounded("value")), by, "value", "x", symbols_per_date)
-    ranked = with_average_rank(ranked.drop("value"), by, "outcome", "y", symbols_per_date)
-
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
-    daily = ranked.groupBy(*by).agg(F.count("*").alias("pair_count"), coefficient.alias("correlation"))
+    known = rows.select("trade_date", outcome, *map(column, features)).where(F.col(outcome).isNotNull())
+    dates_are_small = largest_group(known, ["trade_date"]) <= task_rows(rows.sparkSession)
+    daily = (_correlate_in_memory if dates_are_small else _correlate_across_tasks)(known, features, outcome)
     return daily.where((F.col("pair_count") >= 3) & F.col("correlation").isNotNull()).select(
         feature_at(features),
         "trade_date",
@@ -45,24 +44,103 @@ def daily_rank_correlations(rows: DataFrame, features: Sequence[str], outcome: s
 def distribution_drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's count and mean in the 'train' and 'test' rows, and the ``distance`` between its distributions.
 
-    The distance is the exact two-sample Kolmogorov-Smirnov statistic, null if either side has no values. ``rows`` are
-    read more than once and should be stored or checkpointed.
+    The distance is the exact two-sample Kolmogorov-Smirnov statistic, null if either side has no values. A histogram
+    gives the difference between the two sides at the end of every bin, and how far it could stray inside. Only the
+    few bins in which it could exceed the largest one seen are put in order value by value. ``rows`` are read more
+    than once and should be stored or checkpointed.
     """
-    sides = (TRAIN, TEST)
-    compared = rows.where(F.col("split").isin(*sides))
-    counts = {f"{side}_count": f"count({{0}}) FILTER (WHERE split = '{side}')" for side in sides}
-    means = {f"{side}_mean": f"avg({{0}}) FILTER (WHERE split = '{side}')" for side in sides}
-    summary = summarise_features(compared, features, **counts, **means)
-    tallies = (
-        feature_values(compared, features, "split")
-        .groupBy("feature_no", _rounded("value").alias("value"))
-        .agg(*(F.count_if(in_split(side)).alias(side) for side in sides))
+    compared = rows.where(F.col("split").isin(*SIDES))
+    counts = {f"{side}_count": f"count({{0}}) FILTER (WHERE split = '{side}')" for side in SIDES}
+    means = {f"{side}_mean": f"avg({{0}}) FILTER (WHERE split = '{side}')" for side in SIDES}
+
+    value = _rounded("value")
+    growing_with_value = F.signum(value) * F.log1p(F.abs(value))
+    values = feature_values(compared, features, "split").withColumns(
+        {"value": value, "bin": F.floor(growing_with_value * BINS_PER_FOLD)}
     )
-    so_far = with_running_totals(tallies, ["feature_no"], ["value"], {side: F.col(side) for side in sides})
-    gap = F.abs(F.try_divide(TRAIN, "train_count") - F.try_divide(TEST, "test_count"))
-    measured = so_far.select(feature_at(features), *sides).join(F.broadcast(summary), "feature")
-    return summary.join(measured.groupBy("feature").agg(F.max(gap).alias("distance")), "feature", "left")
+    bins = checkpoint(_histogram(values))
+    differences = stack_by_name(bins, _differences_inside(values, bins.where("is_open")))
+    distances = differences.groupBy(feature_at(features)).agg(F.max("difference").alias("distance"))
+    return summarise_features(compared, features, **counts, **means).join(distances, "feature", "left")
+
+
+def _histogram(values: DataFrame) -> DataFrame:
+    """Per bin each side's values before it and in all, the ``difference`` at its end, and whether it ``is_open``."""
+    feature = Window.partitionBy("feature_no")
+    bins = _tally(values, "feature_no", "bin").withColumns(
+        {f"{side}_before": F.sum(side).over(feature.orderBy("bin")) - F.col(side) for side in SIDES}
+        | {f"{side}_count": F.sum(side).over(feature) for side in SIDES}
+    )
+    train, test, none = F.col(TRAIN), F.col(TEST), F.lit(0)
+    furthest = F.greatest(_difference(train, none), _difference(none, test))
+    measured = bins.withColumn("difference", _difference(train, test))
+    return measured.withColumn("is_open", furthest > F.max("difference").over(feature)).drop(*SIDES)
+
+
+def _differences_inside(values: DataFrame, bins: DataFrame) -> DataFrame:
+    keys = ["feature_no", "bin"]
+    # The number of bins is bounded by the range of doubles, whatever the number of rows.
+    tallies = _tally(values.join(F.broadcast(bins.select(*keys)), keys, "left_semi"), *keys, "value")
+    so_far = with_running_totals(tallies, keys, ["value"], {side: F.col(side) for side in SIDES})
+    return so_far.join(bins, keys).withColumn("difference", _difference(F.col(TRAIN), F.col(TEST)))
+
+
+def _tally(values: DataFrame, *keys: str) -> DataFrame:
+    return values.groupBy(*keys).agg(*(F.count_if(in_split(side)).alias(side) for side in SIDES))
+
+
+def _difference(train: Column, test: Column) -> Column:
+    """How far apart the sides' shares are after so many of a bin's values."""
+    train_share = F.try_divide(F.col("train_before") + train, "train_count")
+    return F.abs(train_share - F.try_divide(F.col("test_before") + test, "test_count"))
+
+
+def _correlate_in_memory(rows: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+    """One date at a time as arrays, which spares Spark two sorts of as many rows as there are values."""
+
+    # The helpers are nested so that they travel with the task.
+    def rounded(day: pa.Table) -> np.ndarray:
+        values, scale = np.array([day[name].to_numpy() for name in (outcome, *features)]), 10.0**TIE_DECIMALS
+        small = np.abs(values) < 2.0**53 / scale
+        fraction, whole = np.modf(values[small] * scale)
+        values[small] = (whole + np.trunc(2 * fraction)) / scale
+        return values
+
+    def centred_ranks(ordered: np.ndarray) -> np.ndarray:
+        edges = np.concatenate(([True], ordered[1:] != ordered[:-1], [True])).nonzero()[0]
+        return ((edges[:-1] + edges[1:] - len(ordered)) / 2).repeat(edges[1:] - edges[:-1])
+
+    def correlate(day: pa.Table) -> pa.Table:
+        matrix, counts, correlations = rounded(day), [], []
+        outcomes, *by_outcome = matrix.take(matrix[0].argsort(), axis=1)
+        for values in by_outcome:
+            known = ~np.isnan(values)
+            order = values[known].argsort()
+            x, y = centred_ranks(values[known][order]), centred_ranks(outcomes[known])[order]
+            spread = ((x @ x) * (y @ y)) ** 0.5
+            counts.append(len(x))
+            correlations.append(x @ y / spread if spread else None)
+        return pa.table(
+            {
+                "trade_date": pa.repeat(day["trade_date"][0], len(counts)),
+                "feature_no": pa.array(range(len(counts)), pa.int32()),
+                "pair_count": counts,
+                "correlation": pa.array(correlations, pa.float64()),
+            }
+        )
+
+    columns = "trade_date date, feature_no int, pair_count bigint, correlation double"
+    return rows.groupBy("trade_date").applyInArrow(correlate, columns)
+
+
+def _correlate_across_tasks(rows: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+    by = ["trade_date", "feature_no"]
+    pairs = feature_values(rows.withColumn(outcome, _rounded(outcome)), features, "trade_date", outcome)
+    ranked = with_average_rank(pairs.withColumn("value", _rounded("value")), by, "value", "x")
+    ranked = with_average_rank(checkpoint(ranked.drop("value")), by, outcome, "y")
+    coefficient = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    return ranked.groupBy(*by).agg(F.count("*").alias("pair_count"), coefficient.alias("correlation"))
 
 
 def _rounded(name: str) -> Column:
-    return round_decimals(F.col(name), TIE_DECIMALS)
+    return round_decimals(column(name), TIE_DECIMALS)

@@ -48,18 +48,14 @@ def with_position(
     return with_running_totals(rows, by, order, {name: F.lit(1)}, group_rows)
 
 
-def with_average_rank(rows: DataFrame, by: Sequence[str], value: str, name: str, group_rows: int) -> DataFrame:
+def with_average_rank(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """Rank each group's rows by ascending ``value``; equal values share the mean of their positions.
 
-    ``by`` and ``value`` must not be null, and ``group_rows`` is a bound on the size of any group.
+    One value may fill much of a group, so each value is ranked once and the rank is joined back. ``by`` and ``value``
+    must not be null.
     """
-    if group_rows <= task_rows(rows.sparkSession):
-        ascending = Window.partitionBy(*by).orderBy(value)
-        return rows.withColumn(name, (F.rank().over(ascending) + F.count("*").over(ascending)) / 2)
-    # One value may fill much of a group, so each value is ranked once and the rank is joined back.
     ties = with_running_totals(rows.groupBy(*by, value).count(), by, [value], {name: F.col("count")})
-    ranks = ties.select(*by, value, (F.col(name) - (F.col("count") - 1) / 2).alias(name))
-    return checkpoint(rows.join(ranks, [*by, value]))
+    return rows.join(ties.select(*by, value, (F.col(name) - (F.col("count") - 1) / 2).alias(name)), [*by, value])
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: SortOrder, length: int, name: str = "rank") -> DataFrame:
@@ -83,5 +79,7 @@ def _totals_across_slices(rows: DataFrame, by: Sequence[str], order: SortOrder,
     # Each offset leads its slice as an extra row, which needs no join and treats a null group like any other.
     led = stack_by_name(sliced.withColumn("_is_row", F.lit(True)), offsets.withColumn("_is_row", F.lit(False)))
     so_far = Window.partitionBy(*by, "_slice").orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = led.withColumns({name: F.sum(name).over(so_far) for name in names})
+    # Placing slices by their number gives each its own task, where hashing would put several into some.
+    placed = led.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+    summed = placed.withColumns({name: F.sum(name).over(so_far) for name in names})
     return summed.where("_is_row").drop("_slice", "_is_row")

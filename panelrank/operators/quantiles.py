@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.functions.names import quoted
+from panelrank.functions.names import quoted, text_array
 from panelrank.operators.ordering import largest_group, with_running_totals
 from panelrank.session import checkpoint, task_rows
 
@@ -39,7 +39,7 @@ def feature_values(rows: DataFrame, features: Sequence[str], *kept: Column | str
 
 def feature_at(features: Sequence[str]) -> Column:
     """The name that a row's ``feature_no`` stands for."""
-    return F.get(F.lit(list(features)), "feature_no").alias("feature")
+    return F.get(text_array(features), "feature_no").alias("feature")
 
 
 def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -79,7 +79,7 @@ def _medians_by_bracket(rows: DataFrame, features: Sequence[str], by: Sequence[s
     sketched = _sketched(rows, features, by, [0.5 - BRACKET_MARGIN, 0.5 + BRACKET_MARGIN], BRACKET_MARGIN)
     brackets = sketched.select(
         *by,
-        (F.array_position(F.lit(list(features)), F.col("feature")) - 1).cast("int").alias("feature_no"),
+        (F.array_position(text_array(features), F.col("feature")) - 1).cast("int").alias("feature_no"),
         "value_count",
         F.get("estimate", 0).alias("low"),
         F.get("estimate", 1).alias("high"),

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelrank.functions.evaluation import evaluated_once
 from panelrank.functions.numbers import parse_number
 from panelrank.operators.cleaning import drop_null_keys
 from panelrank.operators.versions import newest
@@ -16,6 +17,9 @@ from panelrank.operators.versions import newest
 # The kinds of statement in order of precedence, each with the suffix for a metric that an earlier kind also names.
 KIND_SUFFIXES = {"income": "", "balance": "_bal", "cashflow": "_cf"}
 
+# Marks an amount that is text, as opposed to one that is absent.
+NOT_A_NUMBER = float("nan")
+
 # The headline figures: the column, and the statement and metric it comes from.
 HEADLINE_FIGURES = {
     "total_revenue": ("income", "Total Revenue"),
@@ -42,43 +46,44 @@ def download_status(statements: DataFrame) -> DataFrame:
 def usable_statements(statements: DataFrame) -> DataFrame:
     """The latest statements of the companies that have an income statement and no failed download.
 
-    ``quarters`` lists every period that any of the company's statements covers.
+    ``quarters`` lists, oldest first, every period that any of the company's statements covers.
     """
     company = Window.partitionBy("symbol")
     latest = latest_statements(statements, ("period_ends", "line_items", "failure"))
+    periods = F.collect_list(F.array_compact("period_ends")).over(company)
     judged = latest.withColumns(
         {name: F.bool_or(flag).over(company) for name, flag in _status_flags().items()}
-        | {"quarters": F.array_distinct(F.array_compact(F.flatten(F.collect_list("period_ends").over(company))))}
+        | {"quarters": F.sort_array(F.array_distinct(F.flatten(periods)))}
     )
     return judged.where(F.col("has_income") & ~F.col("failed")).drop("failure", *_status_flags())
 
 
 def merge_statements(usable: DataFrame) -> DataFrame:
-    """A cell for each metric and quarter of a company: ``report_date, metric, amount, position``.
+    """One row per company and metric, with its ``amounts`` for each of the company's ``quarters``.
 
     ``usable`` comes from ``usable_statements``; any further columns it has are passed on. A metric that an earlier
     kind also names gets its own kind's suffix, and if names still clash the earlier line wins. A line that holds
     text where a number belongs is dropped whole. ``position`` orders a company's metrics as the vendor lists them.
     """
-    passed_on = [name for name in usable.columns if name not in ("kind", "period_ends", "line_items", "quarters")]
-    lines = usable.select("*", F.posexplode("line_items").alias("line_no", "line")).select(
-        *passed_on,
-        "quarters",
-        "line.metric",
-        F.array_position(F.lit(list(KIND_SUFFIXES)), F.col("kind")).cast("int").alias("kind_no"),
-        "line_no",
-        F.transform("quarters", lambda quarter: _text_for(F.col("line.amounts"), quarter)).alias("texts"),
-    )
-    named = _with_distinct_metrics(drop_null_keys(lines, ["metric"]))
-    numeric = named.where(F.forall("texts", lambda text: text.isNull() | parse_number(text).isNotNull()))
-    cells = numeric.select(*passed_on, "metric", "position", F.inline(F.arrays_zip("quarters", "texts")))
-    return cells.select(
-        *passed_on,
-        F.col("quarters").alias("report_date"),
-        "metric",
-        parse_number(F.col("texts")).alias("amount"),
-        "position",
-    )
+    passed_on = [name for name in usable.columns if name not in ("kind", "period_ends", "line_items")]
+    kind_no = F.array_position(F.lit(list(KIND_SUFFIXES)), F.col("kind")).cast("int").alias("kind_no")
+    lines = usable.select(*passed_on, "period_ends", kind_no, F.posexplode("line_items").alias("line_no", "line"))
+    named = _with_distinct_metrics(drop_null_keys(lines.withColumn("metric", F.col("line.metric")), ["metric"]))
+
+    def amount(text: Column) -> Column:
+        return F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(NOT_A_NUMBER)))
+
+    texts = F.transform("quarters", lambda quarter: _text_for(F.col("line.amounts"), quarter))
+    parsed = named.select(*passed_on, "metric", "position", evaluated_once(F.transform(texts, amount)).alias("amounts"))
+    return parsed.where(F.array_position("amounts", NOT_A_NUMBER) == 0)
+
+
+def statement_cells(metric_rows: DataFrame) -> DataFrame:
+    """The rows of ``merge_statements`` as ``symbol, report_date, metric, amount``, and what was passed on."""
+    cells = metric_rows.select("*", F.explode(F.arrays_zip("quarters", "amounts")).alias("cell"))
+    passed_on = metric_rows.drop("symbol", "quarters", "metric", "position", "amounts").columns
+    quarter, amount = F.col("cell.quarters").alias("report_date"), F.col("cell.amounts").alias("amount")
+    return cells.select("symbol", quarter, "metric", amount, *passed_on)
 
 
 def transpose(statements: DataFrame, figures: Mapping[str, tuple[str, str]] = HEADLINE_FIGURES) -> DataFrame:

@@ -111,20 +111,26 @@ def _leaf_sum(layouts: Sequence[tuple[tuple | int, np.ndarray]]):
     branch-free comparison over a whole Arrow batch. The helpers are nested so that they travel with the task.
     """
 
-    def leaf_numbers(node: tuple | int, columns: list[tuple[np.ndarray, np.ndarray]], zeros: np.ndarray) -> np.ndarray:
-        if isinstance(node, int):
-            return zeros + node
+    number_type = np.min_scalar_type(max(len(leaves) for _, leaves in layouts)).type
+
+    def leaf_numbers(node: tuple, columns: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         feature_no, missing_left, threshold, left, right = node
         goes_right = (columns[feature_no][missing_left] >= threshold).view(np.uint8)
-        return np.maximum(leaf_numbers(left, columns, zeros), leaf_numbers(right, columns, zeros) * goes_right)
+        if isinstance(left, tuple):
+            right = leaf_numbers(right, columns) if isinstance(right, tuple) else number_type(right)
+            return np.maximum(leaf_numbers(left, columns), goes_right * right)
+        beyond_left = goes_right * (leaf_numbers(right, columns) - left) if isinstance(right, tuple) else goes_right
+        return beyond_left + number_type(left)
+
+    def for_either_side(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Infinity passes every comparison and so goes right; NaN fails every one and goes left.
+        with_nan = values.to_numpy(zero_copy_only=False)
+        return values.fill_null(math.inf).to_numpy() if values.null_count else with_nan, with_nan
 
     def leaf_sum(*batch: pa.Array) -> pa.Array:
-        # NaN fails every comparison and so goes left; infinity passes every one and goes right.
-        with_nan = [values.to_numpy(zero_copy_only=False) for values in batch]
-        columns = [(np.where(np.isnan(values), np.inf, values), values) for values in with_nan]
-        total = np.zeros(len(batch[0]))
+        columns, total = list(map(for_either_side, batch)), np.zeros(len(batch[0]))
         for root, leaves in layouts:
-            total += leaves.take(leaf_numbers(root, columns, np.zeros(len(total), np.min_scalar_type(len(leaves)))))
+            total += leaves.take(leaf_numbers(root, columns) if isinstance(root, tuple) else root)
         return pa.array(total)
 
     return F.arrow_udf(leaf_sum, "double")

@@ -35,7 +35,9 @@ def newest(
 
 def current_bars(bars: DataFrame, values: Sequence[str] = ("close", "volume")) -> DataFrame:
     """Each symbol's series: per date the bar fetched last, with NaN and infinities as null."""
-    return null_non_finite(newest(drop_null_keys(bars, BAR_KEY), BAR_KEY, BAR_VERSION, values))
+    # Bars land nearly in date order, so grouping by date first leaves the least to sort.
+    current = newest(drop_null_keys(bars, BAR_KEY), ["trade_date", "symbol"], BAR_VERSION, values)
+    return null_non_finite(current.select(*BAR_KEY, *values))
 
 
 def current_benchmark(bars: DataFrame, symbol: str = BENCHMARK_SYMBOL) -> DataFrame:

@@ -81,11 +81,9 @@ class Panel:
         """
         headers = financial_folder.read_headers(spark, financials)
         columns = financial_folder.discover_metrics(headers, settings.fixed_columns)
-        quarters = financial_folder.read_quarters(spark, financials)
-        counted = quarters.withColumn("metric_count", F.array_size(F.array_compact(F.map_values("amounts"))))
         return cls(
             exclude_benchmark(price_folder.read_prices(spark, prices)),
-            financial_folder.to_wide(counted, columns),
+            financial_folder.read_wide(spark, financials, columns, with_count=True),
             symbol_files.list_symbols(spark, financials),
             list(columns.values()),
             ("metric_count", "sector"),

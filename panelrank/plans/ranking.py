@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelrank.defaults import LIST_LENGTH, SECTOR_LIST_LENGTH
 from panelrank.functions.dates import days_before, format_date
-from panelrank.functions.names import column, feature_name
+from panelrank.functions.names import column, feature_name, text_array
 from panelrank.functions.numbers import format_score
 from panelrank.operators.cleaning import exclude_benchmark, keep_symbols
 from panelrank.operators.features import Medians, aligned, filled, learn_medians
@@ -69,15 +69,10 @@ class Candidates:
         """
         metrics = [name for name in model.features if name == feature_name(name) and name not in settings.fixed_columns]
         quarters = checkpoint(financial_folder.read_features(spark, financials, metrics))
-        panel = Panel(
-            exclude_benchmark(price_folder.read_prices(spark, prices)),
-            financial_folder.to_wide(quarters, {name: name for name in metrics}),
-            symbol_files.list_symbols(spark, financials),
-            metrics,
-            settings=settings,
-        )
+        series = exclude_benchmark(price_folder.read_prices(spark, prices))
+        panel = Panel(series, quarters, symbol_files.list_symbols(spark, financials), metrics, settings=settings)
         rows = checkpoint(panel.until(cutoff).snapshot())
-        named = keep_symbols(quarters, rows).select(F.explode(F.map_keys("amounts")).alias("name")).distinct()
+        named = keep_symbols(quarters, rows).select(F.explode("_named").alias("name")).distinct()
         existing = {*panel.price_features, *(row.name for row in named.collect())}
         return cls(rows, model, learn_medians(rows, [name for name in model.features if name in existing]))
 
@@ -130,7 +125,7 @@ class Candidates:
         return variants.select(
             "rank",
             "symbol",
-            F.get(F.lit(list(names)).cast("array<string>"), "replaced").alias("feature"),
+            F.get(text_array(names), "replaced").alias("feature"),
             F.get("values", "replaced").alias("feature_value"),
             "typical_value",
             (F.col("probability") - self.model.probability(values)).alias("effect"),

@@ -9,7 +9,7 @@ from panelrank.functions.numbers import parse_number
 from panelrank.operators import cleaning
 from panelrank.operators.features import numeric_columns
 from panelrank.operators.reports import with_sector
-from panelrank.operators.statements import merge_statements, usable_statements
+from panelrank.operators.statements import merge_statements, statement_cells, usable_statements
 from panelrank.operators.versions import BAR_KEY, REPORT_KEY, current_bars, current_reports, current_sectors
 from panelrank.plans import ingest
 from panelrank.plans.dataset import build_dataset, read_dataset
@@ -56,13 +56,13 @@ def require_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's three statements merged into cells, with a suffix on the metric names that clash."""
-    return merge_statements(usable_statements(inputs.landed(spark, data_dir, "vendor_statements"))).drop("position")
+    return statement_cells(merge_statements(usable_statements(inputs.landed(spark, data_dir, "vendor_statements"))))
 
 
 def transpose_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income statements as one row per company and quarter, with a column per metric."""
     income = inputs.landed(spark, data_dir, "vendor_statements").where(F.col("kind") == "income")
-    return financial_folder.cells_to_wide(merge_statements(usable_statements(income)).drop("position"))
+    return financial_folder.cells_to_wide(statement_cells(merge_statements(usable_statements(income))))
 
 
 def join_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,7 @@ def join_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded financials as one table: symbol, quarter, every metric, and the sector last."""
-    cells = ingest.fresh_financials(*inputs.statement_downloads(spark, data_dir))
-    return financial_folder.cells_to_wide(cells.drop("position"))
+    return financial_folder.cells_to_wide(ingest.fresh_financials(*inputs.statement_downloads(spark, data_dir)))
 
 
 def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,19 @@
 """The financials folder: one CSV per company, a line per quarter, and each company's own metrics as columns.
 
-Financials take three forms:
-
-- quarters: ``symbol, report_date, amounts, sector``, where ``amounts`` maps the file's metrics to their values;
-- cells: ``symbol, report_date, metric, amount, sector``;
-- wide: ``symbol, report_date``, a column per metric, ``sector``.
+It is read either as cells, ``symbol, report_date, metric, amount, sector``, or wide, with a column per metric between
+``report_date`` and ``sector``. Undated lines are dropped, and of a repeated date the last line counts.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions import csv_text
 from panelrank.functions.dates import format_date, parse_date
-from panelrank.functions.names import distinct_column_names, feature_name_of
+from panelrank.functions.names import distinct_column_names, feature_name_of, quoted, text_array
 from panelrank.functions.numbers import parse_number
-from panelrank.operators.versions import newest
+from panelrank.operators.versions import REPORT_KEY, newest
 from panelrank.sources import symbol_files
 
 CELL_KEY = ("symbol", "report_date", "metric")
@@ -24,36 +21,46 @@ CELL_KEY = ("symbol", "report_date", "metric")
 # The columns of a file that are not metrics. A column without a name is not one either.
 NOT_METRICS = ("symbol", "report_date", "sector", "")
 
-# A table cannot usefully be wider than this. Quarters and cells have no such limit.
+# A table cannot usefully be wider than this. Cells have no such limit.
 MAX_WIDE_METRICS = 10_000
 
 
-def parse_quarters(files: DataFrame) -> DataFrame:
-    """The quarters in ``(symbol, body)`` files. Undated lines are dropped; of a repeated date the last line counts."""
-    return _parse_columns(_with_metrics(files), F.col("header"))
+def parse_cells(files: DataFrame) -> DataFrame:
+    """The cells in ``(symbol, body)`` files, empty ones included."""
+    quarters = _parse_quarters(_with_metrics(files), F.col("header"), F.col("metrics"), "metrics")
+    cell = F.explode_outer(F.map_from_arrays("metrics", "amounts")).alias("metric", "amount")
+    return quarters.select("symbol", "report_date", cell, "sector").dropna(subset="metric")
+
 
+def read_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of a folder, empty ones included."""
+    return parse_cells(symbol_files.read_files(spark, folder))
 
-def read_quarters(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarters of a folder."""
-    return parse_quarters(symbol_files.read_files(spark, folder))
 
+def read_wide(
+    spark: SparkSession, folder: str, columns: Mapping[str, str] | None = None, with_count: bool = False
+) -> DataFrame:
+    """One table with a column for every metric in the folder, null where a company's file lacks it.
 
-def read_features(spark: SparkSession, folder: str, features: Iterable[str]) -> DataFrame:
-    """The quarters of a folder with only a model's ``features``, each from the first column of that feature name."""
+    ``columns`` may instead give the metrics to read and their column names. ``with_count`` adds ``metric_count``, the
+    number of them that a quarter fills.
+    """
+    columns = discover_metrics(read_headers(spark, folder)) if columns is None else columns
     files = _with_metrics(symbol_files.read_files(spark, folder))
-    named = files.withColumn("names", F.transform("header", feature_name_of))
-    wanted = F.array_intersect("names", F.lit(list(features)).cast("array<string>"))
-    return _parse_columns(named.withColumn("metrics", wanted), F.col("names"))
-
+    count = [F.array_size(F.array_compact("amounts")).alias("metric_count")] if with_count else []
+    return _spread(_parse_quarters(files, F.col("header"), text_array(columns)), columns.values(), *count, "sector")
 
-def read_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of a folder, empty ones included."""
-    return to_cells(read_quarters(spark, folder))
 
+def read_features(spark: SparkSession, folder: str, features: Sequence[str]) -> DataFrame:
+    """The wide table of only a model's ``features``, each from a file's first column of that feature name.
 
-def read_wide(spark: SparkSession, folder: str) -> DataFrame:
-    """One table of every metric in the folder, null where a company's file lacks one."""
-    return to_wide(read_quarters(spark, folder), discover_metrics(read_headers(spark, folder)))
+    ``_named`` lists the features that the company's file has a column for.
+    """
+    files = _with_metrics(symbol_files.read_files(spark, folder))
+    renamed = files.withColumn("names", F.transform("header", feature_name_of))
+    matched = renamed.withColumn("_named", F.array_intersect("names", text_array(features)))
+    quarters = _parse_quarters(matched, F.col("names"), text_array(features), "_named")
+    return _spread(quarters, features, "_named", "sector")
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,54 +78,35 @@ def discover_metrics(rows: DataFrame, other_columns: Iterable[str] = ()) -> dict
     return dict(zip(metrics, distinct_column_names(metrics, (*NOT_METRICS, *other_columns))))
 
 
-def to_cells(quarters: DataFrame) -> DataFrame:
-    """Quarters as cells."""
-    cells = quarters.select("symbol", "report_date", F.explode_outer("amounts").alias("metric", "amount"), "sector")
-    return cells.dropna(subset="metric")
-
-
-def to_wide(quarters: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Quarters with ``amounts`` spread over the given column of each metric."""
-    others = [name for name in quarters.columns if name not in ("symbol", "report_date", "amounts")]
-    amounts = F.col("amounts")
-    return quarters.select(
-        "symbol", "report_date", *(amounts[metric].alias(name) for metric, name in columns.items()), *others
-    )
-
-
 def cells_to_wide(cells: DataFrame) -> DataFrame:
     """Cells as one row per company and quarter, with a column for each of their metrics."""
-    others = [name for name in cells.columns if name not in (*CELL_KEY, "amount")]
-    amounts = F.map_from_entries(F.collect_list(F.struct("metric", "amount"))).alias("amounts")
-    return to_wide(cells.groupBy("symbol", "report_date", *others).agg(amounts), discover_metrics(cells))
+    columns, others = discover_metrics(cells), cells.drop(*CELL_KEY, "amount").columns
+    by_metric = F.map_from_entries(F.collect_list(F.struct("metric", "amount"))).alias("by_metric")
+    amounts = F.transform(text_array(columns), lambda metric: F.col("by_metric")[metric])
+    quarters = cells.groupBy("symbol", "report_date", *others).agg(by_metric).withColumn("amounts", amounts)
+    return _spread(quarters, columns.values(), *others)
 
 
-def write_financials(cells: DataFrame, folder: str) -> DataFrame:
-    """Overwrite the file of every symbol in ``cells`` and leave the rest. Returns ``(symbol, rows_saved)``.
+def write_financials(metric_rows: DataFrame, folder: str) -> DataFrame:
+    """Overwrite the file of every symbol in ``metric_rows`` and leave the rest. Returns ``(symbol, rows_saved)``.
 
-    A symbol needs a cell, even if empty, for each of its metrics in each of its quarters. The cells' ``position``
-    orders the file's columns.
+    Each row is a column of a file: ``symbol, sector, quarters, metric, amounts`` and its ``position`` among the
+    columns. A company's rows come from three statements, so gathering them takes no more room than those did.
     """
-    entry = F.struct(
-        "position",
-        csv_text.quote(F.col("metric")).alias("name"),
-        csv_text.number_field(F.col("amount")).alias("field"),
-    )
-    quarters = (
-        cells.where(~F.col("metric").isin(*NOT_METRICS))
-        .groupBy("symbol", "report_date", "sector")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    header = F.concat_ws(",", F.lit("symbol,report_date"), "entries.name", F.lit("sector"))
-    line = F.concat_ws(
-        ",",
-        csv_text.quote(F.col("symbol")),
-        format_date(F.col("report_date")),
-        "entries.field",
-        csv_text.quote(F.col("sector")),
-    )
-    lines = quarters.select("symbol", header.alias("header"), F.col("report_date").alias("day"), line.alias("line"))
-    return symbol_files.write_lines(lines, folder)
+    fields = F.transform("amounts", csv_text.number_field).alias("fields")
+    gathered = F.collect_list(F.struct("position", csv_text.quote(F.col("metric")).alias("name"), fields))
+    writable = metric_rows.where(~F.col("metric").isin(*NOT_METRICS))
+    companies = writable.groupBy("symbol", "sector", "quarters").agg(F.sort_array(gathered).alias("columns"))
+
+    def line_of(quarter: Column, quarter_no: Column) -> Column:
+        amounts = F.transform("columns", lambda each: each["fields"][quarter_no])
+        texts = csv_text.quote(F.col("symbol")), format_date(quarter), amounts, csv_text.quote(F.col("sector"))
+        return F.struct(quarter.alias("report_date"), F.concat_ws(",", *texts).alias("line"))
+
+    header = F.concat_ws(",", F.lit("symbol,report_date"), "columns.name", F.lit("sector"))
+    files = companies.select("symbol", header.alias("header"), F.transform("quarters", line_of).alias("lines"))
+    lines = files.select("symbol", "header", F.inline_outer("lines"))
+    return symbol_files.write_lines(lines, "report_date", F.col("header"), F.col("line"), folder)
 
 
 def _with_metrics(files: DataFrame) -> DataFrame:
@@ -126,22 +114,27 @@ def _with_metrics(files: DataFrame) -> DataFrame:
     return headed.withColumn("metrics", F.array_except("header", F.lit(list(NOT_METRICS))))
 
 
-def _parse_columns(files: DataFrame, names: Column) -> DataFrame:
-    """Quarters with each file's ``metrics``, found by their place among the ``names`` of its columns."""
+def _parse_quarters(files: DataFrame, names: Column, wanted: Column, *kept: str) -> DataFrame:
+    """A row per file and date, whose ``amounts`` are those of the ``wanted`` among the ``names`` of its columns."""
     header, fields = F.col("header"), F.col("fields")
     located = files.withColumns(
         {
             "date_at": csv_text.position_in(header, "report_date"),
             "sector_at": csv_text.position_in(header, "sector"),
-            "metrics_at": F.transform("metrics", lambda metric: csv_text.position_in(names, metric)),
+            "wanted_at": F.transform(wanted, lambda metric: csv_text.position_in(names, metric)),
         }
     )
-    texts = F.transform("metrics_at", lambda position: csv_text.field_at(fields, position))
-    parsed = symbol_files.data_lines(located).select(
-        "symbol",
-        "line_no",
-        parse_date(csv_text.field_at(fields, F.col("date_at"))).alias("report_date"),
-        F.map_from_arrays("metrics", F.transform(texts, parse_number)).alias("amounts"),
-        F.nullif(csv_text.field_at(fields, F.col("sector_at")), F.lit("")).alias("sector"),
+    texts = F.transform("wanted_at", lambda position: csv_text.field_at(fields, position))
+    parsed = symbol_files.data_lines(located).withColumns(
+        {
+            "report_date": parse_date(csv_text.field_at(fields, F.col("date_at"))),
+            "amounts": F.transform(texts, parse_number),
+            "sector": F.nullif(csv_text.field_at(fields, F.col("sector_at")), F.lit("")),
+        }
     )
-    return newest(parsed.dropna(subset="report_date"), ["symbol", "report_date"], ["line_no"], ["amounts", "sector"])
+    return newest(parsed.dropna(subset="report_date"), REPORT_KEY, ["line_no"], ["amounts", "sector", *kept])
+
+
+def _spread(quarters: DataFrame, columns: Iterable[str], *others: Column | str) -> DataFrame:
+    amounts = (F.expr(f"amounts[{position}] AS {quoted(name)}") for position, name in enumerate(columns))
+    return quarters.select(*REPORT_KEY, *amounts, *others)

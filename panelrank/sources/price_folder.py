@@ -63,5 +63,4 @@ def write_prices(prices: DataFrame, folder: str) -> DataFrame:
         csv_text.number_field(F.col("close")),
         csv_text.number_field(F.col("volume")),
     )
-    lines = prices.select("symbol", F.lit(HEADER).alias("header"), F.col("trade_date").alias("day"), line.alias("line"))
-    return symbol_files.write_lines(lines, folder)
+    return symbol_files.write_lines(prices, "trade_date", F.lit(HEADER), line, folder)

@@ -18,30 +18,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.csv_text import split_fields, split_lines
+from panelrank.functions.evaluation import evaluated_once
 from panelrank.session import checkpoint, small_frame
 from panelrank.sources.hadoop import HadoopFolder
 
 SUFFIX = ".csv"
 
+# The columns of Spark's reader of whole files.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # Characters that are percent-encoded in a file name: those a path cannot hold, and a start that would hide the file.
 UNSAFE_IN_NAME = re.compile(r"^[._]|[%/\\:]|[^ -~]")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(symbol, body)`` for the folder's CSV files. Spark does not scan empty files; ``list_symbols`` sees them."""
-    return _by_symbol(spark.read.text(str(folder), wholetext=True))
+    return _by_symbol(spark.read.load(str(folder), "binaryFile"))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``read_files`` as a stream of the files that land in the folder."""
-    return _by_symbol(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(folder), wholetext=True))
+    return _by_symbol(spark.readStream.load(str(folder), "binaryFile", FILE_SCHEMA, maxFilesPerTrigger=files_per_batch))
 
 
 def data_lines(files: DataFrame) -> DataFrame:
     """Each file's columns with the ``line_no`` and the ``fields`` of every line after its header that is not blank."""
     lines = files.select("*", F.posexplode(split_lines(F.col("body"))).alias("line_no", "line")).drop("body")
-    # Passing the fields through a generator keeps Spark from splitting the line again for every use of one of them.
-    fields = F.explode(F.array(split_fields(F.col("line"))))
+    fields = evaluated_once(split_fields(F.col("line")))
     return lines.where((F.col("line_no") > 0) & (F.col("line") != "")).withColumn("fields", fields)
 
 
@@ -49,9 +52,8 @@ def list_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The symbols that have a CSV file in the folder, even an empty one. No file is opened."""
     system, root = _file_system(spark, folder)
     empty = [(entry.base_name,) for entry in system.get_file_info(fs.FileSelector(root)) if entry.size == 0]
-    scanned = spark.read.format("binaryFile").load(str(folder)).select(_scanned_name().alias("name"))
-    names = scanned.unionByName(small_frame(spark, empty, "name string"))
-    return names.select(symbol_of(_percent_decoded(F.col("name"))).alias("symbol")).dropna()
+    unscanned = small_frame(spark, empty, "name string").select(symbol_of(_percent_decoded(F.col("name"))))
+    return read_files(spark, folder).select("symbol").union(unscanned).dropna()
 
 
 def symbol_of(file_name: Column) -> Column:
@@ -59,25 +61,25 @@ def symbol_of(file_name: Column) -> Column:
     return F.when(file_name.endswith(SUFFIX), F.left(file_name, F.length(file_name) - len(SUFFIX)))
 
 
-def write_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Write each symbol's ``(symbol, header, day, line)`` rows as its file, in day order.
+def write_lines(rows: DataFrame, day: str, header: Column, line: Column, folder: str) -> DataFrame:
+    """Write each symbol's file: its ``header``, then a ``line`` for each of its rows in the order of ``day``.
 
     Returns ``(symbol, rows_saved)``.
     """
-    pieces = lines.select(
+    ordered = rows.repartition("symbol").sortWithinPartitions("symbol", day)
+    pieces = ordered.select(
         F.concat("symbol", F.lit(SUFFIX)).alias("file_name"),
-        F.concat("header", F.lit("\n")).alias("opening"),
-        F.concat("line", F.lit("\n")).alias("text"),
-        "day",
+        F.concat(header, F.lit("\n")).alias("opening"),
+        F.concat(line, F.lit("\n")).alias("text"),
     )
-    ordered = pieces.repartition("file_name").sortWithinPartitions("file_name", "day").drop("day")
-    written = _write_files(ordered, folder)
+    written = _write_files(pieces, folder)
     return written.select(symbol_of(F.col("file_name")).alias("symbol"), F.col("pieces").alias("rows_saved"))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
     """Lay out a ``(file_name, body)`` table as the folder it was archived from, and return the folder."""
-    _write_files(archive.select("file_name", F.lit("").alias("opening"), F.col("body").alias("text")), folder)
+    files = archive.select("file_name", F.lit("").alias("opening"), F.col("body").alias("text"))
+    _write_files(files.repartition("file_name"), folder)
     return folder
 
 
@@ -123,14 +125,10 @@ def _file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def _by_symbol(scan: DataFrame) -> DataFrame:
-    file_name = _percent_decoded(_scanned_name())
+    # Spark gives the name as part of a URI, which encodes it once more than it is on disk.
+    file_name = _percent_decoded(_percent_decoded(F.col("_metadata.file_name")))
     files = scan.where(file_name.endswith(SUFFIX))
-    return files.select(symbol_of(file_name).alias("symbol"), F.col("value").alias("body"))
-
-
-def _scanned_name() -> Column:
-    """The name on disk of the file being scanned, which Spark gives as part of a URI."""
-    return _percent_decoded(F.col("_metadata.file_name"))
+    return files.select(symbol_of(file_name).alias("symbol"), F.col("content").cast("string").alias("body"))
 
 
 def _percent_decoded(name: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.operators.cleaning import drop_null_keys
-from panelrank.sources.financial_folder import CELL_KEY, parse_quarters, to_cells
+from panelrank.sources.financial_folder import CELL_KEY, parse_cells
 from panelrank.sources.symbol_files import watch_files
 from panelrank.streaming.job import StreamingJob, Tables
 
@@ -20,6 +20,6 @@ def financial_cells(
     """
 
     def apply(files: DataFrame, table: Tables) -> None:
-        table("cells").upsert(drop_null_keys(to_cells(parse_quarters(files)), ["amount"]), CELL_KEY)
+        table("cells").upsert(drop_null_keys(parse_cells(files), ["amount"]), CELL_KEY)
 
     return StreamingJob(watch_files(spark, watched, files_per_batch), home, apply)

@@ -36,7 +36,7 @@ def above_the_bars(plan):
 
 def test_the_dataset_reduces_versions_first_and_then_shuffles_and_sorts_by_symbol_once(spark, market_dir, plan_of):
     path = above_the_bars(plan_of(inputs.panel(spark, market_dir).dataset(inputs.benchmark(spark, market_dir))))
-    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", path) == ["symbol, trade_date", "symbol"]
+    assert re.findall(r"Exchange hashpartitioning\((.*), \d+\)", path) == ["trade_date, symbol", "symbol"]
     assert path.index("partial_max") < path.index("Exchange")
     assert path.rsplit("Exchange", 1)[1].count("\nSort ") == 1
 

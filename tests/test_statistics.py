@@ -47,7 +47,7 @@ def test_running_totals_span_slices_and_null_groups(spark, any_group_size):
 def test_tied_values_share_their_average_rank(spark, any_group_size):
     chance = random.Random(2)
     rows = [(key, key % 2, chance.choice([0.0, -0.0, 0.0, chance.random()])) for key in range(200)]
-    ranked = with_average_rank(small_frame(spark, rows, "key int, team int, value double"), ["team"], "value", "rank", 100)
+    ranked = with_average_rank(small_frame(spark, rows, "key int, team int, value double"), ["team"], "value", "rank")
     assert tuples(ranked, "key", "rank") == list(pd.DataFrame(rows).groupby(1)[2].rank().items())
 
 
