@@ -100,6 +100,11 @@ def validate_bars(spark: SparkSession, args: Namespace) -> None:
     quality.validate_bars(bars, _universe(spark, args), accepted, quarantine, args.start)
 
 
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Turn the financials folder into one wide table."""
+    stores.consolidate_financials(args.financials, StoredTable(spark, args.output))
+
+
 def merge_history(spark: SparkSession, args: Namespace) -> None:
     """Merge the landed statements into the financial history, which starts from the financials folder."""
     history = StoredTable(spark, args.output)
@@ -236,6 +241,7 @@ def make_parser() -> ArgumentParser:
     add(refresh, *required(LANDED, HOME), run_id, START, KEEP_BENCHMARK, LENGTH, *ROW_OPTIONS, *FIT_OPTIONS)
     add(update, *required(LANDED, DATASET), *ROW_OPTIONS)
     add(validate_bars, *required(LANDED, HOME), START, UNIVERSE)
+    add(consolidate, *required(FINANCIALS, OUTPUT))
     add(merge_history, *required(LANDED, FINANCIALS, OUTPUT), UNIVERSE)
     add(study, study_kind, *required(LANDED, HOME), TODAY, DAYS_BACK, LENGTH, *ROW_OPTIONS, *FIT_OPTIONS)
     add(stream, stream_kind, *required(LANDED, HOME), MODEL, LENGTH, every, batch_size, *ROW_OPTIONS)

@@ -1,5 +1,6 @@
 """Medians and quantiles of many features at once."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,22 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.names import quoted, text_array
 from panelrank.operators.ordering import largest_group, with_running_totals
-from panelrank.session import checkpoint, task_rows
+from panelrank.session import broadcast_if_small, task_rows
 
 # The bracket around a median reaches this share of the ranks to either side.
 BRACKET_MARGIN = 0.003
 
+# A KLL sketch of size k is off by less than 3 / k of the ranks with 99% confidence. Sizing it for a quarter of the
+# allowed error puts that error ten standard deviations away.
+SKETCH_SIZE_BY_ERROR = 12
 
-def summarise_features(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), **statistics: str) -> DataFrame:
+# How many tasks' sketches one task merges, before those results are merged in turn.
+SKETCHES_PER_MERGE = 256
+
+
+def summarise_features(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), **statistics: str
+) -> DataFrame:
     """One row per group and ``feature`` with the named statistics, all computed in a single pass.
 
     A statistic is an SQL aggregate in which ``{0}`` stands for the feature. One SQL text is far quicker to hand to
@@ -28,7 +38,7 @@ def summarise_features(rows: DataFrame, features: Sequence[str], by: Sequence[st
     return per_feature.select(*by, feature_at(features), "summary.*")
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], *kept: Column | str) -> DataFrame:
+def feature_values(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
     """The non-null values in long form: the kept columns, ``feature_no`` and ``value``.
 
     Features go by their position, which is cheaper to shuffle and sort than a name; ``feature_at`` restores the name.
@@ -48,8 +58,9 @@ def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str] =
     Spark's ``median`` gathers all of a group's values in one task, so it is used only for groups checked to be small.
     ``rows`` are read several times and should be stored or checkpointed. The columns of ``by`` must not be null.
     """
-    if largest_group(rows, by) * len(features) > task_rows(rows.sparkSession):
-        return _medians_by_bracket(rows, features, by)
+    group_rows = largest_group(rows, by)
+    if group_rows * len(features) > task_rows(rows.sparkSession):
+        return _medians_by_bracket(rows, features, by, group_rows)
     return summarise_features(rows, features, by, value_count="count({0})", median="median({0})")
 
 
@@ -69,38 +80,54 @@ def approx_percentiles(
     return exploded.select("feature", *by, "percentile", "value_count", "estimate")
 
 
-def _medians_by_bracket(rows: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _medians_by_bracket(rows: DataFrame, features: Sequence[str], by: Sequence[str], group_rows: int) -> DataFrame:
     """Exact medians in two scans, shuffling under a hundredth of the values.
 
-    A sketch yields two values that are sure to enclose the middle. Clamping everything to them does not move the
-    median, and it lets each task count all values outside the bracket as just two. The rest is put in order.
+    A sketch yields two values that enclose the middle. The values outside this bracket only need counting, so they
+    are all taken as infinite, and just those inside are put in order. The sketch cannot make the result wrong: if it
+    had missed, the middle value would come out infinite, which is an error.
     """
-    keys = [*by, "feature_no"]
+    keys, value = [*by, "feature_no"], F.col("value")
     sketched = _sketched(rows, features, by, [0.5 - BRACKET_MARGIN, 0.5 + BRACKET_MARGIN], BRACKET_MARGIN)
-    brackets = sketched.select(
-        *by,
-        (F.array_position(text_array(features), F.col("feature")) - 1).cast("int").alias("feature_no"),
-        "value_count",
-        F.get("estimate", 0).alias("low"),
-        F.get("estimate", 1).alias("high"),
-    ).transform(checkpoint)
-
-    clamped = F.least(F.greatest("value", "low"), "high").alias("value")
-    tallies = feature_values(rows, features, *by).join(brackets, keys).groupBy(*keys, "value_count", clamped).count()
-    ranked = with_running_totals(tallies, keys, ["value"], {"last_rank": F.col("count")})
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("last_rank") >= rank, F.col("value")))
+    brackets = broadcast_if_small(
+        sketched.select(
+            *by,
+            (F.array_position(text_array(features), F.col("feature")) - 1).cast("int").alias("feature_no"),
+            "value_count",
+            F.get("estimate", 0).alias("low"),
+            F.get("estimate", 1).alias("high"),
+        )
+    )
+
+    coarse = F.when(value < F.col("low"), -math.inf).when(value > F.col("high"), math.inf).otherwise(value)
+    bracketed = feature_values(rows, features, *by).join(brackets, keys)
+    tallies = bracketed.groupBy(*keys, "value_count", coarse.alias("value")).count()
+    most_in_bracket = math.ceil(4 * BRACKET_MARGIN * group_rows) + 4
+    ranked = with_running_totals(tallies, keys, ["value"], {"last_rank": F.col("count")}, most_in_bracket)
+
+    def half_of_value_at(rank: Column) -> Column:
+        found = F.min(F.when(F.col("last_rank") >= rank, value))
+        return F.when(F.abs(found) < math.inf, found / 2).otherwise(F.raise_error("A median is outside its bracket"))
 
     middle = (F.col("value_count") + 1) / 2
-    medians = ranked.groupBy(*keys).agg((value_at(F.floor(middle)) / 2 + value_at(F.ceil(middle)) / 2).alias("median"))
-    return brackets.join(medians, keys, "left").select(*by, feature_at(features), "value_count", "median")
+    median = half_of_value_at(F.floor(middle)) + half_of_value_at(F.ceil(middle))
+    medians = ranked.groupBy(*keys, "value_count").agg(median.alias("median"))
+    without_values = brackets.where(F.col("value_count") == 0).withColumnRenamed("low", "median").drop("high")
+    return medians.unionByName(without_values).select(*by, feature_at(features), "value_count", "median")
 
 
 def _sketched(
     rows: DataFrame, features: Sequence[str], by: Sequence[str], shares: Sequence[float], rank_error: float
 ) -> DataFrame:
-    """``value_count`` and an array with an ``estimate`` per share. The sketch uses only half of the allowed error."""
-    points = ", ".join(f"{share}D" for share in shares)
-    estimate = f"percentile_approx(CAST({{0}} AS double), array({points}), {round(2 / rank_error)})"
-    return summarise_features(rows, features, by, value_count="count({0})", estimate=estimate)
+    """Per group and ``feature`` the ``value_count`` and an array with an ``estimate`` per share, null without values.
+
+    The tasks' sketches are merged in two steps, so that no task receives one from every task of a large cluster.
+    """
+    size = math.ceil(SKETCH_SIZE_BY_ERROR / rank_error)
+    bundled = rows.withColumn("_bundle", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+    sketch = f"kll_sketch_agg_double(CAST({{0}} AS double), {size})"
+    sketches = summarise_features(bundled, features, [*by, "_bundle"], sketch=sketch)
+    merged = sketches.groupBy(*by, "feature").agg(F.expr(f"kll_merge_agg_double(sketch, {size})").alias("sketch"))
+    value_count = F.kll_sketch_get_n_double("sketch")
+    estimate = F.when(value_count > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(list(shares))))
+    return merged.select(*by, "feature", value_count.alias("value_count"), estimate.alias("estimate"))

@@ -12,7 +12,7 @@ from panelrank.operators.versions import BAR_KEY, current_benchmark
 from panelrank.plans.dataset import build_dataset
 from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.reporting import log
-from panelrank.session import checkpoint
+from panelrank.session import broadcast_if_small
 from panelrank.sources.landed import LandedTables
 from panelrank.sources.stored_table import StoredTable
 
@@ -77,7 +77,7 @@ def update_dataset(
     if recorded.get("settings") != notes["settings"]:
         return build_dataset(panel, benchmark, table, notes=notes)
     if recorded != notes:
-        stale = checkpoint(_stale_symbols(inputs, recorded["current_through"], settings.horizon))
+        stale = broadcast_if_small(_stale_symbols(inputs, recorded["current_through"], settings.horizon))
         revised = (
             panel.of_symbols(stale)
             .labelled_rows(benchmark)

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from panelrank.defaults import HISTORY_START
 from panelrank.functions.dates import trade_year
 from panelrank.functions.numbers import finite
-from panelrank.operators.cleaning import drop_null_keys, keep_symbols
+from panelrank.operators.cleaning import drop_null_keys, symbols_without
 from panelrank.operators.versions import BAR_KEY, BAR_VERSION, current_bars
 from panelrank.reporting import report
-from panelrank.session import checkpoint
+from panelrank.session import broadcast_if_small, checkpoint
 from panelrank.sources import financial_folder, symbol_files
 from panelrank.sources.stored_table import StoredTable
 
+# Over how many tasks the bars of one symbol can be spread in a join.
+SALTS = 256
+
 # A distinct-count sketch keeps 2**14 hashes: it is exact below that, and has a standard error of 0.8% above.
 SKETCH_SIZE_LOG2 = 14
 
@@ -22,21 +25,29 @@ SKETCH_SIZE_LOG2 = 14
 def judge_bars(bars: DataFrame, universe: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """Each distinct bar with how often it was delivered, and the first ``reason`` against it, if any.
 
-    Whether a symbol is listed is settled once per symbol and date, so a busy symbol is spread over its dates.
+    No step gathers the bars of a busy symbol or day. Current versions are matched back by bar id, and the unlisted
+    symbols are repeated for every salt, so that the join spreads a symbol's bars if it has to shuffle them at all.
     """
-    values = [name for name in bars.columns if name not in BAR_KEY]
-    distinct = bars.groupBy(*BAR_KEY, *values).agg(F.count("*").alias("deliveries"))
-    listed_days = keep_symbols(current_bars(bars, ["bar_id"]), universe).withColumnRenamed("bar_id", "current_id")
+    delivery = F.any_value(F.struct(*bars.drop("bar_id").columns)).alias("bar")
+    distinct = bars.groupBy("bar_id").agg(delivery, F.count("*").alias("deliveries")).select("*", "bar.*")
+    current = current_bars(bars, ["bar_id"]).select("bar_id", F.lit(True).alias("is_current"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    unlisted = broadcast_if_small(symbols_without(bars, universe).select("*", salts, F.lit(True).alias("is_unlisted")))
+    marked = (
+        distinct.join(current, "bar_id", "left")
+        .withColumn("salt", F.pmod(F.hash("bar_id"), F.lit(SALTS)))
+        .join(unlisted, ["symbol", "salt"], "left")
+    )
     reason = (
         F.when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("trade_date").isNull(), "no_date")
-        .when(F.col("current_id").isNull(), "unlisted")
+        .when(F.col("is_unlisted"), "unlisted")
         .when(F.col("trade_date") < start, "before_start")
-        .when(F.col("bar_id") != F.col("current_id"), "superseded")
+        .when(F.col("is_current").isNull(), "superseded")
         .when(_fails(finite(F.col("close")) > 0), "bad_close")
         .when(_fails(finite(F.col("volume")) >= 0), "bad_volume")
     )
-    return distinct.join(listed_days, list(BAR_KEY), "left").select(*bars.columns, reason.alias("reason"), "deliveries")
+    return marked.select(*bars.columns, reason.alias("reason"), "deliveries")
 
 
 def validate_bars(

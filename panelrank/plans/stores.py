@@ -1,12 +1,13 @@
-"""What a refresh does to the stored folders, and a financial history that outlives the vendor's short window."""
+"""Tables made from the stored folders: their content, what a refresh changes, and a lasting financial history."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.operators.cleaning import drop_null_keys
 from panelrank.operators.versions import BAR_KEY
-from panelrank.reporting import report
+from panelrank.reporting import log, report
 from panelrank.session import checkpoint
+from panelrank.sources import financial_folder
 from panelrank.sources.financial_folder import CELL_KEY
 from panelrank.sources.stored_table import StoredTable
 
@@ -14,6 +15,13 @@ from panelrank.sources.stored_table import StoredTable
 PRICE_TOLERANCE = 0.0001
 
 
+def consolidate_financials(folder: str, output: StoredTable) -> DataFrame:
+    """Publish a financials folder as one wide table of every metric that its files name, and return its cells."""
+    output.replace(financial_folder.read_wide(output.spark, folder))
+    log.info("The wide financials are in %s", output.folder)
+    return financial_folder.read_cells(output.spark, folder)
+
+
 def with_origin(store: DataFrame, saved: DataFrame) -> DataFrame:
     """Mark a refreshed folder's rows as 'fresh' if ingestion just ``saved`` their symbol, else as 'stored'."""
     rewritten = saved.select("symbol", F.lit("fresh").alias("origin"))

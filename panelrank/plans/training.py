@@ -52,6 +52,7 @@ class TrainingMatrix:
         """Prepare a stored or checkpointed dataset."""
         features = feature_columns(dataset)
         medians = learn_fill_values(dataset, features, settings)
+        log.info("Kept %d of %d features: %s", len(medians), len(features), ", ".join(medians))
         return cls(with_positional_split(dataset, settings.train_share), features, medians)
 
     @property

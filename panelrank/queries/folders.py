@@ -14,8 +14,8 @@ def read_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_financial_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of the financials folder, each file read by its own header. ``scan_financials`` is the wide form."""
-    return financial_folder.read_cells(spark, inputs.unpacked(spark, data_dir, "financial_files"))
+    """Store the financials folder as one wide table, each file read by its own header, and return every cell."""
+    return stores.consolidate_financials(inputs.unpacked(spark, data_dir, "financial_files"), inputs.new_table(spark))
 
 
 def scan_financials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,6 @@ def price_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_financial_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a history from the financials folder, merge the new download into it, and show what each cell became."""
-    history = inputs.new_table(spark)
-    stores.start_history(history, read_financial_files(spark, data_dir))
+    history, folder = inputs.new_table(spark), inputs.unpacked(spark, data_dir, "financial_files")
+    stores.start_history(history, financial_folder.read_cells(spark, folder))
     return stores.merge_into_history(history, ingest.fresh_financials(*inputs.statement_downloads(spark, data_dir)))

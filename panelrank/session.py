@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelrank.sources.hadoop import HadoopFolder
+
 # What the command line's session runs with. No result depends on any of it.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,7 +42,7 @@ def start_session(master: str | None = None, checkpoint_dir: str | None = None)
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may put in order; larger groups are sliced."""
+    """The most rows that count as small: as one group for a task to put in order, or as a table to broadcast."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
@@ -56,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="panelrank-")
-    if not active:
+    if not active or not active.startswith(HadoopFolder(spark, folder).uri):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -72,6 +74,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint a narrow table for joining. It is marked for broadcast only if counting shows that it is small."""
+    stored = checkpoint(rows)
+    return stored.hint("broadcast") if stored.count() <= task_rows(rows.sparkSession) else stored
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """``work`` applied to each item, with their Spark jobs running at the same time under the caller's job group."""
     shared_folder(spark)

@@ -19,7 +19,7 @@ class HadoopFolder:
         return self._system.makeQualified(self._root).toString()
 
     def holds(self, name: str) -> bool:
-        return self._system.exists(self._child(name))
+        return self._system.isDirectory(self._root) and self._system.exists(self._child(name))
 
     def count_entries(self, subfolder: str) -> int:
         """How many entries a subfolder has; 0 if it does not exist."""

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.operators.cleaning import drop_null_keys
+from panelrank.operators.cleaning import drop_null_keys, stack_by_name
 from panelrank.operators.versions import BAR_KEY, BAR_VERSION, current_bars, newer_than_stored
-from panelrank.session import checkpoint
+from panelrank.session import broadcast_if_small, checkpoint
 from panelrank.sources.stored_table import StoredTable
 
 # A row of lookback is first sought within this many calendar days; weekends and holidays alone need about 1.5.
@@ -33,7 +33,7 @@ def upsert_bars(prices: StoredTable, bars: DataFrame) -> DataFrame:
 
 def touched_symbols(rows: DataFrame, day: str = "trade_date") -> DataFrame:
     """``(symbol, since)``: the earliest date that a batch concerns for each of its symbols."""
-    return checkpoint(drop_null_keys(rows, ["symbol", day]).groupBy("symbol").agg(F.min(day).alias("since")))
+    return broadcast_if_small(drop_null_keys(rows, ["symbol", day]).groupBy("symbol").agg(F.min(day).alias("since")))
 
 
 def rows_since(rows: DataFrame, touched: DataFrame, day: str = "trade_date") -> DataFrame:
@@ -51,5 +51,5 @@ def with_lookback(touched: DataFrame, anchors: DataFrame, rows: int) -> DataFram
     """
     earlier = F.date_sub("since", DAYS_PER_ROW * rows)
     near = anchors.join(touched, "symbol").where(F.col("trade_date").between(earlier, F.date_sub("since", 1)))
-    counted = touched.join(near.groupBy("symbol").count(), "symbol", "left")
-    return counted.select("symbol", F.when(F.col("count") >= rows, earlier).alias("since"))
+    counted = stack_by_name(touched, near).groupBy("symbol", "since").agg(F.count("trade_date").alias("found"))
+    return broadcast_if_small(counted.select("symbol", F.when(F.col("found") >= rows, earlier).alias("since")))
