@@ -228,8 +228,9 @@ def make_parser() -> ArgumentParser:
     every = option("--every", "keep running with a batch this often, such as '5 minutes'; else stop when caught up")
     batch_size = option("--files-per-batch", "most files of bars in one batch", type=int)
     studied = ["chronological", "as-of", "early-stop", "walk-forward", "tune", "ablation", "sectors"]
+    streamed = ["prices", "indicators", "reports", "labels", "ranking", "feed"]
     study_kind = option("kind", "which study", choices=studied)
-    stream_kind = option("kind", "which table", choices=["prices", "indicators", "reports", "labels", "ranking", "feed"])
+    stream_kind = option("kind", "which table", choices=streamed)
 
     add(ingest_prices, *required(LANDED, PRICES), START, UNIVERSE, OUTPUT)
     add(ingest_benchmark, *required(LANDED, BENCHMARK), START, KEEP_BENCHMARK)

@@ -11,7 +11,7 @@ from panelrank.functions.names import column
 from panelrank.functions.numbers import round_decimals
 from panelrank.operators.cleaning import stack_by_name
 from panelrank.operators.ordering import largest_group, with_average_rank, with_running_totals
-from panelrank.operators.quantiles import feature_at, feature_values, summarise_features
+from panelrank.operators.quantiles import feature_at, feature_values, for_all_features
 from panelrank.operators.splits import TEST, TRAIN, in_split
 from panelrank.session import checkpoint, task_rows
 
@@ -49,44 +49,53 @@ def distribution_drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     few bins in which it could exceed the largest one seen are put in order value by value. ``rows`` are read more
     than once and should be stored or checkpointed.
     """
-    compared = rows.where(F.col("split").isin(*SIDES))
-    counts = {f"{side}_count": f"count({{0}}) FILTER (WHERE split = '{side}')" for side in SIDES}
-    means = {f"{side}_mean": f"avg({{0}}) FILTER (WHERE split = '{side}')" for side in SIDES}
-
-    value = _rounded("value")
+    value = _rounded("unrounded")
     growing_with_value = F.signum(value) * F.log1p(F.abs(value))
-    values = feature_values(compared, features, "split").withColumns(
-        {"value": value, "bin": F.floor(growing_with_value * BINS_PER_FOLD)}
+    values = (
+        feature_values(rows.where(F.col("split").isin(*SIDES)), features, "split")
+        .withColumnRenamed("value", "unrounded")
+        .withColumns({"value": value, "bin": F.floor(growing_with_value * BINS_PER_FOLD).cast("int")})
     )
     bins = checkpoint(_histogram(values))
-    differences = stack_by_name(bins, _differences_inside(values, bins.where("is_open")))
-    distances = differences.groupBy(feature_at(features)).agg(F.max("difference").alias("distance"))
-    return summarise_features(compared, features, **counts, **means).join(distances, "feature", "left")
+    summary = (
+        stack_by_name(bins, _differences_inside(values, bins.where("is_open")))
+        .groupBy(feature_at(features))
+        .agg(
+            *(F.sum(side).alias(f"{side}_count") for side in SIDES),
+            *(F.try_divide(F.sum(f"{side}_sum"), F.sum(side)).alias(f"{side}_mean") for side in SIDES),
+            F.max("difference").alias("distance"),
+        )
+    )
+    return for_all_features(summary, features).fillna({f"{side}_count": 0 for side in SIDES})
 
 
 def _histogram(values: DataFrame) -> DataFrame:
-    """Per bin each side's values before it and in all, the ``difference`` at its end, and whether it ``is_open``."""
+    """Per bin each side's counts and sum, the ``difference`` at its end, and whether it ``is_open`` to a larger one."""
     feature = Window.partitionBy("feature_no")
-    bins = _tally(values, "feature_no", "bin").withColumns(
+    sums = (F.sum(F.when(in_split(side), F.col("unrounded"))).alias(f"{side}_sum") for side in SIDES)
+    tallies = values.groupBy("feature_no", "bin").agg(*_side_counts(), *sums)
+    bins = tallies.withColumns(
         {f"{side}_before": F.sum(side).over(feature.orderBy("bin")) - F.col(side) for side in SIDES}
         | {f"{side}_count": F.sum(side).over(feature) for side in SIDES}
     )
     train, test, none = F.col(TRAIN), F.col(TEST), F.lit(0)
     furthest = F.greatest(_difference(train, none), _difference(none, test))
     measured = bins.withColumn("difference", _difference(train, test))
-    return measured.withColumn("is_open", furthest > F.max("difference").over(feature)).drop(*SIDES)
+    return measured.withColumn("is_open", furthest > F.max("difference").over(feature))
 
 
 def _differences_inside(values: DataFrame, bins: DataFrame) -> DataFrame:
     keys = ["feature_no", "bin"]
     # The number of bins is bounded by the range of doubles, whatever the number of rows.
-    tallies = _tally(values.join(F.broadcast(bins.select(*keys)), keys, "left_semi"), *keys, "value")
+    inside = values.join(F.broadcast(bins.select(*keys)), keys, "left_semi")
+    tallies = inside.groupBy(*keys, "value").agg(*_side_counts())
     so_far = with_running_totals(tallies, keys, ["value"], {side: F.col(side) for side in SIDES})
-    return so_far.join(bins, keys).withColumn("difference", _difference(F.col(TRAIN), F.col(TEST)))
+    difference = _difference(F.col(TRAIN), F.col(TEST)).alias("difference")
+    return so_far.join(bins.drop(*SIDES), keys).select("feature_no", difference)
 
 
-def _tally(values: DataFrame, *keys: str) -> DataFrame:
-    return values.groupBy(*keys).agg(*(F.count_if(in_split(side)).alias(side) for side in SIDES))
+def _side_counts() -> list[Column]:
+    return [F.count_if(in_split(side)).alias(side) for side in SIDES]
 
 
 def _difference(train: Column, test: Column) -> Column:

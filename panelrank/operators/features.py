@@ -10,7 +10,7 @@ from panelrank.defaults import MAX_MISSING_RATIO
 from panelrank.functions.names import column
 from panelrank.operators.quantiles import approx_medians, exact_medians, summarise_features
 
-# Columns of a dataset that identify a row, describe it or give its outcome away.
+# Columns that identify a dataset's row, describe it, give its outcome away or are added by training and ranking.
 NOT_FEATURES = (
     "symbol",
     "trade_date",
@@ -21,6 +21,9 @@ NOT_FEATURES = (
     "future_return",
     "benchmark_return",
     "label",
+    "split",
+    "probability",
+    "dataset_rows",
 )
 
 Medians = Mapping[str, float | None]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from panelrank.defaults import LOOKBACKS, VOLATILITY_ROWS
 from panelrank.functions import series
 from panelrank.functions.names import quoted
-from panelrank.functions.series import later_date
 from panelrank.operators.cleaning import null_non_finite
 
 
@@ -49,15 +48,15 @@ def with_indicators(prices: DataFrame, indicators: Indicators = Indicators()) ->
 
 def last_row_with_indicators(prices: DataFrame, indicators: Indicators = Indicators()) -> DataFrame:
     """Each symbol's newest row of ``with_indicators``, doing most of the work only for the rows within its reach."""
-    marks = {"_in_reach": later_date(indicators.reach + 1).isNull(), "_is_last": later_date(1).isNull()}
+    marks = {"_in_reach": series.later_date(indicators.reach + 1).isNull(), "_is_last": series.later_date(1).isNull()}
     tail = prices.withColumns(_groundwork(indicators) | marks).where("_in_reach")
     return _indicators_from(tail, [*prices.columns, "_is_last"], indicators).where("_is_last").drop("_is_last")
 
 
 def _groundwork(indicators: Indicators) -> dict[str, Column]:
     """The price that returns are measured on, and the sums that averages are made of."""
-    close = F.col("close")
-    return {"_basis": series.forward_fill(close) if indicators.pad_missing else close, "_sum": series.block_sum("close")}
+    basis = series.forward_fill(F.col("close")) if indicators.pad_missing else F.col("close")
+    return {"_basis": basis, "_sum": series.block_sum("close")}
 
 
 def _indicators_from(rows: DataFrame, kept: Sequence[str], indicators: Indicators) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.names import quoted, text_array
 from panelrank.operators.ordering import largest_group, with_running_totals
-from panelrank.session import broadcast_if_small, task_rows
+from panelrank.session import broadcast_if_small, small_frame, task_rows
 
 # The bracket around a median reaches this share of the ranks to either side.
 BRACKET_MARGIN = 0.003
@@ -52,6 +52,12 @@ def feature_at(features: Sequence[str]) -> Column:
     return F.get(text_array(features), "feature_no").alias("feature")
 
 
+def for_all_features(summary: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A table by ``feature``, with a row of nulls for each feature that it lacks."""
+    names = small_frame(summary.sparkSession, [(name,) for name in features], "feature string")
+    return names.join(summary, "feature", "left")
+
+
 def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``feature, value_count, median`` per group: the middle value, or the mean of the middle two.
 
@@ -66,7 +72,7 @@ def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str] =
 
 def approx_medians(rows: DataFrame, features: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """``feature, value_count, median`` in one pass; the median's rank is off by at most ``rank_error`` of the count."""
-    sketched = _sketched(rows, features, (), [0.5], rank_error)
+    sketched = for_all_features(_sketched(rows, features, (), [0.5], rank_error), features).fillna({"value_count": 0})
     return sketched.select("feature", "value_count", F.get("estimate", 0).alias("median"))
 
 

@@ -38,7 +38,7 @@ def score_known_outcomes(panel: Panel, benchmark: DataFrame, model: TreeModel) -
 
 def decile_returns(scored: DataFrame) -> DataFrame:
     """Sort each day's stocks into deciles, the most promising first, and average what followed per year and decile."""
-    rows = checkpoint(scored.select("symbol", "trade_date", "probability", "future_return", "benchmark_return", "label"))
+    rows = checkpoint(scored.select(*KEPT_COLUMNS, "probability").drop("sector"))
     ranked = with_position(rows, ["trade_date"], best_first(), "position", largest_group(rows, ["trade_date"]))
     # One row per date: the calendar bounds it.
     day_sizes = F.broadcast(rows.groupBy("trade_date").agg(F.count("*").alias("day_size")))

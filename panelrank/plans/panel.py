@@ -1,7 +1,7 @@
 """The panel: every stock's daily series and quarterly reports, and the feature rows derived from them."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +59,7 @@ class Panel:
     metrics: Sequence[str]
     descriptions: Sequence[str] = ("sector",)
     settings: DatasetSettings = DatasetSettings()
+    vendor_columns: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_landed(cls, bars: DataFrame, reports: DataFrame, settings: DatasetSettings = DatasetSettings()) -> "Panel":
@@ -75,8 +76,9 @@ class Panel:
     def from_folders(
         cls, spark: SparkSession, prices: str, financials: str, settings: DatasetSettings = DatasetSettings()
     ) -> "Panel":
-        """From the per-symbol CSV folders, with every metric that any file names, under the vendor's name.
+        """From the per-symbol CSV folders, with every metric that any file names.
 
+        ``vendor_columns`` gives each metric's column, which has the vendor's name unless that is taken, and
         ``metric_count`` says how many of them a report fills.
         """
         headers = financial_folder.read_headers(spark, financials)
@@ -88,6 +90,7 @@ class Panel:
             list(columns.values()),
             ("metric_count", "sector"),
             settings,
+            columns,
         )
 
     @property

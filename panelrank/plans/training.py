@@ -92,7 +92,7 @@ def fit_on(train: DataFrame, features: Sequence[str], settings: TrainingSettings
 
 
 def known_outcomes(panel: Panel, benchmark: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The rows whose outcome is known, checkpointed with their label and ``columns``: by default sector and features."""
+    """The rows with a known outcome, checkpointed with their label and ``columns``: by default sector and features."""
     columns = ["sector", *panel.features] if columns is None else columns
     known = panel.with_metrics_among(columns).labelled_rows(benchmark).where(outcome_is_known())
     return checkpoint(known.select("symbol", "trade_date", "outcome_date", "label", *map(column, columns)))

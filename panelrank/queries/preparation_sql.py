@@ -25,7 +25,8 @@ def _average_rank(value: str) -> str:
 
 def _share_so_far(side: str) -> str:
     rows = f"count(*) FILTER (split = '{side}')"
-    return f"{rows} OVER (PARTITION BY feature ORDER BY round(value, 8)) / nullif({rows} OVER (PARTITION BY feature), 0)"
+    so_far = f"{rows} OVER (PARTITION BY feature ORDER BY round(value, 8))"
+    return f"{so_far} / nullif({rows} OVER (PARTITION BY feature), 0)"
 
 
 FEATURE_MISSING_RATIOS = statement(

@@ -77,7 +77,8 @@ def forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_forward_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's days with the return over the benchmark's own next rows, where it has one on that very date."""
-    rows = labels.with_benchmark_returns(exclude_benchmark(spark, data_dir), inputs.benchmark(spark, data_dir), [HORIZON])
+    stocks = exclude_benchmark(spark, data_dir)
+    rows = labels.with_benchmark_returns(stocks, inputs.benchmark(spark, data_dir), [HORIZON])
     return rows.select(*BAR_KEY, F.col(f"benchmark_{HORIZON}").alias("benchmark_return"))
 
 

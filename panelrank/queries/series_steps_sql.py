@@ -1,7 +1,15 @@
 """The results of ``series_steps`` in DuckDB SQL."""
 
 from panelrank.queries.folders_sql import PRICE_LINES, STORED_CELLS
-from panelrank.queries.inputs_sql import FEATURE_ROWS, METRIC_LIST, OUTCOMES, REPORTS, SERIES, WITH_INDICATORS, statement
+from panelrank.queries.inputs_sql import (
+    FEATURE_ROWS,
+    METRIC_LIST,
+    OUTCOMES,
+    REPORTS,
+    SERIES,
+    WITH_INDICATORS,
+    statement,
+)
 
 _DAYS = "(PARTITION BY symbol ORDER BY trade_date)"
 _CLOSES = "SELECT symbol, trade_date, close"

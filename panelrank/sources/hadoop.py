@@ -1,6 +1,7 @@
 """Small files and listings on whichever file system Spark itself would use for a path."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +10,8 @@ class HadoopFolder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_of(str(path))
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._root = self._hadoop.Path(str(path))
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -18,6 +19,9 @@ class HadoopFolder:
         """The absolute path, with the scheme of its file system."""
         return self._system.makeQualified(self._root).toString()
 
+    def create(self) -> None:
+        self._system.mkdirs(self._root)
+
     def holds(self, name: str) -> bool:
         return self._system.isDirectory(self._root) and self._system.exists(self._child(name))
 
@@ -25,6 +29,13 @@ class HadoopFolder:
         """How many entries a subfolder has; 0 if it does not exist."""
         return len(self._system.listStatus(self._child(subfolder))) if self.holds(subfolder) else 0
 
+    def files_matching(self, pattern: str) -> Iterator[tuple[str, int]]:
+        """The path within the folder and the size of each file that a glob pattern matches."""
+        depth = pattern.count("/") + 1
+        for status in self._system.globStatus(self._child(pattern)):
+            if status.isFile():
+                yield "/".join(status.getPath().toString().split("/")[-depth:]), status.getLen()
+
     def size_of(self, subfolder: str) -> int:
         """The bytes in a subfolder."""
         return self._system.getContentSummary(self._child(subfolder)).getLength()
@@ -48,9 +59,17 @@ class HadoopFolder:
         if self.holds(name) or not self._system.rename(draft, target):
             raise FileExistsError(f"Another writer has already published {target.toString()}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file, taking the place of any that has the new name."""
+        source, target = self._child(name), self._child(new_name)
+        if self._system.exists(target) or not self._system.rename(source, target):
+            how = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            how[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileContext.getFileContext(self._system.getConf()).rename(source, target, how)
+
     def discard(self, name: str) -> None:
         """Remove a subfolder that the caller has just written itself."""
         self._system.delete(self._child(name), True)
 
     def _child(self, name: str):
-        return self._path_of(self._root, name)
+        return self._hadoop.Path(self._root, name)

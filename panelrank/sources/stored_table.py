@@ -130,7 +130,9 @@ class StoredTable:
 
     def _load(self, names: Sequence[str], schema: StructType, file_format: str) -> DataFrame:
         paths = [f"{self.folder}/{name}" for name in names]
-        return self.spark.read.load(paths, file_format, schema, **(CSV_READING if file_format == "csv" else {}))
+        # Each file was written by one task, so one task can read it whole, line breaks within texts included.
+        options = CSV_READING | {"multiLine": True, "lineSep": "\n"} if file_format == "csv" else {}
+        return self.spark.read.load(paths, file_format, schema, **options)
 
     def _write(self, rows: DataFrame, version: int, file_format: str) -> str:
         name = f"v{version:08d}-{uuid.uuid4().hex[:12]}"

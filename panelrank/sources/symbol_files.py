@@ -1,35 +1,18 @@
-"""Folders that hold one ``<symbol>.csv`` per company.
-
-Spark's writers cannot name their files or give each its own header, so the tasks write the files themselves. Each is
-written under a hidden name and then moved into place: readers see the old file or the new one, other symbols' files
-are never touched, and a task that is retried simply writes the same content again.
-"""
-
-import re
-import uuid
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import fs
+"""Folders that hold one ``<symbol>.csv`` per company. A file is one company's history, and is read as one row."""
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.csv_text import split_fields, split_lines
 from panelrank.functions.evaluation import evaluated_once
-from panelrank.session import checkpoint, small_frame
-from panelrank.sources.hadoop import HadoopFolder
+from panelrank.session import small_frame
+from panelrank.sources.named_files import empty_file_names, percent_decoded, write_files
 
 SUFFIX = ".csv"
 
 # The columns of Spark's reader of whole files.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Characters that are percent-encoded in a file name: those a path cannot hold, and a start that would hide the file.
-UNSAFE_IN_NAME = re.compile(r"^[._]|[%/\\:]|[^ -~]")
-
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(symbol, body)`` for the folder's CSV files. Spark does not scan empty files; ``list_symbols`` sees them."""
@@ -44,16 +27,15 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
 def data_lines(files: DataFrame) -> DataFrame:
     """Each file's columns with the ``line_no`` and the ``fields`` of every line after its header that is not blank."""
     lines = files.select("*", F.posexplode(split_lines(F.col("body"))).alias("line_no", "line")).drop("body")
-    fields = evaluated_once(split_fields(F.col("line")))
-    return lines.where((F.col("line_no") > 0) & (F.col("line") != "")).withColumn("fields", fields)
+    records = lines.where((F.col("line_no") > 0) & ~F.col("line").isin("", "\r"))
+    return records.withColumn("fields", evaluated_once(split_fields(F.col("line"))))
 
 
 def list_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The symbols that have a CSV file in the folder, even an empty one. No file is opened."""
-    system, root = _file_system(spark, folder)
-    empty = [(entry.base_name,) for entry in system.get_file_info(fs.FileSelector(root)) if entry.size == 0]
-    unscanned = small_frame(spark, empty, "name string").select(symbol_of(_percent_decoded(F.col("name"))))
-    return read_files(spark, folder).select("symbol").union(unscanned).dropna()
+    scanned = read_files(spark, folder).select("symbol")
+    empty = small_frame(spark, [(name,) for name in empty_file_names(spark, folder)], "name string")
+    return scanned.union(empty.select(symbol_of(percent_decoded(F.col("name"))))).dropna()
 
 
 def symbol_of(file_name: Column) -> Column:
@@ -71,64 +53,21 @@ def write_lines(rows: DataFrame, day: str, header: Column, line: Column, folder:
         F.concat("symbol", F.lit(SUFFIX)).alias("file_name"),
         F.concat(header, F.lit("\n")).alias("opening"),
         F.concat(line, F.lit("\n")).alias("text"),
+        F.col(day).alias("position"),
     )
-    written = _write_files(pieces, folder)
+    written = write_files(pieces, folder)
     return written.select(symbol_of(F.col("file_name")).alias("symbol"), F.col("pieces").alias("rows_saved"))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> str:
     """Lay out a ``(file_name, body)`` table as the folder it was archived from, and return the folder."""
-    _write_files(archive.select("file_name", F.lit("").alias("opening"), F.col("body").alias("text")), folder)
+    named = archive.where(F.col("file_name") != "")
+    write_files(named.selectExpr("file_name", "'' AS opening", "body AS text", "0 AS position"), folder)
     return folder
 
 
-def _write_files(pieces: DataFrame, folder: str) -> DataFrame:
-    """Stream each run of adjacent ``(file_name, opening, text)`` rows into its file: the opening, then every text."""
-    system, root = _file_system(pieces.sparkSession, folder)
-    system.create_dir(root)
-
-    # The helpers are nested so that they travel with the task, and executors need no copy of this package.
-    def percent_encoded(match: re.Match) -> str:
-        return "".join(f"%{byte:02X}" for byte in match.group().encode())
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-        for batch in batches:
-            names, start = pc.run_end_encode(batch["file_name"]), 0
-            for name, end in zip(names.values.to_pylist(), names.run_ends.to_pylist()):
-                yield name, batch.slice(start, end - start)
-                start = end
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = []
-        for name, parts in groupby(runs(batches), key=itemgetter(0)):
-            draft, count = f"{root}/.draft-{uuid.uuid4().hex}", 0
-            with system.open_output_stream(draft) as file:
-                for _, part in parts:
-                    opening = "" if count else part["opening"][0].as_py()
-                    file.write((opening + "".join(part["text"].to_numpy(zero_copy_only=False))).encode())
-                    count += part.num_rows
-            system.move(draft, f"{root}/{UNSAFE_IN_NAME.sub(percent_encoded, name)}")
-            written.append({"file_name": name, "pieces": count})
-        if written:
-            yield pa.RecordBatch.from_pylist(written)
-
-    return checkpoint(pieces.mapInArrow(write, "file_name string, pieces bigint"))
-
-
-def _file_system(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """The folder as Arrow reaches it, resolved by Spark first so that both mean the same place."""
-    uri = HadoopFolder(spark, folder).uri
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 def _by_symbol(scan: DataFrame) -> DataFrame:
     # Spark gives the name as part of a URI, which encodes it once more than it is on disk.
-    file_name = _percent_decoded(_percent_decoded(F.col("_metadata.file_name")))
+    file_name = percent_decoded(percent_decoded(F.col("_metadata.file_name")))
     files = scan.where(file_name.endswith(SUFFIX))
     return files.select(symbol_of(file_name).alias("symbol"), F.col("content").cast("string").alias("body"))
-
-
-def _percent_decoded(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelrank.defaults import HORIZON, LIST_LENGTH
 from panelrank.operators.asof import report_view, with_latest_report
-from panelrank.operators.cleaning import drop_null_keys, exclude_benchmark, keep_symbols, stack_by_name
+from panelrank.operators.cleaning import drop_null_keys, exclude_benchmark, stack_by_name
 from panelrank.operators.indicators import Indicators, last_row_with_indicators, with_indicators
 from panelrank.operators.labels import OUTCOME_COLUMNS, outcome_is_known, with_benchmark_returns, with_outcomes
 from panelrank.operators.trees import TreeModel
@@ -19,7 +19,7 @@ from panelrank.operators.versions import BAR_KEY, REPORT_KEY, REPORT_VERSION, cu
 from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.plans.ranking import Candidates, listed
 from panelrank.streaming.job import StreamingJob, Tables
-from panelrank.streaming.revisions import rows_since, touched_symbols, upsert_bars, upsert_versions, with_lookback
+from panelrank.streaming.revisions import Stretch, upsert_bars, upsert_versions
 
 
 def current_prices(bars: DataFrame, home: str) -> StreamingJob:
@@ -37,9 +37,10 @@ def current_indicators(bars: DataFrame, home: str, indicators: Indicators = Indi
     """Keep ``indicators`` current. A late or corrected bar also revises the later rows that look back on it."""
 
     def apply(batch: DataFrame, table: Tables) -> None:
-        series, touched = upsert_bars(table("prices"), batch), touched_symbols(batch)
-        rows = with_indicators(_within_reach(series.drop("volume"), touched, indicators), indicators)
-        table("indicators").upsert(rows_since(rows, touched), BAR_KEY)
+        series, stored = upsert_bars(table("prices"), batch), table("indicators")
+        outdated = Stretch.outdated_by(batch, stored)
+        rows = with_indicators(_within_reach(series.drop("volume"), outdated, indicators), indicators)
+        stored.upsert(outdated.of(rows), BAR_KEY)
 
     return StreamingJob(bars, home, apply)
 
@@ -48,11 +49,12 @@ def matured_labels(bars: DataFrame, benchmark: DataFrame, home: str, horizon: in
     """Release a day into ``labels`` once its outcome is known, and withdraw it if a correction makes it unknown."""
 
     def apply(batch: DataFrame, table: Tables) -> None:
-        series, touched = upsert_bars(table("prices"), batch), touched_symbols(batch)
+        series, stored = upsert_bars(table("prices"), batch), table("labels")
+        outdated = Stretch.outdated_by(batch, stored)
         anchors = drop_null_keys(with_benchmark_returns(series, benchmark, [horizon]), [f"benchmark_{horizon}"])
-        stretch = rows_since(series, with_lookback(touched, anchors, horizon))
-        rows = with_outcomes(stretch, benchmark, horizon).select(*BAR_KEY, *OUTCOME_COLUMNS)
-        table("labels").upsert(rows_since(rows, touched, "outcome_date"), BAR_KEY, withdraw=~outcome_is_known())
+        needed = outdated.with_lookback(anchors, horizon).of(series)
+        rows = with_outcomes(needed, benchmark, horizon).select(*BAR_KEY, *OUTCOME_COLUMNS)
+        stored.upsert(outdated.of(rows, "outcome_date"), BAR_KEY, withdraw=~outcome_is_known())
 
     return StreamingJob(exclude_benchmark(bars), home, apply)
 
@@ -69,9 +71,9 @@ def days_with_reports(bars: DataFrame, reports: DataFrame, home: str, metrics: S
         arrived = current_reports(batch.where(~is_bar), (*REPORT_VERSION, *values))
         upsert_versions(quarters, arrived, "report_date", REPORT_VERSION)
 
-        touched = touched_symbols(batch.withColumn("day", F.coalesce("trade_date", "report_date")), "day")
-        rows = with_latest_report(rows_since(series, touched), keep_symbols(quarters.read(), touched))
-        table("days").upsert(report_view(rows, values), BAR_KEY)
+        stored = table("days")
+        outdated = Stretch.outdated_by(batch.withColumn("day", F.coalesce("trade_date", "report_date")), stored, "day")
+        stored.upsert(report_view(with_latest_report(outdated.of(series), quarters.read()), values), BAR_KEY)
 
     return StreamingJob(stack_by_name(bars, reports.select(*REPORT_KEY, *REPORT_VERSION, *values)), home, apply)
 
@@ -91,8 +93,8 @@ def top_ranking(
 
     def apply(batch: DataFrame, table: Tables) -> None:
         series, newest = upsert_bars(table("prices"), batch), table("newest")
-        stretch = _within_reach(series, touched_symbols(batch), settings.indicators)
-        newest.upsert(last_row_with_indicators(stretch, settings.indicators), ["symbol"])
+        needed = _within_reach(series, Stretch.outdated_by(batch, newest), settings.indicators)
+        newest.upsert(last_row_with_indicators(needed, settings.indicators), ["symbol"])
 
         panel = Panel.from_series(series, reports, settings).with_metrics_among(model.features)
         candidates = Candidates.among(panel.snapshot_of(newest.read()), panel.features, model)
@@ -101,5 +103,5 @@ def top_ranking(
     return StreamingJob(exclude_benchmark(bars), home, apply)
 
 
-def _within_reach(series: DataFrame, touched: DataFrame, indicators: Indicators) -> DataFrame:
-    return rows_since(series, with_lookback(touched, drop_null_keys(series, ["close"]), indicators.reach))
+def _within_reach(series: DataFrame, outdated: Stretch, indicators: Indicators) -> DataFrame:
+    return outdated.with_lookback(drop_null_keys(series, ["close"]), indicators.reach).of(series)

@@ -1,6 +1,7 @@
 """Taking a batch of versions into a stored table, and finding the stretch of history that it revises."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ def upsert_versions(table: StoredTable, arrived: DataFrame, day: str, order: Seq
     keys = ["symbol", day]
     if table.exists():
         arrived = checkpoint(arrived)
-        # The calendar bounds the batch's dates. Stored rows of other dates are dropped in the scan.
+        # The calendar bounds the batch's dates. Stored rows of other dates are dropped before any shuffle.
         same_days = table.read().join(F.broadcast(arrived.select(day).distinct()), day, "left_semi")
         arrived = newer_than_stored(arrived, same_days, keys, order)
     table.upsert(arrived, keys)
@@ -31,25 +32,41 @@ def upsert_bars(prices: StoredTable, bars: DataFrame) -> DataFrame:
     return prices.read().select(*BAR_KEY, "close", "volume")
 
 
-def touched_symbols(rows: DataFrame, day: str = "trade_date") -> DataFrame:
-    """``(symbol, since)``: the earliest date that a batch concerns for each of its symbols."""
-    return broadcast_if_small(drop_null_keys(rows, ["symbol", day]).groupBy("symbol").agg(F.min(day).alias("since")))
+@dataclass(frozen=True)
+class Stretch:
+    """Some symbols' series from a date on. ``starts`` has ``(symbol, since)``, where a null date means all of it.
 
+    Without ``starts``, the stretch is everything.
+    """
 
-def rows_since(rows: DataFrame, touched: DataFrame, day: str = "trade_date") -> DataFrame:
-    """The rows of the touched symbols whose ``day`` is on or after ``since``; all of them where that is null."""
-    since = F.col("since")
-    return rows.join(touched, "symbol").where(since.isNull() | (F.col(day) >= since)).drop("since")
+    starts: DataFrame | None = None
 
+    @classmethod
+    def outdated_by(cls, batch: DataFrame, derived: StoredTable, day: str = "trade_date") -> "Stretch":
+        """What a batch makes out of date in a ``derived`` table: its symbols, each from its earliest ``day``."""
+        if not derived.exists():
+            return cls()
+        dated = drop_null_keys(batch, ["symbol", day])
+        return cls(broadcast_if_small(dated.groupBy("symbol").agg(F.min(day).alias("since"))))
 
-def with_lookback(touched: DataFrame, anchors: DataFrame, rows: int) -> DataFrame:
-    """``touched`` with ``since`` moved back far enough to take in ``rows`` of the symbol's ``anchors``.
+    def of(self, rows: DataFrame, day: str = "trade_date") -> DataFrame:
+        """The rows whose ``day`` lies in the stretch."""
+        if self.starts is None:
+            return rows
+        since = F.col("since")
+        return rows.join(self.starts, "symbol").where(since.isNull() | (F.col(day) >= since)).drop("since")
 
-    Anchors are the rows that have a value of their own and so need nothing carried from before them. A symbol with too
-    few of them in the months before ``since`` gets its whole history. So the daily batch, which touches every symbol,
-    sorts some months of each series rather than all its years, and the result is still exact.
-    """
-    earlier = F.date_sub("since", DAYS_PER_ROW * rows)
-    near = anchors.join(touched, "symbol").where(F.col("trade_date").between(earlier, F.date_sub("since", 1)))
-    counted = stack_by_name(touched, near).groupBy("symbol", "since").agg(F.count("trade_date").alias("found"))
-    return broadcast_if_small(counted.select("symbol", F.when(F.col("found") >= rows, earlier).alias("since")))
+    def with_lookback(self, anchors: DataFrame, rows: int) -> "Stretch":
+        """The stretch extended back far enough to take in ``rows`` of each symbol's ``anchors``.
+
+        Anchors are the rows that have a value of their own, and so need nothing carried from before them. A symbol
+        with too few of them in the months before its start gets its whole history. So the daily batch, which touches
+        every symbol, sorts some months of each series rather than all its years, and the result is still exact.
+        """
+        if self.starts is None:
+            return self
+        earlier = F.date_sub("since", DAYS_PER_ROW * rows)
+        near = anchors.join(self.starts, "symbol").where(F.col("trade_date").between(earlier, F.date_sub("since", 1)))
+        counted = stack_by_name(self.starts, near).groupBy("symbol", "since").agg(F.count("trade_date").alias("found"))
+        start = F.when(F.col("found") >= rows, earlier).alias("since")
+        return Stretch(broadcast_if_small(counted.select("symbol", start)))

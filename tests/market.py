@@ -153,10 +153,11 @@ def _statements() -> list[dict]:
         None,
     ]
     balance = [("Share", ["5", "6"]), ("Notes", ["2"]), ("Total Assets", ["1,000"]), ("Stockholders Equity", ["1e999"])]
+    cashflow = [("Net Income", ["11"]), ("Total Assets", ["12"]), ("Free Cash Flow", [])]
     return [
         statement("AA", "income", [second, None, first, second], income),
         statement("AA", "balance", [third, second], balance),
-        statement("AA", "cashflow", [first], [("Net Income", ["11"]), ("Total Assets", ["12"]), ("Free Cash Flow", [])]),
+        statement("AA", "cashflow", [first], cashflow),
         statement("BB", "income", [second, first], plain),
         statement("BB", "cashflow", [first], plain),
         statement("BB", "cashflow", None, None, "timed out", 1),
@@ -218,7 +219,7 @@ def _financial_bodies() -> dict[str, str]:
     return {f"{symbol}.csv": plain for symbol in [*AWKWARD_SYMBOLS, "SPY"]} | {
         "AA.csv": "\n".join(damaged),
         "BB.csv": 'report_date,Diluted EPS,Research Expense,sector\n2024-03-31,1.5,,"Travel, Lei',
-        "DD.csv": "symbol,report_date,Windfall Levy,sector\n",
+        "DD.csv": "symbol,report_date,Windfall Levy,TOTAL REVENUE,Split,sector\n",
         "EE.csv": "symbol,Free Cash Flow\nEE,2024-06-30\n",
         "FF.csv": "",
         "AA.csv.bak": plain,

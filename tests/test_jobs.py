@@ -12,7 +12,6 @@ from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.queries import inputs
 from panelrank.queries.folders import read_financial_files
 from panelrank.sources.landed import LandedTables
-from panelrank.sources.stored_table import StoredTable
 from tests.comparing import assert_same_rows, tuples
 from tests.market import DAYS
 

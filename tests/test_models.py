@@ -55,7 +55,8 @@ def test_a_tree_with_hundreds_of_leaves_is_walked_correctly(spark):
         if high - low == 1:
             return [Node(number, leaf_value=low / 1000)]
         middle = (low + high) // 2
-        return [Node(number, "x", middle), *searching(2 * number, low, middle), *searching(2 * number + 1, middle, high)]
+        left, right = searching(2 * number, low, middle), searching(2 * number + 1, middle, high)
+        return [Node(number, "x", middle), *left, *right]
 
     model = TreeModel([searching(1, 0, 600)], ["x"])
     scored = tuples(spark.range(600).select("id", model.probability({"x": F.col("id")})))
@@ -63,7 +64,8 @@ def test_a_tree_with_hundreds_of_leaves_is_walked_correctly(spark):
 
 
 def test_candidates_are_filled_with_their_own_medians_or_the_training_ones(spark):
-    rows = small_frame(spark, [("AA", 2.0, None), ("BB", 6.0, None), ("CC", None, None)], "symbol string, x double, y double")
+    values = [("AA", 2.0, None), ("BB", 6.0, None), ("CC", None, None)]
+    rows = small_frame(spark, values, "symbol string, x double, y double")
     model = TreeModel([], ["x", "y", "z"], {"x": 9.0, "y": 8.0, "z": 7.0})
     candidates = Candidates.among(rows, ["x", "y"], model)
 

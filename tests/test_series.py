@@ -125,5 +125,6 @@ def test_unknown_outcomes_can_be_left_out_of_the_dataset(spark, market_dir):
     bars, reports = (inputs.landed(spark, market_dir, name) for name in ("daily_bars", "quarterly_reports"))
     benchmark = inputs.benchmark(spark, market_dir)
     dataset = Panel.from_landed(bars, reports, DatasetSettings(drop_unknown=True)).dataset(benchmark)
-    known = Panel.from_landed(bars, reports).labelled_rows(benchmark).dropna(subset=["future_return", "benchmark_return"])
+    labelled = Panel.from_landed(bars, reports).labelled_rows(benchmark)
+    known = labelled.dropna(subset=["future_return", "benchmark_return"])
     assert_same_rows(dataset, known.select(*dataset.columns))

@@ -11,7 +11,7 @@ from panelrank.session import small_frame
 from panelrank.sources import financial_folder, price_folder, stored_table
 from panelrank.sources.landed import LandedTables, read_universe_csv
 from panelrank.sources.stored_table import StoredTable
-from panelrank.sources.symbol_files import list_symbols
+from panelrank.sources.symbol_files import list_symbols, unpack_archive
 from tests.comparing import assert_same_rows, tuples
 from tests.market import AWKWARD_SYMBOLS
 
@@ -35,6 +35,23 @@ def test_any_symbol_and_double_survives_the_price_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["my prices"]
 
 
+def test_folders_and_tables_work_on_a_file_system_that_only_spark_can_reach(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    folder, days = "viewfs://cluster/data/prices", [date(2024, 1, 3), date(2024, 1, 2)]
+    unpack_archive(small_frame(spark, [("aa.csv", "outdated")], "file_name string, body string"), folder)
+    (tmp_path / "prices" / "EMPTY.csv").touch()
+
+    prices = small_frame(spark, [(symbol, day, 1.5, None) for symbol in AWKWARD_SYMBOLS for day in days], PRICES)
+    assert tuples(price_folder.write_prices(prices, folder)) == [(symbol, 2) for symbol in sorted(AWKWARD_SYMBOLS)]
+    written = (tmp_path / "prices" / "aa.csv").read_text()
+    assert written == "symbol,date,close,volume\naa,2024-01-02,1.5,\naa,2024-01-03,1.5,\n"
+    assert tuples(list_symbols(spark, folder)) == [(symbol,) for symbol in sorted([*AWKWARD_SYMBOLS, "EMPTY"])]
+
+    table = StoredTable(spark, "viewfs://cluster/data/table")
+    table.replace(price_folder.read_prices(spark, folder))
+    assert_same_rows(table.read(), prices)
+
+
 def test_a_history_longer_than_an_arrow_batch_stays_one_file(spark, tmp_path):
     prices = spark.range(25_000).selectExpr(
         "'AA' AS symbol", "DATE '1950-01-01' + int(id) AS trade_date", "id / 7 AS close", "double(id) AS volume"
@@ -114,7 +131,8 @@ def test_empty_rows_can_be_kept_from_replacing_a_table(spark, tmp_path):
 
 
 def test_a_csv_table_keeps_text_exactly(spark, tmp_path):
-    rows, table = small_frame(spark, enumerate([*AWKWARD_SYMBOLS, "\\", None]), PAIRS), StoredTable(spark, str(tmp_path))
+    rows = small_frame(spark, enumerate([*AWKWARD_SYMBOLS, "\\", "two\nlines", "a\rb", "#1", None]), PAIRS)
+    table = StoredTable(spark, str(tmp_path))
     table.replace(rows.coalesce(1), file_format="csv")
     assert_same_rows(table.read(), rows)
     assert next(Path(table.data_folders()[0]).glob("*.csv")).read_text().startswith("key,value\n")

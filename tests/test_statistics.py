@@ -13,7 +13,7 @@ from panelrank.operators import metrics
 from panelrank.operators.cleaning import null_non_finite
 from panelrank.operators.features import dense_features, feature_columns, learn_medians
 from panelrank.operators.ordering import with_average_rank, with_running_totals
-from panelrank.operators.quantiles import exact_medians
+from panelrank.operators.quantiles import approx_medians, exact_medians
 from panelrank.operators.splits import with_chronological_split, with_positional_split
 from panelrank.plans.quality import estimate_feed_size
 from panelrank.session import small_frame
@@ -69,9 +69,15 @@ def test_medians_are_exact_for_groups_of_every_size_and_shape(spark, any_group_s
     assert tuples(exact_medians(frame, features, ["size"])) == sorted(expected)
 
 
+def test_an_empty_table_still_has_a_row_for_each_feature(spark):
+    empty = small_frame(spark, [], "a double")
+    assert tuples(exact_medians(empty, ["a"])) == tuples(approx_medians(empty, ["a"])) == [("a", 0, None)]
+
+
 def test_a_feature_missing_in_exactly_four_rows_of_five_is_pruned(spark):
     rows = zip(["AA"] * 5, [1.0, 2.0, 3.0, 10.0, INF], [7.0, None, None, None, None], [0.1] * 5, [1] * 5)
-    dataset = null_non_finite(small_frame(spark, rows, "sector string, a double, b double, future_return double, label int"))
+    columns = "sector string, a double, b double, future_return double, label int"
+    dataset = null_non_finite(small_frame(spark, rows, columns))
     assert feature_columns(dataset) == ["a", "b"]
     assert learn_medians(dataset, dense_features(dataset, ["a", "b"])) == {"a": 2.5}
 
@@ -122,7 +128,8 @@ def test_approximate_auc_keeps_its_tolerance_however_the_probabilities_crowd(spa
 
 
 def test_feed_size_estimates_are_close_and_ignore_repeats(spark):
-    bars = spark.range(300_000).selectExpr("string(id div 6) AS symbol", "DATE '2024-01-01' + int(id % 6) AS trade_date")
+    keys = "string(id div 6) AS symbol", "DATE '2024-01-01' + int(id % 6) AS trade_date"
+    bars = spark.range(300_000).selectExpr(*keys)
     once = estimate_feed_size(bars).first()
     repeated = estimate_feed_size(bars.union(bars.where("symbol < '3'")).repartition(3)).first()
     assert (once.symbol_count, once.symbol_days) == pytest.approx((50_000, 300_000), rel=0.05)

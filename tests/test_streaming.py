@@ -13,7 +13,7 @@ from panelrank.session import small_frame
 from panelrank.sources.landed import LandedTables
 from panelrank.sources.stored_table import StoredTable
 from panelrank.streaming import feed, financials, prices
-from panelrank.streaming.revisions import with_lookback
+from panelrank.streaming.revisions import Stretch
 from tests.comparing import assert_same_rows, run_sql, sql_of, tuples
 from tests.market import DAYS, to_table
 
@@ -104,8 +104,9 @@ def test_a_correction_withdraws_labels_and_rewrites_only_the_rows_it_reaches(spa
 
 def test_a_symbol_with_too_few_recent_rows_is_recomputed_from_its_start(spark):
     rows = [("DAILY", day) for day in DAYS[:100]] + [("HALTED", day) for day in DAYS[:50] + DAYS[96:100]]
-    touched = small_frame(spark, [(symbol, DAYS[100]) for symbol in ("DAILY", "HALTED", "NEW")], "symbol string, since date")
-    moved = with_lookback(touched, small_frame(spark, rows, "symbol string, trade_date date"), 5)
+    starts = [(symbol, DAYS[100]) for symbol in ("DAILY", "HALTED", "NEW")]
+    outdated = Stretch(small_frame(spark, starts, "symbol string, since date"))
+    moved = outdated.with_lookback(small_frame(spark, rows, "symbol string, trade_date date"), 5).starts
     assert tuples(moved) == [("DAILY", DAYS[100] - timedelta(20)), ("HALTED", None), ("NEW", None)]
 
 
