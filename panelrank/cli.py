@@ -115,7 +115,7 @@ def merge_history(spark: SparkSession, args: Namespace) -> None:
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build the training dataset, from the landed tables or from the CSV folders."""
     if _reads_folders(args):
-        panel = Panel.from_folders(spark, args.prices, args.financials, _row_settings(args))
+        panel = Panel.from_folders(spark, args.prices, args.financials, _row_settings(args), args.strict_dates)
     else:
         panel = _landed_panel(spark, args)
     if args.benchmark:
@@ -124,6 +124,8 @@ def build(spark: SparkSession, args: Namespace) -> None:
         benchmark = inputs.benchmark(spark, args.landed)
     else:
         raise SystemExit("Give --benchmark or --landed.")
+    if benchmark.isEmpty():
+        raise SystemExit("The benchmark has no rows, so no outcome could be known.")
     build_dataset(panel, benchmark, StoredTable(spark, args.dataset), args.format)
 
 
@@ -157,7 +159,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def study(spark: SparkSession, args: Namespace) -> None:
-    """Train on the past and judge on the future, in one of several ways."""
+    """Train on the past and test on the future, in one of several ways."""
     market, models = (_landed_panel(spark, args), inputs.benchmark(spark, args.landed)), f"{args.home}/model"
     full, short = _fit_settings(args), _fit_settings(args, studies.STUDY_SETTINGS.boosting.rounds)
     cutoff, picks = cutoff_date(args.today, args.days_back), StoredTable(spark, f"{args.home}/picks")
@@ -224,6 +226,7 @@ def make_parser() -> ArgumentParser:
     sources = [LANDED, PRICES, FINANCIALS]
     listing = [*required(MODEL), *sources, LENGTH, TRAINING_MEDIANS, OUTPUT, *ROW_OPTIONS]
     file_format = option("--format", "file format", choices=["parquet", "csv"], default="parquet")
+    strict_dates = option("--strict-dates", "fail on a malformed date in the folders", action="store_true")
     run_id = option("--run-id", "name of this run", default=date.today().isoformat())
     every = option("--every", "keep running with a batch this often, such as '5 minutes'; else stop when caught up")
     batch_size = option("--files-per-batch", "most files of bars in one batch", type=int)
@@ -235,7 +238,7 @@ def make_parser() -> ArgumentParser:
     add(ingest_prices, *required(LANDED, PRICES), START, UNIVERSE, OUTPUT)
     add(ingest_benchmark, *required(LANDED, BENCHMARK), START, KEEP_BENCHMARK)
     add(ingest_financials, *required(LANDED, FINANCIALS), UNIVERSE, OUTPUT)
-    add(build, *required(DATASET), *sources, BENCHMARK, file_format, *ROW_OPTIONS)
+    add(build, *required(DATASET), *sources, BENCHMARK, file_format, strict_dates, *ROW_OPTIONS)
     add(train, *required(DATASET, MODEL), OUTPUT, *FIT_OPTIONS)
     add(rank, *listing)
     add(backtest, *listing, TODAY, DAYS_BACK)

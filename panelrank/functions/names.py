@@ -17,6 +17,11 @@ def column(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def double_array(names: Iterable[str]) -> Column:
+    """The named columns as an array of doubles."""
+    return F.expr(f"CAST(array({', '.join(map(quoted, names))}) AS array<double>)")
+
+
 def text_array(names: Iterable[str]) -> Column:
     """Names as a constant array, in one call to Spark rather than one for each."""
     return F.from_json(F.lit(json.dumps(list(names))), "array<string>")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.functions.names import quoted, text_array
+from panelrank.functions.names import double_array, quoted, text_array
 from panelrank.operators.ordering import largest_group, with_running_totals
 from panelrank.session import broadcast_if_small, small_frame, task_rows
 
@@ -43,8 +43,8 @@ def feature_values(rows: DataFrame, features: Sequence[str], *kept: str) -> Data
 
     Features go by their position, which is cheaper to shuffle and sort than a name; ``feature_at`` restores the name.
     """
-    values = F.expr(f"CAST(array({', '.join(map(quoted, features))}) AS array<double>)")
-    return rows.select(*kept, F.posexplode(values).alias("feature_no", "value")).where(F.col("value").isNotNull())
+    values = rows.select(*kept, F.posexplode(double_array(features)).alias("feature_no", "value"))
+    return values.where(F.col("value").isNotNull())
 
 
 def feature_at(features: Sequence[str]) -> Column:

@@ -51,11 +51,11 @@ def usable_statements(statements: DataFrame) -> DataFrame:
     company = Window.partitionBy("symbol")
     latest = latest_statements(statements, ("period_ends", "line_items", "failure"))
     periods = F.collect_list(F.array_compact("period_ends")).over(company)
-    judged = latest.withColumns(
+    flagged = latest.withColumns(
         {name: F.bool_or(flag).over(company) for name, flag in _status_flags().items()}
         | {"quarters": F.sort_array(F.array_distinct(F.flatten(periods)))}
     )
-    return judged.where(F.col("has_income") & ~F.col("failed")).drop("failure", *_status_flags())
+    return flagged.where(F.col("has_income") & ~F.col("failed")).drop("failure", *_status_flags())
 
 
 def merge_statements(usable: DataFrame) -> DataFrame:

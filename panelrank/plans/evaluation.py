@@ -1,4 +1,4 @@
-"""Judging a saved model on the whole history."""
+"""Evaluating a saved model on the whole history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.defaults import HORIZON
-from panelrank.functions.names import column, quoted
+from panelrank.functions.names import double_array, quoted
 from panelrank.functions.series import forward_return
 from panelrank.operators.asof import with_latest_report
 from panelrank.operators.cleaning import dated_until, exclude_benchmark, keep_symbols, symbols_without
@@ -36,6 +36,10 @@ class DatasetSettings:
     report_lag_days: int = 0
     drop_unknown: bool = False
 
+    def __post_init__(self) -> None:
+        if self.horizon < 1:
+            raise ValueError(f"The horizon must be at least one row, not {self.horizon}")
+
     @property
     def fixed_columns(self) -> tuple[str, ...]:
         """The dataset's columns besides the metrics, whose names no metric may take."""
@@ -74,18 +78,23 @@ class Panel:
 
     @classmethod
     def from_folders(
-        cls, spark: SparkSession, prices: str, financials: str, settings: DatasetSettings = DatasetSettings()
+        cls,
+        spark: SparkSession,
+        prices: str,
+        financials: str,
+        settings: DatasetSettings = DatasetSettings(),
+        strict_dates: bool = False,
     ) -> "Panel":
         """From the per-symbol CSV folders, with every metric that any file names.
 
         ``vendor_columns`` gives each metric's column, which has the vendor's name unless that is taken, and
-        ``metric_count`` says how many of them a report fills.
+        ``metric_count`` says how many of them a report fills. With ``strict_dates`` a malformed date is an error.
         """
         headers = financial_folder.read_headers(spark, financials)
         columns = financial_folder.discover_metrics(headers, settings.fixed_columns)
         return cls(
-            exclude_benchmark(price_folder.read_prices(spark, prices)),
-            financial_folder.read_wide(spark, financials, columns, with_count=True),
+            exclude_benchmark(price_folder.read_prices(spark, prices, strict_dates)),
+            financial_folder.read_metrics(spark, financials, columns, strict_dates),
             symbol_files.list_symbols(spark, financials),
             list(columns.values()),
             ("metric_count", "sector"),
@@ -150,7 +159,7 @@ class Panel:
 
     def _with_reports(self, rows: DataFrame) -> DataFrame:
         # Hundreds of metrics pass through the windows as one array, and are spread out again in ``_finished``.
-        figures = F.array(*map(column, self.metrics)).cast("array<double>").alias("_figures")
+        figures = double_array(self.metrics).alias("_figures")
         packed = self.reports.select("symbol", "report_date", figures, *self.descriptions)
         return with_latest_report(rows, packed, self.settings.report_lag_days)
 

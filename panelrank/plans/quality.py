@@ -22,7 +22,7 @@ SALTS = 256
 SKETCH_SIZE_LOG2 = 14
 
 
-def judge_bars(bars: DataFrame, universe: DataFrame, start: date = HISTORY_START) -> DataFrame:
+def with_faults(bars: DataFrame, universe: DataFrame, start: date = HISTORY_START) -> DataFrame:
     """Each distinct bar with how often it was delivered, and the first ``reason`` against it, if any.
 
     No step gathers the bars of a busy symbol or day. Current versions are matched back by bar id, and the unlisted
@@ -54,9 +54,9 @@ def validate_bars(
     bars: DataFrame, universe: DataFrame, accepted: StoredTable, quarantine: StoredTable, start: date = HISTORY_START
 ) -> DataFrame:
     """Write every distinct bar either to ``accepted`` or, with its reason, to ``quarantine``, and return the latter."""
-    judged = checkpoint(judge_bars(bars, universe, start))
-    accepted.replace(judged.where(F.col("reason").isNull()).select(*bars.columns))
-    quarantine.replace(judged.where(F.col("reason").isNotNull()))
+    checked = checkpoint(with_faults(bars, universe, start))
+    accepted.replace(checked.where(F.col("reason").isNull()).select(*bars.columns))
+    quarantine.replace(checked.where(F.col("reason").isNotNull()))
     faulty = quarantine.read()
     report("Bars in quarantine", faulty.groupBy("reason").count().orderBy("reason"))
     return faulty

@@ -16,7 +16,7 @@ from panelrank.operators.features import Medians, aligned, filled, learn_medians
 from panelrank.operators.ordering import top_rows, with_position
 from panelrank.operators.trees import TreeModel
 from panelrank.plans.panel import DatasetSettings, Panel
-from panelrank.reporting import report, report_count
+from panelrank.reporting import log, report, report_count
 from panelrank.session import checkpoint
 from panelrank.sources import financial_folder, price_folder, symbol_files
 
@@ -158,6 +158,8 @@ def printable(picks: DataFrame) -> DataFrame:
 def listed(candidates: Candidates, length: int = LIST_LENGTH, title: str = "Top picks") -> DataFrame:
     """Score the candidates, show the best and return them as ``rank, symbol, trade_date, probability``."""
     picks = top_list(candidates.scored().select("symbol", "trade_date", "probability"), length)
+    if absent := [name for name in candidates.model.features if name not in candidates.medians]:
+        log.info("Model features that the data lacks, taken as 0: %s", ", ".join(absent))
     report_count("Symbols scored", candidates.rows)
     report(title, printable(picks), length)
     return picks.select("rank", "symbol", "trade_date", "probability")
@@ -177,7 +179,7 @@ def listed_as_of(candidates: Candidates, cutoff: date, length: int = LIST_LENGTH
 
 
 def rank_latest(panel: Panel, model: TreeModel, length: int = LIST_LENGTH) -> DataFrame:
-    """The stocks most likely to beat the benchmark, judged by each one's newest row, however old."""
+    """The stocks most likely to beat the benchmark, going by each one's newest row, however old."""
     return listed(Candidates.newest_of(panel, model), length)
 
 

@@ -117,7 +117,7 @@ MONTHLY_RANKING_PERFORMANCE = statement(
     _MONTH_ENDS,
     SCORED,
     OUTCOMES,
-    """judged AS (
+    """followed AS (
         SELECT *, rank <= 20 AS is_pick, future_return - benchmark_return AS excess
         FROM ranked JOIN outcomes USING (symbol, trade_date)
     ), held AS (
@@ -128,5 +128,5 @@ MONTHLY_RANKING_PERFORMANCE = statement(
         count(*) FILTER (is_pick AND was_pick IS NULL) AS new_picks, count(excess) FILTER (is_pick) AS known_picks,
         avg(label) FILTER (is_pick AND excess IS NOT NULL) AS hit_rate,
         avg(excess) FILTER (is_pick) AS mean_excess_return, avg(label) FILTER (excess IS NOT NULL) AS base_rate
-    FROM judged LEFT JOIN held USING (symbol, pool) GROUP BY pool""",
+    FROM followed LEFT JOIN held USING (symbol, pool) GROUP BY pool""",
 )

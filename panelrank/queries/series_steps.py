@@ -40,7 +40,7 @@ def asof_join_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files are matched by name, so one without a symbol column still counts, and prices without a dated line pass.
     """
-    quarters = financial_folder.read_wide(spark, inputs.unpacked(spark, data_dir, "financial_files"), columns={})
+    quarters = financial_folder.read_metrics(spark, inputs.unpacked(spark, data_dir, "financial_files"), columns={})
     return with_latest_report(folders.scan_prices(spark, data_dir), quarters)
 
 

@@ -37,18 +37,16 @@ def read_cells(spark: SparkSession, folder: str) -> DataFrame:
     return parse_cells(symbol_files.read_files(spark, folder))
 
 
-def read_wide(
-    spark: SparkSession, folder: str, columns: Mapping[str, str] | None = None, with_count: bool = False
-) -> DataFrame:
-    """One table with a column for every metric in the folder, null where a company's file lacks it.
+def read_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One table with a column for every metric in the folder, null where a company's file lacks it."""
+    return read_metrics(spark, folder, discover_metrics(read_headers(spark, folder))).drop("metric_count")
 
-    ``columns`` may instead give the metrics to read and their column names. ``with_count`` adds ``metric_count``, the
-    number of them that a quarter fills.
-    """
-    columns = discover_metrics(read_headers(spark, folder)) if columns is None else columns
+
+def read_metrics(spark: SparkSession, folder: str, columns: Mapping[str, str], strict_dates: bool = False) -> DataFrame:
+    """The wide table of the metrics that ``columns`` names, and as ``metric_count`` how many of them a row fills."""
     files = _with_metrics(symbol_files.read_files(spark, folder))
-    count = [F.array_size(F.array_compact("amounts")).alias("metric_count")] if with_count else []
-    return _spread(_parse_quarters(files, F.col("header"), text_array(columns)), columns.values(), *count, "sector")
+    quarters = _parse_quarters(files, F.col("header"), text_array(columns), strict_dates=strict_dates)
+    return _spread(quarters, columns.values(), "array_size(array_compact(amounts)) AS metric_count", "sector")
 
 
 def read_features(spark: SparkSession, folder: str, features: Sequence[str]) -> DataFrame:
@@ -75,7 +73,7 @@ def discover_metrics(rows: DataFrame, other_columns: Iterable[str] = ()) -> dict
     if len(found) > MAX_WIDE_METRICS:
         raise ValueError(f"There are more than {MAX_WIDE_METRICS} metrics; work with cells instead")
     metrics = [row.metric for row in found]
-    return dict(zip(metrics, distinct_column_names(metrics, (*NOT_METRICS, *other_columns))))
+    return dict(zip(metrics, distinct_column_names(metrics, (*NOT_METRICS, "metric_count", *other_columns))))
 
 
 def cells_to_wide(cells: DataFrame) -> DataFrame:
@@ -114,7 +112,9 @@ def _with_metrics(files: DataFrame) -> DataFrame:
     return headed.withColumn("metrics", F.array_except("header", F.lit(list(NOT_METRICS))))
 
 
-def _parse_quarters(files: DataFrame, names: Column, wanted: Column, *kept: str) -> DataFrame:
+def _parse_quarters(
+    files: DataFrame, names: Column, wanted: Column, *kept: str, strict_dates: bool = False
+) -> DataFrame:
     """A row per file and date, whose ``amounts`` are those of the ``wanted`` among the ``names`` of its columns."""
     header, fields = F.col("header"), F.col("fields")
     located = files.withColumns(
@@ -127,7 +127,7 @@ def _parse_quarters(files: DataFrame, names: Column, wanted: Column, *kept: str)
     texts = F.transform("wanted_at", lambda position: csv_text.field_at(fields, position))
     parsed = symbol_files.data_lines(located).withColumns(
         {
-            "report_date": parse_date(csv_text.field_at(fields, F.col("date_at"))),
+            "report_date": parse_date(csv_text.field_at(fields, F.col("date_at")), strict_dates),
             "amounts": F.transform(texts, parse_number),
             "sector": F.nullif(csv_text.field_at(fields, F.col("sector_at")), F.lit("")),
         }
@@ -135,6 +135,6 @@ def _parse_quarters(files: DataFrame, names: Column, wanted: Column, *kept: str)
     return newest(parsed.dropna(subset="report_date"), REPORT_KEY, ["line_no"], ["amounts", "sector", *kept])
 
 
-def _spread(quarters: DataFrame, columns: Iterable[str], *others: Column | str) -> DataFrame:
-    amounts = (F.expr(f"amounts[{position}] AS {quoted(name)}") for position, name in enumerate(columns))
-    return quarters.select(*REPORT_KEY, *amounts, *others)
+def _spread(quarters: DataFrame, columns: Iterable[str], *others: str) -> DataFrame:
+    amounts = (f"amounts[{position}] AS {quoted(name)}" for position, name in enumerate(columns))
+    return quarters.selectExpr(*REPORT_KEY, *amounts, *others)

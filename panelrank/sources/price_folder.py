@@ -7,7 +7,7 @@ from panelrank.defaults import BENCHMARK_SYMBOL
 from panelrank.functions import csv_text
 from panelrank.functions.dates import format_date, parse_date
 from panelrank.functions.numbers import parse_number
-from panelrank.operators.versions import newest
+from panelrank.operators.versions import BAR_KEY, newest
 from panelrank.sources import symbol_files
 
 HEADER = "symbol,date,close,volume"
@@ -40,9 +40,9 @@ def read_price_lines(spark: SparkSession, folder: str, strict_dates: bool = Fals
     return parsed.dropna(subset="trade_date")
 
 
-def read_prices(spark: SparkSession, folder: str) -> DataFrame:
+def read_prices(spark: SparkSession, folder: str, strict_dates: bool = False) -> DataFrame:
     """The folder as series: one ``symbol, trade_date, close, volume`` row per date, from its last line."""
-    return newest(read_price_lines(spark, folder), ["symbol", "trade_date"], ["line_no"], ["close", "volume"])
+    return newest(read_price_lines(spark, folder, strict_dates), BAR_KEY, ["line_no"], ["close", "volume"])
 
 
 def read_benchmark(spark: SparkSession, folder: str, symbol: str = BENCHMARK_SYMBOL) -> DataFrame:

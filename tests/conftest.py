@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from panelrank.session import TASK_ROWS_SETTING
+from panelrank.session import SESSION_SETTINGS, TASK_ROWS_SETTING
 from tests.market import awkward_market, write_market
 
 
@@ -14,12 +14,11 @@ def spark(tmp_path_factory):
         .appName("panelrank-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

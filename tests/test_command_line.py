@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from panelrank.cli import main
 from panelrank.plans import ingest, refresh
@@ -83,6 +84,18 @@ def test_a_study_reports_per_fold(spark, run, market_dir, tmp_path):
     assert tuples(first_fold.select("train_rows", "probability").distinct()) == [(0, 0.5)]
 
 
+def test_a_build_can_insist_on_dates_and_always_needs_a_benchmark(run, tmp_path):
+    # The files are made up for the test.
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "AA.csv").write_text("date,report_date,close\n2024-01-02,TTM,1\n")
+    folders = " ".join(f"--{name} {tmp_path}/files" for name in ("prices", "financials", "benchmark"))
+    with pytest.raises(SystemExit, match="benchmark has no rows"):
+        run(f"build {folders} --dataset {tmp_path}/dataset")
+    (tmp_path / "files" / "SPY.csv").write_text("date,close\n2024-01-02,1\n")
+    with pytest.raises(SparkRuntimeException, match="Not a date: TTM"):
+        run(f"build {folders} --dataset {tmp_path}/dataset --strict-dates")
+
+
 def test_incomplete_commands_say_what_is_missing(run, market_dir):
     with pytest.raises(SystemExit, match="rank_latest: "):
         run("query")
