@@ -1,8 +1,10 @@
 """A boosted-tree classifier as plain data, and scoring rows with it."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +14,9 @@ from pyspark.sql import functions as F
 
 from panelrank.operators.features import Medians, aligned, filled
 
+# So many of Spark's Arrow batches are scored together, which makes the cost of each NumPy call negligible.
+BATCHES_PER_WALK = 4
+
 
 class Node(NamedTuple):
     """Node 1 is a tree's root. A node without a feature is a leaf.
@@ -68,11 +73,10 @@ class TreeModel:
         """
         if values is None:
             values = filled(self.training_medians())
-        split_on = {node.feature for tree in self.trees for node in tree}
-        used = [name for name in self.features if name in split_on]
-        layouts = [_layout(tree, used) for tree in self.trees]
-        if used:
-            log_odds = _leaf_sum(layouts)(*aligned(values, used))
+        thresholds = _numbered_thresholds(self.trees)
+        layouts = [_layout(tree, thresholds) for tree in self.trees]
+        if thresholds:
+            log_odds = _leaf_sum(layouts, thresholds)(*aligned(values, list(thresholds)))
         else:
             log_odds = F.lit(float(sum(leaves[0] for _, leaves in layouts)))
         return (1 / (1 + F.exp(-log_odds))).alias("probability")
@@ -83,54 +87,74 @@ def predicted_label(probability: Column) -> Column:
     return (probability > 0.5).cast("int")
 
 
-def _layout(tree: Sequence[Node], features: Sequence[str]) -> tuple[tuple | int, np.ndarray]:
-    """A tree as nested ``(feature_no, missing_left, threshold, left, right)`` tuples, and its leaves' values.
+def _threshold(node: Node) -> float:
+    """No value is below an absent threshold."""
+    return -math.inf if node.threshold is None or math.isnan(node.threshold) else node.threshold
+
+
+def _numbered_thresholds(trees: Sequence[Sequence[Node]]) -> dict[str, dict[float, int]]:
+    """Per feature that is split on, its distinct thresholds in ascending order, numbered from 0."""
+    found = defaultdict(set)
+    for node in chain.from_iterable(trees):
+        if node.feature is not None:
+            found[node.feature].add(_threshold(node))
+    return {name: {value: number for number, value in enumerate(sorted(values))} for name, values in found.items()}
+
 
-    Leaves appear as their numbers, which rise from left to right. A walk that reaches no value is worth 0, and no
-    value is below an absent threshold.
+def _layout(tree: Sequence[Node], thresholds: Mapping[str, Mapping[float, int]]) -> tuple[tuple | int, np.ndarray]:
+    """A tree as nested ``(feature, missing_left, threshold_no, left, right)`` tuples, and its leaves' values.
+
+    Leaves appear as their numbers, which rise from left to right. A walk that reaches no value is worth 0.
     """
     nodes = {node.node_no: node for node in tree}
     leaves = []
 
     def descend(number: int) -> tuple | int:
-        node = nodes.get(number, Node(number))
+        node = nodes.get(number) or Node(number)
         if node.feature is None:
             leaves.append(node.leaf_value or 0.0)
             return len(leaves) - 1
-        threshold = -math.inf if node.threshold is None or math.isnan(node.threshold) else node.threshold
         left, right = descend(2 * number), descend(2 * number + 1)
-        return features.index(node.feature), bool(node.missing_left), threshold, left, right
+        return node.feature, bool(node.missing_left), thresholds[node.feature][_threshold(node)], left, right
 
     return descend(1), np.array(leaves)
 
 
-def _leaf_sum(layouts: Sequence[tuple[tuple | int, np.ndarray]]):
-    """A vectorised function from feature columns to the sum of the leaves that each row reaches.
+def _leaf_sum(layouts: Sequence[tuple[tuple | int, np.ndarray]], thresholds: Mapping[str, Mapping[float, int]]):
+    """A vectorised function from the columns that ``thresholds`` names to the sum of the leaves each row reaches.
 
-    As one SQL expression ten thousand splits would take Spark longer to compile than to run. Here each split is one
-    branch-free comparison over a whole Arrow batch. The helpers are nested so that they travel with the task.
+    As one SQL expression ten thousand splits would take Spark longer to compile than to run. Here each value is first
+    replaced by how many of its feature's thresholds it reaches, so that a split is one branch-free comparison of small
+    integers over many rows. The helpers are nested so that they travel with the task.
     """
-
+    ascending = {name: np.array(list(values), float) for name, values in thresholds.items()}
     number_type = np.min_scalar_type(max(len(leaves) for _, leaves in layouts)).type
 
-    def leaf_numbers(node: tuple, columns: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        feature_no, missing_left, threshold, left, right = node
-        goes_right = (columns[feature_no][missing_left] >= threshold).view(np.uint8)
+    def thresholds_reached(name: str, values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Once for splits that send a null right, where it reaches them all, and once for those that send it left."""
+        with_nan, limits = values.to_numpy(), ascending[name]
+        reached = limits.searchsorted(with_nan, "right").astype(np.min_scalar_type(len(limits)))
+        return reached, reached * ~np.isnan(with_nan) if values.null_count else reached
+
+    def leaf_numbers(node: tuple | int, columns: dict[str, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        if not isinstance(node, tuple):
+            return number_type(node)
+        feature, missing_left, threshold_no, left, right = node
+        goes_right = (columns[feature][missing_left] > threshold_no).view(np.uint8)
         if isinstance(left, tuple):
-            right = leaf_numbers(right, columns) if isinstance(right, tuple) else number_type(right)
-            return np.maximum(leaf_numbers(left, columns), goes_right * right)
+            return np.maximum(leaf_numbers(left, columns), goes_right * leaf_numbers(right, columns))
         beyond_left = goes_right * (leaf_numbers(right, columns) - left) if isinstance(right, tuple) else goes_right
         return beyond_left + number_type(left)
 
-    def for_either_side(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # Infinity passes every comparison and so goes right; NaN fails every one and goes left.
-        with_nan = values.to_numpy(zero_copy_only=False)
-        return values.fill_null(math.inf).to_numpy() if values.null_count else with_nan, with_nan
-
-    def leaf_sum(*batch: pa.Array) -> pa.Array:
-        columns, total = list(map(for_either_side, batch)), np.zeros(len(batch[0]))
-        for root, leaves in layouts:
-            total += leaves.take(leaf_numbers(root, columns) if isinstance(root, tuple) else root)
-        return pa.array(total)
+    def leaf_sum(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        # Spark hands over a single column bare rather than in a tuple.
+        batches = (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
+        while together := list(islice(batches, BATCHES_PER_WALK)):
+            features = list(map(pa.chunked_array, zip(*together)))
+            columns = {name: thresholds_reached(name, values) for name, values in zip(ascending, features)}
+            total = np.zeros(len(features[0]))
+            for root, leaves in layouts:
+                total += leaves.take(leaf_numbers(root, columns))
+            yield pa.array(total)
 
     return F.arrow_udf(leaf_sum, "double")

@@ -63,6 +63,31 @@ def test_a_tree_with_hundreds_of_leaves_is_walked_correctly(spark):
     assert scored == [(x, pytest.approx(1 / (1 + math.exp(-x / 1000)))) for x in range(600)]
 
 
+def test_scores_over_many_batches_equal_a_walk_row_by_row(spark):
+    chance, limits = random.Random(4), [-math.inf, -1.0, 0.0, 2.5, math.inf, math.nan, None]
+
+    def grown(number):
+        if number > 15 or chance.random() < 0.2:
+            return [Node(number, leaf_value=chance.gauss(0, 0.3))]
+        split = Node(number, chance.choice("xy"), chance.choice(limits), chance.random() < 0.5)
+        return [split, *grown(2 * number), *grown(2 * number + 1)]
+
+    def walked(nodes, row, number=1):
+        node = nodes[number]
+        if node.feature is None:
+            return node.leaf_value
+        value = row[node.feature]
+        goes_left = node.missing_left if value is None else node.threshold is not None and value < node.threshold
+        return walked(nodes, row, 2 * number + (not goes_left))
+
+    model = TreeModel([grown(1) for _ in range(20)], ["x", "y"])
+    rows = spark.range(0, 45_001, 1, 1).selectExpr("nullif(id % 9 - 3, 5) AS x", "nullif(id % 11, 3) / 2 - 1 AS y")
+    scored = rows.select("x", "y", model.probability({name: F.col(name) for name in "xy"})).distinct().collect()
+    log_odds = [sum(walked({node.node_no: node for node in tree}, row) for tree in model.trees) for row in scored]
+    assert len(scored) == 9 * 11
+    assert [row.probability for row in scored] == pytest.approx([1 / (1 + math.exp(-value)) for value in log_odds])
+
+
 def test_candidates_are_filled_with_their_own_medians_or_the_training_ones(spark):
     values = [("AA", 2.0, None), ("BB", 6.0, None), ("CC", None, None)]
     rows = small_frame(spark, values, "symbol string, x double, y double")
