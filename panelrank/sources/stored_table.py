@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,12 @@ UPSERTS_PER_MERGE = 16
 # The base itself is rewritten only once the upserts have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _every_row(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -65,13 +71,16 @@ class StoredTable:
         manifest = self._manifest()
         return [f"{self.folder}/{name}" for name in (manifest.base, *manifest.upserts)]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of an earlier one, with the schema they were written with."""
+    def read(self, version: int | None = None, only: KeyFilter = _every_row) -> DataFrame:
+        """The rows of the latest version, or of an earlier one, with the schema they were written with.
+
+        ``only`` chooses rows by their keys before the upserts are laid over the base, so the rest is never shuffled.
+        """
         manifest = self._manifest(version)
-        base = self._load([manifest.base], StructType.fromJson(manifest.schema), manifest.file_format)
+        base = only(self._load([manifest.base], StructType.fromJson(manifest.schema), manifest.file_format))
         if not manifest.upserts:
             return base
-        upserted = self._upserted(manifest)
+        upserted = self._upserted(manifest, only)
         untouched = base.join(upserted.select(*manifest.keys), manifest.keys, "left_anti")
         return upserted.where(~F.col("_withdrawn")).select(*map(column, base.columns)).unionByName(untouched)
 
@@ -122,10 +131,10 @@ class StoredTable:
             merged = self._write(self._upserted(manifest), version, "parquet")
             self._publish(version, replace(manifest, upserts=[merged]))
 
-    def _upserted(self, manifest: _Manifest) -> DataFrame:
+    def _upserted(self, manifest: _Manifest, only: KeyFilter = _every_row) -> DataFrame:
         """The last upsert of each key, withdrawals included."""
         schema = StructType.fromJson(manifest.schema).add("_withdrawn", "boolean").add("_version", "long")
-        rows = self._load(manifest.upserts, schema, "parquet")
+        rows = only(self._load(manifest.upserts, schema, "parquet"))
         return newest(rows, manifest.keys, ["_version"]) if len(manifest.upserts) > 1 else rows
 
     def _load(self, names: Sequence[str], schema: StructType, file_format: str) -> DataFrame:

@@ -18,6 +18,7 @@ from panelrank.operators.trees import TreeModel
 from panelrank.operators.versions import BAR_KEY, REPORT_KEY, REPORT_VERSION, current_reports
 from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.plans.ranking import Candidates, listed
+from panelrank.sources.stored_table import StoredTable
 from panelrank.streaming.job import StreamingJob, Tables
 from panelrank.streaming.revisions import Stretch, upsert_bars, upsert_versions
 
@@ -37,9 +38,9 @@ def current_indicators(bars: DataFrame, home: str, indicators: Indicators = Indi
     """Keep ``indicators`` current. A late or corrected bar also revises the later rows that look back on it."""
 
     def apply(batch: DataFrame, table: Tables) -> None:
-        series, stored = upsert_bars(table("prices"), batch), table("indicators")
+        prices, stored = upsert_bars(table("prices"), batch), table("indicators")
         outdated = Stretch.outdated_by(batch, stored)
-        rows = with_indicators(_within_reach(series.drop("volume"), outdated, indicators), indicators)
+        rows = with_indicators(_within_reach(prices, outdated, indicators).drop("volume"), indicators)
         stored.upsert(outdated.of(rows), BAR_KEY)
 
     return StreamingJob(bars, home, apply)
@@ -48,11 +49,13 @@ def current_indicators(bars: DataFrame, home: str, indicators: Indicators = Indi
 def matured_labels(bars: DataFrame, benchmark: DataFrame, home: str, horizon: int = HORIZON) -> StreamingJob:
     """Release a day into ``labels`` once its outcome is known, and withdraw it if a correction makes it unknown."""
 
+    def on_benchmark_days(series: DataFrame) -> DataFrame:
+        return drop_null_keys(with_benchmark_returns(series, benchmark, [horizon]), [f"benchmark_{horizon}"])
+
     def apply(batch: DataFrame, table: Tables) -> None:
-        series, stored = upsert_bars(table("prices"), batch), table("labels")
+        prices, stored = upsert_bars(table("prices"), batch), table("labels")
         outdated = Stretch.outdated_by(batch, stored)
-        anchors = drop_null_keys(with_benchmark_returns(series, benchmark, [horizon]), [f"benchmark_{horizon}"])
-        needed = outdated.with_lookback(anchors, horizon).of(series)
+        needed = outdated.series_with_lookback(prices, on_benchmark_days, horizon)
         rows = with_outcomes(needed, benchmark, horizon).select(*BAR_KEY, *OUTCOME_COLUMNS)
         stored.upsert(outdated.of(rows, "outcome_date"), BAR_KEY, withdraw=~outcome_is_known())
 
@@ -67,13 +70,13 @@ def days_with_reports(bars: DataFrame, reports: DataFrame, home: str, metrics: S
     values, is_bar = (*metrics, "sector"), F.col("bar_id").isNotNull()
 
     def apply(batch: DataFrame, table: Tables) -> None:
-        series, quarters = upsert_bars(table("prices"), batch.where(is_bar)), table("reports")
+        prices, quarters = upsert_bars(table("prices"), batch.where(is_bar)), table("reports")
         arrived = current_reports(batch.where(~is_bar), (*REPORT_VERSION, *values))
         upsert_versions(quarters, arrived, "report_date", REPORT_VERSION)
 
         stored = table("days")
         outdated = Stretch.outdated_by(batch.withColumn("day", F.coalesce("trade_date", "report_date")), stored, "day")
-        stored.upsert(report_view(with_latest_report(outdated.of(series), quarters.read()), values), BAR_KEY)
+        stored.upsert(report_view(with_latest_report(outdated.series_in(prices), quarters.read()), values), BAR_KEY)
 
     return StreamingJob(stack_by_name(bars, reports.select(*REPORT_KEY, *REPORT_VERSION, *values)), home, apply)
 
@@ -92,16 +95,16 @@ def top_ranking(
     """
 
     def apply(batch: DataFrame, table: Tables) -> None:
-        series, newest = upsert_bars(table("prices"), batch), table("newest")
-        needed = _within_reach(series, Stretch.outdated_by(batch, newest), settings.indicators)
+        prices, newest = upsert_bars(table("prices"), batch), table("newest")
+        needed = _within_reach(prices, Stretch.outdated_by(batch, newest), settings.indicators)
         newest.upsert(last_row_with_indicators(needed, settings.indicators), ["symbol"])
 
-        panel = Panel.from_series(series, reports, settings).with_metrics_among(model.features)
+        panel = Panel.from_series(needed, reports, settings).with_metrics_among(model.features)
         candidates = Candidates.among(panel.snapshot_of(newest.read()), panel.features, model)
         table("picks").replace(listed(candidates, length))
 
     return StreamingJob(exclude_benchmark(bars), home, apply)
 
 
-def _within_reach(series: DataFrame, outdated: Stretch, indicators: Indicators) -> DataFrame:
-    return outdated.with_lookback(drop_null_keys(series, ["close"]), indicators.reach).of(series)
+def _within_reach(prices: StoredTable, outdated: Stretch, indicators: Indicators) -> DataFrame:
+    return outdated.series_with_lookback(prices, lambda series: drop_null_keys(series, ["close"]), indicators.reach)
