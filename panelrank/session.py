@@ -22,6 +22,10 @@ SESSION_SETTINGS = {
     # Wide plans are quicker to build without a recorded call site for every column, and need more generated classes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs add no classes to a session, so compiling a plan need not ask the session for each one it looks up.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The per-symbol files are small; let a task take a few hundred of them.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 TASK_ROWS_SETTING = "spark.panelrank.taskRows"
@@ -74,6 +78,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_in_parts(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like ``checkpoint``, but divided by ``keys`` with few values, so that a filter on them reads only its part."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.partitionBy(*keys).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint a narrow table for joining. It is marked for broadcast only if counting shows that it is small."""
     stored = checkpoint(rows)

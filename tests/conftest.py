@@ -14,11 +14,10 @@ def spark(tmp_path_factory):
         .appName("panelrank-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m")
         .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.sql.artifact.isolation.enabled", "false")
         # Far from UTC, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
