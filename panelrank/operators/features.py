@@ -21,6 +21,7 @@ NOT_FEATURES = (
     "future_return",
     "benchmark_return",
     "label",
+    "row_no",
     "split",
     "probability",
     "dataset_rows",

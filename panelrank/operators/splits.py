@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelrank.defaults import TRAIN_SHARE
 from panelrank.functions.series import along_series
 from panelrank.operators.ordering import with_running_totals
-from panelrank.session import checkpoint
+from panelrank.session import broadcast_if_small, checkpoint
 
 TRAIN, GAP, TEST = "train", "gap", "test"
 
@@ -50,11 +50,16 @@ def with_chronological_split(rows: DataFrame, train_share: float = TRAIN_SHARE)
     return rows.withColumn("split", split.otherwise(GAP))
 
 
-def with_row_numbers(rows: DataFrame) -> DataFrame:
-    """``row_no`` counts all rows from 1 by symbol and date: the rows of earlier symbols, plus the day's position."""
+def with_series_numbers(rows: DataFrame) -> DataFrame:
+    """``row_no`` counts each symbol's rows from 1. Added right after the other windows, it needs no shuffle or sort."""
+    return rows.withColumn("row_no", F.row_number().over(along_series()))
+
+
+def numbered_throughout(rows: DataFrame) -> DataFrame:
+    """Make the ``row_no`` of ``with_series_numbers`` count on from symbol to symbol, by adding the earlier ones' rows."""
     totals = with_running_totals(rows.groupBy("symbol").count(), [], ["symbol"], {"through": F.col("count")})
-    offsets = totals.select("symbol", (F.col("through") - F.col("count")).alias("row_no"))
-    return rows.join(offsets, "symbol").withColumn("row_no", F.col("row_no") + F.row_number().over(along_series()))
+    offsets = broadcast_if_small(totals.select("symbol", (F.col("through") - F.col("count")).alias("_earlier")))
+    return rows.join(offsets, "symbol").withColumn("row_no", F.col("row_no") + F.col("_earlier")).drop("_earlier")
 
 
 def _key_after_share(rows: DataFrame, key: str, share: float) -> Row | None:

@@ -1,6 +1,6 @@
 """The panel: every stock's daily series and quarterly reports, and the feature rows derived from them."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -15,7 +15,7 @@ from panelrank.operators.cleaning import dated_until, exclude_benchmark, keep_sy
 from panelrank.operators.features import NOT_FEATURES
 from panelrank.operators.indicators import Indicators, last_row_with_indicators, with_indicators
 from panelrank.operators.labels import OUTCOME_COLUMNS, outcome_is_known, with_outcomes
-from panelrank.operators.snapshots import require_close
+from panelrank.operators.snapshots import recent_bars, require_close
 from panelrank.operators.versions import current_bars, current_reports
 from panelrank.sources import financial_folder, price_folder, symbol_files
 from panelrank.sources.landed import METRICS
@@ -52,7 +52,8 @@ class Panel:
 
     ``prices`` has one ``close, volume`` row per symbol and date, without the benchmark. ``reports`` has one row per
     symbol and ``report_date`` with the ``metrics`` and the ``descriptions`` columns. Only the symbols that occur in
-    ``covered`` get rows: those that have financials at all, even if none of them is dated.
+    ``covered`` get rows: those that have financials at all, even if none of them is dated. ``bars`` are the landed
+    versions behind ``prices``, if that is where they came from.
 
     Each method is one lazy plan, in which the as-of join, the indicators and the labels share one shuffle by symbol.
     """
@@ -64,11 +65,12 @@ class Panel:
     descriptions: Sequence[str] = ("sector",)
     settings: DatasetSettings = DatasetSettings()
     vendor_columns: Mapping[str, str] = field(default_factory=dict)
+    bars: DataFrame | None = None
 
     @classmethod
     def from_landed(cls, bars: DataFrame, reports: DataFrame, settings: DatasetSettings = DatasetSettings()) -> "Panel":
         """From landed bars and standardised reports, in all their versions."""
-        return cls.from_series(current_bars(bars), reports, settings)
+        return replace(cls.from_series(current_bars(bars), reports, settings), bars=exclude_benchmark(bars))
 
     @classmethod
     def from_series(cls, prices: DataFrame, reports: DataFrame, settings: DatasetSettings) -> "Panel":
@@ -90,12 +92,12 @@ class Panel:
         ``vendor_columns`` gives each metric's column, which has the vendor's name unless that is taken, and
         ``metric_count`` says how many of them a report fills. With ``strict_dates`` a malformed date is an error.
         """
-        headers = financial_folder.read_headers(spark, financials)
-        columns = financial_folder.discover_metrics(headers, settings.fixed_columns)
+        files = symbol_files.read_files(spark, financials)
+        columns = financial_folder.discover_metrics(financial_folder.parse_headers(files), settings.fixed_columns)
         return cls(
             exclude_benchmark(price_folder.read_prices(spark, prices, strict_dates)),
-            financial_folder.read_metrics(spark, financials, columns, strict_dates),
-            symbol_files.list_symbols(spark, financials),
+            financial_folder.parse_metrics(files, columns, strict_dates),
+            symbol_files.all_symbols(files, financials),
             list(columns.values()),
             ("metric_count", "sector"),
             settings,
@@ -114,11 +116,11 @@ class Panel:
 
     def until(self, cutoff: date) -> "Panel":
         """The panel without the prices dated after ``cutoff``."""
-        return replace(self, prices=dated_until(self.prices, cutoff))
+        return self._narrowed(lambda rows: dated_until(rows, cutoff))
 
     def of_symbols(self, wanted: DataFrame) -> "Panel":
         """The panel of only the symbols that occur in ``wanted``."""
-        return replace(self, prices=self.prices.join(wanted.select("symbol"), "symbol", "left_semi"))
+        return self._narrowed(lambda rows: rows.join(wanted.select("symbol"), "symbol", "left_semi"))
 
     def with_metrics_among(self, wanted: Collection[str]) -> "Panel":
         """The panel with fewer metrics, so that the others are neither read nor carried along."""
@@ -151,12 +153,17 @@ class Panel:
 
     def snapshot(self) -> DataFrame:
         """Each stock's newest feature row, unless it has no close. Only that one row is joined to the reports."""
-        return self.snapshot_of(last_row_with_indicators(self.prices, self.settings.indicators))
+        indicators = self.settings.indicators
+        prices = self.prices if self.bars is None else current_bars(recent_bars(self.bars, indicators.reach + 1))
+        return self.snapshot_of(last_row_with_indicators(prices, indicators))
 
     def snapshot_of(self, newest: DataFrame) -> DataFrame:
         """``snapshot`` for a caller that already has each stock's newest price row with its indicators."""
         return self._finished(self._with_reports(require_close(newest)))
 
+    def _narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Panel":
+        return replace(self, prices=keep(self.prices), bars=None if self.bars is None else keep(self.bars))
+
     def _with_reports(self, rows: DataFrame) -> DataFrame:
         # Hundreds of metrics pass through the windows as one array, and are spread out again in ``_finished``.
         figures = double_array(self.metrics).alias("_figures")

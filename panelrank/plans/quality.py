@@ -107,11 +107,12 @@ def estimate_feed_size(bars: DataFrame) -> DataFrame:
 
 def metric_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Every metric in a financials folder: how many files name it, how well it is filled, and over which dates."""
-    file_total = symbol_files.list_symbols(spark, folder).count()
-    named = financial_folder.read_headers(spark, folder).groupBy("metric").agg(F.count("*").alias("file_count"))
+    files = symbol_files.read_files(spark, folder)
+    file_total = symbol_files.all_symbols(files, folder).count()
+    named = financial_folder.parse_headers(files).groupBy("metric").agg(F.count("*").alias("file_count"))
     filled_on = F.when(F.col("amount").isNotNull(), F.col("report_date"))
     cells = (
-        financial_folder.read_cells(spark, folder)
+        financial_folder.parse_cells(files)
         .groupBy("metric")
         .agg(
             F.count("*").alias("cell_count"),

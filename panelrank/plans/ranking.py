@@ -68,9 +68,10 @@ class Candidates:
         for it, even an empty one.
         """
         metrics = [name for name in model.features if name == feature_name(name) and name not in settings.fixed_columns]
-        quarters = checkpoint(financial_folder.read_features(spark, financials, metrics))
+        files = symbol_files.read_files(spark, financials)
+        quarters = checkpoint(financial_folder.parse_features(files, metrics))
         series = exclude_benchmark(price_folder.read_prices(spark, prices))
-        panel = Panel(series, quarters, symbol_files.list_symbols(spark, financials), metrics, settings=settings)
+        panel = Panel(series, quarters, symbol_files.all_symbols(files, financials), metrics, settings=settings)
         rows = checkpoint(panel.until(cutoff).snapshot())
         named = keep_symbols(quarters, rows).select(F.explode("_named").alias("name")).distinct()
         existing = {*panel.price_features, *(row.name for row in named.collect())}

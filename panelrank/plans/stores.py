@@ -7,7 +7,7 @@ from panelrank.operators.cleaning import drop_null_keys
 from panelrank.operators.versions import BAR_KEY
 from panelrank.reporting import log, report
 from panelrank.session import checkpoint
-from panelrank.sources import financial_folder
+from panelrank.sources import financial_folder, symbol_files
 from panelrank.sources.financial_folder import CELL_KEY
 from panelrank.sources.stored_table import StoredTable
 
@@ -17,9 +17,10 @@ PRICE_TOLERANCE = 0.0001
 
 def consolidate_financials(folder: str, output: StoredTable) -> DataFrame:
     """Publish a financials folder as one wide table of every metric that its files name, and return its cells."""
-    output.replace(financial_folder.read_wide(output.spark, folder))
+    files = symbol_files.read_files(output.spark, folder)
+    output.replace(financial_folder.parse_wide(files))
     log.info("The wide financials are in %s", output.folder)
-    return financial_folder.read_cells(output.spark, folder)
+    return financial_folder.parse_cells(files)
 
 
 def with_origin(store: DataFrame, saved: DataFrame) -> DataFrame:

@@ -61,10 +61,8 @@ class TrainingMatrix:
         return list(self.medians)
 
     def all_rows(self) -> DataFrame:
-        """Every row with every feature: the kept ones filled, the pruned ones null throughout."""
-        values = filled(self.medians)
-        features = (values.get(name, F.lit(None).cast("double")).alias(name) for name in self.features)
-        return self.rows.select("symbol", "trade_date", "split", "label", *features)
+        """Every row with every column: the kept features filled, the pruned ones null throughout."""
+        return self.rows.withColumns(dict.fromkeys(self.features, F.lit(None).cast("double")) | filled(self.medians))
 
     def part(self, split: str) -> DataFrame:
         """The 'train' or 'test' rows, with the kept features only."""

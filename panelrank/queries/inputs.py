@@ -8,7 +8,7 @@ from panelrank.operators.trees import TreeModel
 from panelrank.operators.versions import current_bars, current_benchmark
 from panelrank.plans.panel import Panel
 from panelrank.plans.ranking import Candidates
-from panelrank.session import scratch_folder
+from panelrank.session import scratch_folder, side_by_side
 from panelrank.sources.landed import LandedTables
 from panelrank.sources.model_store import load_model
 from panelrank.sources.stored_table import StoredTable
@@ -66,6 +66,11 @@ def unpacked(spark: SparkSession, data_dir: str, archive: str) -> str:
     return unpack_archive(landed(spark, data_dir, archive), scratch_folder(spark))
 
 
+def both_folders(spark: SparkSession, data_dir: str) -> list[str]:
+    """A new price folder and a new financials folder, with the files of their archives."""
+    return side_by_side(spark, lambda archive: unpacked(spark, data_dir, archive), ("price_files", "financial_files"))
+
+
 def new_table(spark: SparkSession) -> StoredTable:
     """A table in a new folder."""
     return StoredTable(spark, scratch_folder(spark))

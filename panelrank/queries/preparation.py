@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.functions.dates import trade_year
 from panelrank.operators import quantiles
 from panelrank.operators.features import missing_ratios
-from panelrank.operators.splits import with_row_numbers
+from panelrank.operators.splits import numbered_throughout, with_series_numbers
 from panelrank.plans import profiling
 from panelrank.plans.training import TrainingMatrix, chronological_rows
 from panelrank.queries import inputs
@@ -43,7 +43,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset ready for training: sparse features pruned, gaps filled, rows numbered and split."""
     panel = inputs.panel(spark, data_dir)
     dataset = panel.dataset(inputs.benchmark(spark, data_dir)).select("symbol", "trade_date", "label", *panel.features)
-    numbered = with_row_numbers(TrainingMatrix.of(checkpoint(dataset)).all_rows())
+    numbered = numbered_throughout(TrainingMatrix.of(checkpoint(with_series_numbers(dataset))).all_rows())
     return numbered.select("symbol", "trade_date", "row_no", "split", "label", *panel.features)
 
 

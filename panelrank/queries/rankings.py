@@ -27,8 +27,8 @@ def rank_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_latest_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list straight from the CSV folders."""
-    folders = (inputs.unpacked(spark, data_dir, archive) for archive in ("price_files", "financial_files"))
-    return ranking.listed(Candidates.in_folders(spark, *folders, inputs.saved_model(spark, data_dir)))
+    folders, model = inputs.both_folders(spark, data_dir), inputs.saved_model(spark, data_dir)
+    return ranking.listed(Candidates.in_folders(spark, *folders, model))
 
 
 def rank_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,13 @@ def rank_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_as_of(panel, model, cutoff_date(inputs.TODAY))
 
 
+def rank_as_of_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of a year ago straight from the CSV folders."""
+    folders, model = inputs.both_folders(spark, data_dir), inputs.saved_model(spark, data_dir)
+    cutoff = cutoff_date(inputs.TODAY)
+    return ranking.listed_as_of(Candidates.in_folders(spark, *folders, model, cutoff=cutoff), cutoff)
+
+
 def sector_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's best stocks in each sector."""
     return ranking.rank_sectors(inputs.panel(spark, data_dir), inputs.saved_model(spark, data_dir))

@@ -30,8 +30,23 @@ _MONTH_ENDS = f"""{FEATURE_ROWS}, month_ends AS (
     QUALIFY trade_date = max(trade_date) OVER (PARTITION BY symbol, trade_month) AND close IS NOT NULL
 ), {offered("month_ends", "trade_month")}"""
 
+_OFFERED_BY_FILES = f"""offered AS (
+    SELECT 0 AS pool, symbol, trade_date, feature, value FROM (
+        SELECT symbol, trade_date, feature, value, 0 AS column_no
+        FROM {unpivoted("snapshot", f"close, volume, {INDICATOR_LIST}")}
+        UNION ALL
+        SELECT symbol, trade_date, replace(lower(metric), ' ', '_'), amount, column_no
+        FROM snapshot JOIN named_metrics USING (symbol) LEFT JOIN stored_cells USING (symbol, report_date, metric)
+        WHERE symbol IN (SELECT symbol FROM quarters)
+    ) QUALIFY column_no = min(column_no) OVER (PARTITION BY symbol, feature)
+)"""
+
 _TOP_LIST = "SELECT rank, symbol, trade_date, probability FROM ranked WHERE rank <= 20"
 
+_PAST_LIST = f"""
+    SELECT rank, symbol, {_CUTOFF} AS as_of, trade_date, CAST({_CUTOFF} - trade_date AS INT) AS days_before, probability
+    FROM ranked WHERE rank <= 20"""
+
 LATEST_SNAPSHOT = statement(
     TODAYS_CANDIDATES, select="SELECT *, CAST(DATE '2026-01-28' - trade_date AS INT) AS stale_days FROM snapshot"
 )
@@ -40,29 +55,12 @@ MONTH_END_SNAPSHOTS = statement(_MONTH_ENDS, select="FROM month_ends")
 
 RANK_LATEST = statement(TODAYS_CANDIDATES, SCORED, select=_TOP_LIST)
 
-RANK_LATEST_FROM_FILES = statement(
-    FILE_ROWS,
-    _snapshot("file_rows"),
-    f"""offered AS (
-        SELECT 0 AS pool, symbol, trade_date, feature, value FROM (
-            SELECT symbol, trade_date, feature, value, 0 AS column_no
-            FROM {unpivoted("snapshot", f"close, volume, {INDICATOR_LIST}")}
-            UNION ALL
-            SELECT symbol, trade_date, replace(lower(metric), ' ', '_'), amount, column_no
-            FROM snapshot JOIN named_metrics USING (symbol) LEFT JOIN stored_cells USING (symbol, report_date, metric)
-            WHERE symbol IN (SELECT symbol FROM quarters)
-        ) QUALIFY column_no = min(column_no) OVER (PARTITION BY symbol, feature)
-    )""",
-    SCORED,
-    select=_TOP_LIST,
-)
+RANK_LATEST_FROM_FILES = statement(FILE_ROWS, _snapshot("file_rows"), _OFFERED_BY_FILES, SCORED, select=_TOP_LIST)
 
-RANK_AS_OF = statement(
-    _PAST_CANDIDATES,
-    SCORED,
-    select=f"""
-    SELECT rank, symbol, {_CUTOFF} AS as_of, trade_date, CAST({_CUTOFF} - trade_date AS INT) AS days_before, probability
-    FROM ranked WHERE rank <= 20""",
+RANK_AS_OF = statement(_PAST_CANDIDATES, SCORED, select=_PAST_LIST)
+
+RANK_AS_OF_FROM_FILES = statement(
+    FILE_ROWS, _snapshot("file_rows", f"trade_date <= {_CUTOFF}"), _OFFERED_BY_FILES, SCORED, select=_PAST_LIST
 )
 
 SECTOR_RANKINGS = statement(

@@ -8,16 +8,17 @@ from panelrank.functions import dates, series
 from panelrank.operators import cleaning, labels, snapshots
 from panelrank.operators.asof import with_latest_report
 from panelrank.operators.indicators import Indicators, with_indicators
+from panelrank.operators.splits import with_series_numbers
 from panelrank.operators.versions import BAR_KEY
 from panelrank.queries import folders, inputs
-from panelrank.sources import financial_folder
+from panelrank.sources import financial_folder, symbol_files
 
 BACKTEST_DATE = dates.cutoff_date(inputs.TODAY)
 
 
 def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with its position in its symbol's series, by which lookbacks and horizons count."""
-    return inputs.closes(spark, data_dir).withColumn("row_no", F.row_number().over(series.along_series()))
+    return with_series_numbers(inputs.closes(spark, data_dir))
 
 
 def exclude_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def asof_join_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files are matched by name, so one without a symbol column still counts, and prices without a dated line pass.
     """
-    quarters = financial_folder.read_metrics(spark, inputs.unpacked(spark, data_dir, "financial_files"), columns={})
+    files = symbol_files.read_files(spark, inputs.unpacked(spark, data_dir, "financial_files"))
+    quarters = financial_folder.parse_metrics(files, columns={}).drop("metric_count")
     return with_latest_report(folders.scan_prices(spark, data_dir), quarters)
 
 

@@ -39,32 +39,34 @@ def read_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One table with a column for every metric in the folder, null where a company's file lacks it."""
-    return read_metrics(spark, folder, discover_metrics(read_headers(spark, folder))).drop("metric_count")
+    return parse_wide(symbol_files.read_files(spark, folder))
 
 
-def read_metrics(spark: SparkSession, folder: str, columns: Mapping[str, str], strict_dates: bool = False) -> DataFrame:
+def parse_wide(files: DataFrame) -> DataFrame:
+    """The wide table of every metric that the ``(symbol, body)`` files name."""
+    return parse_metrics(files, discover_metrics(parse_headers(files))).drop("metric_count")
+
+
+def parse_metrics(files: DataFrame, columns: Mapping[str, str], strict_dates: bool = False) -> DataFrame:
     """The wide table of the metrics that ``columns`` names, and as ``metric_count`` how many of them a row fills."""
-    files = _with_metrics(symbol_files.read_files(spark, folder))
-    quarters = _parse_quarters(files, F.col("header"), text_array(columns), strict_dates=strict_dates)
+    quarters = _parse_quarters(_with_metrics(files), F.col("header"), text_array(columns), strict_dates=strict_dates)
     return _spread(quarters, columns.values(), "array_size(array_compact(amounts)) AS metric_count", "sector")
 
 
-def read_features(spark: SparkSession, folder: str, features: Sequence[str]) -> DataFrame:
+def parse_features(files: DataFrame, features: Sequence[str]) -> DataFrame:
     """The wide table of only a model's ``features``, each from a file's first column of that feature name.
 
     ``_named`` lists the features that the company's file has a column for.
     """
-    files = _with_metrics(symbol_files.read_files(spark, folder))
-    renamed = files.withColumn("names", F.transform("header", feature_name_of))
+    renamed = _with_metrics(files).withColumn("names", F.transform("header", feature_name_of))
     matched = renamed.withColumn("_named", F.array_intersect("names", text_array(features)))
     quarters = _parse_quarters(matched, F.col("names"), text_array(features), "_named")
     return _spread(quarters, features, "_named", "sector")
 
 
-def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+def parse_headers(files: DataFrame) -> DataFrame:
     """``(symbol, metric)`` for every metric that a file's header names, whether or not the file has lines."""
-    files = _with_metrics(symbol_files.read_files(spark, folder))
-    return files.select("symbol", F.explode_outer("metrics").alias("metric")).dropna(subset="metric")
+    return _with_metrics(files).select("symbol", F.explode_outer("metrics").alias("metric")).dropna(subset="metric")
 
 
 def discover_metrics(rows: DataFrame, other_columns: Iterable[str] = ()) -> dict[str, str]:

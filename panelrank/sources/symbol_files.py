@@ -33,9 +33,14 @@ def data_lines(files: DataFrame) -> DataFrame:
 
 def list_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The symbols that have a CSV file in the folder, even an empty one. No file is opened."""
-    scanned = read_files(spark, folder).select("symbol")
+    return all_symbols(read_files(spark, folder), folder)
+
+
+def all_symbols(files: DataFrame, folder: str) -> DataFrame:
+    """``list_symbols`` for a caller that already has the folder's ``files``, which spares Spark listing them again."""
+    spark = files.sparkSession
     empty = small_frame(spark, [(name,) for name in empty_file_names(spark, folder)], "name string")
-    return scanned.union(empty.select(symbol_of(percent_decoded(F.col("name"))))).dropna()
+    return files.select("symbol").union(empty.select(symbol_of(percent_decoded(F.col("name"))))).dropna()
 
 
 def symbol_of(file_name: Column) -> Column:

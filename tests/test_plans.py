@@ -7,6 +7,7 @@ import pytest
 from panelrank.functions.dates import cutoff_date
 from panelrank.operators.ordering import top_rows
 from panelrank.queries import all_queries, inputs
+from panelrank.streaming.revisions import Stretch, upsert_bars
 
 
 @pytest.fixture
@@ -48,6 +49,23 @@ def test_a_cutoff_and_the_needed_columns_reach_the_scans(spark, market_dir, plan
     assert "open:double" not in plan and "gross_profit:double" not in plan
 
 
+def test_a_snapshot_drops_old_bars_before_the_first_shuffle(spark, market_dir, plan_of):
+    path = above_the_bars(plan_of(inputs.panel(spark, market_dir).snapshot()))
+    assert path.index("BroadcastHashJoin") < path.index("Exchange")
+
+
+def test_the_training_matrix_is_numbered_without_shuffling_its_rows(spark, market_dir, plan_of):
+    assert "Exchange hashpartitioning" not in plan_of(all_queries()["training_matrix"](spark, market_dir))
+
+
+def test_a_late_batch_reads_the_stored_prices_only_from_its_first_date(spark, market_dir, plan_of):
+    bars = inputs.landed(spark, market_dir, "daily_bars")
+    early, late = bars.where("trade_date < '2026-01-05'"), bars.where("trade_date >= '2026-01-05'")
+    prices = upsert_bars(upsert_bars(inputs.new_table(spark), early), late)
+    scans = re.findall(r"FileScan.*", plan_of(Stretch.outdated_by(late, prices).series_in(prices)))
+    assert scans and all("GreaterThanOrEqual(trade_date,2026-01-05)" in scan for scan in scans)
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, market_dir, plan_of):
     bars = inputs.landed(spark, market_dir, "daily_bars")
     path = above_the_bars(plan_of(top_rows(bars, ["trade_date"], ["close", "bar_id"], 20)))
