@@ -19,15 +19,18 @@ def benchmark_returns(benchmark: DataFrame, horizons: Sequence[int]) -> DataFram
 
 
 def with_outcomes(prices: DataFrame, benchmark: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Series rows with ``outcome_date``, ``future_return``, ``benchmark_return`` and ``label``.
+    """``with_returns`` and the ``label``. An unknown outcome has label 0; ``outcome_is_known`` tells it from a loss."""
+    return with_returns(prices, benchmark, horizon).withColumn("label", outperformed())
+
+
+def with_returns(prices: DataFrame, benchmark: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Series rows with ``outcome_date``, ``future_return`` and ``benchmark_return``.
 
     The benchmark's return is looked up on exactly the row's date. Where it has none, that of the stock's previous row
-    carries on, so a benchmark date on which the stock did not trade is never used. An unknown outcome has label 0;
-    ``outcome_is_known`` tells it from a loss.
+    carries on, so a benchmark date on which the stock did not trade is never used.
     """
-    aligned = with_benchmark_returns(prices, benchmark, [horizon])
     outcome = (value.alias(name) for name, value in _outcome(horizon).items())
-    return aligned.select(*map(quoted, prices.columns), *outcome).withColumn("label", outperformed())
+    return with_benchmark_returns(prices, benchmark, [horizon]).select(*map(quoted, prices.columns), *outcome)
 
 
 def outcomes_by_horizon(prices: DataFrame, benchmark: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

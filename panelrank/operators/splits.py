@@ -56,7 +56,7 @@ def with_series_numbers(rows: DataFrame) -> DataFrame:
 
 
 def numbered_throughout(rows: DataFrame) -> DataFrame:
-    """Make the ``row_no`` of ``with_series_numbers`` count on from symbol to symbol, by adding the earlier ones' rows."""
+    """Make the ``row_no`` of ``with_series_numbers`` count on from symbol to symbol, by adding the rows before."""
     totals = with_running_totals(rows.groupBy("symbol").count(), [], ["symbol"], {"through": F.col("count")})
     offsets = broadcast_if_small(totals.select("symbol", (F.col("through") - F.col("count")).alias("_earlier")))
     return rows.join(offsets, "symbol").withColumn("row_no", F.col("row_no") + F.col("_earlier")).drop("_earlier")

@@ -12,7 +12,7 @@ from panelrank.operators.splits import with_positional_split
 from panelrank.operators.trees import TreeModel, predicted_label
 from panelrank.plans.panel import Panel
 from panelrank.plans.ranking import best_first
-from panelrank.session import checkpoint
+from panelrank.session import at_once, checkpoint
 
 KEPT_COLUMNS = ("symbol", "trade_date", "sector", "future_return", "benchmark_return", "label")
 
@@ -26,8 +26,12 @@ def score_history(panel: Panel, benchmark: DataFrame, model: TreeModel, with_spl
     used = [name for name in panel.features if name in model.features]
     labelled = panel.with_metrics_among(used).labelled_rows(benchmark)
     rows = checkpoint(labelled.select(*KEPT_COLUMNS, *map(column, used)))
-    probability = model.probability(filled(learn_medians(rows, used)))
-    scored = (with_positional_split(rows) if with_split else rows).withColumn("probability", probability)
+    divided, medians = at_once(
+        rows.sparkSession,
+        lambda: with_positional_split(rows) if with_split else rows,
+        lambda: learn_medians(rows, used),
+    )
+    scored = divided.withColumn("probability", model.probability(filled(medians)))
     return scored.drop(*used).withColumn("prediction", predicted_label(F.col("probability")))
 
 

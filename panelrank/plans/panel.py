@@ -14,7 +14,7 @@ from panelrank.operators.asof import with_latest_report
 from panelrank.operators.cleaning import dated_until, exclude_benchmark, keep_symbols, symbols_without
 from panelrank.operators.features import NOT_FEATURES
 from panelrank.operators.indicators import Indicators, last_row_with_indicators, with_indicators
-from panelrank.operators.labels import OUTCOME_COLUMNS, outcome_is_known, with_outcomes
+from panelrank.operators.labels import OUTCOME_COLUMNS, outcome_is_known, outperformed, with_returns
 from panelrank.operators.snapshots import recent_bars, require_close
 from panelrank.operators.versions import current_bars, current_reports
 from panelrank.sources import financial_folder, price_folder, symbol_files
@@ -142,8 +142,10 @@ class Panel:
 
     def labelled_rows(self, benchmark: DataFrame) -> DataFrame:
         """``feature_rows`` with ``outcome_date``, ``future_return``, ``benchmark_return`` and ``label``."""
-        rows = with_outcomes(self._with_reports(self.prices), benchmark, self.settings.horizon)
-        return self._finished(with_indicators(rows, self.settings.indicators), OUTCOME_COLUMNS)
+        rows = with_returns(self._with_reports(self.prices), benchmark, self.settings.horizon)
+        # With the label added last, Spark merges the returns' window with the first of the indicators'.
+        labelled = with_indicators(rows, self.settings.indicators).withColumn("label", outperformed())
+        return self._finished(labelled, OUTCOME_COLUMNS)
 
     def dataset(self, benchmark: DataFrame) -> DataFrame:
         """The training dataset: ``feature_rows`` with ``future_return`` and ``label``."""

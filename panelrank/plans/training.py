@@ -18,7 +18,7 @@ from panelrank.operators.trees import TreeModel, predicted_label
 from panelrank.plans.panel import Panel
 from panelrank.plans.ranking import full_ranking, printable
 from panelrank.reporting import log, report
-from panelrank.session import checkpoint, small_frame
+from panelrank.session import at_once, checkpoint, small_frame
 from panelrank.sources.model_store import load_model, save_model
 from panelrank.sources.stored_table import StoredTable
 
@@ -51,9 +51,13 @@ class TrainingMatrix:
     def of(cls, dataset: DataFrame, settings: TrainingSettings = TrainingSettings()) -> "TrainingMatrix":
         """Prepare a stored or checkpointed dataset."""
         features = feature_columns(dataset)
-        medians = learn_fill_values(dataset, features, settings)
+        rows, medians = at_once(
+            dataset.sparkSession,
+            lambda: with_positional_split(dataset, settings.train_share),
+            lambda: learn_fill_values(dataset, features, settings),
+        )
         log.info("Kept %d of %d features: %s", len(medians), len(features), ", ".join(medians))
-        return cls(with_positional_split(dataset, settings.train_share), features, medians)
+        return cls(rows, features, medians)
 
     @property
     def kept_features(self) -> list[str]:

@@ -26,6 +26,10 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The per-symbol files are small; let a task take a few hundred of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # The feed monitor's state grows with the feed, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 TASK_ROWS_SETTING = "spark.panelrank.taskRows"
@@ -99,6 +103,11 @@ def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
         return [each.result() for each in started]
 
 
+def at_once(spark: SparkSession, *steps: Callable) -> list:
+    """The results of independent ``steps``, run side by side."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A DataFrame of a few rows held in Python. Going through Arrow spares it a job of Python workers."""
     schema = StructType.fromDDL(columns)
