@@ -1,8 +1,11 @@
 """Small files and listings on whichever file system Spark itself would use for a path."""
 
+import re
 import uuid
 from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +22,16 @@ class HadoopFolder:
         """The absolute path, with the scheme of its file system."""
         return self._system.makeQualified(self._root).toString()
 
+    def with_arrow(self) -> tuple[fs.FileSystem, str] | None:
+        """The folder as Arrow sees it, or ``None`` if it lacks the connector or the credentials for its file system."""
+        if self.uri.startswith("file:"):
+            return fs.LocalFileSystem(), self.uri.removeprefix("file:")
+        try:
+            system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
+            return (system, root) if system.get_file_info(root).type == fs.FileType.Directory else None
+        except (OSError, pa.ArrowException):
+            return None
+
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
@@ -48,12 +61,15 @@ class HadoopFolder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Add a new file that appears whole or not at all."""
         target, draft = self._child(name), self._child(f".draft-{uuid.uuid4().hex}")
         self._system.mkdirs(target.getParent())
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._system.rename(draft, target):

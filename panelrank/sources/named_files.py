@@ -30,7 +30,7 @@ def write_files(pieces: DataFrame, folder: str) -> DataFrame:
     """
     target = HadoopFolder(pieces.sparkSession, folder)
     target.create()
-    reached = _reach_with_arrow(target)
+    reached = target.with_arrow()
     if reached:
         return checkpoint(_write_from_tasks(pieces.drop("position"), *reached))
     return _write_and_move(pieces, target)
@@ -44,25 +44,13 @@ def percent_decoded(name: Column) -> Column:
 def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folder's empty files, which Spark's scans pass over."""
     listed = HadoopFolder(spark, folder)
-    reached = _reach_with_arrow(listed)
+    reached = listed.with_arrow()
     if not reached:
         return [name for name, size in listed.files_matching("*") if not size]
     system, root = reached
     return [entry.base_name for entry in system.get_file_info(fs.FileSelector(root)) if entry.size == 0]
 
 
-def _reach_with_arrow(folder: HadoopFolder) -> tuple[fs.FileSystem, str] | None:
-    """The folder as Arrow sees it, or ``None`` if it lacks the connector or the credentials for its file system."""
-    uri = folder.uri
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    try:
-        system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-        return (system, root) if system.get_file_info(root).type == fs.FileType.Directory else None
-    except (OSError, pa.ArrowException):
-        return None
-
-
 def _name_encoder() -> Callable[[str], str]:
     # What tasks call is nested, so that it travels with them and executors need no copy of this package.
     return lambda name: UNSAFE_IN_NAME.sub(lambda match: b"%%%02X" % ord(match[0]), name.encode()).decode()
