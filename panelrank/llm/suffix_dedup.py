@@ -5,7 +5,8 @@ divided so that equal windows always meet in the same task:
 
 1. A window's *anchor* is the smallest hash among its substrings of ``anchor_bytes``. Equal windows have equal anchors,
    and neighbouring windows mostly share theirs, so each text falls into short overlapping *pieces* with one anchor each.
-2. Only the pieces of an anchor that occurs twice can hold a repeat. Equal pieces are counted and fetched once.
+2. Only the pieces of an anchor that occurs twice, be it within one piece, can hold a repeat. Equal pieces are counted
+   and fetched once.
 3. A task builds a transform for each shard of its pieces, merges them, and reads off the repeated intervals.
 4. An anchor with too many different pieces for one task has them cut again, with longer anchors. At the latest when
    the anchor is the whole window, it has a single piece.
@@ -81,8 +82,9 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
 def _repeated_ranges(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """``(id, start, end)`` of byte ranges that together cover the repeated windows of ``(id, text, copies)``."""
     schema = f"id {texts.schema['id'].dataType.simpleString()}, copies long, start int, length int, "
-    pieces = store(map_batches(texts, _find_pieces, schema + "anchor long, digest long", settings))
-    shared = store(pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"))
+    pieces = store(map_batches(texts, _find_pieces, schema + "anchor long, digest long, recurs boolean", settings))
+    twice = ((F.sum("copies") > 1) | F.bool_or("recurs")).alias("twice")
+    shared = store(pieces.groupBy("anchor").agg(twice).where("twice").select("anchor"))
     suspects = store(pieces.join(shared, "anchor", "left_semi"))
 
     example = F.min(F.struct("id", "start", "length")).alias("example")
@@ -112,23 +114,28 @@ def _search(pieces: DataFrame, settings: RepeatSettings) -> DataFrame:
     return map_batches(by_anchor, _merge_shards, "anchor long, digest long, start long, end long", settings)
 
 
-def window_anchors(content: np.ndarray, window: int, anchor: int) -> np.ndarray:
-    """The anchor of the window at every position that has a whole window."""
-    width = 8 if anchor >= 8 else 1
+def _substring_hashes(content: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every substring of ``length``, built by doubling."""
+    width = 8 if length >= 8 else 1
     hashes = (eight_bytes_from(content)[:-7] if width == 8 else content.astype(np.uint64)) * GOLDEN
-    while width < anchor:
-        step = min(width, anchor - width)
+    while width < length:
+        step = min(width, length - width)
         longer = hashes[:-step] >> 29
         longer ^= hashes[:-step]
         longer *= GOLDEN
         longer += hashes[step:]
         hashes, width = longer, width + step
-    while width < window:
-        step = min(width - anchor + 1, window - width)
-        hashes, width = np.minimum(hashes[:-step], hashes[step:]), width + step
     return hashes
 
 
+def _sliding_minima(values: np.ndarray, count: int) -> np.ndarray:
+    width = 1
+    while width < count:
+        step = min(width, count - width)
+        values, width = np.minimum(values[:-step], values[step:]), width + step
+    return values
+
+
 def _find_pieces(batches: Batches, settings: RepeatSettings) -> Batches:
     for batch in batches:
         parts = [part for slab in slabs([batch], CUT_SLAB_BYTES) if (part := _pieces_of(slab, settings))]
@@ -140,8 +147,11 @@ def _pieces_of(slab: pa.RecordBatch, settings: RepeatSettings) -> pa.RecordBatch
     texts, window = Ragged.of_bytes(slab["text"]), settings.window_bytes
     if texts.lengths.max() < window:
         return None
-    anchors = window_anchors(texts.values, window, settings.anchor_bytes)
+    hashes = _substring_hashes(texts.values, settings.anchor_bytes)
+    anchors = _sliding_minima(hashes, window - settings.anchor_bytes + 1)
     fresh = run_starts(anchors)
+    # Where a window starts with its anchor and the next window still has it, the anchor occurs again.
+    recurrences = np.flatnonzero((hashes[: len(anchors) - 1] == anchors[:-1]) & ~fresh[1:])
     fresh[texts.starts[texts.starts < len(fresh)]] = True
     runs = np.flatnonzero(fresh)
     owners = np.searchsorted(texts.offsets, runs, "right") - 1
@@ -158,6 +168,7 @@ def _pieces_of(slab: pa.RecordBatch, settings: RepeatSettings) -> pa.RecordBatch
             "length": lengths.astype(np.int32),
             "anchor": anchors[starts].view(np.int64),
             "digest": hash_spans(texts.values, starts, lengths).view(np.int64),
+            "recurs": recurrences.searchsorted(starts) < recurrences.searchsorted(starts + lengths - window),
         }
     )
 

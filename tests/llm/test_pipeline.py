@@ -12,7 +12,7 @@ from tests.llm.samples import documents, edited, prose
 
 
 def write_tables(spark, folder, texts, items):
-    described = {"lang": F.when(F.col("doc_id") != 1, "aa"), "source": F.lit(None).cast("string")}
+    described = {"lang": F.when(F.col("doc_id") % 12 != 1, "aa"), "source": F.lit(None).cast("string")}
     docs = documents(spark, texts).withColumns(described | {"n_chars": F.length("text").cast("long")})
     docs.write.parquet(f"{folder}/documents.parquet")
     small_frame(spark, enumerate(items), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")

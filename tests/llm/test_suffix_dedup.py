@@ -73,6 +73,7 @@ def test_odd_texts_lose_exactly_their_repeated_windows(spark, chosen):
         *(long, edited(chance, long[5000:9000], 9), "ab" * 2000, "q" * 200, "z" * 201),
         *(f"<{exactly[:200]}>", f"[{exactly[:200]}]", f"<{exactly[200:]}>", f"[{exactly[200:]}]"),
         *(halves[:150], halves[150:300], halves),
+        *((prose(chance, 99).replace("é", "e")[:period] * 99)[: period + 200] for period in range(7, 300, 3)),
     ]
     found = by_id(remove_repeats(documents(spark, texts), chosen), "n_bytes", "spans", "kept")
     assert found == brute_force(texts, chosen.window_bytes)
