@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from panelrank.defaults import MAX_MISSING_RATIO
 from panelrank.functions.names import column
 from panelrank.operators.quantiles import approx_medians, exact_medians, summarise_features
+from panelrank.session import broadcast_if_small
 
 # Columns that identify a dataset's row, describe it, give its outcome away or are added by training and ranking.
 NOT_FEATURES = (
@@ -62,13 +63,23 @@ def dense_features(rows: DataFrame, features: Sequence[str], max_ratio: float =
     return [name for name in features if name in kept]
 
 
-def learn_medians(rows: DataFrame, features: Sequence[str], exact: bool = True) -> Medians:
-    """Each feature's median, in the given order; ``None`` for a feature without values."""
+def learn_medians(
+    rows: DataFrame, features: Sequence[str], exact: bool = True, max_ratio: float | None = None
+) -> Medians:
+    """Each feature's median, in the given order; ``None`` for a feature without values.
+
+    With ``max_ratio`` only the ``dense_features`` get one. That takes no further pass, as medians come with counts.
+    """
     if not features:
         return {}
-    medians = exact_medians(rows, features) if exact else approx_medians(rows, features)
-    found = {row.feature: row.median for row in medians.collect()}
-    return {name: found[name] for name in features}
+    row_count = rows.count()
+    medians = exact_medians(rows, features, group_rows=row_count) if exact else approx_medians(rows, features)
+    found = {
+        row.feature: row.median
+        for row in medians.collect()
+        if max_ratio is None or (row_count and (row_count - row.value_count) / row_count < max_ratio)
+    }
+    return {name: found[name] for name in features if name in found}
 
 
 def filled(medians: Medians) -> dict[str, Column]:
@@ -86,7 +97,7 @@ def fill_within_groups(rows: DataFrame, features: Sequence[str], by: Sequence[st
         .agg(F.map_from_entries(F.collect_list(F.struct("feature", "median"))).alias("_medians"))
     )
     values = {name: F.coalesce(column(name), F.col("_medians")[name]) for name in features}
-    return rows.join(per_group, list(by)).withColumns(values).drop("_medians")
+    return rows.join(broadcast_if_small(per_group), list(by)).withColumns(values).drop("_medians")
 
 
 def aligned(values: Mapping[str, Column], wanted: Sequence[str]) -> list[Column]:

@@ -58,13 +58,17 @@ def for_all_features(summary: DataFrame, features: Sequence[str]) -> DataFrame:
     return names.join(summary, "feature", "left")
 
 
-def exact_medians(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), group_rows: int | None = None
+) -> DataFrame:
     """``feature, value_count, median`` per group: the middle value, or the mean of the middle two.
 
     Spark's ``median`` gathers all of a group's values in one task, so it is used only for groups checked to be small.
     ``rows`` are read several times and should be stored or checkpointed. The columns of ``by`` must not be null.
+    ``group_rows`` is the size of the largest group, if the caller knows it.
     """
-    group_rows = largest_group(rows, by)
+    if group_rows is None:
+        group_rows = largest_group(rows, by)
     if group_rows * len(features) > task_rows(rows.sparkSession):
         return _medians_by_bracket(rows, features, by, group_rows)
     return summarise_features(rows, features, by, value_count="count({0})", median="median({0})")

@@ -11,24 +11,24 @@ from panelrank.functions.numbers import finite
 from panelrank.functions.series import later_date
 from panelrank.operators.cleaning import drop_null_keys
 from panelrank.operators.versions import BAR_KEY, newest
+from panelrank.session import task_rows
 
 # A symbol's days are noted as one bit each, in blocks of this many calendar days.
 BLOCK_DAYS = 32
 
-# Symbols are hashed to this many buckets, which bounds the table of their start dates however many symbols there are.
-START_BUCKETS = 1_000_000
-
 
 def recent_bars(bars: DataFrame, priced_days: int) -> DataFrame:
     """Each symbol's landed bars from a date early enough to leave ``priced_days`` days with a close, or else all.
 
     A ranking looks only at the end of each series, and this spares it sorting and shuffling the years before. One
     narrow scan notes the days on which every version has a close, so that it does not matter which one is current.
-    Symbols that share a bucket start at the earliest of their dates, which can only keep more than is needed.
+
+    Symbols are hashed to as many buckets as a broadcast table may have rows. Those that share a bucket start at the
+    earliest of their dates, which can only keep more than is needed.
     """
     keyed, day = drop_null_keys(bars, BAR_KEY), F.unix_date("trade_date")
     block, bit = F.floor(day / BLOCK_DAYS), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, BLOCK_DAYS))
-    bucket = F.pmod(F.hash("symbol"), START_BUCKETS)
+    bucket = F.pmod(F.hash("symbol"), task_rows(bars.sparkSession))
 
     in_doubt = F.bit_or(F.when(finite(F.col("close")).isNull(), bit).otherwise(0))
     priced = (F.bit_count(F.bit_or(bit)) - F.bit_count(in_doubt)).alias("priced")

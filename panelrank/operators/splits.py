@@ -55,22 +55,29 @@ def with_series_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_no", F.row_number().over(along_series()))
 
 
-def numbered_throughout(rows: DataFrame) -> DataFrame:
-    """Make the ``row_no`` of ``with_series_numbers`` count on from symbol to symbol, by adding the rows before."""
-    totals = with_running_totals(rows.groupBy("symbol").count(), [], ["symbol"], {"through": F.col("count")})
-    offsets = broadcast_if_small(totals.select("symbol", (F.col("through") - F.col("count")).alias("_earlier")))
-    return rows.join(offsets, "symbol").withColumn("row_no", F.col("row_no") + F.col("_earlier")).drop("_earlier")
+def numbered_and_split(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Make the ``row_no`` of ``with_series_numbers`` count on from symbol to symbol, by adding the rows before.
 
+    The numbers then give the ``split`` of ``with_positional_split``, so the rows are counted only once.
+    """
+    counts, leading = _counts_through(rows, "symbol", train_share)
+    offsets = broadcast_if_small(counts.select("symbol", (F.col("through") - F.col("count")).alias("_earlier")))
+    numbered = rows.join(offsets, "symbol").withColumn("row_no", F.col("row_no") + F.col("_earlier")).drop("_earlier")
+    return numbered.withColumn("split", F.when(F.col("row_no") <= leading, TRAIN).otherwise(TEST))
 
-def _key_after_share(rows: DataFrame, key: str, share: float) -> Row | None:
-    """The ``key`` of the first row past ``share`` of all rows, and as ``rows_before`` how many of its rows precede."""
+
+def _counts_through(rows: DataFrame, key: str, share: float) -> tuple[DataFrame, int]:
+    """Per ``key`` its ``count`` and the rows ``through`` it, and how many rows ``share`` of all are, rounded down."""
     if not 0 <= share < 1:
         raise ValueError(f"The training share must be at least 0 and below 1, not {share}")
     counts = checkpoint(rows.groupBy(key).count())
-    keys, total = counts.agg(F.count("*"), F.sum("count")).first()
-    if not keys:
-        return None
-    leading = int(Fraction(str(share)) * total)
+    keys, total = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     totals = with_running_totals(counts, [], [key], {"through": F.col("count")}, group_rows=keys)
+    return totals, int(Fraction(str(share)) * total)
+
+
+def _key_after_share(rows: DataFrame, key: str, share: float) -> Row | None:
+    """The ``key`` of the first row past ``share`` of all rows, and as ``rows_before`` how many of its rows precede."""
+    totals, leading = _counts_through(rows, key, share)
     located = totals.withColumn("rows_before", leading - (F.col("through") - F.col("count")))
-    return located.where((F.col("rows_before") >= 0) & (F.col("through") > leading)).collect()[0]
+    return located.where((F.col("rows_before") >= 0) & (F.col("through") > leading)).first()

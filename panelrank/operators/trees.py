@@ -2,14 +2,14 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import chain, islice
+from itertools import accumulate, chain, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.operators.features import Medians, aligned, filled
@@ -17,6 +17,10 @@ from panelrank.operators.features import Medians, aligned, filled
 # So many of Spark's Arrow batches are scored together, which makes the cost of each NumPy call negligible.
 BATCHES_PER_WALK = 4
 
+_SUMMED_LOSSES = "step bigint, loss double, rows bigint"
+
+_Walk = Callable[[Sequence[pa.ChunkedArray]], Iterator[np.ndarray]]
+
 
 class Node(NamedTuple):
     """Node 1 is a tree's root. A node without a feature is a leaf.
@@ -76,11 +80,27 @@ class TreeModel:
         thresholds = _numbered_thresholds(self.trees)
         layouts = [_layout(tree, thresholds) for tree in self.trees]
         if thresholds:
-            log_odds = _leaf_sum(layouts, thresholds)(*aligned(values, list(thresholds)))
+            log_odds = _leaf_sum(_walker(layouts, thresholds))(*aligned(values, list(thresholds)))
         else:
             log_odds = F.lit(float(sum(leaves[0] for _, leaves in layouts)))
         return (1 / (1 + F.exp(-log_odds))).alias("probability")
 
+    def log_loss_by_step(self, rows: DataFrame) -> list[float]:
+        """The mean log loss on labelled ``rows`` of the first tree, the first two, and so on, in one pass."""
+        thresholds = _numbered_thresholds(self.trees)
+        walk = _walker([_layout(tree, thresholds) for tree in self.trees], thresholds)
+
+        def summed_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                labels, *features = pa.table(batch).columns
+                signs = 1 - 2 * labels.to_numpy()
+                losses = [np.logaddexp(0, signs * log_odds).sum() for log_odds in accumulate(walk(features))]
+                yield pa.record_batch({"step": range(len(losses)), "loss": losses, "rows": [len(signs)] * len(losses)})
+
+        inputs = rows.select("label", *aligned(filled(self.training_medians()), list(thresholds)))
+        sums = inputs.toDF(*map(str, range(len(inputs.columns)))).mapInArrow(summed_losses, _SUMMED_LOSSES)
+        return [loss for _, loss in sorted(sums.groupBy("step").agg(F.sum("loss") / F.sum("rows")).collect())]
+
 
 def predicted_label(probability: Column) -> Column:
     """1 if the probability is strictly above one half, else 0."""
@@ -120,8 +140,8 @@ def _layout(tree: Sequence[Node], thresholds: Mapping[str, Mapping[float, int]])
     return descend(1), np.array(leaves)
 
 
-def _leaf_sum(layouts: Sequence[tuple[tuple | int, np.ndarray]], thresholds: Mapping[str, Mapping[float, int]]):
-    """A vectorised function from the columns that ``thresholds`` names to the sum of the leaves each row reaches.
+def _walker(layouts: Sequence[tuple[tuple | int, np.ndarray]], thresholds: Mapping[str, Mapping[float, int]]) -> _Walk:
+    """A vectorised function from the columns that ``thresholds`` names to the leaves reached, tree by tree.
 
     As one SQL expression ten thousand splits would take Spark longer to compile than to run. Here each value is first
     replaced by how many of its feature's thresholds it reaches, so that a split is one branch-free comparison of small
@@ -146,15 +166,22 @@ def _leaf_sum(layouts: Sequence[tuple[tuple | int, np.ndarray]], thresholds: Map
         beyond_left = goes_right * (leaf_numbers(right, columns) - left) if isinstance(right, tuple) else goes_right
         return beyond_left + number_type(left)
 
+    def walk(features: Sequence[pa.ChunkedArray]) -> Iterator[np.ndarray]:
+        columns = {name: thresholds_reached(name, values) for name, values in zip(ascending, features)}
+        return (leaves.take(leaf_numbers(root, columns)) for root, leaves in layouts)
+
+    return walk
+
+
+def _leaf_sum(walk: _Walk) -> Callable[..., Column]:
     def leaf_sum(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         # Spark hands over a single column bare rather than in a tuple.
         batches = (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
         while together := list(islice(batches, BATCHES_PER_WALK)):
             features = list(map(pa.chunked_array, zip(*together)))
-            columns = {name: thresholds_reached(name, values) for name, values in zip(ascending, features)}
             total = np.zeros(len(features[0]))
-            for root, leaves in layouts:
-                total += leaves.take(leaf_numbers(root, columns))
+            for leaves in walk(features):
+                total += leaves
             yield pa.array(total)
 
     return F.arrow_udf(leaf_sum, "double")

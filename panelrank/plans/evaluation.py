@@ -12,7 +12,7 @@ from panelrank.operators.splits import with_positional_split
 from panelrank.operators.trees import TreeModel, predicted_label
 from panelrank.plans.panel import Panel
 from panelrank.plans.ranking import best_first
-from panelrank.session import at_once, checkpoint
+from panelrank.session import at_once, store
 
 KEPT_COLUMNS = ("symbol", "trade_date", "sector", "future_return", "benchmark_return", "label")
 
@@ -25,7 +25,7 @@ def score_history(panel: Panel, benchmark: DataFrame, model: TreeModel, with_spl
     """
     used = [name for name in panel.features if name in model.features]
     labelled = panel.with_metrics_among(used).labelled_rows(benchmark)
-    rows = checkpoint(labelled.select(*KEPT_COLUMNS, *map(column, used)))
+    rows = store(labelled.select(*KEPT_COLUMNS, *map(column, used)))
     divided, medians = at_once(
         rows.sparkSession,
         lambda: with_positional_split(rows) if with_split else rows,
@@ -42,7 +42,7 @@ def score_known_outcomes(panel: Panel, benchmark: DataFrame, model: TreeModel) -
 
 def decile_returns(scored: DataFrame) -> DataFrame:
     """Sort each day's stocks into deciles, the most promising first, and average what followed per year and decile."""
-    rows = checkpoint(scored.select(*KEPT_COLUMNS, "probability").drop("sector"))
+    rows = store(scored.select(*KEPT_COLUMNS, "probability").drop("sector"))
     ranked = with_position(rows, ["trade_date"], best_first(), "position", largest_group(rows, ["trade_date"]))
     # One row per date: the calendar bounds it.
     day_sizes = F.broadcast(rows.groupBy("trade_date").agg(F.count("*").alias("day_size")))

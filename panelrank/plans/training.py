@@ -4,30 +4,27 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.defaults import LIST_LENGTH, MAX_MISSING_RATIO, TRAIN_SHARE
 from panelrank.functions.names import column
 from panelrank.operators.boosting import Boosting, Fit, fit_classifier
-from panelrank.operators.features import Medians, dense_features, feature_columns, filled, learn_medians
+from panelrank.operators.features import Medians, feature_columns, filled, learn_medians
 from panelrank.operators.labels import outcome_is_known
 from panelrank.operators.metrics import classification_report, evaluate
 from panelrank.operators.splits import TEST, TRAIN, in_split, with_chronological_split, with_positional_split
 from panelrank.operators.trees import TreeModel, predicted_label
 from panelrank.plans.panel import Panel
 from panelrank.plans.ranking import full_ranking, printable
-from panelrank.reporting import log, report
-from panelrank.session import at_once, checkpoint, small_frame
+from panelrank.reporting import log, report, report_table, store_report
+from panelrank.session import at_once, small_frame, store
 from panelrank.sources.model_store import load_model, save_model
 from panelrank.sources.stored_table import StoredTable
 
 # How many of the most important features are singled out.
 TOP_FEATURES = 20
 
-# A reloaded model may differ from the fitted one by no more than the order of a floating-point sum explains.
-RELOAD_TOLERANCE = 1e-9
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -73,10 +70,17 @@ class TrainingMatrix:
         rows = self.all_rows().where(in_split(split))
         return rows.select("symbol", "trade_date", "label", *map(column, self.kept_features))
 
+    def fit(self, boosting: Boosting = Boosting()) -> Fit:
+        """The model of the 'train' rows, without scoring any row."""
+        return fit_classifier(self.part(TRAIN), self.medians, boosting)
+
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """The model as reloaded from where it was saved, its scores on all rows, and its features by importance."""
+    """The model as reloaded from where it was saved, its scores on all rows, and its features by importance.
+
+    The evaluation of the test rows and the importances are also stored as reports beside the model.
+    """
 
     model: TreeModel
     predictions: DataFrame
@@ -85,7 +89,7 @@ class TrainingRun:
 
 def learn_fill_values(rows: DataFrame, features: Sequence[str], settings: TrainingSettings) -> Medians:
     """The medians of the features that are dense enough in ``rows``."""
-    return learn_medians(rows, dense_features(rows, features, settings.max_missing_ratio), settings.exact_medians)
+    return learn_medians(rows, features, settings.exact_medians, settings.max_missing_ratio)
 
 
 def fit_on(train: DataFrame, features: Sequence[str], settings: TrainingSettings) -> Fit:
@@ -94,10 +98,10 @@ def fit_on(train: DataFrame, features: Sequence[str], settings: TrainingSettings
 
 
 def known_outcomes(panel: Panel, benchmark: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The rows with a known outcome, checkpointed with their label and ``columns``: by default sector and features."""
+    """The rows with a known outcome, stored with their label and ``columns``: by default sector and features."""
     columns = ["sector", *panel.features] if columns is None else columns
     known = panel.with_metrics_among(columns).labelled_rows(benchmark).where(outcome_is_known())
-    return checkpoint(known.select("symbol", "trade_date", "outcome_date", "label", *map(column, columns)))
+    return store(known.select("symbol", "trade_date", "outcome_date", "label", *map(column, columns)))
 
 
 def chronological_rows(
@@ -114,7 +118,7 @@ def train_evaluate(dataset: DataFrame, model_path: str, settings: TrainingSettin
     ``train_chronological`` is the stricter test.
     """
     matrix = TrainingMatrix.of(dataset, settings)
-    return _evaluated(fit_classifier(matrix.part(TRAIN), matrix.medians, settings.boosting), matrix.rows, model_path)
+    return _evaluated(matrix.fit(settings.boosting), matrix.rows, model_path)
 
 
 def train_chronological(
@@ -144,19 +148,20 @@ def retrain_rank_as_of(
     train_rows = F.lit(model.notes["train_rows"]).cast("long").alias("train_rows")
     scored = past.with_metrics_among(model.features).snapshot().withColumn("probability", model.probability())
     ranking = full_ranking(scored.select("symbol", "trade_date", train_rows, "probability"), length)
-    publish_picks(ranking, published, f"Top {length} as of {cutoff}")
+    publish_picks(ranking, published, f"Top {length} as of {cutoff}", length)
     return ranking
 
 
-def publish_picks(ranking: DataFrame, published: StoredTable, title: str) -> None:
-    """Replace the published list with a full ranking's picked rows."""
+def publish_picks(ranking: DataFrame, published: StoredTable, title: str, length: int) -> None:
+    """Replace the published list with a full ranking's ``length`` picked rows, and show them all."""
     published.replace(ranking.where("picked").select("rank", "symbol", "trade_date", "probability"))
-    report(title, printable(published.read()))
+    report(title, printable(published.read()), length)
 
 
-def ranked_importances(spark: SparkSession, fit: Fit) -> DataFrame:
-    """The model's features from most to least important, ties by name."""
-    ordered = sorted(fit.importances().items(), key=lambda item: (-item[1], item[0]))
+def ranked_importances(fit: Fit, train: DataFrame) -> DataFrame:
+    """The features of a model fitted on ``train`` from most to least important, ties by name."""
+    spark = train.sparkSession
+    ordered = sorted(fit.importances(train).items(), key=lambda item: (-item[1], item[0]))
     rows = [(name, share, rank, rank <= TOP_FEATURES) for rank, (name, share) in enumerate(ordered, start=1)]
     return small_frame(spark, rows, f"feature string, importance double, rank int, in_top_{TOP_FEATURES} boolean")
 
@@ -165,15 +170,20 @@ def _evaluated(fit: Fit, rows: DataFrame, model_path: str) -> TrainingRun:
     spark = rows.sparkSession
     save_model(spark, fit.model, model_path)
     model = load_model(spark, model_path)
-    difference = fit.largest_difference(model, rows.where(in_split(TEST)))
-    if difference > RELOAD_TOLERANCE:
-        raise RuntimeError(f"The model saved to {model_path} scores up to {difference} away from the fitted one")
-
-    scored = checkpoint(rows.select("symbol", "trade_date", "split", "label", model.probability()))
-    importances = ranked_importances(spark, fit)
+    if model != fit.model:
+        raise RuntimeError(f"The model saved to {model_path} does not load as the one that was fitted")
     log.info("Model with %d features saved to %s", len(model.features), model_path)
-    report("Rows", scored.groupBy("split").count().orderBy(F.desc("split")))
-    report("Classification of the test rows", classification_report(scored.where(in_split(TEST))))
-    report("ROC AUC of the test rows", lambda: evaluate(scored.where(in_split(TEST))))
-    report("Most important features", importances.select("rank", "feature", "importance").limit(TOP_FEATURES))
+
+    scored, importances = at_once(
+        spark,
+        lambda: store(rows.select("symbol", "trade_date", "split", "label", model.probability())),
+        lambda: ranked_importances(fit, rows.where(in_split(TRAIN))),
+    )
+    reports = {
+        "splits": ("Rows and ROC AUC", evaluate(scored, ["split"])),
+        "classification": ("Classification of the test rows", classification_report(scored.where(in_split(TEST)))),
+        "importances": ("Most important features", importances.select("rank", "feature", "importance")),
+    }
+    for name, (title, table) in reports.items():
+        store_report(title, table, report_table(spark, model_path, name))
     return TrainingRun(model, scored.withColumn("prediction", predicted_label(F.col("probability"))), importances)

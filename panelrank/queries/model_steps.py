@@ -10,7 +10,7 @@ from panelrank.operators.trees import predicted_label
 from panelrank.operators.versions import BAR_KEY
 from panelrank.plans.ranking import Candidates, full_ranking, printable, top_list
 from panelrank.queries import inputs
-from panelrank.session import checkpoint, scratch_folder
+from panelrank.session import checkpoint, scratch_folder, store
 from panelrank.sources.model_store import load_model, save_model
 
 
@@ -34,7 +34,7 @@ def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """``select_features`` without the features that are too often missing."""
-    rows = checkpoint(select_features(spark, data_dir))
+    rows = store(select_features(spark, data_dir))
     return rows.select(*BAR_KEY, *dense_features(rows, feature_columns(rows)))
 
 
@@ -90,5 +90,5 @@ def format_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _median_filled(rows: DataFrame) -> DataFrame:
-    stored = checkpoint(rows)
+    stored = store(rows)
     return stored.withColumns(filled(learn_medians(stored, feature_columns(stored))))

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.functions.dates import trade_year
 from panelrank.operators import quantiles
 from panelrank.operators.features import missing_ratios
-from panelrank.operators.splits import numbered_throughout, with_series_numbers
+from panelrank.operators.splits import numbered_and_split, with_series_numbers
 from panelrank.plans import profiling
-from panelrank.plans.training import TrainingMatrix, chronological_rows
+from panelrank.plans.training import TrainingMatrix, TrainingSettings, chronological_rows, learn_fill_values
 from panelrank.queries import inputs
-from panelrank.session import checkpoint
+from panelrank.session import at_once, store
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -23,7 +23,7 @@ def feature_missing_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of every feature over the whole dataset."""
     panel = inputs.panel(spark, data_dir)
-    return quantiles.exact_medians(checkpoint(panel.feature_rows().select(*panel.features)), panel.features)
+    return quantiles.exact_medians(store(panel.feature_rows().select(*panel.features)), panel.features)
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,12 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset ready for training: sparse features pruned, gaps filled, rows numbered and split."""
     panel = inputs.panel(spark, data_dir)
     dataset = panel.dataset(inputs.benchmark(spark, data_dir)).select("symbol", "trade_date", "label", *panel.features)
-    numbered = numbered_throughout(TrainingMatrix.of(checkpoint(with_series_numbers(dataset))).all_rows())
-    return numbered.select("symbol", "trade_date", "row_no", "split", "label", *panel.features)
+    stored = store(with_series_numbers(dataset))
+    rows, medians = at_once(
+        spark, lambda: numbered_and_split(stored), lambda: learn_fill_values(stored, panel.features, TrainingSettings())
+    )
+    matrix = TrainingMatrix(rows, panel.features, medians).all_rows()
+    return matrix.select("symbol", "trade_date", "row_no", "split", "label", *panel.features)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

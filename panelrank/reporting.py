@@ -1,15 +1,34 @@
-"""What jobs tell the person who runs them. The command line prints it; a program can enable the logger."""
+"""What jobs tell the person who runs them.
+
+Reports that can be long are always stored whole, as tables beside a job's output. The log shows summaries and previews:
+the command line prints it, and a program can enable the logger.
+"""
 
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from panelrank.sources.stored_table import StoredTable
 
 log = logging.getLogger("panelrank")
 
 PREVIEW_ROWS = 50
 
 
+def report_table(spark: SparkSession, output: str, name: str) -> StoredTable:
+    """Where the job that writes the folder ``output`` stores the named report."""
+    return StoredTable(spark, f"{str(output).rstrip('/')}_reports/{name}")
+
+
+def store_report(title: str, rows: DataFrame, table: StoredTable) -> DataFrame:
+    """Publish a report whole, log where it lies and how it begins, and return it as stored."""
+    table.replace(rows)
+    stored = table.read()
+    report(f"{title}, stored in {table.folder}", stored.orderBy(stored.columns))
+    return stored
+
+
 def report(title: str, rows: DataFrame | Callable[[], DataFrame], limit: int = PREVIEW_ROWS) -> None:
     """Log a table's size and its first rows.
 

@@ -1,5 +1,7 @@
 """The Spark session and the shared storage that jobs keep intermediate results in."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -57,7 +59,8 @@ def task_rows(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, with the session set up to checkpoint there.
 
-    Only a single-machine session falls back to a temporary folder: on a cluster the executors could not reach it.
+    Only a single-machine session falls back to a temporary folder, which goes when the program ends: on a cluster the
+    executors could not reach it.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
@@ -66,6 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="panelrank-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not active or not active.startswith(HadoopFolder(spark, folder).uri):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -82,8 +86,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_in_parts(rows: DataFrame, *keys: str) -> DataFrame:
-    """Like ``checkpoint``, but divided by ``keys`` with few values, so that a filter on them reads only its part."""
+def store(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that a pass reads only the columns it needs.
+
+    The rows are divided by any ``keys``, which should have few values; a filter on them then reads only its part.
+    """
     folder = scratch_folder(rows.sparkSession)
     rows.write.partitionBy(*keys).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

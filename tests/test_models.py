@@ -4,10 +4,14 @@ import math
 import random
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from panelrank.operators.boosting import Boosting, fit_classifier
+from panelrank.operators.features import filled
 from panelrank.operators.metrics import evaluate
 from panelrank.operators.trees import Node, TreeModel
 from panelrank.plans.ranking import Candidates
@@ -16,7 +20,7 @@ from panelrank.session import small_frame
 from panelrank.sources import model_store
 from tests.comparing import assert_same_rows, tuples
 
-SHORT = TrainingSettings(Boosting(rounds=5, max_depth=3))
+SHORT = TrainingSettings(Boosting(rounds=10, max_depth=3))
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +41,40 @@ def run(dataset, tmp_path_factory):
     return train_evaluate(dataset, str(tmp_path_factory.mktemp("model")), SHORT)
 
 
-def test_the_default_settings_reach_mllib():
-    estimator = Boosting().estimator()
-    names = ("maxIter", "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy", "seed", "lossType")
-    assert [estimator.getOrDefault(name) for name in names] == [400, 6, 0.05, 0.8, "0.8", 42, "logistic"]
+def test_the_default_settings_reach_mllib_with_a_new_sample_for_each_step():
+    boosting, names = Boosting(), ("maxDepth", "subsamplingRate", "featureSubsetStrategy", "bootstrap")
+    assert (boosting.rounds, boosting.learning_rate, boosting.seed) == (400, 0.05, 42)
+    assert [boosting.grower(0).getOrDefault(name) for name in names] == [6, 0.8, "0.8", False]
+    assert boosting.grower(0).getSeed() != boosting.grower(4).getSeed() and boosting.grower(399).getNumTrees() == 1
+
+
+@pytest.mark.parametrize("trees_per_step", [1, 3])
+def test_every_tree_is_a_newton_step_from_the_base_rate_times_the_learning_rate(spark, trees_per_step):
+    rows = spark.range(200).selectExpr(
+        "'AA' AS symbol", "DATE '2020-01-01' + int(id) AS trade_date", "id div 100 AS x", "int(id BETWEEN 80 AND 159) AS label"
+    )
+    boosting = Boosting(10, 1, 0.1, row_share=1, feature_share=1, trees_per_step=trees_per_step)
+    model = fit_classifier(rows, {"x": 0.0}, boosting).model
+    expected = np.full(2, math.log(0.4 / 0.6))
+    for grown in range(0, 10, trees_per_step):
+        chances = 1 / (1 + np.exp(-expected))
+        expected += 0.1 * min(trees_per_step, 10 - grown) * ([0.2, 0.6] - chances) / (chances * (1 - chances))
+    found = [probability for _, probability in tuples(rows.select("x", model.probability()).distinct())]
+    assert len(model.trees) == 10 and found == pytest.approx(1 / (1 + np.exp(-expected)))
+
+
+def test_a_large_fit_gives_the_same_trees_on_any_number_of_cores(spark, monkeypatch):
+    def trees_with(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(0, 170_000, 1, cores).selectExpr(
+            "string(id % 100) AS symbol",
+            "DATE '2020-01-01' + int(id div 100) AS trade_date",
+            "sin(id) AS x",
+            "int(sin(id) + hash(id) / 2e9 > 0) AS label",
+        )
+        return fit_classifier(rows, {"x": 0.0}, Boosting(rounds=2, max_depth=2, trees_per_step=1)).model.trees
+
+    assert trees_with(2) == trees_with(7)
 
 
 @pytest.mark.parametrize(("missing_left", "for_null"), [(True, -1), (False, 1), (None, 1)])
@@ -127,16 +161,30 @@ def test_neither_test_labels_nor_row_order_change_the_model(dataset, run, tmp_pa
     assert_same_rows(other.predictions.drop("label"), run.predictions.drop("label"))
 
 
-def test_saved_trees_score_like_mllib_at_every_step(spark, dataset, tmp_path):
+def test_saved_trees_score_like_mllib_at_every_step(spark, dataset, tmp_path, monkeypatch):
+    forests, grow = [], RandomForestRegressor.fit
+
+    def keeping_the_forest(grower, rows):
+        forests.append(grow(grower, rows))
+        return forests[-1]
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", keeping_the_forest)
     fit = fit_classifier(dataset, {"the.signal": 0.0, "noise": 0.5}, SHORT.boosting)
     model_store.save_model(spark, fit.model, str(tmp_path))
     reloaded = model_store.load_model(spark, str(tmp_path))
     assert reloaded == fit.model
 
     on_thresholds = dataset.withColumn("the.signal", F.col("`the.signal`") + 0.5)
-    assert fit.largest_difference(reloaded, dataset.union(on_thresholds)) < 1e-12
+    features = array_to_vector(F.array(*filled(reloaded.medians).values())).alias("features")
+    share = dataset.agg(F.avg("label")).first()[0]
+    rows = dataset.union(on_thresholds).select(features, reloaded.probability())
+    rows = rows.withColumn("rest", F.log(F.col("probability") / (1 - F.col("probability")) * (1 - share) / share))
+    for forest in forests:
+        explained = F.col("prediction") * SHORT.boosting.learning_rate * forest.getNumTrees
+        rows = forest.transform(rows).withColumn("rest", F.col("rest") - explained).drop("prediction")
+    assert rows.agg(F.max(F.abs("rest"))).first()[0] < 1e-12
     after_two = evaluate(dataset.withColumn("probability", reloaded.first_trees(2).probability())).first()
-    assert fit.log_loss_by_step(dataset)[1] == pytest.approx(after_two.log_loss)
+    assert reloaded.log_loss_by_step(dataset)[1] == pytest.approx(after_two.log_loss)
 
 
 @pytest.mark.parametrize(("condition", "expected"), [("label = 1", 1.0), ("label = 0", 0.0), ("false", 0.5)])

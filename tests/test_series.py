@@ -16,7 +16,7 @@ from panelrank.operators.snapshots import latest_rows, nearest_rows, recent_bars
 from panelrank.operators.versions import current_bars
 from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.queries import inputs
-from panelrank.session import small_frame
+from panelrank.session import small_frame, task_rows
 from tests.comparing import assert_same_rows, tuples
 
 PRICES = "symbol string, trade_date date, close double"
@@ -93,8 +93,7 @@ def test_the_last_row_alone_still_pads_from_far_back(spark):
     assert last_row_with_indicators(prices).first().return_50d == 0.25
 
 
-@pytest.mark.parametrize("buckets", [snapshots.START_BUCKETS, 2])
-def test_recent_bars_give_the_same_last_row_as_the_whole_history(spark, monkeypatch, buckets):
+def test_recent_bars_give_the_same_last_row_as_the_whole_history(spark, any_group_size):
     def versions(symbol, numbers, hour, close=None):
         fetched_at = datetime(2025, 1, 1, hour)
         return [(symbol, day(number), close or 2.0 + number % 7, 1.0, fetched_at, number) for number in numbers]
@@ -108,10 +107,9 @@ def test_recent_bars_give_the_same_last_row_as_the_whole_history(spark, monkeypa
         *versions("VOIDED", range(100, 295), hour=2, close=float("nan")),
     ]
     bars = small_frame(spark, rows, f"{PRICES}, volume double, fetched_at timestamp_ntz, bar_id bigint")
-    monkeypatch.setattr(snapshots, "START_BUCKETS", buckets)
     recent = recent_bars(bars, Indicators().reach + 1)
     assert_same_rows(last_row_with_indicators(current_bars(recent)), latest_rows(with_indicators(current_bars(bars))))
-    assert buckets == 2 or recent.where("symbol = 'LONG'").count() < 51 + snapshots.BLOCK_DAYS
+    assert task_rows(spark) == 2 or recent.where("symbol = 'LONG'").count() < 51 + snapshots.BLOCK_DAYS
 
 
 def test_senseless_indicators_are_refused():
