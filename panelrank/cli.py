@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.plans.ranking import Candidates
 from panelrank.plans.refresh import Refresh
 from panelrank.queries import all_queries, inputs
-from panelrank.reporting import log, report
+from panelrank.reporting import log, report, report_table
 from panelrank.session import start_session
 from panelrank.sources import financial_folder, price_folder
 from panelrank.sources.landed import METRICS, LandedTables, read_universe_csv
@@ -57,6 +58,7 @@ DAYS_BACK = option("--days-back", "days between the cutoff and today", type=int,
 LENGTH = option("--length", "stocks on the list", type=int, default=defaults.LIST_LENGTH)
 KEEP_BENCHMARK = option("--keep-benchmark", "leave the stored benchmark untouched", action="store_true")
 TRAINING_MEDIANS = option("--training-medians", "fill gaps with the model's own medians", action="store_true")
+MAX_METRICS = option("--max-metrics", "most columns of metrics", type=int, default=financial_folder.MAX_WIDE_METRICS)
 ROW_OPTIONS = [
     option("--lookbacks", "rows per return and average", type=int, nargs="+", default=defaults.LOOKBACKS),
     option("--volatility-rows", "returns per volatility", type=int, default=defaults.VOLATILITY_ROWS),
@@ -69,6 +71,10 @@ FIT_OPTIONS = [
     option("--rounds", "boosting rounds; studies of several models default to fewer", type=int),
     option("--max-depth", "depth of a tree", type=int, default=Boosting.max_depth),
     option("--learning-rate", "weight of a tree", type=float, default=Boosting.learning_rate),
+    option("--row-share", "share of rows that a tree learns from", type=float, default=Boosting.row_share),
+    option("--feature-share", "share of features that a split may use", type=float, default=Boosting.feature_share),
+    option("--max-bins", "most bins per feature in a step", type=int, default=Boosting.max_bins),
+    option("--trees-per-step", "trees grown from the same gradients", type=int, default=Boosting.trees_per_step),
     option("--seed", "seed of row and feature sampling", type=int, default=Boosting.seed),
     option("--train-share", "share of rows that train", type=float, default=defaults.TRAIN_SHARE),
     option("--max-missing", "share of gaps at which a feature goes", type=float, default=defaults.MAX_MISSING_RATIO),
@@ -79,7 +85,7 @@ FIT_OPTIONS = [
 def ingest_prices(spark: SparkSession, args: Namespace) -> None:
     """Write or refresh the price folder from the landed bars."""
     bars = inputs.landed(spark, args.landed, "daily_bars")
-    _publish(ingest.ingest_prices(bars, _universe(spark, args), args.prices, args.start).per_symbol(), args)
+    _publish(ingest.ingest_prices(bars, _universe(spark, args), args.prices, args.start).per_symbol, args)
 
 
 def ingest_benchmark(spark: SparkSession, args: Namespace) -> None:
@@ -90,7 +96,7 @@ def ingest_benchmark(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_financials(spark: SparkSession, args: Namespace) -> None:
     """Write or refresh the financials folder from the landed statements."""
-    _publish(ingest.ingest_financials(*_downloads(spark, args), args.financials).per_symbol(), args)
+    _publish(ingest.ingest_financials(*_downloads(spark, args), args.financials).per_symbol, args)
 
 
 def validate_bars(spark: SparkSession, args: Namespace) -> None:
@@ -115,7 +121,8 @@ def merge_history(spark: SparkSession, args: Namespace) -> None:
 def build(spark: SparkSession, args: Namespace) -> None:
     """Build the training dataset, from the landed tables or from the CSV folders."""
     if _reads_folders(args):
-        panel = Panel.from_folders(spark, args.prices, args.financials, _row_settings(args), args.strict_dates)
+        folders = (args.prices, args.financials)
+        panel = Panel.from_folders(spark, *folders, _row_settings(args), args.strict_dates, args.max_metrics)
     else:
         panel = _landed_panel(spark, args)
     if args.benchmark:
@@ -148,14 +155,15 @@ def rank(spark: SparkSession, args: Namespace) -> None:
 
 def backtest(spark: SparkSession, args: Namespace) -> None:
     """List the stocks that the model would have picked at a past date."""
-    cutoff = cutoff_date(args.today, args.days_back)
-    _publish(ranking.listed_as_of(_candidates(spark, args, cutoff), cutoff, args.length), args)
+    cutoff, dates = cutoff_date(args.today, args.days_back), report_table(spark, args.output or "backtest", "dates")
+    _publish(ranking.listed_as_of(_candidates(spark, args, cutoff), cutoff, dates, args.length), args)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest, build, train and rank in order. Running it again with the same run id resumes it."""
     landed, settings = LandedTables(spark, args.landed), (_row_settings(args), _fit_settings(args))
-    Refresh(landed, args.home, args.start, not args.keep_benchmark, *settings, args.length).run(args.run_id)
+    universe = _universe(spark, args)
+    Refresh(landed, args.home, args.start, not args.keep_benchmark, *settings, args.length, universe).run(args.run_id)
 
 
 def study(spark: SparkSession, args: Namespace) -> None:
@@ -238,11 +246,11 @@ def make_parser() -> ArgumentParser:
     add(ingest_prices, *required(LANDED, PRICES), START, UNIVERSE, OUTPUT)
     add(ingest_benchmark, *required(LANDED, BENCHMARK), START, KEEP_BENCHMARK)
     add(ingest_financials, *required(LANDED, FINANCIALS), UNIVERSE, OUTPUT)
-    add(build, *required(DATASET), *sources, BENCHMARK, file_format, strict_dates, *ROW_OPTIONS)
+    add(build, *required(DATASET), *sources, BENCHMARK, file_format, strict_dates, MAX_METRICS, *ROW_OPTIONS)
     add(train, *required(DATASET, MODEL), OUTPUT, *FIT_OPTIONS)
     add(rank, *listing)
     add(backtest, *listing, TODAY, DAYS_BACK)
-    add(refresh, *required(LANDED, HOME), run_id, START, KEEP_BENCHMARK, LENGTH, *ROW_OPTIONS, *FIT_OPTIONS)
+    add(refresh, *required(LANDED, HOME), run_id, START, UNIVERSE, KEEP_BENCHMARK, LENGTH, *ROW_OPTIONS, *FIT_OPTIONS)
     add(update, *required(LANDED, DATASET), *ROW_OPTIONS)
     add(validate_bars, *required(LANDED, HOME), START, UNIVERSE)
     add(consolidate, *required(FINANCIALS, OUTPUT))
@@ -273,7 +281,8 @@ def _row_settings(args: Namespace) -> DatasetSettings:
 
 
 def _fit_settings(args: Namespace, default_rounds: int = Boosting.rounds) -> training.TrainingSettings:
-    boosting = Boosting(args.rounds or default_rounds, args.max_depth, args.learning_rate, seed=args.seed)
+    chosen = {setting.name: getattr(args, setting.name) for setting in fields(Boosting)}
+    boosting = Boosting(**chosen | {"rounds": args.rounds or default_rounds})
     return training.TrainingSettings(boosting, args.train_share, args.max_missing, not args.approx_medians)
 
 

@@ -13,7 +13,7 @@ from panelrank.operators.labels import excess_return, outcome_is_known, with_out
 from panelrank.operators.snapshots import month_end_rows, require_close
 from panelrank.operators.trees import TreeModel
 from panelrank.plans.panel import Panel
-from panelrank.plans.ranking import rank_as_of, top_list
+from panelrank.plans.ranking import Candidates, listed, top_list
 from panelrank.session import checkpoint
 
 
@@ -26,7 +26,7 @@ def pick_outcomes(
     panel: Panel, benchmark: DataFrame, model: TreeModel, cutoff: date, length: int = LIST_LENGTH
 ) -> DataFrame:
     """The list as of ``cutoff``, with what each pick and the benchmark returned over the horizon, where known."""
-    picks = checkpoint(rank_as_of(panel, model, cutoff, length))
+    picks = checkpoint(listed(Candidates.newest_of(panel.until(cutoff), model), length, f"Top picks as of {cutoff}"))
     # The list holds at most ``length`` rows, and only their series need outcomes.
     picked_prices = panel.prices.join(F.broadcast(picks), "symbol", "left_semi")
     outcomes = with_outcomes(picked_prices, benchmark, panel.settings.horizon)

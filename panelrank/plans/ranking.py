@@ -16,9 +16,10 @@ from panelrank.operators.features import Medians, aligned, filled, learn_medians
 from panelrank.operators.ordering import top_rows, with_position
 from panelrank.operators.trees import TreeModel
 from panelrank.plans.panel import DatasetSettings, Panel
-from panelrank.reporting import log, report, report_count
+from panelrank.reporting import log, report, report_count, store_report
 from panelrank.session import checkpoint
 from panelrank.sources import financial_folder, price_folder, symbol_files
+from panelrank.sources.stored_table import StoredTable
 
 _INPUT = "struct<feature: string, feature_value: double, origin: string>"
 
@@ -166,9 +167,12 @@ def listed(candidates: Candidates, length: int = LIST_LENGTH, title: str = "Top
     return picks.select("rank", "symbol", "trade_date", "probability")
 
 
-def listed_as_of(candidates: Candidates, cutoff: date, length: int = LIST_LENGTH) -> DataFrame:
-    """``listed`` for the candidates of a past date, with how many days before it each pick's row is dated."""
-    report("Date used for each candidate", candidates.rows.select("symbol", "trade_date").orderBy("symbol"))
+def listed_as_of(candidates: Candidates, cutoff: date, dates: StoredTable, length: int = LIST_LENGTH) -> DataFrame:
+    """``listed`` for the candidates of a past date, with how many days before it each pick's row is dated.
+
+    The date of every candidate's row is published in ``dates``.
+    """
+    store_report("Date used for each candidate", candidates.rows.select("symbol", "trade_date"), dates)
     return listed(candidates, length, f"Top picks as of {cutoff}").select(
         "rank",
         "symbol",
@@ -184,9 +188,11 @@ def rank_latest(panel: Panel, model: TreeModel, length: int = LIST_LENGTH) -> Da
     return listed(Candidates.newest_of(panel, model), length)
 
 
-def rank_as_of(panel: Panel, model: TreeModel, cutoff: date, length: int = LIST_LENGTH) -> DataFrame:
-    """The list that the model gives on the prices and reports dated up to ``cutoff``."""
-    return listed_as_of(Candidates.newest_of(panel.until(cutoff), model), cutoff, length)
+def rank_as_of(
+    panel: Panel, model: TreeModel, cutoff: date, dates: StoredTable, length: int = LIST_LENGTH
+) -> DataFrame:
+    """``listed_as_of`` for the prices and reports dated up to ``cutoff``."""
+    return listed_as_of(Candidates.newest_of(panel.until(cutoff), model), cutoff, dates, length)
 
 
 def rank_sectors(panel: Panel, model: TreeModel, length: int = SECTOR_LIST_LENGTH) -> DataFrame:

@@ -83,7 +83,10 @@ FINANCIAL_SCHEMA_DRIFT = statement(
 REFRESH_PRICE_STORE = statement(FRESH_PRICES, PRICE_LINES, select=f"FROM {_refreshed('fresh_prices', 'stored_prices')}")
 
 REFRESH_FINANCIAL_STORE = statement(
-    FRESH_CELLS, STORED_CELLS, select=f"FROM {_refreshed('fresh_cells', 'stored_cells')} WHERE amount IS NOT NULL"
+    FRESH_CELLS,
+    "written_cells AS (FROM fresh_cells WHERE strlen(symbol || '.csv') <= 250)",
+    STORED_CELLS,
+    select=f"FROM {_refreshed('written_cells', 'stored_cells')} WHERE amount IS NOT NULL",
 )
 
 PRICE_STORE_CHANGES = statement(

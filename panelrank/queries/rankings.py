@@ -34,14 +34,14 @@ def rank_latest_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list that the saved model would have given a year ago."""
     panel, model = inputs.panel(spark, data_dir), inputs.saved_model(spark, data_dir)
-    return ranking.rank_as_of(panel, model, cutoff_date(inputs.TODAY))
+    return ranking.rank_as_of(panel, model, cutoff_date(inputs.TODAY), inputs.new_table(spark))
 
 
 def rank_as_of_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of a year ago straight from the CSV folders."""
     folders, model = inputs.both_folders(spark, data_dir), inputs.saved_model(spark, data_dir)
-    cutoff = cutoff_date(inputs.TODAY)
-    return ranking.listed_as_of(Candidates.in_folders(spark, *folders, model, cutoff=cutoff), cutoff)
+    cutoff, dates = cutoff_date(inputs.TODAY), inputs.new_table(spark)
+    return ranking.listed_as_of(Candidates.in_folders(spark, *folders, model, cutoff=cutoff), cutoff, dates)
 
 
 def sector_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,9 +100,9 @@ def drop_unlabeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's rows per symbol, and in a row without a symbol their total."""
-    rows = inputs.panel(spark, data_dir).feature_rows()
-    return rows.rollup("symbol").agg(F.count("*").alias("row_count"))
+    """The dataset's rows per symbol, and in a row without a symbol the totals of rows and symbols."""
+    sizes = inputs.panel(spark, data_dir).feature_rows().groupBy("symbol").count()
+    return sizes.rollup("symbol").agg(F.sum("count").alias("row_count"), F.count("*").alias("symbol_count"))
 
 
 def filter_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

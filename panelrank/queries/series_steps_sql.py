@@ -84,7 +84,8 @@ DROP_UNLABELED = _outcomes("label", "is_known")
 
 ROW_COUNTS = statement(
     FEATURE_ROWS,
-    select="SELECT symbol, count(*) AS row_count FROM feature_rows GROUP BY ROLLUP (symbol) HAVING count(*) > 0",
+    select="""SELECT symbol, count(*) AS row_count, count(DISTINCT symbol) AS symbol_count
+        FROM feature_rows GROUP BY ROLLUP (symbol) HAVING count(*) > 0""",
 )
 
 FILTER_AS_OF = statement(SERIES, select=f"{_CLOSES} FROM series WHERE trade_date <= DATE '2025-01-28'")

@@ -53,7 +53,9 @@ COERCE_NUMERIC = statement(
 SINK_PRICES = statement(FRESH_PRICES, select="SELECT symbol, count(*) AS rows_saved FROM fresh_prices GROUP BY symbol")
 
 SINK_FINANCIALS = statement(
-    FRESH_CELLS, select="SELECT symbol, count(DISTINCT report_date) AS rows_saved FROM fresh_cells GROUP BY symbol"
+    FRESH_CELLS,
+    select="""SELECT symbol, count(DISTINCT report_date) AS rows_saved
+        FROM fresh_cells WHERE strlen(symbol || '.csv') <= 250 GROUP BY symbol""",
 )
 
 SINK_DATASET = TRAINING_DATASET

@@ -37,14 +37,14 @@ def read_cells(spark: SparkSession, folder: str) -> DataFrame:
     return parse_cells(symbol_files.read_files(spark, folder))
 
 
-def read_wide(spark: SparkSession, folder: str) -> DataFrame:
+def read_wide(spark: SparkSession, folder: str, max_metrics: int = MAX_WIDE_METRICS) -> DataFrame:
     """One table with a column for every metric in the folder, null where a company's file lacks it."""
-    return parse_wide(symbol_files.read_files(spark, folder))
+    return parse_wide(symbol_files.read_files(spark, folder), max_metrics)
 
 
-def parse_wide(files: DataFrame) -> DataFrame:
+def parse_wide(files: DataFrame, max_metrics: int = MAX_WIDE_METRICS) -> DataFrame:
     """The wide table of every metric that the ``(symbol, body)`` files name."""
-    return parse_metrics(files, discover_metrics(parse_headers(files))).drop("metric_count")
+    return parse_metrics(files, discover_metrics(parse_headers(files), (), max_metrics)).drop("metric_count")
 
 
 def parse_metrics(files: DataFrame, columns: Mapping[str, str], strict_dates: bool = False) -> DataFrame:
@@ -69,11 +69,18 @@ def parse_headers(files: DataFrame) -> DataFrame:
     return _with_metrics(files).select("symbol", F.explode_outer("metrics").alias("metric")).dropna(subset="metric")
 
 
-def discover_metrics(rows: DataFrame, other_columns: Iterable[str] = ()) -> dict[str, str]:
+def discover_metrics(
+    rows: DataFrame, other_columns: Iterable[str] = (), max_metrics: int = MAX_WIDE_METRICS
+) -> dict[str, str]:
     """The rows' distinct ``metric`` names in order, each with a column name that is safe beside ``other_columns``."""
-    found = rows.select("metric").distinct().orderBy("metric").take(MAX_WIDE_METRICS + 1)
-    if len(found) > MAX_WIDE_METRICS:
-        raise ValueError(f"There are more than {MAX_WIDE_METRICS} metrics; work with cells instead")
+    found = rows.select("metric").distinct().orderBy("metric").take(max_metrics + 1)
+    if len(found) > max_metrics:
+        widths = rows.groupBy("symbol").agg(F.count_distinct("metric").alias("metrics"))
+        symbol, named = widths.orderBy(F.desc("metrics"), "symbol").first()
+        raise ValueError(
+            f"There are more than {max_metrics} metrics, and {symbol}{symbol_files.SUFFIX} names {named} of them; "
+            "mend that file, raise max_metrics or work with cells"
+        )
     metrics = [row.metric for row in found]
     return dict(zip(metrics, distinct_column_names(metrics, (*NOT_METRICS, "metric_count", *other_columns))))
 
@@ -92,10 +99,11 @@ def write_financials(metric_rows: DataFrame, folder: str) -> DataFrame:
 
     Each row is a column of a file: ``symbol, sector, quarters, metric, amounts`` and its ``position`` among the
     columns. A company's rows come from three statements, so gathering them takes no more room than those did.
+    A company without any quarter has nothing to write, and keeps its file.
     """
     fields = F.transform("amounts", csv_text.number_field).alias("fields")
     gathered = F.collect_list(F.struct("position", csv_text.quote(F.col("metric")).alias("name"), fields))
-    writable = metric_rows.where(~F.col("metric").isin(*NOT_METRICS))
+    writable = metric_rows.where(~F.col("metric").isin(*NOT_METRICS) & (F.array_size("quarters") > 0))
     companies = writable.groupBy("symbol", "sector", "quarters").agg(F.sort_array(gathered).alias("columns"))
 
     def line_of(quarter: Column, quarter_no: Column) -> Column:

@@ -45,10 +45,14 @@ class HadoopFolder:
     def files_matching(self, pattern: str) -> Iterator[tuple[str, int]]:
         """The path within the folder and the size of each file that a glob pattern matches."""
         depth = pattern.count("/") + 1
-        for status in self._system.globStatus(self._child(pattern)):
+        for status in self._system.globStatus(self._child(pattern)) or ():
             if status.isFile():
                 yield "/".join(status.getPath().toString().split("/")[-depth:]), status.getLen()
 
+    def subfolders(self) -> list[str]:
+        """The names of the folder's subfolders, in order."""
+        return sorted(each.getPath().getName() for each in self._system.listStatus(self._root) if each.isDirectory())
+
     def size_of(self, subfolder: str) -> int:
         """The bytes in a subfolder."""
         return self._system.getContentSummary(self._child(subfolder)).getLength()
@@ -83,6 +87,11 @@ class HadoopFolder:
             how[0] = self._hadoop.Options.Rename.OVERWRITE
             self._hadoop.FileContext.getFileContext(self._system.getConf()).rename(source, target, how)
 
+    def copy(self, name: str, folder: "HadoopFolder", new_name: str) -> None:
+        """Copy a file into another folder, or this one."""
+        source, target = (self._system, self._child(name)), (folder._system, folder._child(new_name))
+        self._hadoop.FileUtil.copy(*source, *target, False, self._system.getConf())
+
     def discard(self, name: str) -> None:
         """Remove a subfolder that the caller has just written itself."""
         self._system.delete(self._child(name), True)

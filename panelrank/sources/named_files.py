@@ -2,38 +2,54 @@
 
 Each file is written under a hidden name and then moved into place. Readers see the old file or the new one, the other
 files of the folder are never touched, and a task that is retried simply writes the same content again.
+
+What a path cannot hold is percent-encoded, and readers decode every name. A name can therefore be spelt in several
+ways, and a write replaces the spellings that the folder already has before it makes a new one.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.session import checkpoint
+from panelrank.session import checkpoint, scratch_folder, side_by_side, small_frame
 from panelrank.sources.hadoop import HadoopFolder
 
 # Characters that are percent-encoded in a file name: those a path cannot hold, and a start that would hide the file.
-UNSAFE_IN_NAME = re.compile(rb"^[._]|[%/\\:]|[^ -~]")
+UNSAFE_IN_NAME = re.compile(rb"^[._]|[%/\\:\x00-\x1f\x7f]")
+BEYOND_ASCII = re.compile(rb"[\x80-\xff]")
+
+# A name stands for itself if a folder can hold it and it is not a valid encoding of another.
+LITERAL_NAME = re.compile(r"[^%/:\x00]*|[^/:\x00]*%(?![0-9A-Fa-f]{2})[^/:\x00]*")
+
+# File systems allow 255 bytes, of which Hadoop's checksum files need five.
+MAX_NAME_BYTES = 250
+
+# Where tasks cannot rename files themselves, the job holds this many names at a time and renames them side by side.
+RENAMES_AT_ONCE = 1000
+
+Speller = Callable[[str, Callable[[str], bool]], list[str]]
 
 
 def write_files(pieces: DataFrame, folder: str) -> DataFrame:
     """Write each file's ``opening`` and then the ``text`` of its pieces. Returns ``(file_name, pieces)``.
 
-    A file's pieces must be adjacent within one partition, and ordered by their ``position``.
+    A file's pieces must be adjacent within one partition, and ordered by their ``position``. A file whose name is too
+    long is not written, and has 0 pieces.
     """
     target = HadoopFolder(pieces.sparkSession, folder)
     target.create()
-    reached = target.with_arrow()
+    reached, spellings = target.with_arrow(), _speller(pieces.sparkSession)
     if reached:
-        return checkpoint(_write_from_tasks(pieces.drop("position"), *reached))
-    return _write_and_move(pieces, target)
+        return checkpoint(_write_from_tasks(pieces.drop("position"), *reached, spellings))
+    return _write_and_move(pieces, target, spellings)
 
 
 def percent_decoded(name: Column) -> Column:
@@ -51,14 +67,44 @@ def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.base_name for entry in system.get_file_info(fs.FileSelector(root)) if entry.size == 0]
 
 
-def _name_encoder() -> Callable[[str], str]:
+def hidden_file_names(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The names with ``suffix`` that start with a dot or an underscore, which Spark's scans pass over."""
+    return [name for name, _ in HadoopFolder(spark, folder).files_matching(f"[._]*{suffix}")]
+
+
+def with_hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The folders to scan: the given one and, if it has hidden files, a new one with copies that Spark can see."""
+    hidden, source = hidden_file_names(spark, folder, suffix), HadoopFolder(spark, folder)
+    if not hidden:
+        return [str(folder)]
+    copies = HadoopFolder(spark, scratch_folder(spark))
+    side_by_side(spark, lambda name: source.copy(name, copies, f"%{ord(name[0]):02X}{name[1:]}"), hidden)
+    return [str(folder), copies.uri]
+
+
+def _speller(spark: SparkSession) -> Speller:
+    """A function from a name, and a test of what exists, to the spellings to write: none if the name is too long."""
+    # Outside a UTF-8 locale, Java cannot open local files with other than ASCII names.
+    unicode_paths = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
     # What tasks call is nested, so that it travels with them and executors need no copy of this package.
-    return lambda name: UNSAFE_IN_NAME.sub(lambda match: b"%%%02X" % ord(match[0]), name.encode()).decode()
+    def escaped(characters: re.Pattern, name: str) -> str:
+        return characters.sub(lambda match: b"%%%02X" % ord(match[0]), name.encode()).decode()
+
+    def usable(name: str) -> bool:
+        return len(name.encode()) <= MAX_NAME_BYTES and (unicode_paths or name.isascii())
 
+    def spellings(name: str, exists: Callable[[str], bool]) -> list[str]:
+        usual = escaped(UNSAFE_IN_NAME, name)
+        forms = (usual, escaped(BEYOND_ASCII, usual))
+        new = list(filter(usable, forms))[:1]
+        known = set(filter(usable, [*forms, *filter(LITERAL_NAME.fullmatch, [name])]))
+        return new if known == set(new) else sorted(filter(exists, known)) or new
 
-def _write_from_tasks(pieces: DataFrame, system: fs.FileSystem, root: str) -> DataFrame:
-    encoded = _name_encoder()
+    return spellings
 
+
+def _write_from_tasks(pieces: DataFrame, system: fs.FileSystem, root: str, spellings: Speller) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
             names, start = pc.run_end_encode(batch["file_name"]), 0
@@ -66,16 +112,27 @@ def _write_from_tasks(pieces: DataFrame, system: fs.FileSystem, root: str) -> Da
                 yield name, batch.slice(start, end - start)
                 start = end
 
+    def exists(name: str) -> bool:
+        return system.get_file_info(f"{root}/{name}").is_file
+
+    def write_one(parts: Iterator[pa.RecordBatch], name: str, *other_spellings: str) -> int:
+        draft, count = f"{root}/.draft-{uuid.uuid4().hex}", 0
+        with system.open_output_stream(draft) as file:
+            for part in parts:
+                opening = "" if count else part["opening"][0].as_py()
+                file.write((opening + "".join(part["text"].to_numpy(zero_copy_only=False))).encode())
+                count += part.num_rows
+        for other in other_spellings:
+            system.copy_file(draft, f"{draft}-copy")
+            system.move(f"{draft}-copy", f"{root}/{other}")
+        system.move(draft, f"{root}/{name}")
+        return count
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = []
         for name, parts in groupby(runs(batches), key=itemgetter(0)):
-            draft, count = f"{root}/.draft-{uuid.uuid4().hex}", 0
-            with system.open_output_stream(draft) as file:
-                for _, part in parts:
-                    opening = "" if count else part["opening"][0].as_py()
-                    file.write((opening + "".join(part["text"].to_numpy(zero_copy_only=False))).encode())
-                    count += part.num_rows
-            system.move(draft, f"{root}/{encoded(name)}")
+            targets = spellings(name, exists)
+            count = write_one(map(itemgetter(1), parts), *targets) if targets else 0
             written.append({"file_name": name, "pieces": count})
         if written:
             yield pa.RecordBatch.from_pylist(written)
@@ -83,16 +140,27 @@ def _write_from_tasks(pieces: DataFrame, system: fs.FileSystem, root: str) -> Da
     return pieces.mapInArrow(write, "file_name string, pieces bigint")
 
 
-def _write_and_move(pieces: DataFrame, target: HadoopFolder) -> DataFrame:
+def _write_and_move(pieces: DataFrame, target: HadoopFolder, spellings: Speller) -> DataFrame:
     """The slower way that works wherever Spark does: it writes a subfolder per file, and the files are then renamed."""
-    texts = F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
+    spark, texts = pieces.sparkSession, F.sort_array(F.collect_list(F.struct("position", "text")))["text"]
     body = F.concat_ws("", F.any_value("opening"), texts)
     files = checkpoint(pieces.groupBy("file_name").agg(body.alias("body"), F.count("*").alias("pieces")))
-
-    drafts, encoded = f".draft-{uuid.uuid4().hex}", _name_encoder()
-    unterminated = files.select(F.hex("file_name").alias("name"), F.regexp_replace("body", r"\n\z", ""))
-    unterminated.write.partitionBy("name").text(f"{target.uri}/{drafts}")
-    for draft, _ in target.files_matching(f"{drafts}/name=*/part-*"):
-        target.move(draft, encoded(bytes.fromhex(draft.split("/")[1].removeprefix("name=")).decode()))
+    drafts, digest = f".draft-{uuid.uuid4().hex}", F.sha2("file_name", 256).alias("digest")
+    files.select(digest, F.regexp_replace("body", r"\n\z", "")).write.partitionBy("digest").text(f"{target.uri}/{drafts}")
+
+    def placed(file: Row) -> bool:
+        ((draft, _),) = target.files_matching(f"{drafts}/digest={file.digest}/part-*")
+        names = spellings(file.file_name, target.holds)
+        for other in names[1:]:
+            target.copy(draft, target, f"{draft}-copy")
+            target.move(f"{draft}-copy", other)
+        for name in names[:1]:
+            target.move(draft, name)
+        return bool(names)
+
+    waiting, refused = files.select("file_name", digest).toLocalIterator(), []
+    while some := list(islice(waiting, RENAMES_AT_ONCE)):
+        refused += [(file.file_name, 0) for file, done in zip(some, side_by_side(spark, placed, some)) if not done]
     target.discard(drafts)
-    return files.drop("body")
+    marked = files.join(small_frame(spark, refused, "file_name string, none bigint"), "file_name", "left")
+    return marked.select("file_name", F.coalesce("none", "pieces").alias("pieces"))

@@ -14,24 +14,23 @@ HEADER = "symbol,date,close,volume"
 NUMBER_COLUMNS = ("open", "high", "low", "close", "volume")
 
 
-def read_price_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the folder as text: ``symbol, line_no, date, open, high, low, close, volume``.
+def parse_price_texts(files: DataFrame) -> DataFrame:
+    """Every line of ``(symbol, body)`` files as text: ``symbol, line_no, date, open, high, low, close, volume``.
 
-    The symbol is the file's name, and each file is read by its own header. A field that a file or line lacks is null.
+    Each file is read by its own header. A field that a file or line lacks is null.
     """
-    files = symbol_files.read_files(spark, folder).withColumn("header", csv_text.header_names(F.col("body")))
-    names = ("date", *NUMBER_COLUMNS)
-    located = files.withColumns({name: csv_text.position_in(F.col("header"), name) for name in names})
+    headed, names = files.withColumn("header", csv_text.header_names(F.col("body"))), ("date", *NUMBER_COLUMNS)
+    located = headed.withColumns({name: csv_text.position_in(F.col("header"), name) for name in names})
     texts = (csv_text.field_at(F.col("fields"), F.col(name)).alias(name) for name in names)
     return symbol_files.data_lines(located).select("symbol", "line_no", *texts)
 
 
-def read_price_lines(spark: SparkSession, folder: str, strict_dates: bool = False) -> DataFrame:
-    """Every dated line of the folder, typed: ``symbol, line_no, trade_date, open, high, low, close, volume``.
+def parse_price_lines(files: DataFrame, strict_dates: bool = False) -> DataFrame:
+    """Every dated line, typed: ``symbol, line_no, trade_date, open, high, low, close, volume``.
 
     Junk numbers are null. Lines without a real date are dropped; with ``strict_dates`` a malformed one fails the job.
     """
-    parsed = read_price_texts(spark, folder).select(
+    parsed = parse_price_texts(files).select(
         "symbol",
         "line_no",
         parse_date(F.col("date"), strict_dates).alias("trade_date"),
@@ -40,9 +39,24 @@ def read_price_lines(spark: SparkSession, folder: str, strict_dates: bool = Fals
     return parsed.dropna(subset="trade_date")
 
 
+def parse_prices(files: DataFrame, strict_dates: bool = False) -> DataFrame:
+    """The files as series: one ``symbol, trade_date, close, volume`` row per date, from its last line."""
+    return newest(parse_price_lines(files, strict_dates), BAR_KEY, ["line_no"], ["close", "volume"])
+
+
+def read_price_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_price_texts`` of a folder. The symbol is the file's name."""
+    return parse_price_texts(symbol_files.read_files(spark, folder))
+
+
+def read_price_lines(spark: SparkSession, folder: str, strict_dates: bool = False) -> DataFrame:
+    """``parse_price_lines`` of a folder."""
+    return parse_price_lines(symbol_files.read_files(spark, folder), strict_dates)
+
+
 def read_prices(spark: SparkSession, folder: str, strict_dates: bool = False) -> DataFrame:
-    """The folder as series: one ``symbol, trade_date, close, volume`` row per date, from its last line."""
-    return newest(read_price_lines(spark, folder, strict_dates), BAR_KEY, ["line_no"], ["close", "volume"])
+    """``parse_prices`` of a folder."""
+    return parse_prices(symbol_files.read_files(spark, folder), strict_dates)
 
 
 def read_benchmark(spark: SparkSession, folder: str, symbol: str = BENCHMARK_SYMBOL) -> DataFrame:

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.csv_text import split_fields, split_lines
 from panelrank.functions.evaluation import evaluated_once
+from panelrank.reporting import log
 from panelrank.session import small_frame
-from panelrank.sources.named_files import empty_file_names, percent_decoded, write_files
+from panelrank.sources.named_files import (
+    empty_file_names,
+    hidden_file_names,
+    percent_decoded,
+    with_hidden_files,
+    write_files,
+)
 
 SUFFIX = ".csv"
 
@@ -16,11 +23,13 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(symbol, body)`` for the folder's CSV files. Spark does not scan empty files; ``list_symbols`` sees them."""
-    return _by_symbol(spark.read.load(str(folder), "binaryFile"))
+    return _by_symbol(spark.read.load(with_hidden_files(spark, folder, SUFFIX), "binaryFile"))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``read_files`` as a stream of the files that land in the folder."""
+    """``read_files`` as a stream of the files that land in the folder. It warns of hidden ones, which it cannot see."""
+    for name in hidden_file_names(spark, folder, SUFFIX):
+        log.warning("The stream skips %s in %s; name it %%%02X%s", name, folder, ord(name[0]), name[1:])
     return _by_symbol(spark.readStream.load(str(folder), "binaryFile", FILE_SCHEMA, maxFilesPerTrigger=files_per_batch))
 
 
@@ -51,7 +60,7 @@ def symbol_of(file_name: Column) -> Column:
 def write_lines(rows: DataFrame, day: str, header: Column, line: Column, folder: str) -> DataFrame:
     """Write each symbol's file: its ``header``, then a ``line`` for each of its rows in the order of ``day``.
 
-    Returns ``(symbol, rows_saved)``.
+    Returns ``(symbol, rows_saved)``, with 0 for a symbol that is too long to name a file.
     """
     ordered = rows.repartition("symbol").sortWithinPartitions("symbol", day)
     pieces = ordered.select(

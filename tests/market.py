@@ -19,6 +19,7 @@ NAN, INF = math.nan, math.inf
 # Symbols that a path, a CSV field or type inference would mangle.
 AWKWARD_SYMBOLS = ["BRK.B", "0700", " PAD ", "aa", "A/B", "_U", "É:%41+*", 'Q"R,S', ""]
 PLAIN_SYMBOLS = ["AA", "BB", "CC", "DD", "EE", "FF"]
+TOO_LONG_FOR_A_FILE = "É" * 130
 SHORT_SYMBOLS = [f"S{number:02d}" for number in range(16)]
 
 DAYS = [day for day in (date(2024, 6, 3) + timedelta(step) for step in range(605)) if day.weekday() < 5]
@@ -39,10 +40,17 @@ def write_market(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def land(folder: Path, table: str, rows: list[dict]) -> None:
+    """Add rows to a landed table as one more file."""
+    target = folder / f"{table}.parquet"
+    target.mkdir(exist_ok=True)
+    pq.write_table(to_table(table, rows), target / f"part-{len(list(target.iterdir()))}.parquet")
+
+
 def awkward_market() -> dict[str, list[dict]]:
     """The rows of all landed tables."""
     chance = random.Random(7)
-    listed = [*AWKWARD_SYMBOLS, *PLAIN_SYMBOLS[:-1], *SHORT_SYMBOLS, "AA", "NODATA", "OLD", None]
+    listed = [*AWKWARD_SYMBOLS, *PLAIN_SYMBOLS[:-1], *SHORT_SYMBOLS, "AA", "NODATA", "OLD", None, TOO_LONG_FOR_A_FILE]
     return {
         "daily_bars": _numbered(_daily_bars(chance), "bar_id", chance),
         "benchmark_bars": _numbered(_series(chance, None, [date(2009, 12, 31), *DAYS[:-3]]), "bar_id", chance),
@@ -167,6 +175,8 @@ def _statements() -> list[dict]:
         statement("EE", "income", [second, first], plain),
         statement("EE", "balance", None, plain),
         statement("S00", "income", [first], [("Total Revenue", ["n/a"])]),
+        statement("S01", "income", [None], plain),
+        statement(TOO_LONG_FOR_A_FILE, "income", [second, first], plain),
         *(statement(symbol, "income", [second, first], plain) for symbol in [*AWKWARD_SYMBOLS, "FF", None]),
     ]
 

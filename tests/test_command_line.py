@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from panelrank.cli import main
 from panelrank.plans import ingest, refresh
+from panelrank.reporting import report_table
 from panelrank.sources.model_store import load_model
 from panelrank.sources.stored_table import StoredTable
 from tests.comparing import assert_same_rows, run_sql, sql_of, tuples
@@ -55,6 +56,17 @@ def test_the_jobs_one_by_one_give_the_list_of_a_stopped_and_resumed_refresh(
     assert_same_rows(*(StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("picks", "home/picks")))
 
 
+def test_a_refresh_takes_a_hand_kept_universe_and_the_sampling_settings(spark, run, market_dir, tmp_path):
+    (tmp_path / "symbols.csv").write_text("Symbol\nAA\nEE\n")
+    sampling = "--row-share 0.5 --feature-share 0.25 --max-bins 8 --trees-per-step 3"
+    run(f"refresh --landed {market_dir} --home {tmp_path} --universe {tmp_path}/symbols.csv {SHORT_FIT} {sampling}")
+    for folder in ("prices", "financials"):
+        assert sorted(path.name for path in (tmp_path / folder).iterdir()) == ["AA.csv", "EE.csv"]
+        assert tuples(report_table(spark, f"{tmp_path}/{folder}", "symbols").read(), "symbol") == [("AA",), ("EE",)]
+    saved = load_model(spark, f"{tmp_path}/model").notes["boosting"]
+    assert [saved[name] for name in ("row_share", "feature_share", "max_bins", "trees_per_step")] == [0.5, 0.25, 8, 3]
+
+
 def test_the_backtest_prints_its_cutoff_and_list(spark, run, market_dir, tmp_path):
     inputs = f"--landed {market_dir} --model {market_dir}/model_trees.parquet"
     printed = run(f"backtest {inputs} --today 2026-01-28 --output {tmp_path}")
