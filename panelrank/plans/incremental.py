@@ -1,4 +1,4 @@
-"""Bringing a stored dataset up to date, writing only the rows that newly landed data can have changed."""
+"""Bringing a stored dataset up to date, recomputing only the rows that newly landed data can have changed."""
 
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.operators.cleaning import distinct_symbols, drop_null_keys, stack_by_name, symbols_without
-from panelrank.operators.labels import benchmark_returns, outcome_is_known
-from panelrank.operators.versions import BAR_KEY, current_benchmark
+from panelrank.operators.labels import benchmark_returns, outcome_is_known, with_benchmark_returns
+from panelrank.operators.stretches import Stretch
+from panelrank.operators.versions import BAR_KEY, current_bars, current_benchmark
 from panelrank.plans.dataset import build_dataset
 from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.reporting import log
@@ -71,42 +72,54 @@ def update_dataset(
     """
     recorded = table.notes() if table.exists() else {}
     notes = {"current_through": inputs.high_water_marks(), "settings": repr(asdict(settings))}
-    benchmark = current_benchmark(inputs.benchmark_bars)
-    panel = Panel.from_landed(inputs.bars, inputs.reports, settings)
     log.info("Making the dataset current through %s", notes["current_through"])
     if recorded.get("settings") != notes["settings"]:
-        return build_dataset(panel, benchmark, table, notes=notes)
+        panel = Panel.from_landed(inputs.bars, inputs.reports, settings)
+        return build_dataset(panel, current_benchmark(inputs.benchmark_bars), table, notes=notes)
     if recorded != notes:
-        stale = broadcast_if_small(_stale_symbols(inputs, recorded["current_through"], settings.horizon))
-        revised = (
-            panel.of_symbols(stale)
-            .labelled_rows(benchmark)
-            .join(stale, "symbol")
-            .where((F.col("trade_date") >= F.col("days_from")) | _looks_at_bars_from(F.col("bars_from")))
-        )
         withdraw = ~outcome_is_known() if settings.drop_unknown else None
-        table.upsert(revised, BAR_KEY, withdraw, notes)
+        table.upsert(_revised_rows(inputs, recorded["current_through"], settings), BAR_KEY, withdraw, notes)
     return table.read()
 
 
-def _stale_symbols(inputs: DatasetInputs, marks: dict[str, dict], horizon: int) -> DataFrame:
-    """The symbols to recompute.
+def _revised_rows(inputs: DatasetInputs, marks: dict[str, dict], settings: DatasetSettings) -> DataFrame:
+    """The labelled rows that what lies beyond the marks can have changed.
+
+    Of each series only the changed end passes through the windows, with the horizon and the lookback before it.
+    """
+    (seen, new), horizon = inputs.split_at(marks), settings.horizon
+    benchmark, day = current_benchmark(inputs.benchmark_bars), F.col("trade_date")
+    benchmark_from = F.lit(_first_benchmark_change(seen.benchmark_bars, inputs.benchmark_bars, horizon)).cast("date")
+    stale = broadcast_if_small(_stale_symbols(seen, new, inputs.bars.where(day >= benchmark_from)))
+
+    def series_in(stretch: Stretch) -> DataFrame:
+        return with_benchmark_returns(current_bars(stretch.of(inputs.bars), ["close"]), benchmark, [horizon])
+
+    # Anchors must lie before the benchmark's change, so the search for them begins at most about a horizon after it.
+    since = F.least("bars_from", "reports_from", F.date_add(benchmark_from, horizon * 7 // 5))
+    has_own_values = F.col("close").isNotNull() & F.col(f"benchmark_{horizon}").isNotNull()
+    is_anchor = has_own_values & F.coalesce(day < benchmark_from, F.lit(True))
+    changed = Stretch.starting(stale.select("symbol", F.when(~F.col("is_new"), since).alias("since")))
+    needed = changed.with_lookback(series_in, is_anchor, settings.indicators.reach, beyond_rows=horizon)
+
+    panel = Panel.from_landed(needed.of(inputs.bars), needed.of_its_symbols(inputs.reports), settings)
+    revised = F.col("is_new") | (day >= F.least("reports_from", benchmark_from)) | _looks_at(F.col("bars_from"))
+    return panel.labelled_rows(benchmark).join(stale, "symbol").where(revised)
+
+
+def _stale_symbols(seen: DatasetInputs, new: DatasetInputs, against_new_benchmark: DataFrame) -> DataFrame:
+    """The symbols to recompute, with the earliest dates of their new bars and reports.
 
-    ``bars_from`` is the earliest date of a symbol's new bars. From ``days_from`` on its rows may have another report
-    or benchmark return; that is all of them if the symbol has only now got financials.
+    A symbol that has only now got financials ``is_new``, and needs all its rows.
     """
-    seen, new = inputs.split_at(marks)
-    causes = [
+    causes = stack_by_name(
         new.bars.select("symbol", F.col("trade_date").alias("bars_from")),
-        new.reports.select("symbol", F.col("report_date").alias("days_from")),
-        symbols_without(new.reports, seen.reports).withColumn("days_from", F.lit(date.min.isoformat()).cast("date")),
-    ]
-    benchmark_from = _first_benchmark_change(seen.benchmark_bars, inputs.benchmark_bars, horizon)
-    if benchmark_from is not None:
-        trading = distinct_symbols(inputs.bars.where(F.col("trade_date") >= benchmark_from))
-        causes.append(trading.withColumn("days_from", F.lit(benchmark_from)))
-    earliest = (F.min(name).alias(name) for name in ("bars_from", "days_from"))
-    return drop_null_keys(stack_by_name(*causes), ["symbol"]).groupBy("symbol").agg(*earliest)
+        new.reports.select("symbol", F.col("report_date").alias("reports_from")),
+        symbols_without(new.reports, seen.reports).withColumn("is_new", F.lit(True)),
+        distinct_symbols(against_new_benchmark),
+    )
+    earliest = (F.min(name).alias(name) for name in ("bars_from", "reports_from"))
+    return drop_null_keys(causes, ["symbol"]).groupBy("symbol").agg(*earliest, (F.count("is_new") > 0).alias("is_new"))
 
 
 def _first_benchmark_change(before: DataFrame, after: DataFrame, horizon: int) -> date | None:
@@ -115,7 +128,7 @@ def _first_benchmark_change(before: DataFrame, after: DataFrame, horizon: int) -
     return on_one_side.agg(F.min("trade_date")).first()[0]
 
 
-def _looks_at_bars_from(day: Column) -> Column:
+def _looks_at(day: Column) -> Column:
     """A row depends on its symbol's bars up to the end of its horizon."""
     return day.isNotNull() & F.coalesce(F.col("outcome_date") >= day, F.lit(True))
 

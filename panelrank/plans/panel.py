@@ -1,6 +1,6 @@
 """The panel: every stock's daily series and quarterly reports, and the feature rows derived from them."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -11,7 +11,7 @@ from panelrank.defaults import HORIZON
 from panelrank.functions.names import double_array, quoted
 from panelrank.functions.series import forward_return
 from panelrank.operators.asof import with_latest_report
-from panelrank.operators.cleaning import dated_until, exclude_benchmark, keep_symbols, symbols_without
+from panelrank.operators.cleaning import dated_until, drop_null_keys, exclude_benchmark, keep_symbols, symbols_without
 from panelrank.operators.features import NOT_FEATURES
 from panelrank.operators.indicators import Indicators, last_row_with_indicators, with_indicators
 from panelrank.operators.labels import OUTCOME_COLUMNS, outcome_is_known, outperformed, with_returns
@@ -53,7 +53,7 @@ class Panel:
     ``prices`` has one ``close, volume`` row per symbol and date, without the benchmark. ``reports`` has one row per
     symbol and ``report_date`` with the ``metrics`` and the ``descriptions`` columns. Only the symbols that occur in
     ``covered`` get rows: those that have financials at all, even if none of them is dated. ``bars`` are the landed
-    versions behind ``prices``, if that is where they came from.
+    versions behind ``prices``, and ``price_files`` the symbols of the files behind them, whichever they came from.
 
     Each method is one lazy plan, in which the as-of join, the indicators and the labels share one shuffle by symbol.
     """
@@ -66,6 +66,7 @@ class Panel:
     settings: DatasetSettings = DatasetSettings()
     vendor_columns: Mapping[str, str] = field(default_factory=dict)
     bars: DataFrame | None = None
+    price_files: DataFrame | None = None
 
     @classmethod
     def from_landed(cls, bars: DataFrame, reports: DataFrame, settings: DatasetSettings = DatasetSettings()) -> "Panel":
@@ -86,22 +87,25 @@ class Panel:
         financials: str,
         settings: DatasetSettings = DatasetSettings(),
         strict_dates: bool = False,
+        max_metrics: int = financial_folder.MAX_WIDE_METRICS,
     ) -> "Panel":
         """From the per-symbol CSV folders, with every metric that any file names.
 
         ``vendor_columns`` gives each metric's column, which has the vendor's name unless that is taken, and
         ``metric_count`` says how many of them a report fills. With ``strict_dates`` a malformed date is an error.
         """
-        files = symbol_files.read_files(spark, financials)
-        columns = financial_folder.discover_metrics(financial_folder.parse_headers(files), settings.fixed_columns)
+        files, price_files = (symbol_files.read_files(spark, folder) for folder in (financials, prices))
+        headers = financial_folder.parse_headers(files)
+        columns = financial_folder.discover_metrics(headers, settings.fixed_columns, max_metrics)
         return cls(
-            exclude_benchmark(price_folder.read_prices(spark, prices, strict_dates)),
+            exclude_benchmark(price_folder.parse_prices(price_files, strict_dates)),
             financial_folder.parse_metrics(files, columns, strict_dates),
             symbol_files.all_symbols(files, financials),
             list(columns.values()),
             ("metric_count", "sector"),
             settings,
             columns,
+            price_files=exclude_benchmark(symbol_files.all_symbols(price_files, prices)),
         )
 
     @property
@@ -116,19 +120,17 @@ class Panel:
 
     def until(self, cutoff: date) -> "Panel":
         """The panel without the prices dated after ``cutoff``."""
-        return self._narrowed(lambda rows: dated_until(rows, cutoff))
-
-    def of_symbols(self, wanted: DataFrame) -> "Panel":
-        """The panel of only the symbols that occur in ``wanted``."""
-        return self._narrowed(lambda rows: rows.join(wanted.select("symbol"), "symbol", "left_semi"))
+        bars = None if self.bars is None else dated_until(self.bars, cutoff)
+        return replace(self, prices=dated_until(self.prices, cutoff), bars=bars)
 
     def with_metrics_among(self, wanted: Collection[str]) -> "Panel":
         """The panel with fewer metrics, so that the others are neither read nor carried along."""
         return replace(self, metrics=[name for name in self.metrics if name in wanted])
 
     def symbols_without_financials(self) -> DataFrame:
-        """The symbols that have prices but get no rows."""
-        return symbols_without(self.prices, self.covered)
+        """The symbols that have prices, or a price file, but get no rows. No file is parsed and no bar reduced."""
+        priced = self.prices if self.bars is None else drop_null_keys(self.bars, ["trade_date"])
+        return symbols_without(priced if self.price_files is None else self.price_files, self.covered)
 
     def feature_rows(self) -> DataFrame:
         """Every stock and day with its latest report and its indicators."""
@@ -163,9 +165,6 @@ class Panel:
         """``snapshot`` for a caller that already has each stock's newest price row with its indicators."""
         return self._finished(self._with_reports(require_close(newest)))
 
-    def _narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Panel":
-        return replace(self, prices=keep(self.prices), bars=None if self.bars is None else keep(self.bars))
-
     def _with_reports(self, rows: DataFrame) -> DataFrame:
         # Hundreds of metrics pass through the windows as one array, and are spread out again in ``_finished``.
         figures = double_array(self.metrics).alias("_figures")

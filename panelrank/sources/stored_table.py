@@ -1,7 +1,9 @@
 """Job outputs that readers never see half-written, and that can take upserts."""
 
 import json
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -25,6 +27,11 @@ UPSERTS_PER_MERGE = 16
 # The base itself is rewritten only once the upserts have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
+# Pruning spares this many of the latest versions, for readers that are still at work on them.
+RETAINED_VERSIONS = 8
+
+DATA_FOLDER = re.compile(r"v\d{8}-[0-9a-f]{12}")
+
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -32,6 +39,10 @@ def _every_row(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _manifest_name(version: int) -> str:
+    return f"_versions/{version:08d}.json"
+
+
 @dataclass(frozen=True)
 class _Manifest:
     schema: dict
@@ -47,17 +58,27 @@ class StoredTable:
 
     Every write goes to a new subfolder and is then published by a small numbered manifest, so a job that stops midway
     leaves the previous version intact. An upsert writes only the changed rows, and reading lays them over the base.
-    Published versions are never deleted: ``data_folders`` names the subfolders still in use.
+    Old versions stay until their writer prunes them; ``unused_folders`` names what earlier runs have left.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
         self._files = HadoopFolder(spark, folder)
+        self._known_version = 0
+        self._written: set[str] = set()
 
     def version(self) -> int:
-        """The number of the latest published version; 0 if there is none."""
-        return self._files.count_entries("_versions")
+        """The number of the latest published version; 0 if there is none. Versions are probed, never listed."""
+
+        def absent(version: int) -> bool:
+            return not self._files.holds(_manifest_name(version))
+
+        known, reach = self._known_version, 1
+        while not absent(known + reach):
+            known, reach = known + reach, 2 * reach
+        self._known_version = known + bisect_left(range(known + 1, known + reach), True, key=absent)
+        return self._known_version
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -120,9 +141,30 @@ class StoredTable:
             self._merge_upserts(manifest, version + 1)
 
     def compact(self) -> None:
-        """Fold all upserts into a new base."""
-        manifest = self._manifest()
-        self.replace(self.read(), manifest.notes, manifest.file_format)
+        """Fold all upserts into a new base. If a key is a date, each file holds one period, which a scan can skip."""
+        manifest, rows = self._manifest(), self.read()
+        if days := [key for key in manifest.keys if (key, "date") in rows.dtypes]:
+            order = list(dict.fromkeys([*days, *manifest.keys]))
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        self.replace(rows, manifest.notes, manifest.file_format)
+
+    def unused_folders(self, versions: int = RETAINED_VERSIONS) -> list[str]:
+        """The subfolders that none of the latest ``versions`` needs. They can be removed while no job writes."""
+        unused = set(self._files.subfolders()) - self._in_use(versions) if self.exists() else ()
+        return [f"{self.folder}/{name}" for name in sorted(unused) if DATA_FOLDER.fullmatch(name)]
+
+    def prune(self, versions: int = RETAINED_VERSIONS) -> None:
+        """Remove those of the ``unused_folders`` that were written through this very object."""
+        if len(self._written) > versions:
+            for name in self._written - self._in_use(versions):
+                self._files.discard(name)
+                self._written.remove(name)
+
+    def _in_use(self, versions: int) -> set[str]:
+        if versions < 1:
+            raise ValueError("At least the latest version must be retained")
+        manifests = map(self._manifest, range(self.version(), 0, -1)[:versions])
+        return {name for manifest in manifests for name in (manifest.base, *manifest.upserts)}
 
     def _merge_upserts(self, manifest: _Manifest, version: int) -> None:
         if sum(map(self._files.size_of, manifest.upserts)) >= REWRITE_SHARE * self._files.size_of(manifest.base):
@@ -146,13 +188,14 @@ class StoredTable:
     def _write(self, rows: DataFrame, version: int, file_format: str) -> str:
         name = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         rows.write.save(f"{self.folder}/{name}", file_format, **(CSV_WRITING if file_format == "csv" else {}))
+        self._written.add(name)
         return name
 
     def _publish(self, version: int, manifest: _Manifest) -> None:
-        self._files.publish_text(f"_versions/{version:08d}.json", json.dumps(asdict(manifest)))
+        self._files.publish_text(_manifest_name(version), json.dumps(asdict(manifest)))
 
     def _manifest(self, version: int | None = None) -> _Manifest:
         version = self.version() if version is None else version
         if version < 1:
             raise FileNotFoundError(f"No table has been published in {self.folder}")
-        return _Manifest(**json.loads(self._files.read_text(f"_versions/{version:08d}.json")))
+        return _Manifest(**json.loads(self._files.read_text(_manifest_name(version))))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelrank.functions.numbers import finite
 from panelrank.session import checkpoint
 from panelrank.streaming.job import StreamingJob, Tables
+from panelrank.streaming.revisions import on_days_of
 
 BLOCK_KEY = ("fetch_day", "block")
 
@@ -28,8 +29,7 @@ def feed_counts(bars: DataFrame, home: str) -> StreamingJob:
     def apply(changed: DataFrame, table: Tables) -> None:
         changed, stored = checkpoint(changed), table("blocks")
         stored.upsert(changed, BLOCK_KEY)
-        # One row per day: the calendar bounds it.
-        days = stored.read().join(F.broadcast(changed.select("fetch_day").distinct()), "fetch_day", "left_semi")
+        days = stored.read(only=on_days_of(changed, "fetch_day"))
         counts = days.groupBy("fetch_day").agg(
             F.sum("deliveries").alias("deliveries"),
             *(F.sum(F.bit_count(name)).alias(name) for name in _kinds(fetch_day)),

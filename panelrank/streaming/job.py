@@ -1,25 +1,30 @@
 """A stream, what to do with each of its batches, and the folder in which the results and the progress are kept."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from panelrank.sources.hadoop import HadoopFolder
-from panelrank.sources.stored_table import StoredTable
+from panelrank.sources.stored_table import RETAINED_VERSIONS, StoredTable
 
 Tables = Callable[[str], StoredTable]
 
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """``apply`` gets a batch and a function that gives the job's tables by name. It must be safe to repeat."""
+    """``apply`` gets a batch and a function that gives the job's tables by name. It must be safe to repeat.
+
+    After each batch, the job removes the outdated versions of its tables that it has written itself.
+    """
 
     stream: DataFrame
     home: str
     apply: Callable[[DataFrame, Tables], None]
     output_mode: str = "append"
+    retained_versions: int = RETAINED_VERSIONS
+    _tables: dict[str, StoredTable] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, name: str) -> StoredTable:
         """One of the tables that the job keeps."""
@@ -39,4 +44,9 @@ class StreamingJob:
         return self
 
     def _apply_batch(self, batch: DataFrame, _: int) -> None:
-        self.apply(batch, lambda name: StoredTable(batch.sparkSession, f"{self.home}/{name}"))
+        def table(name: str) -> StoredTable:
+            return self._tables.setdefault(name, StoredTable(batch.sparkSession, f"{self.home}/{name}"))
+
+        self.apply(batch, table)
+        for stored in self._tables.values():
+            stored.prune(self.retained_versions)

@@ -5,22 +5,26 @@ with the same operators as the batch jobs, and writes only the rows that can hav
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.defaults import HORIZON, LIST_LENGTH
 from panelrank.operators.asof import report_view, with_latest_report
-from panelrank.operators.cleaning import drop_null_keys, exclude_benchmark, stack_by_name
+from panelrank.operators.cleaning import distinct_symbols, exclude_benchmark, stack_by_name
 from panelrank.operators.indicators import Indicators, last_row_with_indicators, with_indicators
 from panelrank.operators.labels import OUTCOME_COLUMNS, outcome_is_known, with_benchmark_returns, with_outcomes
+from panelrank.operators.stretches import Stretch
 from panelrank.operators.trees import TreeModel
 from panelrank.operators.versions import BAR_KEY, REPORT_KEY, REPORT_VERSION, current_reports
 from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.plans.ranking import Candidates, listed
+from panelrank.session import store
 from panelrank.sources.stored_table import StoredTable
 from panelrank.streaming.job import StreamingJob, Tables
-from panelrank.streaming.revisions import Stretch, upsert_bars, upsert_versions
+from panelrank.streaming.revisions import outdated_by, stored_series, upsert_bars, upsert_versions
 
 
 def current_prices(bars: DataFrame, home: str) -> StreamingJob:
@@ -39,7 +43,7 @@ def current_indicators(bars: DataFrame, home: str, indicators: Indicators = Indi
 
     def apply(batch: DataFrame, table: Tables) -> None:
         prices, stored = upsert_bars(table("prices"), batch), table("indicators")
-        outdated = Stretch.outdated_by(batch, stored)
+        outdated = outdated_by(batch, stored)
         rows = with_indicators(_within_reach(prices, outdated, indicators).drop("volume"), indicators)
         stored.upsert(outdated.of(rows), BAR_KEY)
 
@@ -48,15 +52,16 @@ def current_indicators(bars: DataFrame, home: str, indicators: Indicators = Indi
 
 def matured_labels(bars: DataFrame, benchmark: DataFrame, home: str, horizon: int = HORIZON) -> StreamingJob:
     """Release a day into ``labels`` once its outcome is known, and withdraw it if a correction makes it unknown."""
+    on_benchmark_day = F.col(f"benchmark_{horizon}").isNotNull()
 
-    def on_benchmark_days(series: DataFrame) -> DataFrame:
-        return drop_null_keys(with_benchmark_returns(series, benchmark, [horizon]), [f"benchmark_{horizon}"])
+    def beside_benchmark(prices: StoredTable, stretch: Stretch) -> DataFrame:
+        return with_benchmark_returns(stored_series(prices, stretch), benchmark, [horizon])
 
     def apply(batch: DataFrame, table: Tables) -> None:
         prices, stored = upsert_bars(table("prices"), batch), table("labels")
-        outdated = Stretch.outdated_by(batch, stored)
-        needed = outdated.series_with_lookback(prices, on_benchmark_days, horizon)
-        rows = with_outcomes(needed, benchmark, horizon).select(*BAR_KEY, *OUTCOME_COLUMNS)
+        outdated = outdated_by(batch, stored)
+        needed = outdated.with_lookback(partial(beside_benchmark, prices), on_benchmark_day, 1, beyond_rows=horizon)
+        rows = with_outcomes(stored_series(prices, needed), benchmark, horizon).select(*BAR_KEY, *OUTCOME_COLUMNS)
         stored.upsert(outdated.of(rows, "outcome_date"), BAR_KEY, withdraw=~outcome_is_known())
 
     return StreamingJob(exclude_benchmark(bars), home, apply)
@@ -75,8 +80,9 @@ def days_with_reports(bars: DataFrame, reports: DataFrame, home: str, metrics: S
         upsert_versions(quarters, arrived, "report_date", REPORT_VERSION)
 
         stored = table("days")
-        outdated = Stretch.outdated_by(batch.withColumn("day", F.coalesce("trade_date", "report_date")), stored, "day")
-        stored.upsert(report_view(with_latest_report(outdated.series_in(prices), quarters.read()), values), BAR_KEY)
+        outdated = outdated_by(batch.withColumn("day", F.coalesce("trade_date", "report_date")), stored, "day")
+        rows = with_latest_report(stored_series(prices, outdated), quarters.read(only=outdated.of_its_symbols))
+        stored.upsert(report_view(rows, values), BAR_KEY)
 
     return StreamingJob(stack_by_name(bars, reports.select(*REPORT_KEY, *REPORT_VERSION, *values)), home, apply)
 
@@ -91,15 +97,16 @@ def top_ranking(
 ) -> StreamingJob:
     """Replace the published ``picks`` after every batch.
 
-    ``newest`` holds each symbol's latest row, so the list covers all stocks without rereading their histories.
+    ``newest`` holds each symbol's latest row, so the list covers all stocks without rereading their histories. The
+    reports are reduced to their current versions once, when the job is made.
     """
+    static = Panel.from_series(bars, reports, settings).with_metrics_among(model.features)
+    panel = replace(static, reports=store(static.reports), covered=store(distinct_symbols(static.covered)))
 
     def apply(batch: DataFrame, table: Tables) -> None:
         prices, newest = upsert_bars(table("prices"), batch), table("newest")
-        needed = _within_reach(prices, Stretch.outdated_by(batch, newest), settings.indicators)
+        needed = _within_reach(prices, outdated_by(batch, newest), settings.indicators)
         newest.upsert(last_row_with_indicators(needed, settings.indicators), ["symbol"])
-
-        panel = Panel.from_series(needed, reports, settings).with_metrics_among(model.features)
         candidates = Candidates.among(panel.snapshot_of(newest.read()), panel.features, model)
         table("picks").replace(listed(candidates, length))
 
@@ -107,4 +114,5 @@ def top_ranking(
 
 
 def _within_reach(prices: StoredTable, outdated: Stretch, indicators: Indicators) -> DataFrame:
-    return outdated.series_with_lookback(prices, lambda series: drop_null_keys(series, ["close"]), indicators.reach)
+    series_in = partial(stored_series, prices)
+    return series_in(outdated.with_lookback(series_in, F.col("close").isNotNull(), indicators.reach))

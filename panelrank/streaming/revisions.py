@@ -1,18 +1,22 @@
 """Taking a batch of versions into a stored table, and finding the stretch of history that it revises."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.operators.cleaning import drop_null_keys, stack_by_name
+from panelrank.operators.stretches import Stretch
 from panelrank.operators.versions import BAR_KEY, BAR_VERSION, current_bars, newer_than_stored
-from panelrank.session import broadcast_if_small, checkpoint
-from panelrank.sources.stored_table import StoredTable
+from panelrank.session import checkpoint
+from panelrank.sources.stored_table import KeyFilter, StoredTable
 
-# A row of lookback is first sought within this many calendar days; weekends and holidays alone need about 1.5.
-DAYS_PER_ROW = 4
+
+def on_days_of(batch: DataFrame, day: str) -> KeyFilter:
+    """A filter for the dates that a checkpointed batch has. The earliest reaches the scan as a constant."""
+    earliest = F.date_from_unix_date(F.lit(batch.agg(F.min(F.unix_date(day))).first()[0]))
+    # The calendar bounds the batch's dates.
+    days = F.broadcast(batch.select(day).distinct())
+    return lambda rows: rows.where(F.col(day) >= earliest).join(days, day, "left_semi")
 
 
 def upsert_versions(table: StoredTable, arrived: DataFrame, day: str, order: Sequence[str]) -> None:
@@ -20,10 +24,7 @@ def upsert_versions(table: StoredTable, arrived: DataFrame, day: str, order: Seq
     keys = ["symbol", day]
     if table.exists():
         arrived = checkpoint(arrived)
-        # The calendar bounds the batch's dates. Stored rows of other dates are dropped before any shuffle.
-        days, recent = F.broadcast(arrived.select(day).distinct()), F.col(day) >= _earliest(arrived, day)
-        same_days = table.read(only=lambda rows: rows.where(recent).join(days, day, "left_semi"))
-        arrived = newer_than_stored(arrived, same_days, keys, order)
+        arrived = newer_than_stored(arrived, table.read(only=on_days_of(arrived, day)), keys, order)
     table.upsert(arrived, keys)
 
 
@@ -33,70 +34,11 @@ def upsert_bars(prices: StoredTable, bars: DataFrame) -> StoredTable:
     return prices
 
 
-@dataclass(frozen=True)
-class Stretch:
-    """Some symbols' series from a date on. ``starts`` has ``(symbol, since)``, where a null date means all of it.
-
-    Without ``starts``, the stretch is everything. ``floor`` is a constant date before which no symbol's part starts,
-    if one is known. Unlike the join with ``starts`` it reaches the scan, which then skips the older years.
-    """
-
-    starts: DataFrame | None = None
-    floor: Column | None = None
-
-    @classmethod
-    def outdated_by(cls, batch: DataFrame, derived: StoredTable, day: str = "trade_date") -> "Stretch":
-        """What a batch makes out of date in a ``derived`` table: its symbols, each from its earliest ``day``."""
-        if not derived.exists():
-            return cls()
-        dated = drop_null_keys(batch, ["symbol", day])
-        starts = broadcast_if_small(dated.groupBy("symbol").agg(F.min(day).alias("since")))
-        return cls(starts, _earliest(starts, "since"))
-
-    def of(self, rows: DataFrame, day: str = "trade_date") -> DataFrame:
-        """The rows whose ``day`` lies in the stretch."""
-        if self.starts is None:
-            return rows
-        recent = rows if self.floor is None else rows.where(F.col(day) >= self.floor)
-        inside = (F.col("symbol") == F.col("_symbol")) & (F.col("since").isNull() | (F.col(day) >= F.col("since")))
-        return recent.join(self.starts.withColumnRenamed("symbol", "_symbol"), inside, "left_semi")
-
-    def series_in(self, prices: StoredTable) -> DataFrame:
-        """The stretch of the stored prices."""
-        return prices.read(only=self.of).select(*BAR_KEY, "close", "volume")
-
-    def series_with_lookback(
-        self, prices: StoredTable, anchors_among: Callable[[DataFrame], DataFrame], rows: int
-    ) -> DataFrame:
-        """The stored prices of ``with_lookback``, whose anchors are sought only in the months before each start."""
-        return self.with_lookback(anchors_among(self._widened(rows).series_in(prices)), rows).series_in(prices)
-
-    def with_lookback(self, anchors: DataFrame, rows: int) -> "Stretch":
-        """The stretch extended back far enough to take in ``rows`` of each symbol's ``anchors``.
-
-        Anchors are the rows that have a value of their own, and so need nothing carried from before them. A symbol
-        with too few of them in the months before its start gets its whole history. So the daily batch, which touches
-        every symbol, sorts some months of each series rather than all its years, and the result is still exact.
-        """
-        if self.starts is None:
-            return self
-        earlier = _sought_from(F.col("since"), rows)
-        near = anchors.join(self.starts, "symbol").where(F.col("trade_date").between(earlier, F.date_sub("since", 1)))
-        counted = stack_by_name(self.starts, near).groupBy("symbol", "since").agg(F.count("trade_date").alias("found"))
-        starts = broadcast_if_small(counted.select("symbol", F.when(F.col("found") >= rows, earlier).alias("since")))
-        return Stretch(starts, self._widened(rows).floor if starts.where(F.col("since").isNull()).isEmpty() else None)
-
-    def _widened(self, rows: int) -> "Stretch":
-        if self.starts is None:
-            return self
-        floor = None if self.floor is None else _sought_from(self.floor, rows)
-        return Stretch(self.starts.withColumn("since", _sought_from(F.col("since"), rows)), floor)
-
-
-def _sought_from(start: Column, rows: int) -> Column:
-    return F.date_sub(start, DAYS_PER_ROW * rows)
+def outdated_by(batch: DataFrame, derived: StoredTable, day: str = "trade_date") -> Stretch:
+    """What a batch makes out of date in a ``derived`` table. Until that table exists, it is everything."""
+    return Stretch.touched_by(batch, day) if derived.exists() else Stretch()
 
 
-def _earliest(rows: DataFrame, day: str) -> Column:
-    """The rows' earliest ``day`` as a constant; null if there are none."""
-    return F.date_from_unix_date(F.lit(rows.agg(F.min(F.unix_date(day))).first()[0]))
+def stored_series(prices: StoredTable, stretch: Stretch) -> DataFrame:
+    """A stretch of the stored prices."""
+    return prices.read(only=stretch.of).select(*BAR_KEY, "close", "volume")

@@ -1,25 +1,45 @@
 """What the ingestion and dataset jobs leave in storage, also when they are run again."""
 
-from datetime import datetime
+import logging
+from datetime import datetime, time
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelrank.plans import ingest, quality, stores
+from panelrank.operators.features import feature_columns
+from panelrank.operators.indicators import Indicators
+from panelrank.plans import ingest, quality, ranking, stores
 from panelrank.plans.dataset import build_dataset, read_dataset
 from panelrank.plans.incremental import DatasetInputs, update_dataset
 from panelrank.plans.panel import DatasetSettings, Panel
 from panelrank.queries import inputs
 from panelrank.queries.folders import read_financial_files
+from panelrank.reporting import log, report_table
 from panelrank.sources.landed import LandedTables
 from tests.comparing import assert_same_rows, tuples
-from tests.market import DAYS
+from tests.market import DAYS, QUARTERS, TOO_LONG_FOR_A_FILE, write_market
 
 
 def contents(folder):
     return {path.name: path.read_bytes() for path in folder.iterdir()}
 
 
+def steady_market(folder, market, symbols, covered, days):
+    """Landed tables in which every symbol and the benchmark have a bar on each of the days, fetched that evening."""
+
+    def bars(names):
+        keys = enumerate((day, symbol) for day in days for symbol in names)
+        evening = {day: datetime.combine(day, time(23)) for day in days}
+        return [
+            {"bar_id": no, "symbol": symbol, "trade_date": day, "close": 5.0 + no % 11, "fetched_at": evening[day]}
+            for no, (day, symbol) in keys
+        ]
+
+    report = market["quarterly_reports"][0] | {"report_date": QUARTERS[0], "fetched_at": datetime(2024, 1, 1)}
+    reports = [report | {"symbol": symbol} for symbol in covered]
+    return write_market(folder, {"daily_bars": bars(symbols), "benchmark_bars": bars([None]), "quarterly_reports": reports})
+
+
 def test_price_ingestion_replaces_only_fresh_symbols_and_can_be_repeated(spark, market_dir, tmp_path):
     (tmp_path / "AA.csv").write_text("outdated")
     (tmp_path / "NODATA.csv").write_text("still here")
@@ -27,7 +47,7 @@ def test_price_ingestion_replaces_only_fresh_symbols_and_can_be_repeated(spark,
     first = contents(tmp_path)
     assert first["NODATA.csv"] == b"still here" and "OLD.csv" not in first
     assert first["AA.csv"].count(b"\n") == dict(tuples(ingested.saved))["AA"] + 1
-    assert tuples(ingested.skipped) == [("NODATA", "no_prices"), ("OLD", "no_prices")]
+    assert tuples(ingested.skipped) == [(symbol, "no_prices") for symbol in ("NODATA", "OLD", TOO_LONG_FOR_A_FILE)]
 
     ingest.ingest_prices(*inputs.price_downloads(spark, market_dir), str(tmp_path))
     assert contents(tmp_path) == first
@@ -53,6 +73,26 @@ def test_a_financials_file_has_the_companys_own_columns(spark, market_dir, tmp_p
     assert [reasons[symbol] for symbol in ("BB", "CC", "S00")] == ["fetch_failed", "no_income", "no_figures"]
 
 
+def test_companies_that_cannot_be_written_are_reported_and_keep_their_files(spark, market_dir, tmp_path):
+    (tmp_path / "S01.csv").write_text("still here")
+    ingest.ingest_financials(*inputs.statement_downloads(spark, market_dir), str(tmp_path))
+    reported = {symbol: rest for symbol, *rest in tuples(report_table(spark, str(tmp_path), "symbols").read())}
+    assert reported["AA"] == [3, None] and reported["S01"] == [None, "no_figures"]
+    assert reported[TOO_LONG_FOR_A_FILE] == [None, "name_too_long"]
+    assert contents(tmp_path)["S01.csv"] == b"still here" and not list(tmp_path.glob(".*"))
+
+
+def test_long_reports_are_stored_whole_although_nobody_listens(spark, market, market_dir, tmp_path):
+    covered, lacking = ([f"{prefix}{number:02d}" for number in range(70)] for prefix in "CL")
+    folder = steady_market(tmp_path / "landed", market, covered + lacking, covered, DAYS[:3])
+    panel, dataset, dates = inputs.panel(spark, folder), inputs.new_table(spark), inputs.new_table(spark)
+    build_dataset(panel, inputs.benchmark(spark, folder), dataset)
+    ranking.rank_as_of(panel, inputs.saved_model(spark, market_dir), DAYS[1], dates)
+    assert not log.isEnabledFor(logging.INFO)
+    assert tuples(report_table(spark, dataset.folder, "skipped").read()) == [(symbol,) for symbol in lacking]
+    assert tuples(dates.read()) == [(symbol, DAYS[1]) for symbol in covered]
+
+
 def test_every_bar_is_either_accepted_or_quarantined(spark, market, market_dir):
     accepted, quarantine = inputs.new_table(spark), inputs.new_table(spark)
     quality.validate_bars(*inputs.price_downloads(spark, market_dir), accepted, quarantine)
@@ -93,6 +133,14 @@ def test_a_plain_csv_dataset_is_typed_by_its_column_names(spark, tmp_path):
     }
 
 
+def test_no_metric_can_take_the_name_of_the_outcome_or_an_indicator(spark, tmp_path):
+    path = tmp_path / "dataset.csv"
+    path.write_text("Future Return,Metric Count,Return 5d,Row No,metric_count,return_5d,future_return\n1,2,3,4,5,6,7\n")
+    dataset = read_dataset(spark, str(path))
+    assert [dataset.first()[name] for name in feature_columns(dataset)] == [1, 2, 3, 4, 6]
+    assert tuples(dataset, "metric_count", "return_5d", "future_return") == [(5, 6, 7)]
+
+
 @pytest.mark.parametrize("drop_unknown", [False, True])
 def test_successive_updates_end_in_the_full_build(spark, market_dir, drop_unknown):
     landed, table = DatasetInputs.read(LandedTables(spark, market_dir)), inputs.new_table(spark)
@@ -115,3 +163,20 @@ def test_a_bar_that_lands_late_rewrites_only_the_rows_around_it(spark, market_di
     updated = update_dataset(DatasetInputs(bars, landed.reports, landed.benchmark_bars), table)
     assert_same_rows(updated, Panel.from_landed(bars, landed.reports).dataset(inputs.benchmark(spark, market_dir)))
     assert 126 < spark.read.parquet(table.data_folders()[-1]).count() < 126 + 10
+
+
+def test_a_days_update_recomputes_only_the_horizon_and_the_lookback(spark, market, tmp_path, monkeypatch):
+    folder, table = steady_market(tmp_path, market, ["AA", "BB"], ["AA", "BB"], DAYS), inputs.new_table(spark)
+    landed, settings = DatasetInputs.read(LandedTables(spark, folder)), DatasetSettings(Indicators((5,), 5), horizon=20)
+    update_dataset(landed.fetched_before(datetime.combine(DAYS[-1], time())), table, settings)
+    full = Panel.from_landed(landed.bars, landed.reports, settings).dataset(inputs.benchmark(spark, folder))
+
+    recomputed, labelled_rows = [], Panel.labelled_rows
+
+    def noting_the_prices(panel, benchmark):
+        recomputed.extend(tuples(panel.prices.groupBy("symbol").count()))
+        return labelled_rows(panel, benchmark)
+
+    monkeypatch.setattr(Panel, "labelled_rows", noting_the_prices)
+    assert_same_rows(update_dataset(landed, table, settings), full)
+    assert recomputed == [(symbol, 1 + 20 + 5) for symbol in ("AA", "BB")]

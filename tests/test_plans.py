@@ -1,13 +1,19 @@
 """The shape of the physical plans when no table is small enough for Spark to broadcast it by itself."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from panelrank.functions.dates import cutoff_date
 from panelrank.operators.ordering import top_rows
 from panelrank.queries import all_queries, inputs
-from panelrank.streaming.revisions import Stretch, upsert_bars
+from panelrank.sources.landed import LandedTables
+from panelrank.sources.stored_table import StoredTable
+from panelrank.streaming import feed
+from panelrank.streaming.prices import current_indicators, days_with_reports
+from panelrank.streaming.revisions import outdated_by, stored_series, upsert_bars
+from tests.market import DAYS, land
 
 
 @pytest.fixture
@@ -24,15 +30,19 @@ def plan_of(spark, capsys):
         spark.conf.unset(name)
 
 
-def above_the_bars(plan):
-    """The operators that the bars pass through, from their scan upwards."""
+def above_scans_of(source, plan):
+    """For each scan of a source, the operators that its rows pass through, from the scan upwards."""
     lines = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in plan.splitlines()]
-    scan = next(index for index, (_, text) in enumerate(lines) if "daily_bars.parquet" in text)
-    path = [lines[scan]]
-    for depth, text in reversed(lines[:scan]):
-        if depth < path[-1][0]:
-            path.append((depth, text))
-    return "\n".join(text for _, text in path)
+    for scan in (index for index, (_, text) in enumerate(lines) if source in text):
+        path = [lines[scan]]
+        for depth, text in reversed(lines[:scan]):
+            if depth < path[-1][0]:
+                path.append((depth, text))
+        yield "\n".join(text for _, text in path)
+
+
+def above_the_bars(plan):
+    return next(above_scans_of("daily_bars.parquet", plan))
 
 
 def test_the_dataset_reduces_versions_first_and_then_shuffles_and_sorts_by_symbol_once(spark, market_dir, plan_of):
@@ -62,10 +72,54 @@ def test_a_late_batch_reads_the_stored_prices_only_from_its_first_date(spark, ma
     bars = inputs.landed(spark, market_dir, "daily_bars")
     early, late = bars.where("trade_date < '2026-01-05'"), bars.where("trade_date >= '2026-01-05'")
     prices = upsert_bars(upsert_bars(inputs.new_table(spark), early), late)
-    scans = re.findall(r"FileScan.*", plan_of(Stretch.outdated_by(late, prices).series_in(prices)))
+    scans = re.findall(r"FileScan.*", plan_of(stored_series(prices, outdated_by(late, prices))))
     assert scans and all("GreaterThanOrEqual(trade_date,2026-01-05)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    ("written", "read", "pruned_by"),
+    [
+        ("indicators", "prices", r"PushedFilters: .*Or\(GreaterThanOrEqual\(trade_date,2025-1.*symbol,NEW"),
+        ("days", "reports", r"BroadcastHashJoin \[symbol\].*LeftSemi"),
+        ("counts", "blocks", r"GreaterThanOrEqual\(fetch_day,2027-01-01"),
+    ],
+)
+def test_a_batch_with_a_new_symbol_reads_only_what_it_touches(
+    spark, market, tmp_path, plan_of, monkeypatch, written, read, pruned_by
+):
+    for table in ("daily_bars", "quarterly_reports"):
+        land(tmp_path, table, market[table])
+    bars, reports = map(LandedTables(spark, str(tmp_path)).stream, ("daily_bars", "quarterly_reports"))
+    home, plans, upsert = str(tmp_path / "home"), {}, StoredTable.upsert
+    jobs = {"indicators": current_indicators(bars, home), "days": days_with_reports(bars, reports, home, ["net_income"])}
+    job = jobs.get(written, feed.feed_counts(bars, home)).catch_up()
+
+    def noting_the_plan(table, rows, *arguments):
+        plans[table.folder] = plan_of(rows)
+        upsert(table, rows, *arguments)
+
+    bar = {"trade_date": DAYS[-1], "close": 1.0, "fetched_at": datetime(2027, 1, 1, 12)}
+    land(tmp_path, "daily_bars", [bar | {"bar_id": 10**6, "symbol": "AA"}, bar | {"bar_id": 10**7, "symbol": "NEW"}])
+    monkeypatch.setattr(StoredTable, "upsert", noting_the_plan)
+    job.catch_up()
+    paths = list(above_scans_of(f"home/{read}/", plans[f"{home}/{written}"]))
+    assert paths and all(re.search(pruned_by, path.split("Exchange hashpartitioning")[0]) for path in paths)
+
+
+def test_the_training_matrix_reads_its_features_at_most_three_times(spark, market_dir, large_groups, plan_of):
+    history = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setJobDescription("matrix")
+    all_queries()["training_matrix"](spark, market_dir).write.format("noop").mode("overwrite").save()
+    spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+
+    runs = map(history.executionsList().apply, range(history.executionsCount()))
+    plans = [run.physicalPlanDescription() for run in runs if run.description() == "matrix"]
+    reads = [set(re.findall(r"/panelrank-\w+\]\n(?:.*\n)??ReadSchema: (.*)", plan)) for plan in plans]
+    assert 0 < sum("ma_5d" in schema for schemas in reads for schema in schemas) <= 3
+    assert {"struct<symbol:string>"} in reads
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, market_dir, plan_of):
     bars = inputs.landed(spark, market_dir, "daily_bars")
     path = above_the_bars(plan_of(top_rows(bars, ["trade_date"], ["close", "bar_id"], 20)))

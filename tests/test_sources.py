@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -52,6 +53,31 @@ def test_folders_and_tables_work_on_a_file_system_that_only_spark_can_reach(spar
     assert_same_rows(table.read(), prices)
 
 
+@pytest.mark.parametrize("through_spark_only", [False, True])
+def test_a_refresh_replaces_a_file_however_its_name_is_spelt(spark, tmp_path, through_spark_only):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.names.link./data", tmp_path.parent.as_uri())
+    folder = f"viewfs://names/data/{tmp_path.name}" if through_spark_only else str(tmp_path)
+    symbols = {"NESTLÉ.csv": "NESTLÉ", "CAF%C3%89.csv": "CAFÉ", "_X.csv": "_X", ".INX.csv": ".INX", "50%.csv": "50%"}
+    symbols |= {"Ö.csv": "Ö", "%C3%96.csv": "Ö"}
+    for name in symbols:
+        (tmp_path / name).write_text("date,close\n2024-01-01,1\n2024-01-02,1\n")
+    assert {row.symbol for row in price_folder.read_prices(spark, folder).collect()} == set(symbols.values())
+
+    fresh = [(symbol, date(2024, 1, 2), 9.0, None) for symbol in sorted({*symbols.values(), "É" * 45})]
+    too_long = ("L" * 300, *fresh[0][1:])
+    assert dict(tuples(price_folder.write_prices(small_frame(spark, [*fresh, too_long], PRICES), folder)))["L" * 300] == 0
+    assert tuples(price_folder.read_prices(spark, folder)) == fresh
+    assert {path.name for path in tmp_path.glob("*.csv")} == {*symbols, "É" * 45 + ".csv"}
+
+
+def test_a_header_with_too_many_metrics_is_named_and_the_limit_can_be_raised(spark, tmp_path):
+    (tmp_path / "AA.csv").write_text("report_date,a\n")
+    (tmp_path / "WIDE.csv").write_text("report_date,b,c,d\n")
+    with pytest.raises(ValueError, match="WIDE.csv names 3"):
+        financial_folder.read_wide(spark, str(tmp_path), max_metrics=3)
+    assert len(financial_folder.read_wide(spark, str(tmp_path), max_metrics=4).columns) == 7
+
+
 def test_a_history_longer_than_an_arrow_batch_stays_one_file(spark, tmp_path):
     prices = spark.range(25_000).selectExpr(
         "'AA' AS symbol", "DATE '1950-01-01' + int(id) AS trade_date", "id / 7 AS close", "double(id) AS volume"
@@ -114,6 +140,27 @@ def test_many_upserts_are_merged_and_a_large_base_is_not_rewritten(spark, tmp_pa
     assert tuples(table.read().where("key < 3")) == [(1, "newest"), (2, "old")]
 
 
+def test_pruning_removes_only_what_its_own_writer_no_longer_needs(spark, tmp_path):
+    earlier_run, table = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    earlier_run.replace(spark.range(1))
+    left_behind = earlier_run.data_folders()
+    for rows in range(2, 7):
+        table.replace(spark.range(rows))
+    table.prune(versions=2)
+    assert table.unused_folders(versions=2) == left_behind and len(list(tmp_path.glob("v*"))) == 3
+    assert (earlier_run.version(), earlier_run.read().count(), table.read(version=5).count()) == (6, 6, 5)
+
+
+def test_compaction_gives_each_file_its_own_period(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for symbol in ("BB", "AA"):
+        rows = spark.range(400).selectExpr(f"'{symbol}' AS symbol", "DATE '2025-01-01' - int(id) AS trade_date")
+        table.upsert(rows, ["symbol", "trade_date"])
+    table.compact()
+    days = pq.read_table(sorted(Path(table.data_folders()[0]).glob("*.parquet")))["trade_date"].to_pylist()
+    assert len(days) == 800 and days == sorted(days)
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(small_frame(spark, [(1, "a")], PAIRS))

@@ -1,21 +1,20 @@
 """Streams fed in random order over several batches, and stopped in the middle of one, end in the batch result."""
 
-import os
-from datetime import timedelta
+from dataclasses import replace
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from panelrank.operators.indicators import Indicators
+from panelrank.operators.stretches import Stretch
 from panelrank.queries import inputs
 from panelrank.session import small_frame
 from panelrank.sources.landed import LandedTables
 from panelrank.sources.stored_table import StoredTable
 from panelrank.streaming import feed, financials, prices
-from panelrank.streaming.revisions import Stretch
 from tests.comparing import assert_same_rows, run_sql, sql_of, tuples
-from tests.market import DAYS, to_table
+from tests.market import DAYS, land
 
 TABLES = {
     "stream_price_upserts": "prices",
@@ -27,12 +26,6 @@ TABLES = {
 }
 
 
-def land(folder, table, rows):
-    target = folder / f"{table}.parquet"
-    target.mkdir(exist_ok=True)
-    pq.write_table(to_table(table, rows), target / f"part-{len(os.listdir(target))}.parquet")
-
-
 def job_for(name, landed, market_dir, home):
     spark, bars = landed.spark, landed.stream("daily_bars", files_per_batch=1)
     if name == "stream_asof_financials":
@@ -106,8 +99,19 @@ def test_a_symbol_with_too_few_recent_rows_is_recomputed_from_its_start(spark):
     rows = [("DAILY", day) for day in DAYS[:100]] + [("HALTED", day) for day in DAYS[:50] + DAYS[96:100]]
     starts = [(symbol, DAYS[100]) for symbol in ("DAILY", "HALTED", "NEW")]
     outdated = Stretch(small_frame(spark, starts, "symbol string, since date"))
-    moved = outdated.with_lookback(small_frame(spark, rows, "symbol string, trade_date date"), 5).starts
-    assert tuples(moved) == [("DAILY", DAYS[100] - timedelta(20)), ("HALTED", None), ("NEW", None)]
+    series = small_frame(spark, rows, "symbol string, trade_date date")
+    moved = outdated.with_lookback(lambda stretch: stretch.of(series), F.lit(True), 5)
+    assert tuples(moved.starts) == [("DAILY", DAYS[95]), ("HALTED", None), ("NEW", None)]
+    assert tuples(moved.of(series).groupBy("symbol").count()) == [("DAILY", 5), ("HALTED", 54)]
+
+
+def test_a_running_stream_removes_its_own_outdated_versions(spark, market, tmp_path):
+    for bar in market["daily_bars"][:4]:
+        land(tmp_path, "daily_bars", [bar])
+    bars = LandedTables(spark, str(tmp_path)).stream("daily_bars", files_per_batch=1)
+    job = prices.current_prices(bars, str(tmp_path / "home"))
+    replace(job, apply=lambda batch, table: table("latest").replace(batch), retained_versions=2).catch_up()
+    assert job.table("latest").version() == 4 and len(list(tmp_path.glob("home/latest/v*"))) == 2
 
 
 def test_late_files_bring_new_metrics_and_a_damaged_one_does_no_harm(spark, tmp_path):
