@@ -66,4 +66,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge downhill has no other edge."""
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "id"))
-    return ends.groupBy("id").agg(F.min("side").alias("side"), F.count("*").alias("n")).where("side = 0 AND n > 1").isEmpty()
+    degrees = ends.groupBy("id").agg(F.min("side").alias("side"), F.count("*").alias("edges"))
+    return degrees.where("side = 0 AND edges > 1").isEmpty()

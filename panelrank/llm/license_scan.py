@@ -63,7 +63,7 @@ def scan_licenses(
     Words are runs of ASCII letters and digits and of any other than ASCII characters, with A to Z lower-cased. A match
     has the ``label`` and name of its ``template``, the share of the template's words that it covers, and its span in
     the text and in the template, in words from 0 with exclusive ends. Every occurrence of a phrase is a match. Among
-    overlapping matches of other templates, the one covering most words wins, then the fuller, then the one listed first.
+    overlapping matches of other templates, the one covering most words wins, then the fuller, then the first listed.
 
     A null or empty text has no words and no matches, and a long one is scanned whole. Rows with the same id are one
     document; rows without an id and other columns are ignored.

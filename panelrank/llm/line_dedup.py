@@ -102,7 +102,8 @@ def _twice_seen(texts: DataFrame, settings: LineSettings) -> Ragged:
     """The words of the twice-seen filter, slice by slice."""
     slices = shuffle_partitions(texts.sparkSession)
     packed = map_batches(texts, _pack_hashes, "slice long, hashes binary", slices, settings)
-    filled = map_groups(packed, ["slice"], _fill_slice, "slice long, words binary", settings.filter_bytes // 8 // slices)
+    words_per_slice = settings.filter_bytes // 8 // slices
+    filled = map_groups(packed, ["slice"], _fill_slice, "slice long, words binary", words_per_slice)
     words = [np.zeros(1, np.uint64)] * slices
     for number, content in filled.collect():
         words[number] = np.frombuffer(content, np.uint64)

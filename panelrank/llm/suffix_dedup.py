@@ -4,7 +4,7 @@ One transform of a whole corpus would need a shuffle of all its bytes for each r
 divided so that equal windows always meet in the same task:
 
 1. A window's *anchor* is the smallest hash among its substrings of ``anchor_bytes``. Equal windows have equal anchors,
-   and neighbouring windows mostly share theirs, so each text falls into short overlapping *pieces* with one anchor each.
+   and neighbouring windows mostly share theirs, so each text falls into short overlapping *pieces* of one anchor each.
 2. Only the pieces of an anchor that occurs twice, be it within one piece, can hold a repeat. Equal pieces are counted
    and fetched once.
 3. A task builds a transform for each shard of its pieces, merges them, and reads off the repeated intervals.

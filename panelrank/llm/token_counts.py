@@ -31,8 +31,10 @@ class TokenFormat:
     block_tokens: int = 1 << 22
 
     def __post_init__(self):
-        if self.token_bytes not in (1, 2, 4) or not 0 <= self.separator < 256**self.token_bytes or self.block_tokens < 1:
-            raise ValueError("Ids have 1, 2 or 4 bytes, the separator must fit in one, and a block needs tokens.")
+        if self.token_bytes not in (1, 2, 4) or self.block_tokens < 1:
+            raise ValueError("Ids have 1, 2 or 4 bytes, and a block has at least one.")
+        if not 0 <= self.separator < 256**self.token_bytes:
+            raise ValueError(f"The separator {self.separator} does not fit in {self.token_bytes} bytes.")
 
     @property
     def dtype(self) -> np.dtype:
@@ -86,7 +88,8 @@ def _scan_ranges(batches: Batches, system: fs.FileSystem, root: str, layout: Tok
         size = min(layout.block_tokens, block["tokens"] - block["first"])
         with system.open_input_file(f"{root}/{block['file']}") as file:
             content = file.read_at(size * layout.token_bytes, block["first"] * layout.token_bytes)
-        yield _search(block["file"], block["first"], block["tokens"], np.frombuffer(content, layout.dtype, size), layout)
+        ids = np.frombuffer(content, layout.dtype, size)
+        yield _search(block["file"], block["first"], block["tokens"], ids, layout)
 
 
 def _scan_contents(batches: Batches, layout: TokenFormat) -> Batches:

@@ -103,7 +103,9 @@ def _byte_classes(definition: dict) -> bytes | None:
     spellings = [special["content"].encode() for special in specials]
     if (
         definition["normalizer"]
-        or (split.get("type"), split.get("use_regex", True), split.get("add_prefix_space")) != ("ByteLevel", True, False)
+        or split.get("type") != "ByteLevel"
+        or split["add_prefix_space"]
+        or not split.get("use_regex", True)
         or any(special["lstrip"] or special["rstrip"] or special["single_word"] for special in specials)
         or set(b"".join(spellings)) & set(ASCII_WHITESPACE + STOPS)
     ):

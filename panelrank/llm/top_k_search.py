@@ -30,7 +30,7 @@ LONG = np.iinfo(np.int64)
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Each query gets ``k`` rows. A block or shard has about ``part_rows`` rows, or ``part_postings`` if that is less."""
+    """Each query gets ``k`` rows. A block or shard has up to about ``part_rows`` and ``part_postings``."""
 
     k: int = 5
     part_rows: int = 8192
@@ -117,9 +117,9 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 
     step = max(1, SCORE_CELLS // len(ids))
     for start in range(0, len(query_ids), step):
-        asked = query_terms.part(start, start + step)
+        asked, asked_weights = query_terms.part(start, start + step), query_weights.part(start, start + step)
         scores = np.zeros((len(asked), len(ids)), kind)
-        for term, (askers, factors) in _posting_lists(asked, query_weights.part(start, start + step).values.astype(kind)):
+        for term, (askers, factors) in _posting_lists(asked, asked_weights.values.astype(kind)):
             if term in dense:
                 scores[askers] += factors[:, None] * dense[term]
             elif term in index:

@@ -75,7 +75,8 @@ def test_rows_with_one_id_are_the_document_with_the_greatest_text(spark):
 def test_dropping_documents_keeps_every_column(spark):
     docs = documents(spark, ["a", None, "c"])
     kept = without(docs, small_frame(spark, [(2,), (2,)], "doc_id long"))
-    assert kept.dtypes == docs.dtypes and tuples(kept, "doc_id", "text", "row") == [(0, "a", "clash"), (1, None, "clash")]
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept, "doc_id", "text", "row") == [(0, "a", "clash"), (1, None, "clash")]
 
 
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, large_groups, capsys):

@@ -66,10 +66,12 @@ def test_overlapping_and_nested_phrases_all_count(spark):
 
 def test_the_query_matches_sql_on_odd_texts_and_on_the_corpus(spark, corpus_dir, tmp_path):
     long = f"{prose(random.Random(4), 100_000)} under the MIT license"
-    texts = [*ODD_TEXTS, "under the", "mit license", "cc cc_BY-nc;cc by nc", "under the mit licenseé", NOTICES[1].text, long]
+    texts = [*ODD_TEXTS, "under the", "mit license", "cc cc_BY-nc;cc by nc", "under the mit licenseé"]
+    texts += [NOTICES[1].text, long]
     small_frame(spark, enumerate(texts), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     for folder in (str(tmp_path), corpus_dir):
-        found, expected = queries.license_scan(spark, folder).toArrow(), run_sql(queries_sql.BASE_LICENSE_PHRASES, folder)
+        found = queries.license_scan(spark, folder).toArrow()
+        expected = run_sql(queries_sql.BASE_LICENSE_PHRASES, folder)
         assert_same_rows(found.select(expected.column_names), expected)
         for row in found.to_pylist():
             assert set(row["base_labels"].split(",")) - {""} <= set(row["labels"].split(","))

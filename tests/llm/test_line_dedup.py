@@ -37,7 +37,9 @@ def test_the_second_filter_holds_every_repeat_and_few_others_even_when_folded():
     assert cramped.may_hold(hashes[:5000]).all() and len(cramped.words) <= 100 < len(roomy.words) <= 4096
 
 
-@pytest.mark.parametrize("settings", [LineSettings(), LineSettings(keep_first=False, filter_bytes=8), LineSettings(0, 2)])
+@pytest.mark.parametrize(
+    "settings", [LineSettings(), LineSettings(keep_first=False, filter_bytes=8), LineSettings(0, 2)]
+)
 def test_odd_texts_lose_exactly_their_shared_lines(spark, settings):
     chance = random.Random(11)
     footer, almost_shared = "Terms Of Use apply to every page of this site", "y" * 40

@@ -50,9 +50,10 @@ def test_islands_need_fewer_sequences_than_best_fit_whatever_the_order_of_the_ro
     (best_fit,) = Island(np.array(lengths), 100, np.random.default_rng(0)).founders(1)
     rows = [(number, 0, length) for number, length in enumerate(lengths)]
     pieces = with_clashing_columns(small_frame(spark, rows, "doc_id long, piece int, length long"))
-    packed, again = (pack_pieces(each, PackingSettings(100, generations=100)) for each in (pieces, pieces.repartition(5)))
+    search, shown = PackingSettings(100, generations=100), ("doc_id", "sequence_id", "offset", "pool")
+    packed, again = (pack_pieces(each, search) for each in (pieces, pieces.repartition(5)))
     assert len(sequence_lengths(packed.collect(), 100)) <= 20 < best_fit.max() + 1
-    assert tuples(packed, "doc_id", "sequence_id", "offset", "pool") == tuples(again, "doc_id", "sequence_id", "offset", "pool")
+    assert tuples(packed, *shown) == tuples(again, *shown)
 
 
 def test_odd_texts_come_back_whole_from_several_pools(spark, vocabulary, tokenizer):

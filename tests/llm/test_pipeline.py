@@ -24,7 +24,8 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp
     footer, item = prose(chance, 12), prose(chance, 20)
     clean = [prose(chance, 200) for _ in range(9)] + [prose(chance, 20_000)]
     texts = [f"{text}\n{footer}" for text in clean[:6]] + clean[6:]
-    texts += [None, "", "12 + 34", "完全に別の言語", edited(chance, clean[6], 2), clean[7], f"{prose(chance, 300)} {item}"]
+    texts += [None, "", "12 + 34", "完全に別の言語"]
+    texts += [edited(chance, clean[6], 2), clean[7], f"{prose(chance, 300)} {item}"]
     docs = write_tables(spark, tmp_path, texts, [item, None])
 
     remaining, types = set(range(len(texts))), docs.dtypes

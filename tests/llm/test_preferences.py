@@ -25,8 +25,9 @@ def turns(spark, rows):
 
 
 def side(spark, which):
-    rows = [(number, place, *turn) for number, pair in enumerate(PAIRS) for place, turn in enumerate(pair[0] + pair[which])]
-    return turns(spark, [*rows[::-1], *rows[::which + 1], (None, 0, "user", "lost")])
+    conversations = enumerate(pair[0] + pair[which] for pair in PAIRS)
+    rows = [(number, place, *turn) for number, own in conversations for place, turn in enumerate(own)]
+    return turns(spark, [*rows[::-1], *rows[:: which + 1], (None, 0, "user", "lost")])
 
 
 def rendered(conversation):

@@ -40,7 +40,7 @@ def brute_force(texts, window):
 def test_a_merge_orders_all_suffixes_and_knows_their_common_prefixes(shards):
     transforms, suffixes = [], []
     for strings in shards:
-        symbols = np.array([symbol for each in strings for symbol in (*(byte + 1 for byte in each), bwt.END)], np.uint16)
+        symbols = np.concatenate([[*(byte + 1 for byte in each), bwt.END] for each in strings]).astype(np.uint16)
         own, order = [each[start:] for each in strings for start in range(len(each) + 1)], bwt.suffix_array(symbols)
         transforms.append(symbols[order - 1])
         suffixes += [own[position] for position in order]

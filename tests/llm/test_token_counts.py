@@ -25,8 +25,9 @@ def write_files(folder, layout):
     return sorted(expected)
 
 
-@pytest.mark.parametrize("layout", [TokenFormat(SEPARATOR), TokenFormat(SEPARATOR, 4, 19), TokenFormat(SEPARATOR, 2, 41)])
-def test_documents_are_stitched_across_blocks(spark, tmp_path, layout):
+@pytest.mark.parametrize(("token_bytes", "block_tokens"), [(2, 2**22), (4, 19), (2, 41)])
+def test_documents_are_stitched_across_blocks(spark, tmp_path, token_bytes, block_tokens):
+    layout = TokenFormat(SEPARATOR, token_bytes, block_tokens)
     expected = write_files(tmp_path / "my tokens", layout)
     assert tuples(count_tokens(spark, str(tmp_path / "my tokens"), layout)) == expected
 
