@@ -146,7 +146,8 @@ def _write_and_move(pieces: DataFrame, target: HadoopFolder, spellings: Speller)
     body = F.concat_ws("", F.any_value("opening"), texts)
     files = checkpoint(pieces.groupBy("file_name").agg(body.alias("body"), F.count("*").alias("pieces")))
     drafts, digest = f".draft-{uuid.uuid4().hex}", F.sha2("file_name", 256).alias("digest")
-    files.select(digest, F.regexp_replace("body", r"\n\z", "")).write.partitionBy("digest").text(f"{target.uri}/{drafts}")
+    unterminated = files.select(digest, F.regexp_replace("body", r"\n\z", ""))
+    unterminated.write.partitionBy("digest").text(f"{target.uri}/{drafts}")
 
     def placed(file: Row) -> bool:
         ((draft, _),) = target.files_matching(f"{drafts}/digest={file.digest}/part-*")

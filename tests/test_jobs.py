@@ -36,8 +36,8 @@ def steady_market(folder, market, symbols, covered, days):
         ]
 
     report = market["quarterly_reports"][0] | {"report_date": QUARTERS[0], "fetched_at": datetime(2024, 1, 1)}
-    reports = [report | {"symbol": symbol} for symbol in covered]
-    return write_market(folder, {"daily_bars": bars(symbols), "benchmark_bars": bars([None]), "quarterly_reports": reports})
+    tables = {"daily_bars": bars(symbols), "benchmark_bars": bars([None])}
+    return write_market(folder, tables | {"quarterly_reports": [report | {"symbol": symbol} for symbol in covered]})
 
 
 def test_price_ingestion_replaces_only_fresh_symbols_and_can_be_repeated(spark, market_dir, tmp_path):

@@ -51,7 +51,10 @@ def test_the_default_settings_reach_mllib_with_a_new_sample_for_each_step():
 @pytest.mark.parametrize("trees_per_step", [1, 3])
 def test_every_tree_is_a_newton_step_from_the_base_rate_times_the_learning_rate(spark, trees_per_step):
     rows = spark.range(200).selectExpr(
-        "'AA' AS symbol", "DATE '2020-01-01' + int(id) AS trade_date", "id div 100 AS x", "int(id BETWEEN 80 AND 159) AS label"
+        "'AA' AS symbol",
+        "DATE '2020-01-01' + int(id) AS trade_date",
+        "id div 100 AS x",
+        "int(id BETWEEN 80 AND 159) AS label",
     )
     boosting = Boosting(10, 1, 0.1, row_share=1, feature_share=1, trees_per_step=trees_per_step)
     model = fit_classifier(rows, {"x": 0.0}, boosting).model

@@ -91,8 +91,11 @@ def test_a_batch_with_a_new_symbol_reads_only_what_it_touches(
         land(tmp_path, table, market[table])
     bars, reports = map(LandedTables(spark, str(tmp_path)).stream, ("daily_bars", "quarterly_reports"))
     home, plans, upsert = str(tmp_path / "home"), {}, StoredTable.upsert
-    jobs = {"indicators": current_indicators(bars, home), "days": days_with_reports(bars, reports, home, ["net_income"])}
-    job = jobs.get(written, feed.feed_counts(bars, home)).catch_up()
+    job = {
+        "indicators": current_indicators(bars, home),
+        "days": days_with_reports(bars, reports, home, ["net_income"]),
+        "counts": feed.feed_counts(bars, home),
+    }[written].catch_up()
 
     def noting_the_plan(table, rows, *arguments):
         plans[table.folder] = plan_of(rows)
