@@ -14,7 +14,7 @@ from panelrank import defaults
 from panelrank.functions.dates import cutoff_date
 from panelrank.operators.boosting import Boosting
 from panelrank.operators.indicators import Indicators
-from panelrank.plans import ingest, quality, ranking, stores, studies, training
+from panelrank.plans import audit, ingest, portfolio, quality, ranking, stores, studies, training
 from panelrank.plans.dataset import build_dataset, read_dataset
 from panelrank.plans.incremental import DatasetInputs, update_dataset
 from panelrank.plans.panel import DatasetSettings, Panel
@@ -106,6 +106,12 @@ def validate_bars(spark: SparkSession, args: Namespace) -> None:
     quality.validate_bars(bars, _universe(spark, args), accepted, quarantine, args.start)
 
 
+def audit_folders(spark: SparkSession, args: Namespace) -> None:
+    """Account for every file in the two CSV folders, and quarantine the lines and cells that a build loses."""
+    files, quarantine = (StoredTable(spark, f"{args.home}/{name}") for name in ("files", "quarantine"))
+    files.replace(audit.audit_folders(args.prices, args.financials, quarantine))
+
+
 def consolidate(spark: SparkSession, args: Namespace) -> None:
     """Turn the financials folder into one wide table."""
     stores.consolidate_financials(args.financials, StoredTable(spark, args.output))
@@ -159,6 +165,12 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
     _publish(ranking.listed_as_of(_candidates(spark, args, cutoff), cutoff, dates, args.length), args)
 
 
+def portfolio_backtest(spark: SparkSession, args: Namespace) -> None:
+    """Follow day by day what money put into each month's list would have become against the benchmark."""
+    market, model = (_landed_panel(spark, args), inputs.benchmark(spark, args.landed)), load_model(spark, args.model)
+    portfolio.portfolio_backtest(*market, model, StoredTable(spark, args.output), args.length)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest, build, train and rank in order. Running it again with the same run id resumes it."""
     landed, settings = LandedTables(spark, args.landed), (_row_settings(args), _fit_settings(args))
@@ -253,6 +265,8 @@ def make_parser() -> ArgumentParser:
     add(refresh, *required(LANDED, HOME), run_id, START, UNIVERSE, KEEP_BENCHMARK, LENGTH, *ROW_OPTIONS, *FIT_OPTIONS)
     add(update, *required(LANDED, DATASET), *ROW_OPTIONS)
     add(validate_bars, *required(LANDED, HOME), START, UNIVERSE)
+    add(portfolio_backtest, *required(LANDED, MODEL, OUTPUT), LENGTH, *ROW_OPTIONS)
+    add(audit_folders, *required(PRICES, FINANCIALS, HOME))
     add(consolidate, *required(FINANCIALS, OUTPUT))
     add(merge_history, *required(LANDED, FINANCIALS, OUTPUT), UNIVERSE)
     add(study, study_kind, *required(LANDED, HOME), TODAY, DAYS_BACK, LENGTH, *ROW_OPTIONS, *FIT_OPTIONS)

@@ -17,6 +17,9 @@ from panelrank.operators.versions import newest
 # The kinds of statement in order of precedence, each with the suffix for a metric that an earlier kind also names.
 KIND_SUFFIXES = {"income": "", "balance": "_bal", "cashflow": "_cf"}
 
+# A line with one of these names could not be told from the columns that every financials file has.
+RESERVED_NAMES = ("symbol", "report_date", "sector")
+
 # Marks an amount that is text, as opposed to one that is absent.
 NOT_A_NUMBER = float("nan")
 
@@ -63,7 +66,8 @@ def merge_statements(usable: DataFrame) -> DataFrame:
 
     ``usable`` comes from ``usable_statements``; any further columns it has are passed on. A metric that an earlier
     kind also names gets its own kind's suffix, and if names still clash the earlier line wins. A line that holds
-    text where a number belongs is dropped whole. ``position`` orders a company's metrics as the vendor lists them.
+    text where a number belongs is dropped whole, as is one that then has a reserved name. ``position`` orders a
+    company's metrics as the vendor lists them.
     """
     passed_on = [name for name in usable.columns if name not in ("kind", "period_ends", "line_items")]
     kind_no = F.array_position(F.lit(list(KIND_SUFFIXES)), F.col("kind")).cast("int").alias("kind_no")
@@ -123,7 +127,7 @@ def _with_distinct_metrics(lines: DataFrame) -> DataFrame:
     suffix = F.when(named_earlier, F.element_at(F.lit(list(KIND_SUFFIXES.values())), F.col("kind_no"))).otherwise("")
     suffixed = lines.withColumns({"metric": F.concat("metric", suffix), "position": F.struct("kind_no", "line_no")})
     numbered = suffixed.withColumn("occurrence", F.row_number().over(same_metric.orderBy("kind_no", "line_no")))
-    return numbered.where(F.col("occurrence") == 1)
+    return numbered.where((F.col("occurrence") == 1) & ~F.col("metric").isin(*RESERVED_NAMES))
 
 
 def _amounts_of(metric: str) -> Column:

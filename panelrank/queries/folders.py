@@ -1,11 +1,17 @@
 """Reading and refreshing the per-symbol CSV folders."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelrank.operators.cleaning import drop_null_keys
-from panelrank.plans import ingest, quality, stores
+from panelrank.plans import audit, ingest, quality, stores
 from panelrank.queries import inputs
+from panelrank.session import scratch_folder
 from panelrank.sources import financial_folder, price_folder
+from panelrank.sources.landed import read_universe_csv
+from panelrank.sources.stored_table import CSV_WRITING
 
 
 def read_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +39,19 @@ def financial_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.metric_catalogue(spark, inputs.unpacked(spark, data_dir, "financial_files"))
 
 
+def audit_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file of both folders with what a build keeps of it; what it loses goes to a quarantine."""
+    return audit.audit_folders(*inputs.both_folders(spark, data_dir), inputs.new_table(spark))
+
+
+def refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the folders and the dataset from the symbol list as a CSV, and count what reaches each stage."""
+    listed, path = inputs.landed(spark, data_dir, "constituents").where(F.col("symbol") != ""), scratch_folder(spark)
+    listed.withColumnRenamed("symbol", "Symbol").write.options(**CSV_WRITING).csv(path)
+    refresh = replace(inputs.archived_refresh(spark, data_dir), universe=read_universe_csv(spark, path))
+    return refresh.prepare(inputs.TODAY.isoformat())
+
+
 def refresh_price_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price folder after replacing the files of the symbols that have new downloads."""
     folder = inputs.unpacked(spark, data_dir, "price_files")

@@ -29,7 +29,8 @@ def field(name: str) -> str:
     return f"fields[list_position(header, '{name}')]"
 
 
-PRICE_NUMBERS = ", ".join(f"{number(field(name))} AS {name}" for name in ("open", "high", "low", "close", "volume"))
+NUMBER_NAMES = ("open", "high", "low", "close", "volume")
+PRICE_NUMBERS = ", ".join(f"{number(field(name))} AS {name}" for name in NUMBER_NAMES)
 
 PRICE_LINES = f"""{_csv_lines("price", "price_files")}, dated_lines AS (
     SELECT symbol, line_no, {iso_date(field("date"))} AS trade_date,
@@ -118,3 +119,73 @@ UPSERT_FINANCIAL_HISTORY = statement(
     FROM (FROM stored_cells WHERE amount IS NOT NULL) s
     FULL JOIN (FROM fresh_cells WHERE amount IS NOT NULL) f USING (symbol, report_date, metric)""",
 )
+
+AUDIT_FOLDERS = statement(
+    PRICE_LINES,
+    STORED_CELLS,
+    f"""records AS (
+        SELECT 'prices' AS folder, symbol, line_no, {iso_date(field("date"))} AS day,
+            [{", ".join(map(field, NUMBER_NAMES))}] AS texts
+        FROM price_lines LEFT JOIN price_headers USING (symbol)
+        UNION ALL
+        SELECT 'financials', symbol, line_no, {iso_date(field("report_date"))}, [fields[n] FOR n IN places]
+        FROM financial_lines LEFT JOIN financial_headers USING (symbol)
+        LEFT JOIN (SELECT symbol, list(column_no) AS places FROM named_metrics GROUP BY symbol) USING (symbol)
+    ), judged AS (
+        SELECT folder, symbol || '.csv' AS file_name, line_no, day,
+            day IS NOT NULL AND line_no = max(line_no) OVER (PARTITION BY folder, symbol, day) AS kept,
+            len([text FOR text IN texts IF text <> '' AND {number("text")} IS NULL]) AS junk
+        FROM records WHERE line_no > 1
+    ), counted AS (
+        SELECT folder, file_name, count(DISTINCT day) AS kept_lines, count(line_no) - count(day) AS undated_lines,
+            count(day) - count(DISTINCT day) AS superseded_lines,
+            CAST(coalesce(sum(junk) FILTER (kept), 0) AS BIGINT) AS junk_cells, max(day) AS last_date
+        FROM (
+            SELECT 'prices' AS folder, file_name FROM price_files
+            UNION ALL SELECT 'financials', file_name FROM financial_files
+        ) LEFT JOIN judged USING (folder, file_name) GROUP BY folder, file_name
+    )""",
+    select="""
+    SELECT folder, file_name, CASE
+            WHEN NOT ends_with(file_name, '.csv') THEN 'ignored'
+            WHEN kept_lines + undated_lines = 0 THEN 'empty'
+            WHEN kept_lines = 0 THEN 'unusable'
+            WHEN undated_lines + superseded_lines + junk_cells > 0 THEN 'damaged'
+            ELSE 'ok' END AS status,
+        * EXCLUDE (folder, file_name)
+    FROM counted""",
+)
+
+REFRESH_COUNTS = statement(
+    FRESH_PRICES,
+    FRESH_CELLS,
+    PRICE_LINES,
+    f"""listed AS (
+        SELECT symbol FROM constituents WHERE symbol <> ''
+    ), new_prices AS (
+        FROM fresh_prices SEMI JOIN listed USING (symbol)
+    ), new_quarters AS (
+        SELECT DISTINCT symbol, report_date FROM fresh_cells SEMI JOIN listed USING (symbol)
+        WHERE strlen(symbol || '.csv') <= 250
+    ), folder_rows AS (
+        FROM {_refreshed("new_prices", "stored_prices")}
+    ), dataset_rows AS (
+        FROM folder_rows WHERE symbol <> 'SPY' AND symbol || '.csv' IN (
+            SELECT file_name FROM financial_files UNION SELECT symbol || '.csv' FROM new_quarters
+        )
+    ), staged AS (
+        SELECT 'listed' AS stage, symbol FROM listed
+        UNION ALL SELECT 'prices_saved', symbol FROM new_prices
+        UNION ALL SELECT 'financials_saved', symbol FROM new_quarters
+        UNION ALL SELECT 'price_folder', symbol FROM folder_rows
+        UNION ALL SELECT 'dataset', symbol FROM dataset_rows
+        UNION ALL SELECT 'candidates', symbol FROM dataset_rows
+        QUALIFY trade_date = max(trade_date) OVER (PARTITION BY symbol) AND close IS NOT NULL
+    ), stages AS (
+        SELECT unnest(['listed', 'prices_saved', 'financials_saved', 'price_folder', 'dataset', 'candidates']) AS stage
+    )""",
+    select="""
+    SELECT stage, count(symbol) AS row_count, count(DISTINCT symbol) AS symbol_count,
+        count(DISTINCT symbol) FILTER (symbol NOT IN (FROM listed)) AS unlisted_symbols
+    FROM stages LEFT JOIN staged USING (stage) GROUP BY stage""",
+)

@@ -47,6 +47,7 @@ MERGED_CELLS = f"""{DOWNLOADS}, chosen AS (
     FROM statement_lines WINDOW namesakes AS (PARTITION BY symbol, metric)
 ), winners AS (
     SELECT symbol, kind, line_no, name FROM suffixed JOIN latest USING (symbol, kind)
+    WHERE name NOT IN ('symbol', 'report_date', 'sector')
     QUALIFY row_number() OVER (PARTITION BY symbol, name ORDER BY kind_no, line_no) = 1
 ), merged_cells AS (
     SELECT symbol, report_date, name AS metric, {number("text")} AS amount

@@ -8,6 +8,7 @@ from panelrank.operators.trees import TreeModel
 from panelrank.operators.versions import current_bars, current_benchmark
 from panelrank.plans.panel import Panel
 from panelrank.plans.ranking import Candidates
+from panelrank.plans.refresh import Refresh
 from panelrank.session import scratch_folder, side_by_side
 from panelrank.sources.landed import LandedTables
 from panelrank.sources.model_store import load_model
@@ -71,6 +72,14 @@ def both_folders(spark: SparkSession, data_dir: str) -> list[str]:
     return side_by_side(spark, lambda archive: unpacked(spark, data_dir, archive), ("price_files", "financial_files"))
 
 
+def archived_refresh(spark: SparkSession, data_dir: str) -> Refresh:
+    """A refresh in a new home, whose two folders hold the files of their archives."""
+    refresh = Refresh(LandedTables(spark, data_dir), scratch_folder(spark))
+    folders = {"price_files": refresh.path("prices"), "financial_files": refresh.path("financials")}
+    side_by_side(spark, lambda archive: unpack_archive(refresh.landed.read(archive), folders[archive]), list(folders))
+    return refresh
+
+
 def new_table(spark: SparkSession) -> StoredTable:
     """A table in a new folder."""
     return StoredTable(spark, scratch_folder(spark))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.dates import cutoff_date, days_before
-from panelrank.plans import backtest, ranking
+from panelrank.plans import backtest, portfolio, ranking
 from panelrank.plans.ranking import Candidates
 from panelrank.queries import inputs
 
@@ -74,3 +74,9 @@ def monthly_ranking_performance(spark: SparkSession, data_dir: str) -> DataFrame
     """Each month's hit rate, excess return and turnover."""
     panel, model = inputs.panel(spark, data_dir), inputs.saved_model(spark, data_dir)
     return backtest.monthly_performance(panel, inputs.benchmark(spark, data_dir), model)
+
+
+def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, what money put into each month's list would have become against the benchmark."""
+    panel, model = inputs.panel(spark, data_dir), inputs.saved_model(spark, data_dir)
+    return portfolio.portfolio_backtest(panel, inputs.benchmark(spark, data_dir), model, inputs.new_table(spark))

@@ -2,6 +2,7 @@
 
 from panelrank.queries.dataset_sql import FILE_ROWS
 from panelrank.queries.inputs_sql import (
+    BENCHMARK,
     FEATURE_ROWS,
     INDICATOR_LIST,
     MODEL_INPUTS,
@@ -128,3 +129,36 @@ MONTHLY_RANKING_PERFORMANCE = statement(
         avg(excess) FILTER (is_pick) AS mean_excess_return, avg(label) FILTER (excess IS NOT NULL) AS base_rate
     FROM followed LEFT JOIN held USING (symbol, pool) GROUP BY pool""",
 )
+
+PORTFOLIO_BACKTEST = statement(
+    _MONTH_ENDS,
+    SCORED,
+    BENCHMARK,
+    """followed AS (
+        SELECT DISTINCT trade_date, CAST(date_trunc('month', trade_date) AS DATE) - 1 AS bought_on FROM feature_rows
+        WHERE trade_date > (SELECT last_day(min(pool)) FROM ranked)
+    ), held AS (
+        SELECT f.*, symbol FROM followed f JOIN ranked ON bought_on = last_day(pool) WHERE rank <= 20
+        UNION ALL SELECT *, 'SPY' FROM followed
+    ), priced AS (
+        SELECT symbol, trade_date, close FROM series WHERE close > 0 AND symbol <> 'SPY'
+        UNION ALL SELECT 'SPY', trade_date, close FROM benchmark_series WHERE close > 0
+    ), grown AS (
+        SELECT h.*, coalesce(today.close / bought.close, 1) AS growth FROM held h
+        ASOF LEFT JOIN priced today ON h.symbol = today.symbol AND h.trade_date >= today.trade_date
+        ASOF LEFT JOIN priced bought ON h.symbol = bought.symbol AND h.bought_on >= bought.trade_date
+    ), daily AS (
+        SELECT trade_date, CAST(count(*) - 1 AS INT) AS holdings,
+            coalesce(avg(growth) FILTER (symbol <> 'SPY'), 1) AS own, avg(growth) FILTER (symbol = 'SPY') AS market,
+            trade_date = max(trade_date) OVER (PARTITION BY bought_on) AS closes_month
+        FROM grown GROUP BY trade_date, bought_on
+    ), valued AS (
+        SELECT trade_date, holdings,
+            own * coalesce(product(own) FILTER (closes_month) OVER earlier, 1) AS portfolio_value,
+            market * coalesce(product(market) FILTER (closes_month) OVER earlier, 1) AS benchmark_value
+        FROM daily WINDOW earlier AS (ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    )""",
+    select="""
+    SELECT *, portfolio_value / greatest(1, max(portfolio_value) OVER (ORDER BY trade_date)) AS share_of_peak
+    FROM valued""",
+)

@@ -13,13 +13,14 @@ from panelrank.functions import csv_text
 from panelrank.functions.dates import format_date, parse_date
 from panelrank.functions.names import distinct_column_names, feature_name_of, quoted, text_array
 from panelrank.functions.numbers import parse_number
+from panelrank.operators.statements import RESERVED_NAMES
 from panelrank.operators.versions import REPORT_KEY, newest
 from panelrank.sources import symbol_files
 
 CELL_KEY = ("symbol", "report_date", "metric")
 
 # The columns of a file that are not metrics. A column without a name is not one either.
-NOT_METRICS = ("symbol", "report_date", "sector", "")
+NOT_METRICS = (*RESERVED_NAMES, "")
 
 # A table cannot usefully be wider than this. Cells have no such limit.
 MAX_WIDE_METRICS = 10_000

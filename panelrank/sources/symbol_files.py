@@ -16,6 +16,7 @@ from panelrank.sources.named_files import (
 )
 
 SUFFIX = ".csv"
+BLANK_LINES = ("", "\r")
 
 # The columns of Spark's reader of whole files.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -26,6 +27,14 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return _by_symbol(spark.read.load(with_hidden_files(spark, folder, SUFFIX), "binaryFile"))
 
 
+def read_every_file(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, body)`` for all files of a folder. Only CSV files are opened; the others count as empty."""
+    scan = spark.read.load(with_hidden_files(spark, folder, ""), "binaryFile").where(F.col("length") > 0)
+    is_csv, name = _file_name().endswith(SUFFIX), _file_name().alias("file_name")
+    unopened = scan.where(~is_csv).select(name).union(_empty_files(spark, folder)).withColumn("body", F.lit(""))
+    return scan.where(is_csv).select(name, F.col("content").cast("string").alias("body")).union(unopened)
+
+
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``read_files`` as a stream of the files that land in the folder. It warns of hidden ones, which it cannot see."""
     for name in hidden_file_names(spark, folder, SUFFIX):
@@ -36,10 +45,17 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
 def data_lines(files: DataFrame) -> DataFrame:
     """Each file's columns with the ``line_no`` and the ``fields`` of every line after its header that is not blank."""
     lines = files.select("*", F.posexplode(split_lines(F.col("body"))).alias("line_no", "line")).drop("body")
-    records = lines.where((F.col("line_no") > 0) & ~F.col("line").isin("", "\r"))
+    records = lines.where((F.col("line_no") > 0) & ~F.col("line").isin(*BLANK_LINES))
     return records.withColumn("fields", evaluated_once(split_fields(F.col("line"))))
 
 
+def records(body: Column) -> Column:
+    """``data_lines`` as a list of ``(line_no, line, fields)``, numbered as an editor would: the header is line 1."""
+    lines = F.transform(split_lines(body), lambda line, no: F.struct((no + 1).alias("line_no"), line.alias("line")))
+    filled = F.filter(lines, lambda each: (each["line_no"] > 1) & ~each["line"].isin(*BLANK_LINES))
+    return F.transform(filled, lambda each: each.withField("fields", split_fields(each["line"])))
+
+
 def list_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """The symbols that have a CSV file in the folder, even an empty one. No file is opened."""
     return all_symbols(read_files(spark, folder), folder)
@@ -47,9 +63,8 @@ def list_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_symbols(files: DataFrame, folder: str) -> DataFrame:
     """``list_symbols`` for a caller that already has the folder's ``files``, which spares Spark listing them again."""
-    spark = files.sparkSession
-    empty = small_frame(spark, [(name,) for name in empty_file_names(spark, folder)], "name string")
-    return files.select("symbol").union(empty.select(symbol_of(percent_decoded(F.col("name"))))).dropna()
+    empty = _empty_files(files.sparkSession, folder)
+    return files.select("symbol").union(empty.select(symbol_of(F.col("file_name")))).dropna()
 
 
 def symbol_of(file_name: Column) -> Column:
@@ -80,8 +95,16 @@ def unpack_archive(archive: DataFrame, folder: str) -> str:
     return folder
 
 
-def _by_symbol(scan: DataFrame) -> DataFrame:
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    names = small_frame(spark, [(name,) for name in empty_file_names(spark, folder)], "name string")
+    return names.select(percent_decoded(F.col("name")).alias("file_name"))
+
+
+def _file_name() -> Column:
     # Spark gives the name as part of a URI, which encodes it once more than it is on disk.
-    file_name = percent_decoded(percent_decoded(F.col("_metadata.file_name")))
-    files = scan.where(file_name.endswith(SUFFIX))
-    return files.select(symbol_of(file_name).alias("symbol"), F.col("content").cast("string").alias("body"))
+    return percent_decoded(percent_decoded(F.col("_metadata.file_name")))
+
+
+def _by_symbol(scan: DataFrame) -> DataFrame:
+    files = scan.where(_file_name().endswith(SUFFIX))
+    return files.select(symbol_of(_file_name()).alias("symbol"), F.col("content").cast("string").alias("body"))

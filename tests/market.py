@@ -176,6 +176,8 @@ def _statements() -> list[dict]:
         statement("EE", "balance", None, plain),
         statement("S00", "income", [first], [("Total Revenue", ["n/a"])]),
         statement("S01", "income", [None], plain),
+        statement("S02", "income", [first], [("sector", ["1"]), *plain]),
+        statement("S02", "balance", [first], [("sector", ["2"])]),
         statement(TOO_LONG_FOR_A_FILE, "income", [second, first], plain),
         *(statement(symbol, "income", [second, first], plain) for symbol in [*AWKWARD_SYMBOLS, "FF", None]),
     ]
@@ -213,6 +215,7 @@ def _price_bodies(chance: random.Random) -> dict[str, str]:
         "HEAD.csv": "symbol,date,close,volume\n",
         "NODATE.csv": "close\n2024-06-04\n",
         "AA.csv.tmp": body(DAYS[:3]),
+        ".notes": "",
     }
 
 

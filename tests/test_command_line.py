@@ -81,14 +81,38 @@ def test_the_backtest_prints_its_cutoff_and_list(spark, run, market_dir, tmp_pat
         ("stream indicators --home {home}", "indicators", "technical_features"),
         ("query calendar_gaps --output {home}/gaps", "gaps", "calendar_gaps"),
         ("validate-bars --home {home}", "quarantine", "validate_bars"),
+        ("portfolio-backtest --model {landed}/model_trees.parquet --output {home}/days", "days", "portfolio_backtest"),
     ],
 )
 def test_a_command_stores_its_result(spark, run, market_dir, tmp_path, command, table, query):
-    run(f"{command.format(home=tmp_path)} --landed {market_dir}")
+    run(f"{command.format(home=tmp_path, landed=market_dir)} --landed {market_dir}")
     expected = run_sql(sql_of(query), market_dir)
     assert_same_rows(StoredTable(spark, f"{tmp_path}/{table}").read().select(*expected.column_names), expected)
 
 
+def test_an_audit_sees_hidden_and_empty_files_and_quarantines_every_loss(spark, run, tmp_path):
+    # The files, the corrupt bytes included, are made up for the test.
+    bodies = {
+        "prices/_X.csv": b"date,close\n2024-01-02,bad\n\nlater,2\n2024-01-02,n/a\n",
+        "prices/.Y.csv": b"",
+        "prices/_notes": b"anything",
+        "financials/Z.csv": b'\xff\xfe"\nQ1,"',
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(body)
+    run(f"audit-folders --prices {tmp_path}/prices --financials {tmp_path}/financials --home {tmp_path}")
+    files, quarantine = (StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("files", "quarantine"))
+    statuses = {"_X.csv": "damaged", ".Y.csv": "empty", "_notes": "ignored", "Z.csv": "unusable"}
+    assert tuples(files, "file_name", "status") == sorted(statuses.items())
+    assert tuples(quarantine) == [
+        ("financials", "Z.csv", 2, "undated", None, 'Q1,"'),
+        ("prices", "_X.csv", 2, "superseded", None, "2024-01-02,bad"),
+        ("prices", "_X.csv", 4, "undated", None, "later,2"),
+        ("prices", "_X.csv", 5, "junk", "close", "n/a"),
+    ]
+
+
 def test_a_study_reports_per_fold(spark, run, market_dir, tmp_path):
     printed = run(f"study walk-forward --landed {market_dir} --home {tmp_path} --horizon 5 {SHORT_FIT}")
     assert "ROC AUC per fold" in printed
