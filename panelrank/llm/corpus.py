@@ -8,17 +8,20 @@ other columns may have any names.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.llm.execution import lookup, store
+from panelrank.llm.execution import sparse_join, store, store_counted
+from panelrank.session import task_rows
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
-    """One whole row for each non-null ``key``. A scan of the keys alone spares the shuffle if none is repeated."""
+    """One whole row for each non-null ``key``. The keys are counted first, so that only repeated rows are shuffled."""
     keyed = rows.where(F.col(key).isNotNull())
-    if keyed.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    repeated = keyed.groupBy(F.col(key).alias("id")).count().where(F.col("count") > 1).drop("count")
+    if repeated.isEmpty():
         return keyed
-    wrapped = keyed.select(F.struct("*").alias("row"))
-    greatest = F.max_by("row", F.struct(F.col("row")[content], F.to_json("row")))
-    return store(wrapped.groupBy(F.col("row")[key]).agg(greatest.alias("row")).select("row.*"))
+    wrapped = keyed.select(F.col(key).alias("id"), F.struct("*").alias("row"))
+    greatest = F.max_by("row", F.struct(F.col("row")[content], F.to_json("row"))).alias("row")
+    chosen = store(match_ids(wrapped, repeated, "left_semi").groupBy("id").agg(greatest))
+    return match_ids(wrapped, repeated, "left_anti").unionByName(chosen).select("row.*")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -29,6 +32,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    ids = lookup(rejected.select(F.col("doc_id").alias("id")).distinct())
-    wrapped = one_row_per_id(docs).select(F.struct("*").alias("row"))
-    return wrapped.join(ids, F.col("row.doc_id") == F.col("id"), "left_anti").select("row.*")
+    doc_id = F.col("doc_id").cast("long").alias("id")
+    wrapped = one_row_per_id(docs).select(doc_id, F.struct("*").alias("row"))
+    return match_ids(wrapped, rejected.select(doc_id).distinct(), "left_anti").select("row.*")
+
+
+def match_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with one column of ids. Few ids are broadcast; with many, only the rows they name move."""
+    (key,), (stored, count) = ids.columns, store_counted(ids)
+    if count <= task_rows(rows.sparkSession):
+        return rows.join(stored.hint("broadcast"), key, how)
+    return sparse_join(rows, stored, key, how)

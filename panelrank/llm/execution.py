@@ -4,10 +4,11 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.session import scratch_folder, task_rows
@@ -18,6 +19,10 @@ Batches = Iterator[pa.RecordBatch]
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CODE_ARCHIVE = "panelrank-code.zip"
 
+# A filter of join keys is a table of at most this many 64-bit words. Fuller than this, it spares fewer rows.
+FILTER_WORDS = 1 << 21
+KEYS_PER_WORD = 4
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, where they outlive any executor."""
@@ -43,6 +48,27 @@ def lookup(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast") if count <= task_rows(rows.sparkSession) else stored
 
 
+def sparse_join(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
+    """Join wide ``rows`` to a table that has only some of their keys, of the same type, without shuffling the others.
+
+    A broadcast Bloom filter of bounded size tells which rows can have a partner. ``how`` is 'left', 'left_semi' or
+    'left_anti'.
+    """
+    stored, count = store_counted(few)
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(min(count // KEYS_PER_WORD + 1, FILTER_WORDS)))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda one, other: one.bitwiseOR(other), map(_bit, places))
+    words = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")).hint("broadcast")
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    # The size of its files says too little about a table of lists for Spark to broadcast it on that ground.
+    joined = rows.join(words, passes, "left_semi").join(stored.hint("merge"), key, how)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(rows.join(words, passes, "left_anti"), allowMissingColumns=True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -78,6 +104,10 @@ def ship_code(spark: SparkSession) -> None:
     context.addPyFile(f"{folder.uri}/{CODE_ARCHIVE}")
 
 
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free a write's shuffle files as soon as it ends. Nothing needs them once the table is stored."""

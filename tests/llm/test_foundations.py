@@ -10,12 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelrank.llm.arrays import ASCII_WHITESPACE, Ragged, slabs, word_hashes
 from panelrank.llm.components import connected_components
 from panelrank.llm.corpus import one_row_per_id, without
-from panelrank.llm.execution import SHUFFLE_CLEANUP, lookup, store_counted
+from panelrank.llm.execution import SHUFFLE_CLEANUP, lookup, sparse_join, store_counted
 from panelrank.llm.tokenization import Vocabulary
 from panelrank.session import small_frame
 from tests.comparing import tuples
@@ -66,19 +67,28 @@ def test_components_of_a_chain_a_hub_and_a_ring(spark, any_group_size):
     assert tuples(connected_components(small_frame(spark, links, "node long, root long"))) == expected
 
 
-def test_rows_with_one_id_are_the_document_with_the_greatest_text(spark):
+def test_rows_with_one_id_are_the_document_with_the_greatest_text(spark, any_group_size):
     rows = [(1, "b", "x"), (1, "a", "y"), (1, None, "z"), (2, None, None), (2, None, None), (None, "c", "x")]
+    rows += [(3, "c", "x"), (3, "c", "y"), (4, "d", "x")]
     chosen = one_row_per_id(small_frame(spark, rows, "doc_id long, text string, count string"))
-    assert tuples(chosen) == [(1, "b", "x"), (2, None, None)]
+    assert tuples(chosen) == [(1, "b", "x"), (2, None, None), (3, "c", "y"), (4, "d", "x")]
 
 
-def test_dropping_documents_keeps_every_column(spark):
-    docs = documents(spark, ["a", None, "c"])
-    kept = without(docs, small_frame(spark, [(2,), (2,)], "doc_id long"))
+def test_dropping_documents_keeps_every_column(spark, any_group_size):
+    docs = documents(spark, ["a", None, "c", "d"]).withColumn("doc_id", F.col("doc_id").cast("int"))
+    kept = without(docs, small_frame(spark, [(2,), (2,), (3,), (9,)], "doc_id long"))
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id", "text", "row") == [(0, "a", "clash"), (1, None, "clash")]
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("filter_words", [1000, 2])
+def test_a_sparse_join_equals_a_plain_one_however_full_its_filter_is(spark, monkeypatch, how, filter_words):
+    monkeypatch.setattr("panelrank.llm.execution.FILTER_WORDS", filter_words)
+    rows, few = spark.range(-500, 500), spark.range(-600, 600, 7).selectExpr("id", "array(id) AS list")
+    assert tuples(sparse_join(rows, few, "id", how)) == tuples(rows.join(few, "id", how))
+
+
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, large_groups, capsys):
     for rows, marked in ((2, True), (3, False)):
         lookup(spark.range(rows)).explain(extended=True)
