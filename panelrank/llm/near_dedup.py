@@ -1,13 +1,15 @@
 """Grouping near-duplicate documents with MinHash.
 
 1. Documents with the same shingle set are represented by the first of them.
-2. Each band of a signature names a bucket. A bucket's smallest document is its centre, and the candidate edges form a
-   star around it, so a bucket of n documents costs n - 1 comparisons.
+2. Each band of a signature names a bucket, whose candidate edges form a star, so that n documents cost n - 1
+   comparisons. The centre is the most typical member: the one with most company in all its buckets.
 3. Edges are confirmed on the full sets, and the confirmed ones are closed into components.
 4. A star misses two leaves that resemble each other but not the centre. Wherever the leaves of a bucket still lie in
    different components, those outside the largest are therefore compared with the other leaves as well.
+   Where they are many, as around a common passage, those with too much text of their own are ruled out first.
 
-Comparisons run in tiles of bounded size, and a tile returns only a spanning forest, never its pairs.
+Comparisons run in tiles of bounded size, and a tile returns only a spanning forest, never its pairs. A group of near
+copies costs time in proportion to its size times the number of its members that narrowly fail to be linked.
 """
 
 import math
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from panelrank.llm import minhash
 from panelrank.llm.arrays import Ragged, slabs
 from panelrank.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from panelrank.llm.corpus import texts_of, without
+from panelrank.llm.corpus import match_ids, texts_of, without
 from panelrank.llm.execution import Batches, lookup, map_batches, map_groups, store
 
 
@@ -60,20 +62,19 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     texts = texts_of(docs)
     schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"
     sketches = store(map_batches(texts, _sketch, schema, settings))
-    originals = lookup(_first_of_several(sketches.where("n_shingles > 0"), "digest", "original"))
-    members = sketches.join(originals, "digest", "left").withColumn("component", F.coalesce("original", "doc_id"))
-
-    load = F.greatest(F.lit(1 / settings.tile_documents), F.col("n_shingles") / settings.tile_shingles)
-    places = members.where("doc_id = component").select("doc_id", F.explode("buckets").alias("bucket"))
-    centres = store(_first_of_several(places, "bucket", "centre"))
-    stars = store(places.join(centres, "bucket"))
-    involved = lookup(stars.select("doc_id").distinct().join(sketches.select("doc_id", load.alias("load")), "doc_id"))
-    candidates = store(texts.join(involved, "doc_id", "left_semi"))
+    worded = sketches.where("n_shingles > 0")
+    equal = worded.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    members = sketches.join(lookup(equal.where("n > 1")), "digest", "left")
+    members = members.withColumn("component", F.coalesce("first", "doc_id"))
 
+    stars, involved = _stars(members.where("doc_id = component"), settings)
+    candidates = store(match_ids(texts, involved.select("doc_id"), "left_semi"))
     around = stars.select("centre", "doc_id").distinct().join(involved, "doc_id")
     around = around.withColumns({"component": F.col("doc_id"), "probe": F.col("doc_id") == F.col("centre")})
     by_stars = connected_components(_confirm(around, candidates, settings))
-    by_leaves = connected_components(_confirm(_unsettled(stars, by_stars, involved), candidates, settings))
+
+    leaves = _within_reach(store(_unsettled(stars, by_stars).join(involved, "doc_id")), candidates, settings)
+    by_leaves = connected_components(_confirm(_with_probes(leaves), candidates, settings))
 
     grouped = _follow(_follow(members, by_stars), by_leaves)
     kept = F.col("doc_id") == F.col("component")
@@ -85,10 +86,19 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
     return without(docs, group_near_duplicates(docs, settings).where(~F.col("kept")))
 
 
-def _first_of_several(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """The smallest ``doc_id``, as ``name``, of each ``key`` that has more than one."""
-    ends = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.max("doc_id").alias("last"))
-    return ends.where(F.col(name) < F.col("last")).drop("last")
+def _stars(sketches: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFrame, DataFrame]:
+    """``(bucket, doc_id, centre)`` of the shared buckets, and the sizes of their documents.
+
+    A document's ``load`` is the share of a tile that it fills.
+    """
+    places = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    shared = store(places.join(store(places.groupBy("bucket").count().where(F.col("count") > 1)), "bucket"))
+    company = shared.groupBy("doc_id").agg(F.sum("count").alias("company"))
+    load = F.greatest(F.lit(1 / settings.tile_documents), F.col("n_shingles") / settings.tile_shingles)
+    involved = lookup(company.join(sketches.select("doc_id", "n_shingles", load.alias("load")), "doc_id"))
+    most_typical = F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre")
+    centres = store(shared.join(involved, "doc_id").groupBy("bucket").agg(most_typical))
+    return store(shared.drop("count").join(centres, "bucket")), involved
 
 
 def _follow(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -97,22 +107,44 @@ def _follow(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("root", "component")).drop("root")
 
 
-def _unsettled(stars: DataFrame, components: DataFrame, loads: DataFrame) -> DataFrame:
-    """Per centre, the leaves of buckets that span several components. Those outside the largest one are probes."""
+def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
+    """Per centre, the leaves of those buckets whose leaves lie in several components."""
     leaves = _follow(stars.where("doc_id != centre").withColumn("component", F.col("doc_id")), components)
     mixed = leaves.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    remaining = leaves.join(store(mixed), "bucket", "left_semi").select("centre", "doc_id", "component").distinct()
-    remaining = store(remaining.join(loads, "doc_id"))
-    sizes = remaining.groupBy("centre", "component").count()
+    return leaves.join(store(mixed), "bucket", "left_semi").select("centre", "doc_id", "component").distinct()
+
+
+def _within_reach(leaves: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The leaves without those that provably resemble no other, wherever a centre has more than a tile of them.
+
+    A leaf shares at most the shingles that some other leaf has too, and with a partner no smaller than the smallest.
+    """
+    groups = leaves.groupBy("centre").agg(F.sum("load").alias("tiles"), F.min("n_shingles").alias("smallest"))
+    crowded = lookup(groups.where("tiles > 1"))
+    if crowded.isEmpty():
+        return leaves
+    crowd = texts.join(leaves.join(crowded, "centre").select("doc_id").distinct(), "doc_id")
+    shingles = map_batches(crowd, _list_shingles, "doc_id long, shingle long", settings)
+    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    own = lookup(holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("unshared")))
+
+    size, overlap = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("unshared")
+    reachable = 100 * overlap >= settings.min_percent * (size + F.greatest("smallest", overlap) - overlap)
+    rated = leaves.join(crowded, "centre", "left").join(own, "doc_id", "left")
+    return store(rated.where(F.col("smallest").isNull() | reachable).select(*leaves.columns))
+
+
+def _with_probes(leaves: DataFrame) -> DataFrame:
+    """Mark as ``probe`` the leaves outside the largest component around their centre."""
+    sizes = leaves.groupBy("centre", "component").count()
     largest = lookup(sizes.groupBy("centre").agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
-    return remaining.join(largest, "centre").withColumn("probe", F.col("component") != F.col("largest"))
+    return leaves.join(largest, "centre").withColumn("probe", F.col("component") != F.col("largest"))
 
 
 def _confirm(around: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Links between components, from comparing the probes around each centre with all documents around it.
 
-    ``load`` is the share of a tile that a document fills. Where there is more than one tile, the probes have the first
-    ones to themselves, and each of those meets every tile.
+    Where there is more than one tile, the probes have the first ones to themselves, and each of those meets every tile.
     """
 
     def tiles_for(chosen: Column) -> Column:
@@ -146,6 +178,12 @@ def _sketch(batches: Batches, settings: NearDuplicateSettings) -> Batches:
         )
 
 
+def _list_shingles(batches: Batches, settings: NearDuplicateSettings) -> Batches:
+    for slab in slabs(batches):
+        sets = minhash.shingle_sets(Ragged.of_bytes(slab["text"]), settings.shingle_words)
+        yield pa.record_batch({"doc_id": slab["doc_id"].take(sets.owners), "shingle": sets.values.view(np.int64)})
+
+
 def _compare(tile: pa.Table, settings: NearDuplicateSettings) -> pa.Table:
     sets = minhash.shingle_sets(Ragged.of_bytes(tile["text"]), settings.shingle_words)
     probes, components = np.flatnonzero(tile["probe"].to_numpy()), tile["component"].to_numpy()

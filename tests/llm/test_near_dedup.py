@@ -56,7 +56,7 @@ def test_groups_equal_those_from_all_pairs(spark, settings):
     for _ in range(12):
         drifting.append(edited(chance, drifting[-1], 3))
     texts = [*(edited(chance, base, chance.randint(0, 6)) for _ in range(60)), *drifting]
-    texts += [long, edited(chance, long, 99)]
+    texts += [long, edited(chance, long, 99), *(f"{long[:900]} {prose(chance, own)}" for own in range(4, 60))]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "Two words", "two\tWORDS ", "two words more", "É é", "é é"]
     chance.shuffle(texts)
     found = by_id(group_near_duplicates(documents(spark, texts), settings), "n_shingles", "component_id", "kept")
