@@ -7,6 +7,7 @@ Most lines are unique, and two Bloom filters keep those from ever being shuffled
 2. The once-seen filter grows with the corpus and never leaves the executors. The twice-seen one is broadcast, folded to
    at most ``filter_bytes``. If it is too full, more lines are suspected, but the result stays the same.
 3. Suspected lines are shuffled by their text, to count their documents exactly and to choose the one that keeps them.
+   Of the documents, only those that may lose a line are shuffled to learn which.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from panelrank.llm import bloom
 from panelrank.llm.arrays import Ragged, slabs
 from panelrank.llm.corpus import one_row_per_id
-from panelrank.llm.execution import Batches, map_batches, map_groups, shuffle_partitions, store
+from panelrank.llm.execution import Batches, map_batches, map_groups, shuffle_partitions, sparse_join, store
 
 SLAB_BYTES = 1 << 23
 BLANK = r"\A[\x20\x09-\x0D]*\z"
@@ -84,7 +85,7 @@ def _without_shared_lines(rows: DataFrame, settings: LineSettings) -> DataFrame:
     line_feeds = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit("")))
     # Passing the lines through a one-element array splits the text once, and not again for every line.
     remaining = F.transform(F.array(F.split("text", "\n")), _rejoined)[0]
-    return docs.join(dropped, "doc_id", "left").select(
+    return sparse_join(docs, dropped, "doc_id", "left").select(
         "doc_id",
         (line_feeds + 1).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
