@@ -5,6 +5,7 @@ containment instead, tuned separately for each partition of the items by size:
 
 * An item's sketch is its k smallest shingle hashes. A document that holds enough of the item can lack only so many of
   its shingles, and k exceeds that number for the partition's largest size. The search therefore misses nothing.
+  Stock phrases, which many items have, count as larger than any hash, so that they do not pair those with every text.
 * A partition's ceiling is the largest hash in its sketches. A document's sketch is all its hashes under the ceilings of
   the partitions whose items it is long enough to hold.
 
@@ -16,14 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.llm.corpus import one_row_per_id, texts_of, without
+from panelrank.llm.corpus import match_ids, one_row_per_id, texts_of, without
 from panelrank.llm.execution import lookup, store
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# A sketch has this many hashes beyond those that may be missing, so that one stock phrase makes no candidate.
+# A sketch has this many hashes beyond those that may be missing, so that one chance phrase makes no candidate.
 SKETCH_MARGIN = 3
 
+# A shingle is a stock phrase if more items than this have it.
+STOCK_ITEMS = 8
+
 
 @dataclass(frozen=True)
 class ContainmentSettings:
@@ -64,10 +68,10 @@ def find_contamination(
     sketches = store(_sketch_items(wording, settings))
     candidates = lookup(_candidates(texts, sketches, settings))
 
-    suspects = texts.join(candidates, "doc_id", "left_semi")
+    suspects = match_ids(texts, candidates.select("doc_id").distinct(), "left_semi")
     spelled = _shingles(suspects, "doc_id", width).select("doc_id", _spelling(width).alias("shingle"), _hash(width))
     known = spelled.join(lookup(wording.select("hash").distinct()), "hash", "left_semi").drop("hash").distinct()
-    shared = known.join(wording, "shingle").join(candidates, ["doc_id", "item_id"])
+    shared = wording.join(candidates, "item_id").join(known, ["doc_id", "shingle"], "left_semi")
     counted = shared.groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_shared"))
     n_shared, n_shingles = F.col("n_shared"), F.col("n_shingles")
     return counted.where(n_shingles - n_shared <= settings.may_lack(n_shingles)).select(
@@ -103,9 +107,11 @@ def _spelling(width: int) -> Column:
 
 def _sketch_items(wording: DataFrame, settings: ContainmentSettings) -> DataFrame:
     """Per item: its size, its ``partition`` (the next power of two), its ``sketch`` and the hits that it needs."""
-    sized = wording.groupBy("item_id").agg(F.count("*").alias("n_shingles"), F.collect_set("hash").alias("hashes"))
+    stock = lookup(wording.groupBy("hash").count().where(F.col("count") > STOCK_ITEMS))
+    hashes = F.sort_array(F.collect_set(F.struct(F.zeroifnull("count"), "hash")))["hash"].alias("hashes")
+    sized = wording.join(stock, "hash", "left").groupBy("item_id").agg(F.count("*").alias("n_shingles"), hashes)
     placed = sized.withColumn("partition", F.pow(2, F.ceil(F.log2("n_shingles"))).cast("long"))
-    sketch = F.slice(F.sort_array("hashes"), 1, (settings.may_lack(F.col("partition")) + SKETCH_MARGIN).cast("int"))
+    sketch = F.slice("hashes", 1, (settings.may_lack(F.col("partition")) + SKETCH_MARGIN).cast("int"))
     needed = F.size(sketch) - settings.may_lack(F.col("n_shingles"))
     return placed.select("item_id", "n_shingles", "partition", sketch.alias("sketch"), needed.alias("needed"))
 

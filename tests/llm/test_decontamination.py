@@ -40,6 +40,15 @@ def test_items_of_every_size_are_found_exactly_down_to_the_threshold(spark, sett
     assert found == brute_force(texts, items, settings) and len(found) > 40
 
 
+def test_items_that_consist_mostly_or_wholly_of_stock_phrases_are_still_found(spark):
+    chance = random.Random(8)
+    instruction = prose(chance, 30)
+    items = [f"{instruction} {prose(chance, own)}" for own in range(20)]
+    texts = [instruction, items[-1], instruction[:-30]]
+    found = tuples(find_contamination(documents(spark, texts), benchmark(spark, items)))
+    assert found == brute_force(texts, items, ContainmentSettings())
+
+
 def test_an_empty_side_gives_no_rows(spark):
     text = ["one two three four five six"]
     assert find_contamination(documents(spark, []), benchmark(spark, text)).isEmpty()
