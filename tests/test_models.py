@@ -41,11 +41,11 @@ def run(dataset, tmp_path_factory):
     return train_evaluate(dataset, str(tmp_path_factory.mktemp("model")), SHORT)
 
 
-def test_the_default_settings_reach_mllib_with_a_new_sample_for_each_step():
+def test_the_default_settings_reach_mllib_with_a_new_sample_for_each_step(spark):
     boosting, names = Boosting(), ("maxDepth", "subsamplingRate", "featureSubsetStrategy", "bootstrap")
     assert (boosting.rounds, boosting.learning_rate, boosting.seed) == (400, 0.05, 42)
     assert [boosting.grower(0).getOrDefault(name) for name in names] == [6, 0.8, "0.8", False]
-    assert boosting.grower(0).getSeed() != boosting.grower(4).getSeed() and boosting.grower(399).getNumTrees() == 1
+    assert boosting.grower(0).getSeed() != boosting.grower(8).getSeed() and boosting.grower(399).getNumTrees() == 1
 
 
 @pytest.mark.parametrize("trees_per_step", [1, 3])
