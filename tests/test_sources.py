@@ -64,8 +64,9 @@ def test_a_refresh_replaces_a_file_however_its_name_is_spelt(spark, tmp_path, th
     assert {row.symbol for row in price_folder.read_prices(spark, folder).collect()} == set(symbols.values())
 
     fresh = [(symbol, date(2024, 1, 2), 9.0, None) for symbol in sorted({*symbols.values(), "É" * 45})]
-    too_long = ("L" * 300, *fresh[0][1:])
-    assert dict(tuples(price_folder.write_prices(small_frame(spark, [*fresh, too_long], PRICES), folder)))["L" * 300] == 0
+    too_long = "L" * 300
+    saved = price_folder.write_prices(small_frame(spark, [*fresh, (too_long, *fresh[0][1:])], PRICES), folder)
+    assert dict(tuples(saved))[too_long] == 0
     assert tuples(price_folder.read_prices(spark, folder)) == fresh
     assert {path.name for path in tmp_path.glob("*.csv")} == {*symbols, "É" * 45 + ".csv"}
 
