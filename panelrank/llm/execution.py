@@ -16,7 +16,14 @@ from panelrank.sources.hadoop import HadoopFolder
 
 Batches = Iterator[pa.RecordBatch]
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What holds while a table is stored. No result depends on it.
+STORING_SETTINGS = {
+    # Nothing needs a write's shuffle files once the table is there.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are worked on in far smaller slabs than Spark's usual batches, which would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 CODE_ARCHIVE = "panelrank-code.zip"
 
 # A filter of join keys is a table of at most this many 64-bit words. Fuller than this, it spares fewer rows.
@@ -27,7 +34,7 @@ KEYS_PER_WORD = 4
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, where they outlive any executor."""
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
-    with _releasing_shuffles(spark):
+    with _settings(spark, STORING_SETTINGS):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -80,8 +87,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def map_batches(rows: DataFrame, step: Callable[..., Batches], schema: str, *arguments) -> DataFrame:
     """Run ``step(batches, *arguments)`` on every partition."""
+
+    def run(batches: Batches) -> Batches:
+        yield from step(batches, *arguments)
+        # Workers outlive their tasks, and an idle one should not hold on to what its last task needed.
+        pa.default_memory_pool().release_unused()
+
     ship_code(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: step(batches, *arguments), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], step: Callable[..., pa.Table], schema: str, *arguments) -> DataFrame:
@@ -109,11 +122,12 @@ def _bit(place: Column) -> Column:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a write's shuffle files as soon as it ends. Nothing needs them once the table is stored."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

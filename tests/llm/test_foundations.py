@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from panelrank.llm.arrays import ASCII_WHITESPACE, Ragged, slabs, word_hashes
 from panelrank.llm.components import connected_components
 from panelrank.llm.corpus import one_row_per_id, without
-from panelrank.llm.execution import SHUFFLE_CLEANUP, lookup, sparse_join, store_counted
+from panelrank.llm.execution import STORING_SETTINGS, lookup, sparse_join, store_counted
 from panelrank.llm.tokenization import Vocabulary
 from panelrank.session import small_frame
 from tests.comparing import tuples
@@ -96,7 +96,7 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, large_groups, capsys):
 
 
 def test_storing_counts_the_rows_and_leaves_the_session_as_it_was(spark):
-    before = spark.conf.get(SHUFFLE_CLEANUP)
+    before = list(map(spark.conf.get, STORING_SETTINGS))
     stored, count = store_counted(spark.range(10).selectExpr("id % 3").distinct())
-    assert count == 3 and spark.conf.get(SHUFFLE_CLEANUP) == before
+    assert count == 3 and list(map(spark.conf.get, STORING_SETTINGS)) == before
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
