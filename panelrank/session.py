@@ -21,6 +21,11 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A shuffled price row is a few bytes, but becomes dozens of computed columns; do not merge small tasks too eagerly.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every sort and aggregate of a task takes a whole page, by default of 64 MB, and a chain of windows has many.
+    # A task can address 8,192 pages, so these serve executors with up to 64 GB of execution memory.
+    "spark.buffer.pageSize": "8m",
+    # Sixteen years of trading days overflow a window's usual buffer of 4,096 rows. This one holds a century.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
     # Wide plans are quicker to build without a recorded call site for every column, and need more generated classes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
