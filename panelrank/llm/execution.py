@@ -3,7 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from pathlib import Path
 
@@ -30,20 +31,51 @@ CODE_ARCHIVE = "panelrank-code.zip"
 FILTER_WORDS = 1 << 21
 KEYS_PER_WORD = 4
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, where they outlive any executor."""
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession)
-    with _settings(spark, STORING_SETTINGS):
+    with storing_settings(spark):
         rows.write.parquet(folder)
+    if removals := _removals.get():
+        shared, _, made = folder.rpartition("/")
+        removals.callback(HadoopFolder(spark, shared).discard, made)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``store``, with the number of rows, which is taken while they are written."""
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of the block, remove the tables that ``store`` has made within it, and no others."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+@contextmanager
+def storing_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STORING_SETTINGS`` for the length of the block."""
+    before = {name: spark.conf.get(name) for name in STORING_SETTINGS}
+    try:
+        for name, value in STORING_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def store_measured(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """Like ``store``, with the sum of an ``amount`` over the rows, which is taken while they are written."""
     written = Observation()
-    stored = store(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    stored = store(rows.observe(written, F.sum(amount).alias("total")))
+    return stored, written.get["total"] or 0
+
+
+def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``store``, with the number of rows."""
+    return store_measured(rows, F.lit(1))
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -119,15 +151,3 @@ def ship_code(spark: SparkSession) -> None:
 
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
