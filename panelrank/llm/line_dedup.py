@@ -2,14 +2,16 @@
 
 Most lines are unique, and two Bloom filters keep those from ever being shuffled:
 
-1. The filters are divided into slices by hash. The hashes of all lines travel to their slices as packed arrays, eight
-   bytes each, and pass through the once-seen filter into the twice-seen one.
+1. The filters are divided by hash into slices, as many as it takes to keep each of a bounded size. The hashes of all
+   lines travel to their slices as packed arrays, eight bytes each, and pass through the once-seen filter into the
+   twice-seen one.
 2. The once-seen filter grows with the corpus and never leaves the executors. The twice-seen one is broadcast, folded to
    at most ``filter_bytes``. If it is too full, more lines are suspected, but the result stays the same.
 3. Suspected lines are shuffled by their text, to count their documents exactly and to choose the one that keeps them.
    Of the documents, only those that may lose a line are shuffled to learn which.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,24 +25,41 @@ from xxhash import xxh3_64_intdigest
 from panelrank.llm import bloom
 from panelrank.llm.arrays import Ragged, slabs
 from panelrank.llm.corpus import one_row_per_id
-from panelrank.llm.execution import Batches, map_batches, map_groups, shuffle_partitions, sparse_join, store
+from panelrank.llm.execution import (
+    Batches,
+    map_batches,
+    map_groups,
+    shuffle_partitions,
+    sparse_join,
+    store,
+    store_measured,
+)
 
 SLAB_BYTES = 1 << 23
 BLANK = r"\A[\x20\x09-\x0D]*\z"
 
+# Spark reads stored rows thousands at a time, whatever their size, so packed hashes are stored in short ones.
+STORED_ROW_BYTES = 1 << 10
+
 
 @dataclass(frozen=True)
 class LineSettings:
-    """A line of ``min_chars`` that ``min_documents`` share stays only in the first of them, or else in the last."""
+    """A line of ``min_chars`` that ``min_documents`` share stays only in the first of them, or else in the last.
+
+    The other two only bound memory: the broadcast filter has ``filter_bytes``, and a slice about ``slice_hashes``.
+    """
 
     min_chars: int = 40
     min_documents: int = 5
     keep_first: bool = True
     filter_bytes: int = 1 << 27
+    slice_hashes: int = 1 << 23
 
     def __post_init__(self):
         if self.min_documents < 2:
             raise ValueError("A line is shared only if at least two documents have it.")
+        if self.slice_hashes < 1:
+            raise ValueError("A slice must hold at least one hash.")
 
 
 def dedup_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
@@ -101,8 +120,10 @@ def _rejoined(lines: Column) -> Column:
 
 def _twice_seen(texts: DataFrame, settings: LineSettings) -> Ragged:
     """The words of the twice-seen filter, slice by slice."""
-    slices = shuffle_partitions(texts.sparkSession)
-    packed = map_batches(texts, _pack_hashes, "slice long, hashes binary", slices, settings)
+    hashed = map_batches(texts, _hash_lines, "hashes binary", settings)
+    stored, size = store_measured(hashed, F.octet_length("hashes"))
+    slices = max(shuffle_partitions(texts.sparkSession), math.ceil(size / 8 / settings.slice_hashes))
+    packed = map_batches(stored, _deal_hashes, "slice long, hashes binary", slices)
     words_per_slice = settings.filter_bytes // 8 // slices
     filled = map_groups(packed, ["slice"], _fill_slice, "slice long, words binary", words_per_slice)
     words = [np.zeros(1, np.uint64)] * slices
@@ -121,12 +142,23 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, keys), np.uint64, len(keys))
 
 
-def _pack_hashes(batches: Batches, slices: int, settings: LineSettings) -> Batches:
+def _at_most_twice(hashes: np.ndarray) -> np.ndarray:
+    """Twice says all there is to say, so a line that is everywhere adds no more to a batch than any other repeat."""
+    distinct, counts = np.unique(hashes, return_counts=True)
+    return np.repeat(distinct, np.minimum(counts, 2))
+
+
+def _hash_lines(batches: Batches, settings: LineSettings) -> Batches:
     for slab in slabs(batches, SLAB_BYTES):
         keys = [key for lines in _keyed_lines(slab) for key in set(lines) if len(key) >= settings.min_chars]
-        distinct, counts = np.unique(_hashes(keys), return_counts=True)
-        # Twice says all there is to say, so a line that is everywhere adds no more to its slice than any other.
-        hashes = np.repeat(distinct, np.minimum(counts, 2))
+        content = _at_most_twice(_hashes(keys)).view(np.uint8)
+        borders = np.append(np.arange(0, len(content), STORED_ROW_BYTES), len(content))
+        yield pa.record_batch({"hashes": Ragged(content, borders).to_binary()})
+
+
+def _deal_hashes(batches: Batches, slices: int) -> Batches:
+    for batch in batches:
+        hashes = _at_most_twice(Ragged.of_bytes(batch["hashes"]).values.view(np.uint64))
         owners = (hashes % np.uint64(slices)).view(np.int64)
         numbers, sizes = np.unique(owners, return_counts=True)
         packed = Ragged.of_lengths(hashes[np.argsort(owners)].view(np.uint8), 8 * sizes)

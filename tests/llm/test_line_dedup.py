@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from panelrank.llm import bloom, queries, queries_sql
-from panelrank.llm.line_dedup import LineSettings, dedup_lines, drop_shared_lines
+from panelrank.llm.line_dedup import LineSettings, _twice_seen, dedup_lines, drop_shared_lines
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 
+FINE_SLICES = LineSettings(slice_hashes=2)
+
 
 def brute_force(texts, settings):
     def key(line):
@@ -38,7 +40,7 @@ def test_the_second_filter_holds_every_repeat_and_few_others_even_when_folded():
 
 
 @pytest.mark.parametrize(
-    "settings", [LineSettings(), LineSettings(keep_first=False, filter_bytes=8), LineSettings(0, 2)]
+    "settings", [LineSettings(), LineSettings(keep_first=False, filter_bytes=8), LineSettings(0, 2), FINE_SLICES]
 )
 def test_odd_texts_lose_exactly_their_shared_lines(spark, settings):
     chance = random.Random(11)
@@ -50,6 +52,17 @@ def test_odd_texts_lose_exactly_their_shared_lines(spark, settings):
     assert found == brute_force(texts, settings)
 
 
+@pytest.mark.parametrize("lines", [3000, 9000])
+def test_more_lines_make_more_slices_but_a_line_that_is_everywhere_does_not(spark, lines):
+    text = "concat(lpad(id, 40, '0'), '\n', repeat('x', 40)) AS text"
+    texts = spark.range(0, lines, 1, 2).selectExpr("id AS doc_id", text)
+    assert len(_twice_seen(texts, LineSettings(slice_hashes=100))) == lines // 100 + 1
+
+
+def test_texts_without_any_long_line_stay_whole(spark):
+    assert by_id(dedup_lines(documents(spark, ["a\nb"] * 6)), "n_dropped", "text") == [(0, "a\nb")] * 6
+
+
 def test_the_filter_keeps_all_columns_and_drops_only_emptied_documents(spark):
     docs = documents(spark, ["menu\nfirst", "menu\nsecond", "MENU\n ", None, ""])
     kept = drop_shared_lines(docs, LineSettings(min_chars=4, min_documents=2))
