@@ -4,17 +4,21 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 that the stage before it kept, and all but the last return the columns of the documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.llm.decontamination import drop_contaminated
-from panelrank.llm.execution import store
 from panelrank.llm.language_id import keep_identified, train_languages
 from panelrank.llm.line_dedup import LineSettings, drop_shared_lines
 from panelrank.llm.near_dedup import drop_near_duplicates
 from panelrank.llm.packing import pack_documents
 from panelrank.llm.queries import read_table
+from panelrank.llm.stages import fingerprint, publish_stage
 from panelrank.llm.tokenization import Vocabulary
+from panelrank.session import scratch_folder
+from panelrank.sources.stored_table import StoredTable
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +62,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again.
+
+    The results go to ``output/<stage>``, by default in a new part of the shared folder. Given the ``output`` of an
+    earlier run on the same input files, the job goes on after the last stage which that run finished.
 
     In every stage, rows with the same ``doc_id`` are one document and rows without one go. Further columns are carried
     along up to the packing, whatever their names, and no documents make no sequences.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    docs, output = read_table(spark, sf_dir, "documents"), output or scratch_folder(spark)
+    inputs = {name: fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")}
+    for name, stage in STAGES:
+        docs = publish_stage(StoredTable(spark, f"{output}/{name}"), partial(stage, spark, docs, sf_dir), inputs)
     return docs
