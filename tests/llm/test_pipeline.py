@@ -1,13 +1,16 @@
 """Each stage takes effect on what the one before it kept. The planted documents are made up for the test."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelrank.llm.execution import store
-from panelrank.session import small_frame
+from panelrank.llm.stages import publish_stage
+from panelrank.session import shared_folder, small_frame
+from panelrank.sources.stored_table import StoredTable
 from tests.llm.samples import documents, edited, prose
 
 
@@ -46,6 +49,37 @@ def test_later_stages_keep_null_and_empty_texts_and_count_repeated_rows_once(spa
     assert sorted(row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()) == [0, 1, 2, 3]
 
 
+def test_a_stopped_run_goes_on_after_its_last_stage_unless_an_input_has_changed(spark, tmp_path, monkeypatch):
+    calls, output = [], str(tmp_path / "output")
+
+    def noting(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where("raise_error('stopped') IS NULL") if len(calls) == 2 else docs
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting("first"), noting("second")])
+    write_tables(spark, tmp_path, ["a"], ["b"])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), output)
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), output).count() == 3
+        assert calls == ["first", "second", "second"]
+    added = small_frame(spark, [(1, "c")], "item_id long, text string")
+    added.write.parquet(f"{tmp_path}/benchmark.parquet", mode="append")
+    corpus_pipeline.run(spark, str(tmp_path), output)
+    assert calls[3:] == ["first", "second"]
+
+
+def test_a_stage_removes_its_own_intermediate_tables_and_no_others(spark, tmp_path):
+    earlier, shared = store(spark.range(5)), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    published = publish_stage(StoredTable(spark, tmp_path), lambda: store(store(earlier).where("id < 3")), {})
+    assert set(shared.iterdir()) == before
+    assert (published.count(), store(earlier).count()) == (3, 5)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
