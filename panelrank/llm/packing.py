@@ -86,6 +86,23 @@ def pack_documents(
     return pack_pieces(cut_pieces(docs, vocabulary, settings), settings)
 
 
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """A row per sequence of ``pack_documents``, as a trainer reads it: ``sequence_id, n_tokens, ids, pieces``.
+
+    ``ids`` are little-endian 32-bit words without padding. ``pieces`` lists ``(offset, length, doc_id, start)`` in
+    order, which says where attention and positions start again. No group exceeds the capacity, other columns are
+    ignored, and no pieces make no sequences.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )
+
+
 def _cut(batches: Batches, vocabulary: tokenization.Vocabulary, settings: PackingSettings) -> Batches:
     capacity = settings.capacity
     for slab in slabs(batches, tokenization.SLAB_BYTES):

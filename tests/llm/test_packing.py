@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from panelrank.llm import queries
 from panelrank.llm.genetic_packing import Island
-from panelrank.llm.packing import PackingSettings, pack_documents, pack_pieces
+from panelrank.llm.packing import PackingSettings, assemble_sequences, pack_documents, pack_pieces
 from panelrank.session import small_frame
 from tests.comparing import tuples
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -66,6 +66,17 @@ def test_odd_texts_come_back_whole_from_several_pools(spark, vocabulary, tokeniz
     assert np.mean(sequence_lengths(rows, 64)) > 0.95 * 64
 
 
+def test_a_sequence_joins_its_pieces_in_the_order_of_their_offsets(spark):
+    rows = [(7, 2, 1, 1, 0, [5]), (7, 0, 2, 2, 0, [50_000, 0]), (7, 3, 1, 3, 0, [5]), (8, 0, 4, 1, 1, [6, 7, 8, 0])]
+    columns = "sequence_id long, offset long, length long, doc_id long, start long, ids binary"
+    pieces = small_frame(spark, [(*row[:-1], np.array(row[-1], "<u4").tobytes()) for row in rows], columns)
+    pieces = with_clashing_columns(pieces).withColumns(dict.fromkeys(("pieces", "n_tokens"), pieces["doc_id"]))
+    first, second = assemble_sequences(pieces.repartition(3)).orderBy("sequence_id").collect()
+    assert (first.n_tokens, np.frombuffer(first.ids, "<u4").tolist()) == (4, [50_000, 0, 5, 5])
+    assert (first.pieces, second.pieces) == ([(0, 2, 2, 0), (2, 1, 1, 0), (3, 1, 3, 0)], [(0, 4, 1, 1)])
+    assert assemble_sequences(pieces.limit(0)).isEmpty()
+
+
 def test_no_documents_give_no_sequences(spark, vocabulary):
     assert pack_documents(documents(spark, []), vocabulary).isEmpty()
 
