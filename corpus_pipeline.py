@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 that the stage before it kept, and all but the last return the columns of the documents.
 """
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +16,12 @@ from panelrank.llm.decontamination import drop_contaminated
 from panelrank.llm.language_id import keep_identified, train_languages
 from panelrank.llm.line_dedup import LineSettings, drop_shared_lines
 from panelrank.llm.near_dedup import drop_near_duplicates
-from panelrank.llm.packing import pack_documents
+from panelrank.llm.packing import assemble_sequences, pack_documents
 from panelrank.llm.queries import read_table
 from panelrank.llm.stages import fingerprint, publish_stage
 from panelrank.llm.tokenization import Vocabulary
-from panelrank.session import scratch_folder
+from panelrank.reporting import log
+from panelrank.session import scratch_folder, start_session
 from panelrank.sources.stored_table import StoredTable
 
 
@@ -72,7 +76,34 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     along up to the packing, whatever their names, and no documents make no sequences.
     """
     docs, output = read_table(spark, sf_dir, "documents"), output or scratch_folder(spark)
-    inputs = {name: fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")}
+    inputs = _fingerprints(spark, sf_dir)
     for name, stage in STAGES:
         docs = publish_stage(StoredTable(spark, f"{output}/{name}"), partial(stage, spark, docs, sf_dir), inputs)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages, publish a row per sequence, and print how many rows each table has and where it is."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--corpus", required=True, help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder in which to publish the stages and the sequences")
+    parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    parser.add_argument("--checkpoint-dir", help="shared folder for intermediate tables")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
+
+    spark = start_session(args.master, args.checkpoint_dir)
+    assemble = partial(assemble_sequences, run(spark, args.corpus, args.output))
+    publish_stage(StoredTable(spark, f"{args.output}/sequences"), assemble, _fingerprints(spark, args.corpus))
+    for name in (*dict(STAGES), "sequences"):
+        table = StoredTable(spark, f"{args.output}/{name}")
+        print(f"{name}: {table.read().count()} rows in {table.data_folders()[0]}")
+
+
+def _fingerprints(spark: SparkSession, sf_dir: str) -> dict[str, int]:
+    return {name: fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark")}
+
+
+if __name__ == "__main__":
+    main()
