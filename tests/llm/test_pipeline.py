@@ -1,5 +1,6 @@
 """Each stage takes effect on what the one before it kept. The planted documents are made up for the test."""
 
+import logging
 import random
 from pathlib import Path
 
@@ -72,6 +73,18 @@ def test_a_stopped_run_goes_on_after_its_last_stage_unless_an_input_has_changed(
     assert calls[3:] == ["first", "second"]
 
 
+def test_the_command_publishes_whole_sequences_once(spark, tmp_path, tokenizer, monkeypatch, capsys, caplog):
+    caplog.set_level(logging.INFO, "panelrank")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    write_tables(spark, tmp_path, ["some words", None], [])
+    for _ in range(2):
+        corpus_pipeline.main(["--corpus", str(tmp_path), "--output", str(tmp_path / "output")])
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[:2] == printed[2:] and printed[1].startswith("sequences: 1 rows in ")
+    (sequence,) = spark.read.parquet(printed[1].partition(" rows in ")[2]).collect()
+    assert memoryview(sequence.ids).cast("I").tolist() == [*tokenizer.encode("some words").ids, 0, 0]
+
+
 def test_a_stage_removes_its_own_intermediate_tables_and_no_others(spark, tmp_path):
     earlier, shared = store(spark.range(5)), Path(shared_folder(spark))
     before = set(shared.iterdir())
