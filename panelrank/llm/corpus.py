@@ -8,8 +8,7 @@ other columns may have any names.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.llm.execution import sparse_join, store, store_counted
-from panelrank.session import task_rows
+from panelrank.llm.execution import lookup_join, store
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -20,8 +19,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
         return keyed
     wrapped = keyed.select(F.col(key).alias("id"), F.struct("*").alias("row"))
     greatest = F.max_by("row", F.struct(F.col("row")[content], F.to_json("row"))).alias("row")
-    chosen = store(match_ids(wrapped, repeated, "left_semi").groupBy("id").agg(greatest))
-    return match_ids(wrapped, repeated, "left_anti").unionByName(chosen).select("row.*")
+    chosen = store(lookup_join(wrapped, repeated, "id", "left_semi").groupBy("id").agg(greatest))
+    return lookup_join(wrapped, repeated, "id", "left_anti").unionByName(chosen).select("row.*")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -34,12 +33,4 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``rejected``."""
     doc_id = F.col("doc_id").cast("long").alias("id")
     wrapped = one_row_per_id(docs).select(doc_id, F.struct("*").alias("row"))
-    return match_ids(wrapped, rejected.select(doc_id).distinct(), "left_anti").select("row.*")
-
-
-def match_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with one column of ids. Few ids are broadcast; with many, only the rows they name move."""
-    (key,), (stored, count) = ids.columns, store_counted(ids)
-    if count <= task_rows(rows.sparkSession):
-        return rows.join(stored.hint("broadcast"), key, how)
-    return sparse_join(rows, stored, key, how)
+    return lookup_join(wrapped, rejected.select(doc_id).distinct(), "id", "left_anti").select("row.*")

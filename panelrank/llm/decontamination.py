@@ -10,6 +10,9 @@ containment instead, tuned separately for each partition of the items by size:
   the partitions whose items it is long enough to hold.
 
 Documents that hold enough of an item's sketch are then verified on the shingles' own words.
+
+A small benchmark is broadcast. A large one is represented by a Bloom filter of its hashes, so that of the corpus's
+shingles only the few that pass it are shuffled.
 """
 
 from dataclasses import dataclass
@@ -17,8 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.llm.corpus import match_ids, one_row_per_id, texts_of, without
-from panelrank.llm.execution import lookup, store
+from panelrank.llm.corpus import one_row_per_id, texts_of, without
+from panelrank.llm.execution import lookup, lookup_join, store
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -68,9 +71,9 @@ def find_contamination(
     sketches = store(_sketch_items(wording, settings))
     candidates = lookup(_candidates(texts, sketches, settings))
 
-    suspects = match_ids(texts, candidates.select("doc_id").distinct(), "left_semi")
+    suspects = lookup_join(texts, candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     spelled = _shingles(suspects, "doc_id", width).select("doc_id", _spelling(width).alias("shingle"), _hash(width))
-    known = spelled.join(lookup(wording.select("hash").distinct()), "hash", "left_semi").drop("hash").distinct()
+    known = lookup_join(spelled, wording.select("hash").distinct(), "hash", "left_semi").drop("hash").distinct()
     shared = wording.join(candidates, "item_id").join(known, ["doc_id", "shingle"], "left_semi")
     counted = shared.groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_shared"))
     n_shared, n_shingles = F.col("n_shared"), F.col("n_shingles")
@@ -126,7 +129,7 @@ def _candidates(texts: DataFrame, sketches: DataFrame, settings: ContainmentSett
         ceiling = F.when(F.size("words") >= words, F.lit(largest_hash)).otherwise(ceiling)
 
     hashed = _shingles(texts, "doc_id", width).select("doc_id", _hash(width), ceiling.alias("ceiling"))
-    index = lookup(sketches.select("item_id", "n_shingles", "needed", F.explode("sketch").alias("hash")))
-    hits = hashed.where("hash <= ceiling").drop("ceiling").join(index, "hash")
+    index = sketches.select("item_id", "n_shingles", "needed", F.explode("sketch").alias("hash"))
+    hits = lookup_join(hashed.where("hash <= ceiling").drop("ceiling"), index, "hash", "inner")
     counted = hits.groupBy("doc_id", "item_id", "n_shingles", "needed").agg(F.count_distinct("hash").alias("hits"))
     return counted.where("hits >= needed").select("doc_id", "item_id", "n_shingles")

@@ -88,24 +88,21 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 
 def sparse_join(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
-    """Join wide ``rows`` to a table that has only some of their keys, of the same type, without shuffling the others.
+    """Join ``rows`` to a table that has only some of their keys, of the same type, without shuffling the others.
 
-    A broadcast Bloom filter of bounded size tells which rows can have a partner. ``how`` is 'left', 'left_semi' or
-    'left_anti'.
+    A broadcast Bloom filter of bounded size tells which rows can have a partner. ``how`` is 'inner', 'left',
+    'left_semi' or 'left_anti'.
     """
-    stored, count = store_counted(few)
-    hashed = F.xxhash64(key)
-    word = F.pmod(F.shiftright(hashed, 18), F.lit(min(count // KEYS_PER_WORD + 1, FILTER_WORDS)))
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    bits = reduce(lambda one, other: one.bitwiseOR(other), map(_bit, places))
-    words = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")).hint("broadcast")
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-
     # The size of its files says too little about a table of lists for Spark to broadcast it on that ground.
-    joined = rows.join(words, passes, "left_semi").join(stored.hint("merge"), key, how)
-    if how == "left_semi":
-        return joined
-    return joined.unionByName(rows.join(words, passes, "left_anti"), allowMissingColumns=True)
+    return _join_through_filter(rows, *store_counted(few), key, how, merge=True)
+
+
+def lookup_join(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
+    """Like ``sparse_join``, for a table of fixed-width rows. If it is counted to be small, it is broadcast itself."""
+    stored, count = store_counted(few)
+    if count <= task_rows(rows.sparkSession):
+        return rows.join(stored.hint("broadcast"), key, how)
+    return _join_through_filter(rows, stored, count, key, how, merge=False)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -149,5 +146,21 @@ def ship_code(spark: SparkSession) -> None:
     context.addPyFile(f"{folder.uri}/{CODE_ARCHIVE}")
 
 
+def _join_through_filter(rows: DataFrame, stored: DataFrame, count: int, key: str, how: str, merge: bool) -> DataFrame:
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(min(count // KEYS_PER_WORD + 1, FILTER_WORDS)))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda one, other: one.bitwiseOR(other), map(_bit, places))
+    words = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")).hint("broadcast")
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    # A row meets one word at most. Spark would push a semi join below a computed key, and compute that for every bit.
+    passing = rows.join(words, passes).drop("_word", "_bits")
+    joined = passing.join(stored.hint("merge") if merge else stored, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(words, passes, "left_anti"), allowMissingColumns=True)
+
+
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from panelrank.llm import minhash
 from panelrank.llm.arrays import Ragged, slabs
 from panelrank.llm.components import LINK_SCHEMA, connected_components, spanning_links
-from panelrank.llm.corpus import match_ids, texts_of, without
-from panelrank.llm.execution import Batches, lookup, map_batches, map_groups, store
+from panelrank.llm.corpus import texts_of, without
+from panelrank.llm.execution import Batches, lookup, lookup_join, map_batches, map_groups, store
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def group_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Nea
     members = members.withColumn("component", F.coalesce("first", "doc_id"))
 
     stars, involved = _stars(members.where("doc_id = component"), settings)
-    candidates = store(match_ids(texts, involved.select("doc_id"), "left_semi"))
+    candidates = store(lookup_join(texts, involved.select("doc_id"), "doc_id", "left_semi"))
     around = stars.select("centre", "doc_id").distinct().join(involved, "doc_id")
     around = around.withColumns({"component": F.col("doc_id"), "probe": F.col("doc_id") == F.col("centre")})
     by_stars = connected_components(_confirm(around, candidates, settings))

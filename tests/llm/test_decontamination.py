@@ -29,7 +29,7 @@ def brute_force(texts, items, settings):
 
 
 @pytest.mark.parametrize("settings", [ContainmentSettings(), ContainmentSettings(3, 50)])
-def test_items_of_every_size_are_found_exactly_down_to_the_threshold(spark, settings):
+def test_items_of_every_size_are_found_exactly_down_to_the_threshold(spark, settings, any_group_size):
     chance = random.Random(7)
     items = [prose(chance, words) for words in (4, 5, 6, 9, 14, 20, 21, 36, 37, 150)]
     items += [items[4], "la " * 30, *ODD_TEXTS]

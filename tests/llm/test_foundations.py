@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from panelrank.llm.arrays import ASCII_WHITESPACE, Ragged, slabs, word_hashes
 from panelrank.llm.components import connected_components
 from panelrank.llm.corpus import one_row_per_id, without
-from panelrank.llm.execution import STORING_SETTINGS, lookup, sparse_join, store_counted
+from panelrank.llm.execution import STORING_SETTINGS, lookup, lookup_join, sparse_join, store_counted
 from panelrank.llm.tokenization import Vocabulary
 from panelrank.session import small_frame
 from tests.comparing import tuples
@@ -81,7 +81,7 @@ def test_dropping_documents_keeps_every_column(spark, any_group_size):
     assert tuples(kept, "doc_id", "text", "row") == [(0, "a", "clash"), (1, None, "clash")]
 
 
-@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("filter_words", [1000, 2])
 def test_a_sparse_join_equals_a_plain_one_however_full_its_filter_is(spark, monkeypatch, how, filter_words):
     monkeypatch.setattr("panelrank.llm.execution.FILTER_WORDS", filter_words)
@@ -89,6 +89,23 @@ def test_a_sparse_join_equals_a_plain_one_however_full_its_filter_is(spark, monk
     assert tuples(sparse_join(rows, few, "id", how)) == tuples(rows.join(few, "id", how))
 
 
+@pytest.fixture
+def nothing_is_small(spark, large_groups):
+    """Neither the library nor Spark itself finds a table small enough to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_large_lookup_filters_the_rows_before_the_shuffle_and_keeps_every_partner(spark, nothing_is_small, capsys):
+    rows, few = spark.range(1000).selectExpr("id % 100 AS key"), spark.range(30).selectExpr("id % 10 AS key", "id")
+    joined = lookup_join(rows, few, "key", "inner")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(key") < plan.index("BroadcastHashJoin")
+    assert tuples(joined) == tuples(rows.join(few, "key"))
+
+
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, large_groups, capsys):
     for rows, marked in ((2, True), (3, False)):
         lookup(spark.range(rows)).explain(extended=True)
