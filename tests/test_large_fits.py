@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelrank.operators import boosting, histograms
 from panelrank.operators.boosting import Boosting, fit_classifier
 from panelrank.operators.histograms import BinnedRows, node_histograms
+from panelrank.operators.trees import Node, TreeModel
 
 MEDIANS = {"x": 3.0, "y": 2.0, "z": 1.0}
 
@@ -62,3 +63,14 @@ def test_constant_features_give_trees_without_splits(spark, monkeypatch):
     rows = made_rows(spark, 100).withColumn("x", F.lit(1.0))
     fit = fit_classifier(rows, {"x": 1.0}, Boosting(rounds=2, trees_per_step=1))
     assert [len(tree) for tree in fit.model.trees] == [1, 1] and fit.importances(rows) == {"x": 0}
+
+
+def test_losses_are_summed_over_several_batches_at_once_and_do_not_overflow(spark, monkeypatch):
+    rows, summed = made_rows(spark, 45_000, 1), []
+    map_in_arrow = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *given: summed.append(map_in_arrow(*given)) or summed[-1])
+    model = TreeModel([[Node(1, "y", 2.0), Node(2, leaf_value=-0.5), Node(3, leaf_value=900.0)]], ["y"], {"y": 2.0})
+    local = rows.select("y", "label").toPandas()
+    expected = np.logaddexp(0, (1 - 2 * local.label) * np.where(local.y < 2, -0.5, 900)).mean()
+    assert model.log_loss_by_step(rows) == pytest.approx([expected], rel=1e-12)
+    assert [row.rows for row in summed[0].collect()] == [40_000, 5_000]
