@@ -74,3 +74,9 @@ def test_losses_are_summed_over_several_batches_at_once_and_do_not_overflow(spar
     expected = np.logaddexp(0, (1 - 2 * local.label) * np.where(local.y < 2, -0.5, 900)).mean()
     assert model.log_loss_by_step(rows) == pytest.approx([expected], rel=1e-12)
     assert [row.rows for row in summed[0].collect()] == [40_000, 5_000]
+
+
+def test_a_learning_curve_goes_on_after_its_known_losses(spark):
+    trees = [[Node(1, "y", float(no)), Node(2, leaf_value=-0.1), Node(3, leaf_value=0.2)] for no in range(4)]
+    model, rows = TreeModel(trees, ["y"], {"y": 2.0}), made_rows(spark, 200)
+    assert model.log_loss_by_step(rows, known=3) == model.log_loss_by_step(rows)[3:]
