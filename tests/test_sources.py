@@ -184,3 +184,11 @@ def test_a_csv_table_keeps_text_exactly(spark, tmp_path):
     table.replace(rows.coalesce(1), file_format="csv")
     assert_same_rows(table.read(), rows)
     assert next(Path(table.data_folders()[0]).glob("*.csv")).read_text().startswith("key,value\n")
+
+
+def test_one_large_task_writes_several_csv_files_each_with_its_header(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(0, 100_001, 1, 1).selectExpr(*(f"1 AS c{no}" for no in range(50))), file_format="csv")
+    files = [path.read_text().splitlines() for path in Path(table.data_folders()[0]).glob("*.csv")]
+    assert sorted(map(len, files)) == [2, 100_001] and all(lines[0].startswith("c0,c1,") for lines in files)
+    assert table.read().count() == 100_001
