@@ -245,7 +245,7 @@ def make_parser() -> ArgumentParser:
 
     sources = [LANDED, PRICES, FINANCIALS]
     listing = [*required(MODEL), *sources, LENGTH, TRAINING_MEDIANS, OUTPUT, *ROW_OPTIONS]
-    file_format = option("--format", "file format", choices=["parquet", "csv"], default="parquet")
+    file_format = option("--format", "file format", choices=["parquet", "csv", "csv.gz"], default="parquet")
     strict_dates = option("--strict-dates", "fail on a malformed date in the folders", action="store_true")
     run_id = option("--run-id", "name of this run", default=date.today().isoformat())
     every = option("--every", "keep running with a batch this often, such as '5 minutes'; else stop when caught up")

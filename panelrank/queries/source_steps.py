@@ -112,13 +112,13 @@ def sink_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dataset as CSV, and read it back with the schema that was stored with it."""
     panel, benchmark = inputs.panel(spark, data_dir), inputs.benchmark(spark, data_dir)
-    return build_dataset(panel, benchmark, inputs.new_table(spark), "csv")
+    return build_dataset(panel, benchmark, inputs.new_table(spark), "csv.gz")
 
 
 def scan_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset as training reads it from bare CSV files, knowing nothing but their header."""
     table = inputs.new_table(spark)
-    dataset = build_dataset(inputs.panel(spark, data_dir), inputs.benchmark(spark, data_dir), table, "csv")
+    dataset = build_dataset(inputs.panel(spark, data_dir), inputs.benchmark(spark, data_dir), table, "csv.gz")
     return read_dataset(spark, table.data_folders()[0]) if table.exists() else dataset
 
 

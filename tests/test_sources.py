@@ -1,5 +1,6 @@
 """Reading and writing folders and stored tables. All file contents here are made up for the tests."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -192,3 +193,14 @@ def test_one_large_task_writes_several_csv_files_each_with_its_header(spark, tmp
     files = [path.read_text().splitlines() for path in Path(table.data_folders()[0]).glob("*.csv")]
     assert sorted(map(len, files)) == [2, 100_001] and all(lines[0].startswith("c0,c1,") for lines in files)
     assert table.read().count() == 100_001
+
+
+def test_a_compressed_csv_table_holds_the_same_text_in_less_room(spark, tmp_path):
+    rows = small_frame(spark, enumerate([*AWKWARD_SYMBOLS, "two\nlines", "", None] * 50), PAIRS).coalesce(1)
+    written = {}
+    for file_format in ("csv", "csv.gz"):
+        table = StoredTable(spark, str(tmp_path))
+        table.replace(rows, file_format=file_format, unless_empty=True)
+        assert_same_rows(table.read(), rows)
+        written[file_format] = next(Path(table.data_folders()[0]).glob(f"*.{file_format}")).read_bytes()
+    assert gzip.decompress(written["csv.gz"]) == written["csv"] and 2 * len(written["csv.gz"]) < len(written["csv"])
