@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelrank.functions.dates import cutoff_date
 from panelrank.operators.ordering import top_rows
@@ -145,3 +146,22 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, market_dir, plan_of):
 )
 def test_no_rows_are_paired_up_or_sent_to_python(spark, market_dir, plan_of, name):
     assert not re.search("NestedLoop|Cartesian|EvalPython|InPandas", plan_of(all_queries()[name](spark, market_dir)))
+
+
+def test_rows_before_an_upsert_get_their_earlier_value_without_a_shuffle(spark, plan_of):
+    def rows(start, end, value):
+        return spark.range(start, end).selectExpr("'AA' AS symbol", "DATE '2020-01-01' + int(id) AS day", value)
+
+    def values_beside(version):
+        return [row[2:] for row in table.read_with_earlier(version, keys, "value", "was").sort("day").collect()]
+
+    table, keys = inputs.new_table(spark), ["symbol", "day"]
+    table.replace(rows(0, 4, "1 AS value"))
+    assert values_beside(1) == [(1, 1)] * 4
+    table.upsert(rows(1, 2, "2 AS value").union(rows(3, 5, "int(id) AS value")), keys, F.col("value") == 3)
+    assert values_beside(1) == [(1, 1), (2, 1), (1, 1), (4, None)]
+    assert values_beside(0) == [(1, None), (2, None), (1, None), (4, None)]
+    for read in (table.read(), table.read_with_earlier(1, keys, "value", "was")):
+        assert any("Exchange" not in path for path in above_scans_of("/v00000001-", plan_of(read)))
+    table.compact()
+    assert values_beside(1) == [(1, 1), (2, 1), (1, 1), (4, None)]
