@@ -80,3 +80,27 @@ def test_a_learning_curve_goes_on_after_its_known_losses(spark):
     trees = [[Node(1, "y", float(no)), Node(2, leaf_value=-0.1), Node(3, leaf_value=0.2)] for no in range(4)]
     model, rows = TreeModel(trees, ["y"], {"y": 2.0}), made_rows(spark, 200)
     assert model.log_loss_by_step(rows, known=3) == model.log_loss_by_step(rows)[3:]
+
+
+@pytest.mark.parametrize("max_bins", [4, 32])
+def test_trees_that_share_nodes_each_get_the_sums_of_their_own_sample(spark, max_bins):
+    binned = BinnedRows.of(made_rows(spark, 5_003), MEDIANS, 5_003, max_bins)
+    (block,), top = binned.blocks(0.0).collect(), {1: (0, 1), 2: (1, 1), 3: (2, 0)}
+    shapes = [({}, [1])] * 9 + [(top, [7, 4, 5])] * 8 + [({1: (1, 1), 2: (0, 1)}, [3, 4]), (top, [4])]
+    trees = [(2654435761 * (no + 1) % 2**32, *shape) for no, shape in enumerate(shapes)]
+
+    expected = []
+    for seed, splits, nodes in trees:
+        reached = np.ones(5_003, int)
+        for number, (feature_no, last_left) in splits.items():
+            reached = np.where(reached == number, 2 * number + (block["bins"][feature_no] > last_left), reached)
+        for node in nodes:
+            inside = (reached == node) & (block["hashes"] * np.uint32(seed | 1) < round(0.8 * 2**32))
+            kinds = inside * (block["labels"] - 0.5), inside * 0.25, inside
+            expected.append([[np.bincount(bins, kind, binned.bin_count) for bins in block["bins"]] for kind in kinds])
+    assert np.array_equal(node_histograms(binned.blocks(0.0), trees, binned.bin_count, 0.8, 0.01), expected)
+
+
+def test_a_node_that_eight_trees_ask_for_is_tallied_once():
+    (sweep,) = histograms._sweeps([(seed, {1: (0, 3)}, [2]) for seed in range(8)])
+    assert len(sweep.paths) == 1 and sweep.results == list(range(8))
