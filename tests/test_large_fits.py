@@ -5,10 +5,11 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from panelrank.functions.transfer import as_one_array, columns_of
 from panelrank.operators import boosting, histograms
-from panelrank.operators.boosting import Boosting, fit_classifier
+from panelrank.operators.boosting import Boosting, Examples, fit_classifier
 from panelrank.operators.histograms import BinnedRows, node_histograms
-from panelrank.operators.trees import Node, TreeModel
+from panelrank.operators.trees import Node, TreeModel, probabilities
 
 MEDIANS = {"x": 3.0, "y": 2.0, "z": 1.0}
 
@@ -104,3 +105,58 @@ def test_trees_that_share_nodes_each_get_the_sums_of_their_own_sample(spark, max
 def test_a_node_that_eight_trees_ask_for_is_tallied_once():
     (sweep,) = histograms._sweeps([(seed, {1: (0, 3)}, [2]) for seed in range(8)])
     assert len(sweep.paths) == 1 and sweep.results == list(range(8))
+
+
+def test_passes_read_blocks_that_need_no_decompressing(spark, monkeypatch):
+    levels = []
+
+    def watched(blocks, *given):
+        levels.append(blocks.getStorageLevel())
+        return node_histograms(blocks, *given)
+
+    monkeypatch.setattr(boosting, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(boosting, "node_histograms", watched)
+    fit_classifier(made_rows(spark, 200), MEDIANS, Boosting(rounds=2, max_depth=1, trees_per_step=1))
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
+
+
+def test_columns_handed_over_as_one_array_arrive_with_their_nulls(spark):
+    rows = made_rows(spark, 50).select("x", "y", "noise")
+    arrays = rows.select(as_one_array(map(F.col, rows.columns))).toArrow().column(0).combine_chunks()
+    found = columns_of([arrays[:7], arrays[7:7], arrays[7:]], 3)
+    assert [column.to_pylist() for column in found] == list(rows.toArrow().to_pydict().values())
+
+
+def test_a_model_hands_all_its_features_to_python_in_one_column(spark, monkeypatch):
+    rows, handed = made_rows(spark, 3_000, 1), []
+    map_in_arrow = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda *given: handed.append(given[0]) or map_in_arrow(*given))
+    trees = [[Node(1, name, 2.0), Node(2, leaf_value=0.0), Node(3, leaf_value=0.0)] for name in MEDIANS]
+    assert TreeModel(trees, list(MEDIANS), MEDIANS).log_loss_by_step(rows) == pytest.approx([np.log(2)] * 3, rel=1e-12)
+    assert [kind for _, kind in handed[0].dtypes] == ["int", "array<double>"]
+
+
+def test_several_models_are_scored_in_one_pass(spark, capsys):
+    def stump(feature, threshold):
+        return [Node(1, feature, threshold, True), Node(2, leaf_value=-1.0), Node(3, leaf_value=0.5)]
+
+    forests = [stump("x", 2.0), stump("y", 3.0)], [[Node(1, leaf_value=0.25)]], [stump("x", 5.0)]
+    scores = probabilities([TreeModel(trees, ["x", "y"]) for trees in forests], {"x": F.col("x"), "y": F.col("y")})
+    rows, sums = made_rows(spark, 200), ["if(x >= 2, 0.5, -1) + if(y >= 3, 0.5, -1)", "0.25", "if(x >= 5, 0.5, -1)"]
+    assert rows.select(scores).collect() == rows.selectExpr(*(f"1 / (1 + exp(-({each})))" for each in sums)).collect()
+    rows.select(scores).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_fits_that_fill_the_cluster_take_turns(spark):
+    room = spark.sparkContext.defaultParallelism * histograms.MAX_TASK_ROWS
+    assert [boosting.fits_at_once(spark, rows) for rows in (0, room // 2, room, 5 * room)] == [6, 2, 1, 1]
+
+
+@pytest.mark.parametrize("mllib_rows", [0, 50_000])
+def test_prepared_rows_serve_a_model_with_fewer_features(spark, monkeypatch, mllib_rows):
+    monkeypatch.setattr(boosting, "MAX_MLLIB_ROWS", mllib_rows)
+    rows, settings = made_rows(spark, 600), Boosting(rounds=3, max_depth=3)
+    examples, expected = Examples.of(rows, MEDIANS), fit_classifier(rows, {"x": 3.0, "z": 1.0}, settings)
+    assert examples.among(["z", "x", "pruned"]).fit(settings).model == expected.model
+    assert examples.among([]).fit(settings).model == fit_classifier(rows, {}, settings).model

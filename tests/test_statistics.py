@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelrank.operators import metrics
 from panelrank.operators.cleaning import null_non_finite
-from panelrank.operators.features import dense_features, feature_columns, learn_medians
+from panelrank.operators.features import dense_features, feature_columns, learn_medians, learn_medians_within
 from panelrank.operators.ordering import with_average_rank, with_running_totals
 from panelrank.operators.quantiles import approx_medians, exact_medians
 from panelrank.operators.splits import with_chronological_split, with_positional_split
@@ -82,6 +82,31 @@ def test_a_feature_missing_in_exactly_four_rows_of_five_is_pruned(spark):
     assert learn_medians(dataset, dense_features(dataset, ["a", "b"])) == {"a": 2.5}
 
 
+def test_a_wide_table_is_pruned_first_and_read_a_few_columns_at_a_time(spark, large_groups, monkeypatch):
+    names, asked = list("edcba"), []
+
+    def noting_the_features(rows, features, **settings):
+        asked.append(features)
+        return exact_medians(rows, features, **settings)
+
+    monkeypatch.setattr("panelrank.operators.features.exact_medians", noting_the_features)
+    monkeypatch.setattr("panelrank.operators.features.FEATURES_PER_SCAN", 2)
+    values = "id", "if(id = 0, 7, NULL)", "if(id < 2, id, NULL)", "NULL", "-id"
+    rows = spark.range(5).selectExpr(*(f"double({value}) AS {name}" for name, value in zip(names, values)))
+    assert list(learn_medians(rows, names, max_ratio=0.8).items()) == [("e", 2.0), ("c", 0.5), ("a", -2.0)]
+    assert sorted(asked) == [["a"], ["e", "c"]]
+
+
+def test_overlapping_subsets_get_their_own_medians_from_shared_scans(spark, large_groups, monkeypatch):
+    rows = spark.range(3_001).selectExpr("id", "id + hash(id) / 1e7 AS a", "if(id > 900, double(id % 7), NULL) AS b")
+    subsets = [F.expr(text) for text in ("id < 1000", "nullif(id, 5) < 2000", "id < 0", "id > 500")]
+    frames = [rows.where(subset).select("a", "b").toPandas() for subset in subsets]
+    expected = [{name: each[name].median() for name in each if each[name].isna().mean() < 0.8} for each in frames]
+    assert list(map(len, expected)) == [1, 2, 0, 2]
+    monkeypatch.setattr("panelrank.operators.features.learn_medians", lambda *_: pytest.fail("A subset was read alone"))
+    assert learn_medians_within(rows, ["a", "b"], subsets, max_ratio=0.8) == expected
+
+
 @pytest.mark.parametrize(("count", "share", "train"), [(0, 0.8, 0), (1, 0.8, 0), (7, 0.8, 5), (100, 0.57, 57)])
 def test_the_positional_split_rounds_down(spark, count, share, train):
     keys = sorted((symbol, date(2024, 1, 1) + timedelta(step)) for step, symbol in zip(range(count), "bAÉ " * 25))
