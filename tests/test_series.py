@@ -149,3 +149,17 @@ def test_unknown_outcomes_can_be_left_out_of_the_dataset(spark, market_dir):
     labelled = Panel.from_landed(bars, reports).labelled_rows(benchmark)
     known = labelled.dropna(subset=["future_return", "benchmark_return"])
     assert_same_rows(dataset, known.select(*dataset.columns))
+
+
+def test_reports_do_not_travel_through_the_indicator_windows_on_every_day(spark, monkeypatch):
+    entered = []
+    monkeypatch.setattr(
+        "panelrank.plans.panel.with_indicators", lambda rows, how: entered.append(rows) or with_indicators(rows, how)
+    )
+    quarters = [("AA", day(number), income) for number, income in {2: 1.0, 5: 2.0, 6: 3.0, 9: None, 30: 5.0}.items()]
+    reports = small_frame(spark, quarters, "symbol string, report_date date, income double")
+    prices = series(spark, dict.fromkeys([1, 2, 3, 4, 7, 8, 9, 10], 1.0)).withColumn("volume", F.lit(1.0))
+    rows = Panel(prices, reports, reports, ["income"], ()).labelled_rows(series(spark, [1.0] * 10, "SPY"))
+    assert down(rows, "income") == [None, 1, 1, 1, 3, 3, None, None]
+    carried = [report and report.report_date for report in down(entered[0], "_report")]
+    assert carried == [None, day(2), None, None, day(6), None, day(9), None]
