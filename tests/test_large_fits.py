@@ -10,6 +10,7 @@ from panelrank.operators import boosting, histograms
 from panelrank.operators.boosting import Boosting, Examples, fit_classifier
 from panelrank.operators.histograms import BinnedRows, node_histograms
 from panelrank.operators.trees import Node, TreeModel, probabilities
+from panelrank.plans.training import TrainingMatrix, TrainingSettings, train_evaluate
 
 MEDIANS = {"x": 3.0, "y": 2.0, "z": 1.0}
 
@@ -148,6 +149,18 @@ def test_several_models_are_scored_in_one_pass(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_scores_and_importances_of_a_training_run_come_from_one_walk(spark, monkeypatch, tmp_path):
+    rows, settings = made_rows(spark, 600).drop("noise"), TrainingSettings(Boosting(rounds=3, max_depth=2))
+    matrix = TrainingMatrix.of(rows, settings)
+    fit = matrix.fit(settings.boosting)
+    expected = fit.importances(matrix.part("train"))
+    monkeypatch.setattr(TreeModel, "log_loss_by_step", lambda *_: pytest.fail("The rows walked the trees again"))
+    run = train_evaluate(rows, str(tmp_path / "model"), settings)
+    assert dict(run.importances.select("feature", "importance").collect()) == pytest.approx(expected, rel=1e-9)
+    apart = matrix.rows.select("symbol", "trade_date", "split", "label", fit.model.probability())
+    assert sorted(run.predictions.drop("prediction").collect()) == sorted(apart.collect())
+
+
 def test_fits_that_fill_the_cluster_take_turns(spark):
     room = spark.sparkContext.defaultParallelism * histograms.MAX_TASK_ROWS
     assert [boosting.fits_at_once(spark, rows) for rows in (0, room // 2, room, 5 * room)] == [6, 2, 1, 1]
