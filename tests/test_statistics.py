@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelrank.operators import metrics
+from panelrank.operators import brackets, metrics, quantiles
 from panelrank.operators.cleaning import null_non_finite
 from panelrank.operators.features import dense_features, feature_columns, learn_medians, learn_medians_within
 from panelrank.operators.ordering import with_average_rank, with_running_totals
@@ -159,3 +159,30 @@ def test_feed_size_estimates_are_close_and_ignore_repeats(spark):
     repeated = estimate_feed_size(bars.union(bars.where("symbol < '3'")).repartition(3)).first()
     assert (once.symbol_count, once.symbol_days) == pytest.approx((50_000, 300_000), rel=0.05)
     assert (repeated.symbol_count, repeated.symbol_days) == (once.symbol_count, once.symbol_days)
+
+
+def uneven_values(spark):
+    """Rising, heavily tied, two-valued, sparse and absent values, too many for a task to keep them all as points."""
+    return spark.range(0, 120_002, 1, 3).selectExpr(
+        "exp(id / 1e4) AS rising",
+        "if(id % 3 = 0, hash(id) / 7, 0) AS tied",
+        "double(id % 2) AS halves",
+        "if(id % 1000 = 0, hash(id), NULL) AS sparse",
+        "double(NULL) AS absent",
+    )
+
+
+def test_subsets_are_bracketed_narrowly_without_a_sketch_update_per_value(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "_sketches", lambda *_: pytest.fail("The values were sketched one by one"))
+    monkeypatch.setattr(brackets, "SUMMARIES_PER_MERGE", 2)
+    monkeypatch.setattr(brackets, "COLUMNS_PER_SORT", 10)
+    rows, subsets = uneven_values(spark), [F.col("rising") < 500, F.col("halves") == 1]
+    frames = [rows.where(subset).toPandas() for subset in subsets]
+    found = quantiles.exact_medians_within(rows, rows.columns, subsets, 120_002).collect()
+    assert {(row.subset_no, row.feature): (row.value_count, row.median) for row in found} == {
+        (no, name): (values.count(), values.median() if values.count() else None)
+        for no, frame in enumerate(frames)
+        for name, values in frame.items()
+    }
+    for row in brackets.middle_brackets(rows, ["rising"], subsets):
+        assert frames[row.subset_no].rising.between(row.low, row.high).mean() < 2 * brackets.RANK_ERROR
