@@ -186,3 +186,10 @@ def test_subsets_are_bracketed_narrowly_without_a_sketch_update_per_value(spark,
     }
     for row in brackets.middle_brackets(rows, ["rising"], subsets):
         assert frames[row.subset_no].rising.between(row.low, row.high).mean() < 2 * brackets.RANK_ERROR
+
+
+def test_a_long_table_gets_its_medians_without_a_sketch_update_per_value(spark, large_groups, monkeypatch):
+    monkeypatch.setattr(quantiles, "_sketches", lambda *_: pytest.fail("The values were sketched one by one"))
+    rows = uneven_values(spark)
+    expected = {name: values.median() if values.count() else None for name, values in rows.toPandas().items()}
+    assert learn_medians(rows, rows.columns) == expected
